@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.bronze import TICKETS
 from cdcmart.models.silver import TICKET_KIND
 from cdcmart.operators.events import EVENT_ORDER, IS_LIVE, RECORD_IN_TABLE
-from cdcmart.session import materialize
+from cdcmart.session import materialize, work_folder
 from cdcmart.sources.feed import read_staging
 
 # What the model sees of a ticket as it was first recorded, each as a category.
@@ -45,7 +45,10 @@ def score_void_risk(pos_staging: DataFrame, settled_before: datetime = VOIDS_SET
         regression = LogisticRegression(
             weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, tol=1e-4
         )
-        scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
+        # A freshly fitted model holds on to the session, which cannot be sent to executors; a stored one does not.
+        stored_model = work_folder(pos_staging.sparkSession, "void-model")
+        regression.fit(hasher.transform(cases)).save(stored_model)
+        scored = LogisticRegressionModel.load(stored_model).transform(hasher.transform(scored))
         risk = vector_to_array("probability")[1]
     else:
         risk = F.lit((voided + 1) / (total + 2))
