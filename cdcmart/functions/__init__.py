@@ -1 +1 @@
-"""Column expressions: JSON payload fields, zone-free timestamps and exact money arithmetic."""
+"""Column expressions: JSON payload fields, zone-free timestamps, totals and exact money arithmetic."""

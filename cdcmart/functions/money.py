@@ -1,26 +1,30 @@
-"""Exact arithmetic on money."""
+"""Exact arithmetic on amounts of up to eight decimals.
+
+Where a result could need more than 38 digits, Spark makes room by rounding decimals away. These functions
+narrow their operands instead, so a result is an exact decimal(38,8) or the job fails.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import ColumnOrName, as_column
+
+EXACT = "decimal(38,8)"
 
-def with_headroom(amount: str) -> str:
-    """A decimal(38,8) amount, narrowed by one digit so that one addition or subtraction stays exact.
 
-    At full width, Spark makes room for the carry by dropping the eighth decimal.
-    """
-    return f"CAST({amount} AS DECIMAL(37,8))"
+def plus(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return _with_room_to_carry(left) + _with_room_to_carry(right)
 
 
-def sums(*columns: str, **renamed: str) -> list[Column]:
-    """Sum each column under its own name, and each keyword's expression under the keyword."""
-    return [F.expr(f"sum({value}) AS {name}") for name, value in _named(columns, renamed)]
+def minus(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return _with_room_to_carry(left) - _with_room_to_carry(right)
 
 
-def sums_or_zero(*columns: str, **renamed: str) -> list[Column]:
-    """Like `sums`, but 0 for a group without values."""
-    return [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in _named(columns, renamed)]
+def times(amount: ColumnOrName, count: Column) -> Column:
+    """The sum of `count` copies of `amount`."""
+    amount = as_column(amount)
+    return F.when(count == 1, amount.cast(EXACT)).otherwise(amount.cast("decimal(24,8)") * count.cast("decimal(13,0)"))
 
 
-def _named(columns: tuple[str, ...], renamed: dict[str, str]) -> list[tuple[str, str]]:
-    return [*zip(columns, columns), *renamed.items()]
+def _with_room_to_carry(amount: ColumnOrName) -> Column:
+    return as_column(amount).cast("decimal(37,8)")

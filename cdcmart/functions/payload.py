@@ -4,10 +4,13 @@ A payload is parsed once, into a map that keeps its fields in written order and
 Missing fields, JSON nulls and payloads that are not one whole JSON object all read as null.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import ColumnOrName, look_up
 from cdcmart.functions.timestamps import from_epoch_millis
 
 TEXT = "string"
@@ -19,21 +22,7 @@ EPOCH_MILLIS = "timestamp_ntz"
 # The first and last millisecond of the years 1 to 9999, which a timestamp can hold.
 _FIRST_MILLI, _LAST_MILLI = -62135596800000, 253402300799999
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-
-def with_json(rows: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
-    """Add column `name`: `text` read as `data_type`, or null unless it is exactly one such JSON value."""
-    # Spark stops reading after the first value. As an element of an array, trailing text is noticed.
-    wrapped = f"from_json(concat('[', {text}, ',null]'), 'array<{data_type}>', {_STRICT_JSON})"
-    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
-    value = "explode(array(if(size(_wrapped) = 2, _wrapped[0], NULL)))"
-    return rows.selectExpr("*", f"{wrapped} AS _wrapped").selectExpr("* EXCEPT (_wrapped)", f"{value} AS {name}")
-
-
-def with_payload(events: DataFrame, text: str = "record_data") -> DataFrame:
-    """Add the `payload` column that `Field` expressions read."""
-    return with_json(events, text, "map<string,variant>", "payload")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -49,37 +38,62 @@ class Field:
     source: str | None = None
     any_case: bool = False
 
-    @property
-    def text(self) -> str:
-        """SQL for the field as text: strings untouched, other values as compact JSON."""
+    def text_in(self, payload: Column) -> Column:
+        """The field as text: strings untouched, other values as compact JSON."""
         name = self.source or self.column
-        value = f"payload['{name}']"
+        value = payload[name]
         if self.any_case:
-            position = f"array_position(CAST(map_keys(payload) AS ARRAY<STRING COLLATE UTF8_LCASE>), '{name}')"
-            value = f"if(map_contains_key(payload, '{name}'), {value}, get(map_values(payload), int({position}) - 1))"
-        return f"CAST({value} AS STRING)"
-
-    @property
-    def lenient(self) -> str:
-        """SQL for the typed value, null where it does not convert."""
-        if self.data_type == TEXT:
-            return self.text
+            spellings = F.map_keys(payload).cast("array<string collate utf8_lcase>")
+            first_spelt = F.get(F.map_values(payload), F.array_position(spellings, name).cast("int") - 1)
+            value = F.when(F.map_contains_key(payload, name), value).otherwise(first_spelt)
+        return value.cast("string")
+
+    def converted(self) -> Column:
+        """The typed value of the column's text, null where it does not convert."""
+        text = F.col(self.column)
         if self.data_type == FLAG:
-            return f"map('true', true, 'false', false)[lower({self.text})]"
+            return look_up(F.lower(text), {"true": True, "false": False})
         if self.data_type == EPOCH_MILLIS:
-            millis = f"bigint(try_cast({self.text} AS DECIMAL(18,0)))"
-            return from_epoch_millis(f"if({millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI}, {millis}, NULL)")
-        return f"try_cast({self.text} AS {self.data_type})"
-
-    @property
-    def unconvertible(self) -> str:
-        """SQL that is true where the field holds a value that its column cannot."""
-        return "false" if self.data_type == TEXT else f"({self.lenient} IS NULL AND {self.text} IS NOT NULL)"
-
-    @property
-    def strict(self) -> str:
-        """SQL for the typed value. One that does not convert fails the job, naming the record."""
-        if self.data_type == TEXT:
-            return self.text
-        message = f"concat('cannot read {self.column} of record ', record_key, ' of store ', store_id)"
-        return f"coalesce({self.lenient}, if({self.text} IS NULL, NULL, raise_error({message})))"
+            millis = text.try_cast("decimal(18,0)").cast("bigint")
+            return from_epoch_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
+        return text.try_cast(self.data_type)
+
+    def is_unconvertible(self) -> Column:
+        """Whether the column's text is a value that its type cannot hold."""
+        return F.isnotnull(self.column) & F.isnull(self.converted())
+
+
+def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
+    """Add column `name`: `text` read as `data_type`, or null unless it is exactly one such JSON value."""
+    # Spark stops reading after the first value. As an element of an array, trailing text is noticed.
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+    value = F.when(F.size(name) == 2, F.get(name, 0))
+    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
+    return rows.withColumn(name, wrapped).withColumn(name, F.explode(F.array(value)))
+
+
+def with_payload(events: DataFrame, text: ColumnOrName = "record_data") -> DataFrame:
+    """Add `payload`, a map of the top-level fields."""
+    return with_json(events, "payload", text, "map<string,variant>")
+
+
+def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:
+    """Add `payload`, and the column of each field as text."""
+    payload = F.col("payload")
+    return with_payload(events, text).withColumns({field.column: field.text_in(payload) for field in fields})
+
+
+def convert_texts(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give the columns that `with_texts` added their types. A value that does not convert fails the job."""
+    record = F.concat(F.lit(" of record "), "record_key", F.lit(" of store "), "store_id")
+
+    def strictly(field: Field) -> Column:
+        failure = F.raise_error(F.concat(F.lit(f"cannot read {field.column}"), record))
+        return F.coalesce(field.converted(), F.when(F.isnotnull(field.column), failure))
+
+    return events.withColumns({field.column: strictly(field) for field in fields if field.data_type != TEXT})
+
+
+def with_fields(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:
+    """Add the typed column of each field. A value that does not convert fails the job, naming the record."""
+    return convert_texts(with_texts(events, fields, text), fields).drop("payload")

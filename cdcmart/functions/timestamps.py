@@ -1,54 +1,59 @@
-"""SQL expressions on zone-free timestamps.
+"""Expressions on zone-free timestamps.
 
-Spark's `date_trunc`, `timestamp_millis` and `timestampdiff` pass through the session's time zone. These
+Spark's `date_trunc`, `timestamp_millis` and datetime literals pass through the session's time zone. These
 do not, so a job gives the same rows wherever it runs.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cdcmart.functions.columns import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1)
 
 
-def timestamp(moment: datetime) -> str:
+def timestamp(moment: datetime) -> Column:
     """A literal for `moment`."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def from_epoch_millis(millis: str) -> str:
-    """The UTC time `millis` milliseconds after the epoch."""
-    return f"timestampadd(MILLISECOND, {millis}, {timestamp(EPOCH)})"
+def calendar_day(day: date) -> Column:
+    """A literal for `day`, which may lie in any year."""
+    return F.lit(day.isoformat()).cast("date")
 
 
-def day_of(time: str) -> str:
-    """The calendar day of `time`."""
-    return f"CAST({time} AS DATE)"
+def from_epoch_millis(millis: ColumnOrName) -> Column:
+    """The UTC time `millis` milliseconds after the epoch."""
+    return F.timestamp_add("MILLISECOND", millis, timestamp(EPOCH))
 
 
-def hour_of(time: str) -> str:
+def hour_of(time: ColumnOrName) -> Column:
     """`time` cut to the hour."""
-    return f"timestampadd(HOUR, hour({time}), CAST({day_of(time)} AS TIMESTAMP_NTZ))"
+    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
 
 
-def monday_of(time: str) -> str:
+def monday_of(time: ColumnOrName) -> Column:
     """The Monday on or before `time`."""
-    return f"trunc({day_of(time)}, 'WEEK')"
+    return F.trunc(F.to_date(time), "week")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month of `time`."""
-    return f"trunc({day_of(time)}, 'MONTH')"
+    return F.trunc(F.to_date(time), "month")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact seconds from `start` to `end`, negative if `end` comes first."""
-    return f"CAST({end} - {start} AS DECIMAL(20,6))"
+def period_of(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the period that holds `time`, where all time is cut into periods of whole seconds."""
+    return F.floor(seconds_between(timestamp(EPOCH), time) / int(length.total_seconds()))
 
 
-def within_days(time: str, first: date, last: date) -> str:
-    """Whether `time` falls on `first` to `last` inclusive. The test reaches Parquet scans as a range."""
-    return f"({day_of(time)} >= DATE '{first}' AND {day_of(time)} <= DATE '{last}')"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact seconds from `start` to `end`, negative if `end` comes first."""
+    return (as_column(end) - as_column(start)).cast("decimal(20,6)")
 
 
-def each_day(first: date, last: date) -> str:
-    """One row for every day from `first` to `last` inclusive."""
-    return f"explode(sequence(DATE '{first}', DATE '{last}'))"
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The calendar days from `start` to `end`, negative if `end` comes first."""
+    return F.datediff(F.to_date(end), F.to_date(start))

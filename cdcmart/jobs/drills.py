@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE, STORE_SCOPE, WEEKLY_SCOPE
+from cdcmart.functions.columns import sums_or_zero
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.replay import warehouse_as_of
-from cdcmart.plans.runner import RunOptions, run
+from cdcmart.plans.runner import run
+from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sources.feed import Sources
 
@@ -42,20 +44,22 @@ def run_restart(
     """Stop a run in the middle of a write and start it again; count what readers find at each point."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    seen = {"rows_before": _rows_by_table(warehouse)}
+    before = _rows_found(warehouse, "rows_before")
     with suppress(DrillStop):
         run(stopping_at(warehouse, stop_at), sources, scope_key)
-    seen["rows_at_stop"] = _rows_by_table(warehouse)
+    at_stop = _rows_found(warehouse, "rows_at_stop")
     run(Warehouse(spark, warehouse.root), sources, scope_key)
-    seen["rows_after"] = _rows_by_table(warehouse)
+    after = _rows_found(warehouse, "rows_after")
 
-    all_names = spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("table_name"))
-    rows = union_all(found.withColumn("point", F.lit(point)) for point, found in (seen | {"none": all_names}).items())
-    return rows.groupBy("table_name").agg(*(F.expr(f"count_if(point = '{point}') AS {point}") for point in seen))
+    every_table = spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("table_name"))
+    rows = union_all([every_table, before, at_stop, after])
+    return rows.groupBy("table_name").agg(*sums_or_zero("rows_before", "rows_at_stop", "rows_after"))
 
 
-def _rows_by_table(warehouse: Warehouse) -> DataFrame:
-    return union_all(warehouse.read(name).selectExpr(f"'{name}' AS table_name") for name in MODELS)
+def _rows_found(warehouse: Warehouse, counter: str) -> DataFrame:
+    """A row with `table_name` and a `counter` of 1 for every row that a reader finds now."""
+    rows = union_all(warehouse.read(name).select(F.lit(name).alias("table_name")) for name in MODELS)
+    return rows.withColumn(counter, F.lit(1))
 
 
 def run_together(warehouse: Warehouse, sources: Sources, *scope_keys: str) -> None:

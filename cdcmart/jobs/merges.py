@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, RELOADED_STORES, RUN_TIMES, WEEKLY_SCOPE
-from cdcmart.functions.money import sums
-from cdcmart.functions.timestamps import day_of, timestamp
+from cdcmart.functions.columns import named, sums
 from cdcmart.models.catalog import MODELS, with_upstream
-from cdcmart.operators.rows import compare_by_key, union_all
-from cdcmart.operators.selections import WithKeys
+from cdcmart.operators.rows import compare_by_key
 from cdcmart.plans.derive import derive, tables_from
 from cdcmart.plans.refresh import catch_up
 from cdcmart.plans.replay import store_alone, warehouse_as_of
-from cdcmart.plans.runner import RunOptions, greatest, run, write_window
+from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
+from cdcmart.plans.strategies import RunOptions, lookback_start, merge_fresh_rows, write_window
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.sinks.table import Layout, Table
-from cdcmart.sinks.writes import Write, merge, replace_all
+from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.table import Table
+from cdcmart.sinks.writes import Write, replace_all
 from cdcmart.sources.feed import Sources
 
 
@@ -36,12 +36,15 @@ def ticket_watermark_merge(
 
 def line_merge_with_deletes(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Merge new events into the stored lines, deletes included, and list the lines that changed."""
-    name = "base_pos_ticketline"
-    write = _rerun_bronze(spark, source_dir, name, cutoff, INCREMENTAL_SCOPE, RunOptions(apply_deletes=True))
-    old, new = write.after.rewritten_since(write.before.version)
-    changed = compare_by_key(old, new, MODELS[name].keys).where("action IS NOT NULL")
-    values = (f"{side}.{column} AS {side}_{column}" for column in ("line_total", "sync_date") for side in ("old", "new"))
-    return changed.selectExpr(*MODELS[name].keys, "action", *values)
+    model = MODELS["base_pos_ticketline"]
+    write = _rerun_bronze(spark, source_dir, model.name, cutoff, INCREMENTAL_SCOPE, RunOptions(apply_deletes=True))
+    lines = compare_by_key(*write.after.read_changes(write.before.number), model.keys)
+    return lines.where(F.isnotnull("action")).select(
+        *model.keys,
+        "action",
+        *named(old_line_total="old.line_total", new_line_total="new.line_total"),
+        *named(old_sync_date="old.sync_date", new_sync_date="new.sync_date"),
+    )
 
 
 def tenant_stores_merge(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -69,8 +72,10 @@ def ticket_sales_window_merge(
     spark: SparkSession, source_dir: str, scope_key: str = INCREMENTAL_SCOPE, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Ticket totals after merging the tickets whose newest line is in the window, with all their lines."""
-    table, rows = _stored_and_current(spark, source_dir, "ticket_sales", cutoff)
-    return write_window(table, MODELS["ticket_sales"], rows, Scope.of(scope_key)).after.read()
+    model = MODELS["ticket_sales"]
+    window = Scope.of(scope_key).window(model.scope_column)
+    table, rows = _stored_and_current(spark, source_dir, model.name, cutoff)
+    return write_window(table, model, rows, window).after.read()
 
 
 def line_taxes_lookback_merge(
@@ -79,47 +84,46 @@ def line_taxes_lookback_merge(
     """Line taxes after a merge that needs no scope key: it looks back from the table's own newest date."""
     model = MODELS["ticketline_taxes"]
     table, rows = _stored_and_current(spark, source_dir, model.name, cutoff)
-    newest = greatest(table, model.scope_column)
-    if newest is None:
-        return table.read()
-    return merge(table, rows.where(f"{model.scope_column} >= {timestamp(newest - lookback)}"), model.keys).after.read()
+    return merge_fresh_rows(table, model, rows, lookback_start(table, model, lookback)).after.read()
 
 
 def hourly_window_replace(
     spark: SparkSession, source_dir: str, scope_key: str = WEEKLY_SCOPE, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The hourly report after replacing the whole days of a window, which leaves no stale row in it."""
-    table, rows = _stored_and_current(spark, source_dir, "hourly_sales", cutoff)
-    return write_window(table, MODELS["hourly_sales"], rows, Scope.of(scope_key), replace_window=True).after.read()
+    model = MODELS["hourly_sales"]
+    window = Scope.of(scope_key).window(model.scope_column)
+    table, rows = _stored_and_current(spark, source_dir, model.name, cutoff)
+    return write_window(table, model, rows, window, replace_window=True).after.read()
 
 
 def hourly_changed_hours_refresh(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Refresh the store hours that new changes affect, and list those whose report rows differ as a result."""
-    sources = Sources.open(spark, source_dir)
-    warehouse = warehouse_as_of(sources, cutoff, with_upstream(["hourly_sales"]))
-    before = warehouse.table("hourly_sales")
-    catch_up(warehouse, sources, ["hourly_sales"])
-    after = before.newest()
-
-    hour = ["store_id", "hour_close"]
-    changed = WithKeys(after.changes_since(before.version).select(hour).distinct())
-    both = union_all([before.read().selectExpr("*", "true AS is_old"), after.read().selectExpr("*", "false AS is_old")])
-    return changed.inside(both).groupBy(hour).agg(
-        F.expr("count_if(is_old) AS rows_before"),
-        F.expr("count_if(NOT is_old) AS rows_after"),
-        *sums(net_sales_before="if(is_old, net_sales, NULL)", net_sales_after="if(is_old, NULL, net_sales)"),
+    """Refresh the store hours that new changes affect, and list those whose report rows differ as a result.
+
+    A refresh replaces whole store hours, so the rows that it removed and added are all that must be compared.
+    """
+    sources, model = Sources.open(spark, source_dir), MODELS["hourly_sales"]
+    warehouse = warehouse_as_of(sources, cutoff, with_upstream([model.name]))
+    before = warehouse.table(model.name)
+    catch_up(warehouse, sources, [model.name])
+
+    rows = compare_by_key(*before.newest().read_changes(before.number), model.keys)
+    hours = rows.groupBy("store_id", "hour_close").agg(
+        *named(rows_before=F.count("old"), rows_after=F.count("new"), changes=F.count("action")),
+        *sums(net_sales_before="old.net_sales", net_sales_after="new.net_sales"),
     )
+    return hours.where(F.col("changes") > 0).drop("changes")
 
 
 def clustered_rewrite(spark: SparkSession, source_dir: str, rows_per_file: int = Layout.rows_per_file) -> DataFrame:
-    """Store the sale lines in order of store and closing day, and show how many files each day takes."""
+    """Store the sale lines in order of closing week, store and day, and show how many files each store day takes."""
     name = "ticketline_sales"
     warehouse = replace(Warehouse.fresh(spark), layout=Layout(ordered=True, rows_per_file=rows_per_file))
     stored = replace_all(warehouse.table(name), tables_from(spark, source_dir, name)[name]).after.read()
-    return stored.groupBy("store_id", F.expr(f"{day_of('date_close')} AS sale_date")).agg(
-        F.expr("count(*) AS line_count"),
-        *sums(gross_sales="line_total"),
-        F.expr("count(DISTINCT _metadata.file_name) AS file_count"),
+    return stored.groupBy("store_id", F.to_date("date_close").alias("sale_date")).agg(
+        F.count("*").alias("line_count"),
+        F.sum("line_total").alias("gross_sales"),
+        F.count_distinct("_metadata.file_name").alias("file_count"),
     )
 
 

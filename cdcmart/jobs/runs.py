@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, ORG_SCOPE, STORE_SCOPE, WEEKLY_SCOPE
+from cdcmart.functions.columns import named
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.requests import work_through
 from cdcmart.plans.runner import run
+from cdcmart.plans.scope import Scope
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sources.feed import Sources, read_source
 
@@ -26,17 +28,17 @@ def warehouse_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     run(warehouse, Sources.open(spark, source_dir), "full")
     stored = union_all(
-        warehouse.read(name).selectExpr(f"'{model.layer}' AS layer", f"'{name}' AS table_name", "store_id")
+        warehouse.read(name).select(*named(layer=F.lit(model.layer), table_name=F.lit(name)), "store_id")
         for name, model in MODELS.items()
     )
-    return stored.groupBy("layer", "table_name", "store_id").agg(F.expr("count(*) AS row_count"))
+    return stored.groupBy("layer", "table_name", "store_id").agg(F.count("*").alias("row_count"))
 
 
-def report_after_run(spark: SparkSession, source_dir: str, scope_key: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def report_after_run(spark: SparkSession, source_dir: str, scope: str | Scope, cutoff: datetime = CUTOFF) -> DataFrame:
     """The hourly report after one run on the warehouse as it stood at `cutoff`."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    run(warehouse, sources, scope_key)
+    run(warehouse, sources, scope)
     return warehouse.read("hourly_sales")
 
 
@@ -70,11 +72,16 @@ def org_repair_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_after_run(spark, source_dir, ORG_SCOPE)
 
 
+def lookback_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A run without a date: each table resumes a day before its freshest row, however long ago that was."""
+    return report_after_run(spark, source_dir, Scope.looking_back())
+
+
 def queued_runs(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The hourly report after all valid runs that were requested from `cutoff` on."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    waiting = read_source(spark, source_dir, "run_requests").where(f"requested_at >= {timestamp(cutoff)}")
+    waiting = read_source(spark, source_dir, "run_requests").where(F.col("requested_at") >= timestamp(cutoff))
     work_through(warehouse, sources, waiting)
     return warehouse.read("hourly_sales")
 
@@ -86,7 +93,5 @@ def run_write_metrics(
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
     run_id = run(warehouse, sources, scope_key).run_id
-    entries = warehouse.run_log().where(F.col("run_id") == run_id)
-    return entries.selectExpr(
-        "table_name", "rows_before", "rows_staged", "rows_removed AS rows_replaced", "rows_after", "seconds"
-    )
+    entries = warehouse.run_log().where(F.col("run_id") == run_id).withColumnRenamed("rows_removed", "rows_replaced")
+    return entries.select("table_name", "rows_before", "rows_staged", "rows_replaced", "rows_after", "seconds")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums_or_zero
-from cdcmart.functions.payload import TEXT, with_payload
+from cdcmart.functions.columns import named, sums_or_zero
+from cdcmart.functions.payload import with_texts
 from cdcmart.models.bronze import BaseTable
 from cdcmart.models.catalog import BASE_TABLES
-from cdcmart.operators.events import IS_LIVE, LOADED_LINE, RECORD, latest_events
+from cdcmart.operators.events import LOADED_LINE, RECORD, latest_events, with_liveness
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.writes import replace_all
@@ -19,17 +19,17 @@ _BY_SOURCE = ("table_name", "store_id")
 def summarise_staging(pos_staging: DataFrame) -> DataFrame:
     """Control totals per source table, store and day, to hold against what was delivered."""
     return pos_staging.groupBy(*_BY_SOURCE, "process_date").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count(record_data) AS payload_count"),
-        *sums_or_zero(payload_chars="length(record_data)"),
-        F.expr("max(sync_date) AS last_sync_date"),
+        F.count("*").alias("event_count"),
+        F.count("record_data").alias("payload_count"),
+        *sums_or_zero(payload_chars=F.length("record_data")),
+        F.max("sync_date").alias("last_sync_date"),
     )
 
 
 def compact_log(pos_staging: DataFrame) -> DataFrame:
     """The latest event of every record, unchanged. Deletes stay, so that late events cannot undo them."""
     details = [column for column in STAGING_COLUMNS if column not in RECORD]
-    return latest_events(pos_staging, RECORD, details).selectExpr(*STAGING_COLUMNS, f"{IS_LIVE} AS is_live")
+    return with_liveness(latest_events(pos_staging, RECORD, details).select(*STAGING_COLUMNS))
 
 
 def staging_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def find_faults(pos_staging: DataFrame) -> DataFrame:
 
 
 def _faults(base: BaseTable, pos_staging: DataFrame) -> DataFrame:
-    checks = {"record_data": f"payload IS NULL AND (record_data IS NOT NULL OR {IS_LIVE})"}
-    checks |= {field.column: field.unconvertible for field in base.fields if field.data_type != TEXT}
-    failed = ", ".join(f"if({is_faulty}, '{column}', NULL)" for column, is_faulty in checks.items())
-    reason = "CASE WHEN record_data IS NULL THEN 'no_payload' WHEN payload IS NULL THEN 'bad_json' ELSE 'bad_value' END"
-    faults = with_payload(base.events(pos_staging)).selectExpr(
-        *RECORD, *LOADED_LINE, f"explode(array({failed})) AS column_name", f"{reason} AS reason", "record_data"
+    checks = {"record_data": F.isnull("payload") & (F.isnotnull("record_data") | F.col("is_live"))}
+    checks |= {field.column: field.is_unconvertible() for field in base.typed_fields}
+    failed = F.array(*(F.when(is_faulty, column) for column, is_faulty in checks.items()))
+    reason = F.when(F.isnull("record_data"), "no_payload").when(F.isnull("payload"), "bad_json").otherwise("bad_value")
+    verdicts = with_texts(base.events(pos_staging), base.typed_fields).select(
+        *RECORD, *LOADED_LINE, *named(column_name=F.explode(failed), reason=reason), "record_data"
     )
-    return faults.where("column_name IS NOT NULL")
+    return verdicts.where(F.isnotnull("column_name"))
 
 
 def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

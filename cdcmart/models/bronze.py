@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.payload import AMOUNT, EPOCH_MILLIS, FLAG, RATE, Field, with_json, with_payload
+from cdcmart.functions.columns import any_of, is_true, named
+from cdcmart.functions.payload import AMOUNT, EPOCH_MILLIS, FLAG, RATE, TEXT, Field, convert_texts, with_json, with_texts
 from cdcmart.functions.timestamps import from_epoch_millis
-from cdcmart.operators.events import IS_LIVE, RECORD_IN_TABLE, latest_events, latest_of_touched
+from cdcmart.operators.events import RECORD_IN_TABLE, latest_events, latest_of_touched, with_liveness
+from cdcmart.operators.joins import per_key
 
 EVENT_DATES = ("sync_date", "process_date", "load_date")
 
 # What a base table needs to know about a record's latest event.
-STATE = ("record_data", *EVENT_DATES, f"{IS_LIVE} AS is_live")
+STATE = ("record_data", *EVENT_DATES, "is_live")
 
 
 @dataclass(frozen=True)
@@ -27,32 +29,36 @@ class BaseTable:
     fields: tuple[Field, ...]
     computed: tuple[str, ...] = ()
 
+    @property
+    def typed_fields(self) -> list[Field]:
+        """The fields whose values can fail to convert."""
+        return [field for field in self.fields if field.data_type != TEXT]
+
+    def fields_of(self, *columns: str) -> list[Field]:
+        """The fields that fill the named columns."""
+        by_column = {field.column: field for field in self.fields}
+        return [by_column[column] for column in columns]
+
     def events(self, pos_staging: DataFrame) -> DataFrame:
-        """This table's share of the change log."""
-        return pos_staging.where(f"table_name = '{self.source_table}'")
+        """This table's share of the change log, with `is_live`."""
+        return with_liveness(pos_staging.where(F.col("table_name") == self.source_table))
 
-    def states(self, pos_staging: DataFrame, touched: str | None = None) -> DataFrame:
-        """The latest event of every record, or of those with an event for which `touched` holds."""
-        if touched is None:
+    def states(self, pos_staging: DataFrame, touches: Column | None = None) -> DataFrame:
+        """The latest event of every record, or of those with an event for which `touches` holds."""
+        if touches is None:
             return latest_events(self.events(pos_staging), RECORD_IN_TABLE, STATE)
-        return latest_of_touched(self.events(pos_staging), RECORD_IN_TABLE, STATE, touched)
-
-    def field(self, column: str) -> Field:
-        """The field that fills `column`."""
-        return next(field for field in self.fields if field.column == column)
+        return latest_of_touched(self.events(pos_staging), RECORD_IN_TABLE, STATE, touches)
 
-    def values(self, *columns: str) -> list[str]:
-        """SQL that reads the named columns from the payload."""
-        return [f"{self.field(column).strict} AS {column}" for column in columns]
+    def keys(self, states: DataFrame) -> DataFrame:
+        """The table's key for each state, live or not."""
+        return states.select("store_id", F.col("record_key").alias(self.key))
 
     def rows(self, states: DataFrame, skip_unconvertible: bool = False) -> DataFrame:
-        """One typed row per live state. Only these payloads are parsed, so only they can fail the job."""
-        parsed = with_payload(states.where("is_live"))
+        """Each live state with its typed columns. Only these payloads are parsed, so only they can fail the job."""
+        texts = with_texts(states.where("is_live"), self.fields)
         if skip_unconvertible:
-            parsed = parsed.where(f"NOT ({' OR '.join(field.unconvertible for field in self.fields)})")
-        values = self.values(*(field.column for field in self.fields))
-        typed = parsed.selectExpr("store_id", f"record_key AS {self.key}", *values, *EVENT_DATES)
-        return typed.selectExpr("*", *self.computed)
+            texts = texts.where(~any_of(field.is_unconvertible() for field in self.typed_fields))
+        return convert_texts(texts, self.fields).withColumnRenamed("record_key", self.key).selectExpr("*", *self.computed)
 
     def build(self, pos_staging: DataFrame) -> DataFrame:
         """The table as the whole change log leaves it."""
@@ -137,24 +143,21 @@ def build_tenant_stores(
     platform_organization_entity: DataFrame, platform_organization_organization: DataFrame
 ) -> DataFrame:
     """Each active store, with its organisation's name and the ids that other systems know it by."""
-    stores = _last_change(platform_organization_entity, *STORE_CHANGE).where("__deleted IS NOT TRUE")
-    described = with_json(stores, "internal_ids", "array<variant>", "entries").selectExpr(
-        "id AS store_id",
-        "organization_id AS org_id",
-        "name AS store_name",
-        "analyticsid AS analytics_id",
-        f"{from_epoch_millis('__source_ts_ms')} AS sync_date",
-        *(f"{_greatest_id_from(source)} AS {column}" for column, source in _INTERNAL_IDS.items()),
+    stores = _last_change(platform_organization_entity, *STORE_CHANGE).where(~is_true("__deleted"))
+    described = with_json(stores, "entries", "internal_ids", "array<variant>").select(
+        *named(store_id="id", org_id="organization_id", store_name="name", analytics_id="analyticsid"),
+        from_epoch_millis("__source_ts_ms").alias("sync_date"),
+        *(_greatest_id_from(source).alias(column) for column, source in _INTERNAL_IDS.items()),
     )
-    names = _last_change(platform_organization_organization, "name").selectExpr("id AS org_id", "name AS org_name")
+    names = _last_change(platform_organization_organization, "name").select(*named(org_id="id", org_name="name"))
     return described.join(names, "org_id", "left")
 
 
 def _last_change(changes: DataFrame, *columns: str) -> DataFrame:
-    last = F.expr(f"max(struct(__source_ts_ms, {', '.join(columns)})) AS change")
-    return changes.groupBy("id").agg(last).select("id", "change.*")
+    last = F.max(F.struct("__source_ts_ms", *columns)).alias("change")
+    return per_key(changes, ["id"], last).select("id", "change.*")
 
 
-def _greatest_id_from(source: str) -> str:
-    listed = f"if(variant_get(entry, '$.source', 'string') = '{source}', variant_get(entry, '$.sourceId', 'string'), NULL)"
-    return f"array_max(transform(entries, entry -> {listed}))"
+def _greatest_id_from(source: str) -> Column:
+    listed = F.filter("entries", lambda entry: F.variant_get(entry, "$.source", "string") == source)
+    return F.array_max(F.transform(listed, lambda entry: F.variant_get(entry, "$.sourceId", "string")))

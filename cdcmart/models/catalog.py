@@ -15,9 +15,10 @@ from cdcmart.operators.rows import conform
 class Model:
     """One warehouse table.
 
-    `keys` identify the rows that a merge replaces. A date scope covers the rows whose `scope_column`
-    falls in its window, or all rows if there is none. Files are clustered by store and by the day of
-    `cluster_time`.
+    keys: identify the rows that a merge replaces.
+    scope_column: a date scope covers the rows where it falls in the window, or all rows if there is none.
+    cluster_time: files are clustered by store and by its day.
+    freshness_column: the day on which a row's newest source change was captured.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Model:
     keys: tuple[str, ...]
     scope_column: str | None = "process_date"
     cluster_time: str | None = "process_date"
+    freshness_column: str = "process_date"
 
     @property
     def schema(self) -> str:
@@ -59,7 +61,9 @@ MODELS = {
     model.name: model
     for model in (
         *(Model(name, "bronze", base.build, ("store_id", base.key)) for name, base in BASE_TABLES.items()),
-        Model("tenant_stores", "bronze", bronze.build_tenant_stores, ("store_id",), None, None),
+        Model(
+            "tenant_stores", "bronze", bronze.build_tenant_stores, ("store_id",), scope_column=None, cluster_time=None
+        ),
         _silver(silver.build_ticketline_sales, "ticketline_id", cluster_time="date_close"),
         _silver(silver.build_ticket_sales, "ticket_id", cluster_time="date_close"),
         _silver(silver.build_ticketline_taxes, "tax_log_id"),
@@ -69,7 +73,15 @@ MODELS = {
         _silver(silver.build_daily_customer_cnt, "sale_date", scope_column="sale_date", cluster_time="sale_date"),
         _silver(silver.build_invoice_line, "invoice_line_cost_id"),
         _silver(silver.build_invoice_fact, "ticket_id", cluster_time="date_close"),
-        Model("hourly_sales", "gold", gold.build_hourly_sales, ("org_id", *gold.GRAIN), "hour_close", "hour_close"),
+        Model(
+            "hourly_sales",
+            "gold",
+            gold.build_hourly_sales,
+            ("org_id", *gold.GRAIN),
+            scope_column="hour_close",
+            cluster_time="hour_close",
+            freshness_column="last_sync",
+        ),
     )
 }
 

@@ -1,11 +1,14 @@
 """Gold: the hourly sales report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums, sums_or_zero, with_headroom
+from cdcmart.functions.columns import any_of, or_zero, sums, sums_or_zero
+from cdcmart.functions.money import minus, plus, times
 from cdcmart.functions.timestamps import hour_of
 from cdcmart.models.silver import COST_FIGURES, STORE_ATTRIBUTES, TICKET
+from cdcmart.operators.joins import per_key
+from cdcmart.operators.rows import union_all
 
 # One report row per store, hour and kind of sale.
 GRAIN = (
@@ -21,6 +24,7 @@ GRAIN = (
 )
 
 TICKET_COSTS = (*COST_FIGURES, "sample_cost_with_excise", "promo_cost_with_excise")
+_SALES_FIGURES = ("units_sold", "gross_sales", "net_sales", "discounts", "returns")
 
 # The parts of `synth_key`, in the order in which they are hashed. Consumers store the key, so this is
 # fixed, although it leaves out `ticket_source` and is therefore not unique.
@@ -28,14 +32,13 @@ _SYNTH_KEY_PARTS = (
     "org_id",
     "store_id",
     "revenue_source",
-    "string(hour_close) || '.000'",
+    "hour_close",
     "ticket_type",
-    "string(is_sample)",
+    "is_sample",
     "customer_visit_type",
     "customer_type",
-    "string(is_promo)",
+    "is_promo",
 )
-_SYNTH_KEY = "md5({})".format(" || '|' || ".join(_SYNTH_KEY_PARTS))
 
 
 def build_hourly_sales(
@@ -47,25 +50,48 @@ def build_hourly_sales(
 ) -> DataFrame:
     """Customers, tickets, revenue, taxes and costs per store, hour and kind of sale.
 
-    The four per-ticket tables meet on one key, so each is shuffled once. Store attributes and the
-    figures that follow from other sums are added after the aggregate, which keeps its rows narrow.
+    Where headers share an id, a ticket has several tax rows and cost rows, and counts once for each pair of
+    them. Those pairs are never formed: the ticket's figures are multiplied by their number instead. Store
+    attributes and figures that follow from other sums are added after the aggregate, which keeps it narrow.
     """
-    tickets = (
-        ticket_sales.join(customer_first_tx.selectExpr(*TICKET, "customer_visit_type AS visit"), TICKET, "left")
-        .join(ticketline_tax_totals.select(*TICKET, "taxes"), TICKET, "left")
-        .join(invoice_fact.select(*TICKET, *TICKET_COSTS), TICKET, "left")
-        .selectExpr("*", f"{hour_of('date_close')} AS hour_close", "coalesce(visit, 'walk_in') AS customer_visit_type")
+    details = _ticket_details(customer_first_tx, ticketline_tax_totals, invoice_fact)
+    tax_rows, cost_rows = F.greatest("tax_rows", F.lit(1)), F.greatest("cost_rows", F.lit(1))
+    tickets = ticket_sales.join(details, TICKET, "left").withColumns(
+        {
+            "hour_close": hour_of("date_close"),
+            "customer_visit_type": F.coalesce("customer_visit_type", F.lit("walk_in")),
+            "taxes": times("taxes", cost_rows),
+            **{cost: times(cost, tax_rows) for cost in TICKET_COSTS},
+            **{figure: times(figure, tax_rows * cost_rows) for figure in _SALES_FIGURES},
+        }
     )
     totals = tickets.groupBy(*GRAIN).agg(
-        F.expr("count(DISTINCT customer_id) AS customer_count"),
-        F.expr("count(DISTINCT ticket_id) AS ticket_count"),
-        *sums("units_sold", "gross_sales", "net_sales", "discounts", "returns"),
-        *sums_or_zero("taxes", *TICKET_COSTS, taxes_on_net_sales="if(net_sales IS NULL, NULL, taxes)"),
-        F.expr("max(process_date) AS last_sync"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("ticket_id").alias("ticket_count"),
+        *sums(*_SALES_FIGURES, gross_receipts=plus("net_sales", or_zero("taxes"))),
+        *sums_or_zero("taxes", *TICKET_COSTS),
+        F.max("process_date").alias("last_sync"),
+    )
+    return totals.join(tenant_stores.select("store_id", *STORE_ATTRIBUTES), "store_id").withColumns(
+        {"synth_key": _synth_key(), "tier_discounts": minus(or_zero("discounts"), or_zero("returns"))}
     )
-    return totals.join(tenant_stores.select("store_id", *STORE_ATTRIBUTES), "store_id").selectExpr(
-        "*",
-        f"{_SYNTH_KEY} AS synth_key",
-        f"{with_headroom('coalesce(discounts, 0)')} - {with_headroom('coalesce(returns, 0)')} AS tier_discounts",
-        f"{with_headroom('net_sales')} + {with_headroom('taxes_on_net_sales')} AS gross_receipts",
+
+
+def _ticket_details(visits: DataFrame, taxes: DataFrame, costs: DataFrame) -> DataFrame:
+    """One row per ticket id: its visit type, and the number and totals of its tax rows and of its cost rows."""
+    rows = union_all(
+        [
+            visits.select(*TICKET, "customer_visit_type"),
+            taxes.select(*TICKET, "taxes", F.lit(1).alias("tax_rows")),
+            costs.select(*TICKET, *TICKET_COSTS, F.lit(1).alias("cost_rows")),
+        ]
     )
+    visit_type = F.max("customer_visit_type").alias("customer_visit_type")
+    return per_key(rows, TICKET, visit_type, *sums("tax_rows", "cost_rows", "taxes", *TICKET_COSTS))
+
+
+def _synth_key() -> Column:
+    """The MD5 of the parts as text, with the hour written to the millisecond. It is null if any part is."""
+    texts = {part: F.col(part).cast("string") for part in _SYNTH_KEY_PARTS}
+    texts["hour_close"] = F.concat(texts["hour_close"], F.lit(".000"))
+    return F.when(~any_of(map(F.isnull, _SYNTH_KEY_PARTS)), F.md5(F.concat_ws("|", *texts.values())))

@@ -1,17 +1,20 @@
 """Silver: sales, taxes, visits and costs, per line and per ticket.
 
 Ids mean something only within a store, so every join and every group includes `store_id`. Parameters
-are named after the tables they receive.
+are named after the tables they receive, and the catalogue picks the declared columns from each result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums, with_headroom
-from cdcmart.functions.timestamps import day_of
+from cdcmart.functions.columns import is_true, named, sums
+from cdcmart.functions.money import minus
+from cdcmart.operators.joins import per_key
+from cdcmart.operators.rows import union_all
 
 TICKET = ["store_id", "ticket_id"]
 CUSTOMER = ["store_id", "customer_id"]
+UNIT = ["store_id", "unit_id"]
 
 STORE_ATTRIBUTES = ("org_id", "org_name", "store_name", "store_url", "external_store_id", "analytics_id")
 TICKET_KIND = ("ticket_type", "revenue_source", "ticket_source", "customer_type")
@@ -22,35 +25,30 @@ COST_FIGURES = ("cost_with_excise", "cost_without_excise", "true_cost_without_ex
 # Flags of a sale line, and the word in its description that sets each.
 _FLAG_WORDS = {"is_sample": "sample", "is_promo": "promo"}
 
-IS_KNOWN_VISIT = "customer_id IS NOT NULL AND date_close IS NOT NULL"
-
 
 def build_ticketline_sales(
     base_pos_ticketline: DataFrame, base_pos_ticket: DataFrame, tenant_stores: DataFrame
 ) -> DataFrame:
     """Lines of registered stores, once per header that carries their ticket's id."""
-    lines = base_pos_ticketline.selectExpr(
-        "*",
-        "id AS ticketline_uuid",
-        *(f"contains(lower(description), '{word}') IS TRUE AS {flag}" for flag, word in _FLAG_WORDS.items()),
-    )
-    headers = base_pos_ticket.selectExpr("store_id", "id AS ticket_id", *HEADER_ATTRIBUTES)
+    flags = {flag: is_true(F.lower("description").contains(word)) for flag, word in _FLAG_WORDS.items()}
+    lines = base_pos_ticketline.withColumnRenamed("id", "ticketline_uuid").withColumns(flags)
+    headers = base_pos_ticket.select("store_id", F.col("id").alias("ticket_id"), *HEADER_ATTRIBUTES)
     return lines.join(headers, TICKET).join(tenant_stores.select("store_id", *STORE_ATTRIBUTES), "store_id")
 
 
 def build_ticket_sales(ticketline_sales: DataFrame) -> DataFrame:
     """Totals per ticket. Net sales are null if gross sales, discounts or returns have no value at all."""
     totals = ticketline_sales.groupBy(*TICKET, *STORE_ATTRIBUTES, *HEADER_ATTRIBUTES).agg(
-        *(F.expr(f"bool_or({flag}) AS {flag}") for flag in _FLAG_WORDS),
+        *(F.bool_or(flag).alias(flag) for flag in _FLAG_WORDS),
         *sums(units_sold="quantity", gross_sales="line_total", discounts="discount_amount", returns="return_amount"),
         _last_processed(),
     )
-    return totals.selectExpr("*", f"{with_headroom('gross_sales')} - (discounts + returns) AS net_sales")
+    return totals.withColumn("net_sales", minus(minus("gross_sales", "discounts"), "returns"))
 
 
 def build_ticketline_taxes(base_pos_ticketline_tax_log: DataFrame, ticketline_sales: DataFrame) -> DataFrame:
     """Tax entries of current sale lines. An entry names its line by the line's `id`, not by its key."""
-    closings = ticketline_sales.selectExpr("store_id", "ticketline_uuid AS ticketline_id", "date_close")
+    closings = ticketline_sales.select("store_id", F.col("ticketline_uuid").alias("ticketline_id"), "date_close")
     return base_pos_ticketline_tax_log.join(closings, ["store_id", "ticketline_id"])
 
 
@@ -59,32 +57,39 @@ def build_ticketline_tax_totals(ticketline_taxes: DataFrame) -> DataFrame:
     return ticketline_taxes.groupBy(*TICKET, "date_close").agg(
         *sums(
             taxes="tax_amount",
-            excise_taxes="if(is_excise, tax_amount, 0)",
-            sales_taxes="if(NOT is_excise, tax_amount, 0)",
+            excise_taxes=_only_where(F.col("is_excise"), "tax_amount"),
+            sales_taxes=_only_where(~F.col("is_excise"), "tax_amount"),
         ),
         _last_processed(),
     )
 
 
+def known_visits(tickets: DataFrame) -> DataFrame:
+    """The tickets that have a customer and are closed."""
+    return tickets.where(F.isnotnull("customer_id") & F.isnotnull("date_close"))
+
+
 def build_customer_first_tx_timestamp(base_pos_ticket: DataFrame) -> DataFrame:
     """When each customer first closed a ticket at each store."""
-    first_close = F.expr("min(date_close) AS customer_first_ticket_timestamp")
-    return base_pos_ticket.where(IS_KNOWN_VISIT).groupBy(CUSTOMER).agg(first_close)
+    first_close = F.min("date_close").alias("customer_first_ticket_timestamp")
+    return per_key(known_visits(base_pos_ticket), CUSTOMER, first_close)
 
 
 def build_customer_first_tx(base_pos_ticket: DataFrame, customer_first_tx_timestamp: DataFrame) -> DataFrame:
     """Every ticket as a new, returning or walk-in visit. Tickets that tie for first are all new."""
-    known_customer = "if(date_close = customer_first_ticket_timestamp, 'new', 'returning')"
-    return base_pos_ticket.join(customer_first_tx_timestamp, CUSTOMER, "left").selectExpr(
-        "*", f"if(customer_id IS NULL, 'walk_in', {known_customer}) AS customer_visit_type"
+    visit_type = (
+        F.when(F.isnull("customer_id"), "walk_in")
+        .when(F.col("date_close") == F.col("customer_first_ticket_timestamp"), "new")
+        .otherwise("returning")
     )
+    visits = base_pos_ticket.join(customer_first_tx_timestamp, CUSTOMER, "left")
+    return visits.withColumn("customer_visit_type", visit_type)
 
 
 def build_daily_customer_cnt(base_pos_ticket: DataFrame) -> DataFrame:
     """The exact number of distinct customers per store and day."""
-    visits = base_pos_ticket.where(IS_KNOWN_VISIT).selectExpr("*", f"{day_of('date_close')} AS sale_date")
-    customers = F.expr("count(DISTINCT customer_id) AS unique_customer_count")
-    return visits.groupBy("store_id", "sale_date").agg(customers, _last_processed())
+    days = known_visits(base_pos_ticket).groupBy("store_id", F.to_date("date_close").alias("sale_date"))
+    return days.agg(F.count_distinct("customer_id").alias("unique_customer_count"), _last_processed())
 
 
 def build_invoice_line(
@@ -95,12 +100,13 @@ def build_invoice_line(
     Sold and unsold units are joined apart, because Spark can split a best-selling unit's lines over
     many tasks in an inner join but not on the optional side of an outer join.
     """
-    unit = ["store_id", "unit_id"]
-    units = base_inventory.selectExpr("store_id", "invoice_line_id", "inventory_id AS unit_id").dropna()
+    units = base_inventory.select("store_id", "invoice_line_id", *named(unit_id="inventory_id"))
+    # Both joins below then start from the same plan, which Spark computes once.
+    units = units.where(F.isnotnull("unit_id"))
     unit_costs = base_invoice_line_cost.join(units, ["store_id", "invoice_line_id"])
-    sold = unit_costs.join(ticketline_sales.select(*unit, *SALE_OF_UNIT), unit)
-    unsold = unit_costs.join(ticketline_sales.select(unit).distinct(), unit, "left_anti")
-    return sold.unionByName(unsold, allowMissingColumns=True)
+    sold = unit_costs.join(ticketline_sales.select(*UNIT, *SALE_OF_UNIT), UNIT)
+    unsold = unit_costs.join(per_key(ticketline_sales, UNIT), UNIT, "left_anti")
+    return union_all([sold, unsold])
 
 
 def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:
@@ -108,12 +114,16 @@ def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:
     return invoice_line.groupBy(*TICKET, "date_close").agg(
         *sums(
             *COST_FIGURES,
-            sample_cost_with_excise="if(is_sample, cost_with_excise, 0)",
-            promo_cost_with_excise="if(is_promo, cost_with_excise, 0)",
+            sample_cost_with_excise=_only_where(F.col("is_sample"), "cost_with_excise"),
+            promo_cost_with_excise=_only_where(F.col("is_promo"), "cost_with_excise"),
         ),
         _last_processed(),
     )
 
 
+def _only_where(condition: Column, amount: str) -> Column:
+    return F.when(condition, F.col(amount)).otherwise(0)
+
+
 def _last_processed() -> Column:
-    return F.expr("max(process_date) AS process_date")
+    return F.max("process_date").alias("process_date")

@@ -5,7 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.session import materialize
+from cdcmart.functions.columns import named
+from cdcmart.sinks.scratch import materialize
 
 # The most edges that one task labels in memory.
 MAX_TASK_EDGES = 200_000
@@ -28,22 +29,23 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     labels = _label_small_graphs(edges)
     for leaders in reversed(passes):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), ["graph", "leader"], "left")
-        labels = materialize(followed.selectExpr("graph", "node", "coalesce(component, leader) AS component"), "labels")
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize(followed.select("graph", "node", component), "labels")
     return labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the least hash."""
-    lesser = f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS candidate"
-    offers = edges.selectExpr("graph", "explode(array(a, b)) AS node", lesser)
-    return offers.groupBy("graph", "node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"))
+    ends = (F.struct(*named(rank=F.xxhash64(end, F.lit(seed)), node=end)) for end in ("a", "b"))
+    offers = edges.select("graph", *named(offer=F.least(*ends), node=F.explode(F.array("a", "b"))))
+    return offers.groupBy("graph", "node").agg(F.min("offer")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(leaders.selectExpr("graph", f"node AS {end}", f"leader AS new_{end}"), ["graph", end])
-    between_leaders = edges.selectExpr("graph", "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-    return between_leaders.where("a != b").distinct()
+        edges = edges.join(leaders.withColumnsRenamed({"node": end, "leader": f"new_{end}"}), ["graph", end])
+    between_leaders = edges.select("graph", *named(a=F.least("new_a", "new_b"), b=F.greatest("new_a", "new_b")))
+    return between_leaders.where(F.col("a") != F.col("b")).distinct()
 
 
 def _label_small_graphs(edges: DataFrame) -> DataFrame:

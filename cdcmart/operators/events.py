@@ -5,11 +5,11 @@ A record is one row of one store's source table. Its state is decided by its lat
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import timestamp
-from cdcmart.operators.selections import BROADCAST_BYTES, row_bytes
+from cdcmart.functions.columns import is_true
+from cdcmart.operators.joins import maybe_matching, per_key
 
 RECORD = ("table_name", "store_id", "record_key")
 RECORD_IN_TABLE = ("store_id", "record_key")
@@ -17,41 +17,37 @@ RECORD_IN_TABLE = ("store_id", "record_key")
 # Rows equal in these columns are copies of one loaded line.
 LOADED_LINE = ("filename", "file_row_number", "load_date")
 
-# Capture time, where unknown counts as latest, then the order of delivery. No two distinct events tie.
-ORDER_COLUMNS = ("sync_date", "load_date", "file_last_modified", "file_row_number", "filename")
-EVENT_ORDER = f"struct(sync_date IS NULL AS undated, {', '.join(ORDER_COLUMNS)})"
+DELIVERY_ORDER = ("load_date", "file_last_modified", "file_row_number", "filename")
+ORDER_COLUMNS = ("sync_date", *DELIVERY_ORDER)
 
-# An event leaves its record alive unless it is flagged as deleted, is a delete, or has no operation.
-IS_LIVE = "coalesce(deleted IS NOT TRUE AND debezium_op != 'd', false)"
 
+def event_order() -> Column:
+    """An event's place: by capture time, where unknown counts as latest, then by delivery. Only copies tie."""
+    return F.struct(F.isnull("sync_date").alias("undated"), *ORDER_COLUMNS)
 
-def latest_events(
-    events: DataFrame, record: Sequence[str], columns: Sequence[str], having_any: str | None = None
-) -> DataFrame:
-    """`columns` of each record's latest event; with `having_any`, only of records with such an event.
+
+def with_liveness(events: DataFrame) -> DataFrame:
+    """Add `is_live`. An event leaves its record alive unless it is flagged as deleted, deletes, or has no operation."""
+    return events.withColumn("is_live", ~is_true("deleted") & is_true(F.col("debezium_op") != "d"))
+
+
+def latest_events(events: DataFrame, record: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`columns` of each record's latest event.
 
     Every task reduces its own rows before the shuffle, so a record with a huge history is no burden.
     """
-    per_record = events.groupBy(*record)
-    latest = F.expr(f"max_by(struct({', '.join(columns)}), {EVENT_ORDER}) AS latest")
-    if having_any is None:
-        return per_record.agg(latest).select(*record, "latest.*")
-    wanted = F.expr(f"bool_or({having_any}) AS wanted")
-    return per_record.agg(latest, wanted).where("wanted").select(*record, "latest.*")
+    return per_key(events, record, _latest(columns)).select(*record, "latest.*")
 
 
-def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequence[str], touched: str) -> DataFrame:
-    """The latest of all events of each record that has an event for which `touched` holds.
+def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column) -> DataFrame:
+    """`columns` of the latest of all events of each record that has an event for which `touches` holds.
 
-    An event captured before every touching one cannot be such a record's latest, so the scan skips
-    older history. If the touched keys are measured to be small, other records are also dropped before
-    the shuffle; otherwise the aggregate drops them, at no more cost than a join would have.
+    The history of nearly all other records is dropped at the scan, and the rest by the aggregate.
     """
-    touching = events.where(touched)
-    oldest, key_bytes = touching.selectExpr("min(sync_date)", f"sum({row_bytes(record)})").first()
-    if key_bytes is None:
-        return latest_events(events.limit(0), record, columns)
-    recent = events.where("sync_date IS NULL" + (f" OR sync_date >= {timestamp(oldest)}" if oldest else ""))
-    if key_bytes > BROADCAST_BYTES:
-        return latest_events(recent, record, columns, having_any=touched)
-    return latest_events(recent.join(F.broadcast(touching.select(*record)), list(record), "left_semi"), record, columns)
+    history = maybe_matching(events, events.where(touches).select(*record))
+    records = per_key(history, record, _latest(columns), F.bool_or(touches).alias("is_touched"))
+    return records.where("is_touched").select(*record, "latest.*")
+
+
+def _latest(columns: Sequence[str]) -> Column:
+    return F.max_by(F.struct(*columns), event_order()).alias("latest")

@@ -16,18 +16,22 @@ def parse_schema(ddl: str) -> StructType:
 
 def conform(rows: DataFrame, ddl: str) -> DataFrame:
     """The declared columns of `rows`, in the declared order and types. A value that does not fit fails."""
-    return rows.to(parse_schema(ddl))
+    schema = parse_schema(ddl)
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"the rows lack the declared columns {sorted(missing)}")
+    return rows.to(schema)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of all parts. Columns are matched by name, and are null in the parts that lack them."""
+    return reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
 
 
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that one side holds more often than the other; nulls equal nulls."""
-    signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
-    return signed.groupBy(*old.columns).agg(F.expr("sum(_sign) AS _surplus")).where("_surplus != 0").drop("_surplus")
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_surplus"))
+    return balances.where(F.col("_surplus") != 0).drop("_surplus")
 
 
 def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,13 +40,15 @@ def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     The structs `old` and `new` hold the other columns, or are null where that side lacks the key.
     `action` is 'insert', 'delete' or 'update', and null if nothing differs.
     """
-    values = f"struct({', '.join(column for column in old.columns if column not in keys)})"
-    key = f"struct({', '.join(keys)}) AS key"
-    paired = old.selectExpr(key, f"{values} AS old").join(new.selectExpr(key, f"{values} AS new"), "key", "full")
-    action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' WHEN old != new THEN 'update' END"
-    return paired.selectExpr("key.*", "old", "new", f"{action} AS action")
+    key = F.struct(*keys).alias("key")
+    values = F.struct(*(column for column in old.columns if column not in keys))
+    paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "key", "full")
+    action = (
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").when(F.col("old") != F.col("new"), "update")
+    )
+    return paired.select("key.*", "old", "new", action.alias("action"))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of `keys` that several rows hold, with their `count`; nulls equal nulls."""
-    return rows.groupBy(*keys).count().where("count > 1")
+    return rows.groupBy(*keys).count().where(F.col("count") > 1)

@@ -1,89 +1,79 @@
-"""Parts of a table, described once and used both to recompute the part and to replace it."""
+"""Parts of a table, described once and used both to recompute the part and to replace it.
+
+Every selection has `inside`, which keeps its rows, and `mark`, which adds a column that says which they are.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import day_of, within_days
+from cdcmart.functions.columns import is_true
+from cdcmart.functions.timestamps import calendar_day
+from cdcmart.operators.joins import maybe_matching
+
+# The most store ids that are written into a filter. Beyond it, a join selects the same rows.
+MAX_LISTED_STORES = 1000
 
-# The largest measured size of a key set that is sent to every executor.
-BROADCAST_BYTES = 64 * 2**20
 
-# The most values that are written into a filter. Beyond it, a join or a wider scan gives the same rows.
-MAX_LITERALS = 256
+@dataclass(frozen=True)
+class OfStores:
+    """The rows of the listed stores."""
 
+    store_ids: tuple[str, ...]
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("store_id").isin(*self.store_ids))
 
-def row_bytes(columns: Sequence[str]) -> str:
-    """SQL for an upper bound on the memory that `columns` of one row take."""
-    return " + ".join(f"24L + coalesce(octet_length(string({column})), 0)" for column in columns)
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, is_true(F.col("store_id").isin(*self.store_ids)))
 
 
 @dataclass(frozen=True)
-class Where:
-    """The rows for which a condition is true. A null condition leaves the row outside."""
+class OnDays:
+    """The rows whose column `time` falls on `first` to `last` inclusive and, with `undated`, those where it is null."""
 
-    condition: Column
+    time: str
+    first: date
+    last: date = date.max
+    undated: bool = False
+
+    def holds(self, day: Column) -> Column:
+        """The test itself, given the day of `time`."""
+        in_range = day.between(calendar_day(self.first), calendar_day(self.last))
+        return in_range | day.isNull() if self.undated else in_range
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.condition)
+        return rows.where(self.holds(F.to_date(self.time)))
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~self.condition.eqNullSafe(True))
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, is_true(self.holds(F.to_date(self.time))))
 
 
 @dataclass(frozen=True)
 class WithKeys:
-    """The rows that equal a row of `keys` in all its columns; nulls match.
-
-    `within` is a condition known to hold for all such rows. It only lets scans skip the others.
-    """
+    """The rows that equal a row of `keys` in all its columns. Nulls match, and `keys` may repeat."""
 
     keys: DataFrame
-    within: str = "true"
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows.where(self.within), "left_semi")
+        return self._join(maybe_matching(rows, self.keys), "left_semi")
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        return self._join(rows, "left").withColumn(name, F.isnotnull("_key")).drop("_key")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        names = self.keys.columns
-        keys = self.keys.toDF(*(f"_key_{name}" for name in names))
-        return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in names)), how)
-
-
-Selection = Where | WithKeys
+        key = F.struct(*self.keys.columns)
+        distinct_keys = self.keys.distinct().select(key.alias("_key"))
+        return rows.join(distinct_keys, key == F.col("_key"), how)
 
 
-def listed_stores(store_ids: Sequence[str]) -> Where:
-    """The rows of the given stores."""
-    return Where(F.col("store_id").isin(list(store_ids)))
+Selection = OfStores | OnDays | WithKeys
 
 
-def stores_of(rows: DataFrame) -> Selection:
+def stores_of(rows: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Selection:
     """The rows of the stores that occur in `rows`: a filter that scans can use, or a join if they are many."""
-    stores = rows.select("store_id").distinct()
-    found = stores.take(MAX_LITERALS + 1)
-    return listed_stores([row.store_id for row in found]) if len(found) <= MAX_LITERALS else WithKeys(stores)
-
-
-def days_covering(rows: DataFrame, time: str) -> str:
-    """A condition on the day of column `time` that all of `rows` meet, for skipping the rest of a table."""
-    days = [row.day for row in rows.selectExpr(f"{day_of(time)} AS day").distinct().take(MAX_LITERALS + 1)]
-    if len(days) > MAX_LITERALS:
-        return "true"
-    conditions = [within_days(time, first, last) for first, last in _unbroken(sorted(filter(None, days)))]
-    if None in days:
-        conditions.append(f"{time} IS NULL")
-    return " OR ".join(conditions) or "false"
-
-
-def _unbroken(days: list[date]) -> list[tuple[date, date]]:
-    """The first and last day of each stretch of consecutive days."""
-    stretches = groupby(enumerate(days), lambda numbered: numbered[1].toordinal() - numbered[0])
-    return [(stretch[0], stretch[-1]) for stretch in ([day for _, day in group] for _, group in stretches)]
+    stores = rows.select("store_id")
+    found = stores.distinct().take(max_listed + 1)
+    return OfStores(tuple(row.store_id for row in found)) if len(found) <= max_listed else WithKeys(stores)

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import EPOCH, hour_of, month_of, seconds_between, timestamp
+from cdcmart.functions.columns import named
+from cdcmart.functions.timestamps import month_of, period_of, seconds_between
+
+# A key's history is cut into slices of this length, which are sorted apart from each other.
+_SLICE = timedelta(minutes=1)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
@@ -14,28 +18,26 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence
 
     A key has at most one row per `time`; a null time comes last.
     """
-    return _with_neighbour(rows, keys, time, "ASC NULLS LAST", columns, "next")
+    return _with_neighbour(rows, keys, time, F.asc_nulls_last(time), F.struct(*columns), "next")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct `previous`, the mirror image of `with_next`."""
-    return _with_neighbour(rows, keys, time, "DESC NULLS FIRST", columns, "previous")
+    return _with_neighbour(rows, keys, time, F.desc_nulls_first(time), F.struct(*columns), "previous")
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], time: str, direction: str, columns: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], time: str, order: Column, values: Column, name: str
 ) -> DataFrame:
-    """Look within each hour first. Only the first and last row of each hour then meet those of other hours."""
-    values = f"struct({', '.join(columns)})"
-
-    def over(part: str) -> str:
-        return f"OVER (PARTITION BY {', '.join(keys)}, {part} ORDER BY {time} {direction})"
-
-    hourly = rows.selectExpr("*", f"{hour_of(time)} AS _hour").selectExpr(
-        "*", f"lead({values}) {over('_hour')} AS _within", f"row_number() {over('_hour')} AS _position"
+    """Look within each slice first. Only the first and last row of each slice then meet those of other slices."""
+    same_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    neighbour = F.lead(values).over(same_slice)
+    sliced = rows.withColumn("_slice", period_of(time, _SLICE)).withColumns(
+        {name: neighbour, "_position": F.row_number().over(same_slice)}
     )
-    marked = hourly.selectExpr("*", "if(_within IS NULL OR _position = 1, NULL, _hour) AS _inner_hour")
-    return marked.selectExpr(*rows.columns, f"coalesce(_within, lead({values}) {over('_inner_hour')}) AS {name}")
+    is_inner = F.isnotnull(name) & (F.col("_position") > 1)
+    ends_together = sliced.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+    return ends_together.withColumn(name, F.coalesce(name, neighbour)).drop("_slice", "_position")
 
 
 def with_value_at(rows: DataFrame, spans: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
@@ -44,14 +46,20 @@ def with_value_at(rows: DataFrame, spans: DataFrame, key: str, time: str, value:
     A key's spans run from `valid_from` up to `valid_to`, or without end if that is null, and do not
     overlap. A row is compared only with its key's open span and with the closed spans of its own month.
     """
-    months = f"explode(sequence({month_of('valid_from')}, {month_of('valid_to')}, INTERVAL 1 MONTH)) AS _month"
-    closed = spans.where("valid_to IS NOT NULL").selectExpr(
-        f"{key} AS _key", months, "valid_from AS _from", "valid_to AS _to", f"{value} AS _past"
+    months = F.sequence(month_of("valid_from"), month_of("valid_to"), F.expr("INTERVAL 1 MONTH"))
+    closed = spans.where(F.isnotnull("valid_to")).select(
+        *named(_key=key, _month=F.explode(months), _from="valid_from", _to="valid_to", _past=value)
     )
-    current = spans.where("valid_to IS NULL").selectExpr(key, "valid_from AS _since", f"{value} AS _present")
-    covers = F.expr(f"{key} = _key AND {month_of(time)} = _month AND _from <= {time} AND {time} < _to")
-    joined = rows.join(closed, covers, "left").join(current, key, "left")
-    return joined.selectExpr(*rows.columns, f"if({time} >= _since, _present, _past) AS {name}")
+    current = spans.where(F.isnull("valid_to")).select(key, *named(_since="valid_from", _present=value))
+    moment = F.col(time)
+    covers = [
+        F.col(key) == F.col("_key"),
+        month_of(time) == F.col("_month"),
+        moment >= F.col("_from"),
+        moment < F.col("_to"),
+    ]
+    found = F.when(moment >= F.col("_since"), F.col("_present")).otherwise(F.col("_past"))
+    return rows.join(closed, covers, "left").join(current, key, "left").select(*rows.columns, found.alias(name))
 
 
 def short_spells(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -59,16 +67,14 @@ def short_spells(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFr
 
     No two rows of one period are more than `gap` apart, so `join_spells` can finish from these.
     """
-    period = F.expr(f"floor({seconds_between(timestamp(EPOCH), time)} / {int(gap.total_seconds())}) AS period")
-    spans = [F.expr(f"min({time}) AS first"), F.expr(f"max({time}) AS last"), F.expr("count(*) AS events")]
-    return rows.where(f"{time} IS NOT NULL").groupBy(key, period).agg(*spans).drop("period")
+    periods = rows.where(F.isnotnull(time)).groupBy(key, period_of(time, gap).alias("period"))
+    return periods.agg(*named(first=F.min(time), last=F.max(time), events=F.count("*"))).drop("period")
 
 
 def join_spells(spells: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Join a key's spells that overlap or are at most `gap` apart. The calendar bounds their number."""
-    earlier = f"OVER (PARTITION BY {key} ORDER BY first, last ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    reached = spells.selectExpr("*", f"max(last) {earlier} AS reached")
-    starts_anew = f"{seconds_between('reached', 'first')} > {int(gap.total_seconds())}"
-    numbered = reached.selectExpr("*", f"count_if({starts_anew}) OVER (PARTITION BY {key} ORDER BY first, last) AS spell")
-    spans = [F.expr("min(first) AS first"), F.expr("max(last) AS last"), F.expr("sum(events) AS events")]
-    return numbered.groupBy(key, "spell").agg(*spans).drop("spell")
+    in_order = Window.partitionBy(key).orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spells.withColumn("starts_anew", seconds_between(reached, "first") > int(gap.total_seconds()))
+    joined = marked.withColumn("spell", F.count_if("starts_anew").over(in_order)).groupBy(key, "spell")
+    return joined.agg(*named(first=F.min("first"), last=F.max("last"), events=F.sum("events"))).drop("spell")

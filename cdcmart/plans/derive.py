@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.plans.ordering import in_dependency_order
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialize
 from cdcmart.sources.feed import Sources
 
 # Inputs that a single model scans twice.

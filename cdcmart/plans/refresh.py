@@ -1,146 +1,85 @@
 """Exact refreshes: silver and gold follow every change of their inputs, however old the rows it affects.
 
-Each table notes the input versions that it was built from. A refresh compares them with the current
-ones, follows the changed rows through the model's joins to the keys that they affect, and recomputes
-only those. The note is published with the rows, so a refresh can stop anywhere and be started again.
+Each table notes the input versions that it was built from. A refresh reads the rows that have left and
+entered those inputs since, follows them through the model's joins to the keys that they affect, and
+recomputes only those. The note is published with the rows, so a refresh can stop anywhere and be started again.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import day_of, hour_of
 from cdcmart.models.catalog import MODELS, with_upstream
-from cdcmart.models.gold import TICKET_COSTS
-from cdcmart.models.silver import HEADER_ATTRIBUTES, SALE_OF_UNIT, STORE_ATTRIBUTES
-from cdcmart.operators.rows import union_all
+from cdcmart.models.lineage import LINEAGES, Join, Lineage
+from cdcmart.operators.joins import per_key
+from cdcmart.operators.rows import differing_rows, union_all
 from cdcmart.operators.selections import WithKeys
+from cdcmart.plans.inputs import inputs_for_keys
 from cdcmart.plans.ordering import in_dependency_order
-from cdcmart.plans.runner import RunOptions, rebuild, run
+from cdcmart.plans.runner import run
+from cdcmart.plans.strategies import RunOptions, built_from, rebuild
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialized
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import replace_part
 from cdcmart.sources.feed import Sources
 
 
-@dataclass(frozen=True)
-class Input:
-    """A table in a model's tree of joins.
-
-    `reads` are the columns whose changes matter, all if empty. `on` maps its join column to the one in
-    its parent; `store_id` is always joined too.
-    """
-
-    table: str
-    reads: tuple[str, ...] = ()
-    on: dict[str, str] = field(default_factory=dict)
-    joined: tuple["Input", ...] = ()
-
-
-@dataclass(frozen=True)
-class Lineage:
-    """A table's rows are replaced per store and `key`, which is a column of `root` or `computed` from it."""
-
-    key: str
-    root: Input
-    computed: str | None = None
-
-
-_BY_TICKET = {"ticket_id": "ticket_id"}
-_STORES = Input("tenant_stores", STORE_ATTRIBUTES)
-_HEADERS = Input("base_pos_ticket", HEADER_ATTRIBUTES, {"id": "ticket_id"})
-_TAXED_LINES = Input("ticketline_sales", ("date_close",), {"ticketline_uuid": "ticketline_id"})
-_FIRST_VISITS = Input("customer_first_tx_timestamp", on={"customer_id": "customer_id"})
-_SOLD_LINES = Input("ticketline_sales", SALE_OF_UNIT, {"unit_id": "inventory_id"})
-_UNITS = Input("base_inventory", ("inventory_id",), {"invoice_line_id": "invoice_line_id"}, (_SOLD_LINES,))
-_PER_TICKET = (
-    Input("customer_first_tx", ("customer_visit_type",), _BY_TICKET),
-    Input("ticketline_tax_totals", ("taxes",), _BY_TICKET),
-    Input("invoice_fact", TICKET_COSTS, _BY_TICKET),
-)
-
-LINEAGES = {
-    "ticketline_sales": Lineage("ticket_id", Input("base_pos_ticketline", joined=(_HEADERS, _STORES))),
-    "ticket_sales": Lineage("ticket_id", Input("ticketline_sales")),
-    "ticketline_taxes": Lineage("ticketline_id", Input("base_pos_ticketline_tax_log", joined=(_TAXED_LINES,))),
-    "ticketline_tax_totals": Lineage("ticket_id", Input("ticketline_taxes")),
-    "customer_first_tx_timestamp": Lineage("customer_id", Input("base_pos_ticket", ("customer_id", "date_close"))),
-    "customer_first_tx": Lineage("ticket_id", Input("base_pos_ticket", joined=(_FIRST_VISITS,))),
-    "daily_customer_cnt": Lineage("sale_date", Input("base_pos_ticket"), day_of("date_close")),
-    "invoice_line": Lineage("invoice_line_id", Input("base_invoice_line_cost", joined=(_UNITS,))),
-    "invoice_fact": Lineage("ticket_id", Input("invoice_line")),
-    "hourly_sales": Lineage("hour_close", Input("ticket_sales", joined=(*_PER_TICKET, _STORES)), hour_of("date_close")),
-}
-
-
 def catch_up(warehouse: Warehouse, sources: Sources, tables: Iterable[str] = tuple(MODELS)) -> None:
     """Apply all changes since bronze's watermarks, deletes included, to `tables` and all that they read."""
-    needed = with_upstream(tables)
-    bronze = [name for name in needed if name not in LINEAGES]
-    run(warehouse, sources, "full", bronze, RunOptions(apply_deletes=True))
-    in_dependency_order(warehouse.spark, set(needed) - set(bronze), lambda name: refresh(warehouse, name))
+    needed = set(with_upstream(tables))
+    run(warehouse, sources, "full", needed - set(LINEAGES), RunOptions(apply_deletes=True))
+    in_dependency_order(warehouse.spark, needed & set(LINEAGES), lambda name: refresh(warehouse, name))
 
 
 def refresh(warehouse: Warehouse, name: str) -> None:
     """Make a silver or gold table equal to its model over the stored inputs.
 
-    A table that is missing, or that a scoped run has written since its last refresh, is rebuilt.
+    It is rebuilt if it is missing, if a scoped run has written it since its last refresh, or if an input
+    has changed its columns.
     """
-    model, lineage, table = MODELS[name], LINEAGES[name], warehouse.table(name)
-    built_from = table.notes.get("built_from")
-    if built_from is None:
-        rebuild(warehouse, model, table)
+    model, table, stored = MODELS[name], warehouse.table(name), warehouse.inputs_of(name)
+    if table.version.notes == built_from(stored):
         return
-    stored = {other: warehouse.table(other) for other in model.inputs}
-    versions = {other: current.version for other, current in stored.items()}
-    if versions == built_from:
+    since = table.version.notes.get("built_from")
+    if since is None or any(now.version.columns != now.at(since[other]).version.columns for other, now in stored.items()):
+        rebuild(table, model, stored)
         return
+    with materialized(_Changes(stored, since).affected_keys(LINEAGES[name]), name) as keys:
+        affected = WithKeys(keys)
+        replace_part(table, model.compute(inputs_for_keys(name, stored, affected)), affected, built_from(stored))
 
-    key = {lineage.computed or lineage.key: lineage.key}
-    affected = WithKeys(materialize(_reached_by_changes(lineage.root, key, stored, built_from).distinct(), name))
-    rows = model.compute(_inputs_of(affected, lineage, stored))
-    replace_part(table, rows, affected, {"built_from": versions})
-
-
-def _reached_by_changes(node: Input, key: dict[str, str], stored: dict[str, Table], since: dict[str, int]) -> DataFrame:
-    """The store and `key` of the rows of an input that changed, or that are joined to rows that did."""
-    table = stored[node.table]
-    parts = [table.changes_since(since[node.table], ["store_id", *node.on, *node.reads] if node.reads else None)]
-    for columns in dict.fromkeys(tuple(child.on.values()) for child in node.joined):
-        partners = union_all(
-            _reached_by_changes(child, child.on, stored, since)
-            for child in node.joined
-            if tuple(child.on.values()) == columns
-        )
-        needs_lookup = columns != tuple(key)
-        parts.append(table.read().join(partners.distinct(), ["store_id", *columns], "semi") if needs_lookup else partners)
-    return union_all(_keys(part, key) for part in parts)
-
-
-def _inputs_of(affected: WithKeys, lineage: Lineage, stored: dict[str, Table]) -> dict[str, DataFrame]:
-    """Of each input, the rows from which the affected keys are computed."""
-    inputs = {}
-
-    def narrow(node: Input, rows: DataFrame, known_keys: DataFrame | None) -> None:
-        known = set(known_keys.columns) if known_keys else {"store_id"}
-        if any(set(child.on.values()) - known for child in node.joined):
-            rows = known_keys = materialize(rows, node.table)
-        inputs[node.table] = rows
-        for child in node.joined:
-            partners = stored[child.table].read()
-            if child.on:
-                wanted = _keys(known_keys, {theirs: own for own, theirs in child.on.items()})
-                partners = partners.join(wanted.distinct(), wanted.columns, "semi")
-            narrow(child, partners, None)
-
-    root = stored[lineage.root.table].read()
-    keyed = root.withColumn(lineage.key, F.expr(lineage.computed or lineage.key))
-    narrow(lineage.root, affected.inside(keyed).select(root.columns), affected.keys)
-    return inputs
-
-
-def _keys(rows: DataFrame, names: dict[str, str]) -> DataFrame:
-    return rows.selectExpr("store_id", *(f"{value} AS {name}" for value, name in names.items()))
+
+@dataclass(frozen=True)
+class _Changes:
+    """What has happened to the `stored` inputs of a model `since` the given versions."""
+
+    stored: Mapping[str, Table]
+    since: Mapping[str, int]
+
+    def affected_keys(self, lineage: Lineage) -> DataFrame:
+        """The keys whose rows may differ as a result."""
+        rows = [self._changed(lineage.source, "*"), *self._reached(lineage.source, lineage.joins, lineage.columns)]
+        return union_all(lineage.with_key(part).select(*lineage.columns) for part in rows).distinct()
+
+    def _changed(self, name: str, *columns: str) -> DataFrame:
+        """The old and the new values of `columns`, wherever they changed."""
+        removed, added = self.stored[name].read_changes(self.since[name])
+        return differing_rows(removed.select(*columns), added.select(*columns))
+
+    def _reached(self, parent: str, joins: Iterable[Join], wanted: Sequence[str]) -> list[DataFrame]:
+        """At least the `wanted` columns of the parent's rows that are joined, directly or not, to a changed row."""
+        links = defaultdict(list)
+        for join in joins:
+            changed = self._changed(join.table, *join.columns, *join.reads)
+            for rows in (changed, *self._reached(join.table, join.joins, join.columns)):
+                links[join.parent_columns].append(rows.select(*join.columns).toDF(*join.parent_columns))
+        return [
+            union_all(keys) if columns == wanted else self._rows_with(parent, union_all(keys))
+            for columns, keys in links.items()
+        ]
+
+    def _rows_with(self, name: str, keys: DataFrame) -> DataFrame:
+        return self.stored[name].read_around(keys).join(per_key(keys, keys.columns), keys.columns, "left_semi")

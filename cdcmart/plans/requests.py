@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import day_of
+from cdcmart.functions.columns import one_row_each, or_zero, sums
+from cdcmart.operators.joins import per_key
 from cdcmart.plans.derive import tables_from
-from cdcmart.plans.runner import RunOptions, run
+from cdcmart.plans.runner import run
 from cdcmart.plans.scope import with_scopes
+from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sources.feed import Sources, read_source, read_staging
 
@@ -25,11 +27,11 @@ def work_through(
     Invalid keys are reported before anything is written, and of equal keys only the last is run.
     Return the ids of the runs.
     """
-    requests = with_scopes(run_requests)
-    for rejected in requests.where("strategy = 'invalid'").toLocalIterator():
+    requests, is_invalid = with_scopes(run_requests), F.col("strategy") == "invalid"
+    for rejected in requests.where(is_invalid).toLocalIterator():
         log.warning("request %d is skipped: %r is not a scope key", rejected.request_id, rejected.partition_key)
-    last_request = F.expr("max(struct(requested_at, request_id)) AS last")
-    queue = requests.where("strategy != 'invalid'").groupBy("partition_key").agg(last_request).orderBy("last")
+    last_request = F.max(F.struct("requested_at", "request_id")).alias("last")
+    queue = requests.where(~is_invalid).groupBy("partition_key").agg(last_request).orderBy("last")
     return [
         run(warehouse, sources.before(request.last.requested_at), request.partition_key, options=options).run_id
         for request in queue.toLocalIterator()
@@ -39,27 +41,34 @@ def work_through(
 def size_requests(run_requests: DataFrame, pos_staging: DataFrame, tenant_stores: DataFrame) -> DataFrame:
     """Each request's strategy and scope, and the number of change events that it covers.
 
-    One scan tallies the events in all, per store, per organisation and per day. Requests then look up
-    their tallies by equality; a window looks up its years and keeps the days inside it.
+    Requests look up their tallies by equality. A window looks up its years, and keeps the days inside it.
     """
-    per_store_day = pos_staging.groupBy("store_id", F.expr(f"{day_of('process_date')} AS day")).count()
-    tallies = (
-        per_store_day.join(tenant_stores.select("store_id", "org_id"), "store_id", "left")
-        .selectExpr(
-            "count",
-            """stack(4, 'full', NULL, 'store:' || store_id, NULL, 'org:' || org_id, NULL,
-                        'year:' || year(day), day) AS (tally, day)""",
-        )
-        .groupBy("tally", "day")
-        .agg(F.expr("sum(count) AS events"))
-    )
-    years = "transform(sequence(year(date_from), year(date_to)), number -> 'year:' || number)"
-    lookups = with_scopes(run_requests).selectExpr(
-        *_SCOPE, f"explode(if(strategy = 'merge', {years}, array(partition_key))) AS tally"
+    strategy, day = F.col("strategy"), F.col("day")
+    years = F.transform(F.sequence(F.year("date_from"), F.year("date_to")), lambda year: _tally("year", year))
+    wanted = F.when(strategy == "merge", years).otherwise(F.array("partition_key"))
+    lookups = with_scopes(run_requests).select(*_SCOPE, F.explode(wanted).alias("tally"))
+    covered = F.when(day.isNull() | day.between(F.col("date_from"), F.col("date_to")), F.col("events"))
+    event_count = F.when(strategy != "invalid", or_zero(F.sum(covered))).alias("event_count")
+    return lookups.join(_tally_events(pos_staging, tenant_stores), "tally", "left").groupBy(*_SCOPE).agg(event_count)
+
+
+def _tally_events(pos_staging: DataFrame, tenant_stores: DataFrame) -> DataFrame:
+    """From one scan, the `events` in all, per store, per organisation and per `day` of each year."""
+    per_store_day = pos_staging.groupBy("store_id", F.to_date("process_date").alias("day")).count()
+    tallies = per_store_day.join(tenant_stores.select("store_id", "org_id"), "store_id", "left").select(
+        "count",
+        one_row_each(
+            {"tally": F.lit("full"), "day": F.lit(None)},
+            {"tally": _tally("store", F.col("store_id")), "day": F.lit(None)},
+            {"tally": _tally("org", F.col("org_id")), "day": F.lit(None)},
+            {"tally": _tally("year", F.year("day")), "day": "day"},
+        ),
     )
-    covered = "sum(events) FILTER (WHERE day IS NULL OR day >= date_from AND day <= date_to)"
-    event_count = F.expr(f"if(strategy = 'invalid', NULL, coalesce({covered}, 0)) AS event_count")
-    return lookups.join(tallies, "tally", "left").groupBy(*_SCOPE).agg(event_count)
+    return per_key(tallies, ["tally", "day"], *sums(events="count"))
+
+
+def _tally(kind: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
 
 def run_request_scopes(spark: SparkSession, source_dir: str) -> DataFrame:

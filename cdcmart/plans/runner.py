@@ -1,11 +1,5 @@
 """Running one scope through the warehouse.
 
-    scope         bronze                                      silver and gold
-    incr, daily   merge records changed since the watermark   merge the rows in the window
-    range         merge the events in the window              merge the rows in the window
-    store, org    replace the stores' rows                    replace the stores' rows
-    full          merge records changed since the watermark   replace everything
-
 Every write can be repeated without harm, so a run that stopped is finished by starting it again.
 """
 
@@ -19,47 +13,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import timestamp
-from cdcmart.models.catalog import BASE_TABLES, MODELS, Model
-from cdcmart.operators.rows import conform, repeated_keys, union_all
-from cdcmart.operators.selections import Selection, Where, WithKeys, days_covering, listed_stores, stores_of
+from cdcmart.functions.columns import named
+from cdcmart.models.catalog import MODELS, Model
+from cdcmart.operators.rows import repeated_keys, union_all
+from cdcmart.operators.selections import OfStores, Selection, stores_of
 from cdcmart.plans.ordering import in_dependency_order
 from cdcmart.plans.scope import Scope
+from cdcmart.plans.strategies import RunOptions, ScopedWriter
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import materialize
-from cdcmart.sinks.table import Table, WriteConflict
-from cdcmart.sinks.writes import Write, merge, replace_all, replace_part
+from cdcmart.sinks.table import WriteConflict
+from cdcmart.sinks.writes import Write
 from cdcmart.sources.feed import Sources
 
 log = logging.getLogger(__name__)
 
-# The watermark of a table without rows.
-FIRST_WATERMARK = datetime(2000, 1, 1)
-
 # How often a table's write is redone because other runs keep publishing first.
 MAX_RETRIES = 8
 
-# Tables that total their input per closing time and carry its latest `process_date`.
-_TICKET_TOTALS = ("ticket_sales", "ticketline_tax_totals", "invoice_fact")
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """Stricter variants of a run. By default, merges never delete and a range replays its own events.
-
-    apply_deletes: bronze merges also remove deleted records and stores, and renamed organisations
-        reach all their stores.
-    backfill_by_record: a range only picks the records; each takes its latest state, whenever that came.
-    replace_window: tables keyed by their date give up the whole window, so no stale row stays in it.
-    hold_watermark: repairs and backfills leave bronze's watermarks where they were. Otherwise the newer
-        rows that they bring make the next scheduled run skip other stores' changes up to that time.
-    """
-
-    apply_deletes: bool = False
-    backfill_by_record: bool = False
-    replace_window: bool = False
-    hold_watermark: bool = False
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -81,172 +51,66 @@ def run(
     An organisation's stores are those that the stored dimension lists when the run starts.
     """
     scope = scope if isinstance(scope, Scope) else Scope.of(scope)
-    writer = _ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
+    writer = ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    seconds = {}
+    entries = {}
 
     def timed_write(name: str) -> Write:
         start = time.monotonic()
-        write = writer.write(MODELS[name])
-        seconds[name] = time.monotonic() - start
-        log.info("%s: %s", name, _log_entry(scope, name, write, seconds[name]))
+        write = _write_with_retries(writer, MODELS[name])
+        entries[name] = _log_entry(scope, MODELS[name], write, time.monotonic() - start)
+        log.info("%s: %s", name, entries[name])
         return write
 
     writes = in_dependency_order(warehouse.spark, tables, timed_write)
-    repeats = _count_repeated_keys(writes)
-    warehouse.log_run(
-        run_id,
-        (
-            _log_entry(scope, name, write, seconds[name]) | {"repeated_keys": repeats.get(name)}
-            for name, write in writes.items()
-        ),
-    )
+    for name, count in _count_repeated_keys(writes).items():
+        log.warning("%s: %d merge keys came more than once; all their rows were kept", name, count)
+        entries[name]["repeated_keys"] = count
+    warehouse.log_run(run_id, entries.values())
     return RunResult(run_id, writes)
 
 
-def rebuild(warehouse: Warehouse, model: Model, table: Table) -> Write:
-    """Replace a silver or gold table by its model's rows, noting the versions that they come from."""
-    inputs = {name: warehouse.table(name) for name in model.inputs}
-    rows = model.compute({name: stored.read() for name, stored in inputs.items()})
-    return replace_all(table, rows, {"built_from": {name: stored.version for name, stored in inputs.items()}})
-
-
-def write_window(table: Table, model: Model, rows: DataFrame, scope: Scope, replace_window: bool = False) -> Write:
-    """Write those of a model's `rows` that a date scope covers."""
-    if model.scope_column is None:
-        return merge(table, rows, model.keys)
-    window = scope.covers(model.scope_column)
-    if model.scope_column not in model.keys:
-        return merge(table, rows.where(window), model.keys)
-    if replace_window:
-        return replace_part(table, rows.where(window), Where(F.expr(window)))
-    return merge(table, rows.where(window), model.keys, within=window)
-
-
-def greatest(table: Table, column: str) -> datetime | None:
-    """The latest time that a stored table holds in `column`; none if it has no rows or does not exist."""
-    return table.read().selectExpr(f"max({column})").first()[0] if table.content.rows else None
-
-
-@dataclass(frozen=True)
-class _ScopedWriter:
-    """Writes any table for one scope. `stores` is set for store and organisation scopes."""
-
-    warehouse: Warehouse
-    sources: Sources
-    scope: Scope
-    stores: Selection | None
-    options: RunOptions
-
-    def write(self, model: Model) -> Write:
-        """Write the table, starting over if another run publishes it first.
-
-        The table is opened before its inputs are. So a write that succeeds has seen all that the
-        previous writer saw, and cannot put older rows back.
-        """
-        write_layer = self._write_bronze if model.layer == "bronze" else self._write_derived
-        for _ in range(MAX_RETRIES):
-            try:
-                return write_layer(model, self.warehouse.table(model.name))
-            except WriteConflict as conflict:
-                log.info("starting over: %s", conflict)
-        return write_layer(model, self.warehouse.table(model.name))
-
-    def _write_bronze(self, model: Model, table: Table) -> Write:
-        if self.scope.kind == "full" and not table.exists:
-            return replace_all(table, model.compute(self.sources.by_name()))
-        follows_watermark = self.scope.kind in ("incr", "daily", "full")
-        holds_watermark = self.options.hold_watermark and not follows_watermark
-        notes = {"watermark": _watermark(model, table).isoformat()} if holds_watermark else None
-        if self.stores:
-            feeds = self.sources.by_name() | {"pos_staging": self.stores.inside(self.sources.pos_staging)}
-            return replace_part(table, self.stores.inside(model.compute(feeds)), self.stores, notes)
-        since = timestamp(_watermark(model, table)) if follows_watermark else None
-        merge_changes = self._merge_records if model.name in BASE_TABLES else self._merge_stores
-        return merge_changes(model, table, since, notes)
-
-    def _merge_records(self, model: Model, table: Table, since: str | None, notes: dict | None) -> Write:
-        base, staging = BASE_TABLES[model.name], self.sources.pos_staging
-        if since:
-            states = base.states(staging, touched=f"load_date >= {since}")
-        elif self.options.backfill_by_record:
-            states = base.states(staging, touched=self.scope.covers("process_date"))
-        else:
-            states = base.states(staging.where(self.scope.covers("process_date")))
-        if not self.options.apply_deletes:
-            return merge(table, conform(base.rows(states), model.schema), model.keys, notes=notes)
-        states = materialize(states, model.name)
-        records = WithKeys(states.selectExpr("store_id", f"record_key AS {base.key}"))
-        return replace_part(table, conform(base.rows(states), model.schema), records, notes)
-
-    def _merge_stores(self, model: Model, table: Table, since: str | None, notes: dict | None) -> Write:
-        current = model.compute(self.sources.by_name())
-        if self.options.apply_deletes:
-            return replace_all(table, current)
-        return merge(table, current.where(f"sync_date >= {since}") if since else current, model.keys, notes=notes)
-
-    def _write_derived(self, model: Model, table: Table) -> Write:
-        if self.scope.kind == "full":
-            return rebuild(self.warehouse, model, table)
-        inputs = {name: self.warehouse.read(name) for name in model.inputs}
-        if self.stores:
-            rows = model.compute({name: self.stores.inside(stored) for name, stored in inputs.items()})
-            return replace_part(table, rows, self.stores)
-        rows = model.compute(inputs | self._narrowed_to_window(model, inputs))
-        return write_window(table, model, rows, self.scope, self.options.replace_window)
-
-    def _narrowed_to_window(self, model: Model, inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Smaller inputs that give the same rows in the window, where Catalyst cannot see them itself.
-
-        A ticket's total is in the window only if one of its rows is, and all its rows close on one day.
-        So closing days without a row in the window need not be read.
-        """
-        if model.name == "hourly_sales":
-            return {"ticket_sales": inputs["ticket_sales"].where(self.scope.covers("date_close"))}
-        if model.name in _TICKET_TOTALS:
-            ((name, rows),) = inputs.items()
-            return {name: rows.where(days_covering(rows.where(self.scope.covers("process_date")), "date_close"))}
-        return {}
-
-
 def _stores_in(scope: Scope, warehouse: Warehouse) -> Selection | None:
     if scope.kind == "store":
-        return listed_stores(scope.store_ids)
+        return OfStores(scope.store_ids)
     if scope.kind == "org":
         return stores_of(warehouse.read("tenant_stores").where(F.col("org_id") == scope.org_id))
     return None
 
 
-def _watermark(model: Model, table: Table) -> datetime:
-    if "watermark" in table.notes:
-        return datetime.fromisoformat(table.notes["watermark"])
-    return greatest(table, "load_date" if model.name in BASE_TABLES else "sync_date") or FIRST_WATERMARK
+def _write_with_retries(writer: ScopedWriter, model: Model) -> Write:
+    for _ in range(MAX_RETRIES):
+        try:
+            return writer.write(model)
+        except WriteConflict as conflict:
+            log.info("starting over: %s", conflict)
+    return writer.write(model)
 
 
 def _count_repeated_keys(writes: dict[str, Write]) -> dict[str, int]:
-    """Per merged table, the number of keys that came more than once. Only silver's joins can repeat a key."""
-    counts = {name: 0 for name, write in writes.items() if write.strategy == "merge"}
-    keys = [
-        writes[name].incoming().selectExpr(f"'{name}' AS name", f"to_json(struct({', '.join(MODELS[name].keys)})) AS key")
-        for name in counts
-        if MODELS[name].layer == "silver" and writes[name].staged.rows
-    ]
-    if keys:
-        for name, count in repeated_keys(union_all(keys), ["name", "key"]).groupBy("name").count().collect():
-            log.warning("%s: %d merge keys came more than once; all their rows were kept", name, count)
-            counts[name] = count
-    return counts
-
-
-def _log_entry(scope: Scope, name: str, write: Write, seconds: float) -> dict:
+    """Per table, the number of merge keys that came more than once. Only silver's joins can repeat a key."""
+
+    def incoming_keys(name: str) -> DataFrame:
+        key = F.array(*(F.col(column).cast("string") for column in MODELS[name].keys))
+        return writes[name].incoming().select(*named(name=F.lit(name), key=key))
+
+    merged = [name for name, write in writes.items() if MODELS[name].layer == "silver" and write.strategy == "merge"]
+    if not merged:
+        return {}
+    repeats = repeated_keys(union_all(map(incoming_keys, merged)), ["name", "key"])
+    return dict(repeats.groupBy("name").count().collect())
+
+
+def _log_entry(scope: Scope, model: Model, write: Write, seconds: float) -> dict:
     return {
         "scope_key": scope.key,
-        "layer": MODELS[name].layer,
-        "table_name": name,
+        "layer": model.layer,
+        "table_name": model.name,
         "strategy": write.strategy,
-        "rows_before": write.before.content.rows,
+        "rows_before": write.before.row_count,
         "rows_staged": write.staged.rows,
         "rows_removed": write.rows_removed,
-        "rows_after": write.after.content.rows,
+        "rows_after": write.after.row_count,
+        "repeated_keys": 0 if write.strategy == "merge" else None,
         "seconds": seconds,
     }

@@ -12,12 +12,14 @@ Keys are read exactly: case and white space matter.
 
 import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import within_days
+from cdcmart.functions.columns import look_up
+from cdcmart.operators.selections import OnDays
 
 # The write strategy of each kind of key.
 STRATEGIES = {
@@ -29,8 +31,8 @@ STRATEGIES = {
     "full": "truncate_insert",
 }
 
-# How many days the scheduled runs look back.
-LOOKBACK_DAYS = {"incr": 2, "daily": 30}
+# How many days before their date the windows of the scheduled runs begin.
+WINDOW_DAYS = {"incr": 2, "daily": 30}
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _KEY = f"(?s:full|(?:incr|daily):{_DATE}|range:{_DATE}:-?[0-9]{{1,5}}|(?:store|org):.+)"
@@ -42,7 +44,7 @@ class InvalidScope(ValueError):
 
 @dataclass(frozen=True)
 class Scope:
-    """A valid scope key and what it stands for."""
+    """What a run covers. `key` names it in the run log."""
 
     key: str
     kind: str
@@ -50,6 +52,7 @@ class Scope:
     date_to: date | None = None
     store_ids: tuple[str, ...] = ()
     org_id: str | None = None
+    lookback: timedelta | None = None
 
     @classmethod
     def of(cls, key: str | None) -> Self:
@@ -68,21 +71,27 @@ class Scope:
             last = date.fromisoformat(day)
         except ValueError as error:
             raise InvalidScope(f"{key!r} names a day that does not exist") from error
-        first = last.toordinal() - (int(days_back) if days_back else LOOKBACK_DAYS[kind])
+        first = last.toordinal() - (int(days_back) if days_back else WINDOW_DAYS[kind])
         return cls(key, kind, date.fromordinal(min(max(first, 1), date.max.toordinal())), last)
 
     @classmethod
     def of_stores(cls, *store_ids: str) -> Self:
         """The whole history of several stores."""
-        return cls(f"store:{','.join(store_ids)}", "store", store_ids=store_ids)
+        return cls(f"stores {' '.join(store_ids)}", "store", store_ids=store_ids)
+
+    @classmethod
+    def looking_back(cls, days: int = 1) -> Self:
+        """A scope that needs no date: each table goes back `days` from the freshest row that it holds."""
+        return cls(f"lookback {days}", "lookback", lookback=timedelta(days=days))
 
     @property
-    def strategy(self) -> str:
-        return STRATEGIES[self.kind]
+    def follows_watermark(self) -> bool:
+        """Whether bronze takes what is new to it, as opposed to a backfill or repair."""
+        return self.kind in ("incr", "daily", "full", "lookback")
 
-    def covers(self, time: str) -> str:
-        """SQL that is true where column `time` falls in the window of a date scope."""
-        return within_days(time, self.date_from, self.date_to)
+    def window(self, time: str) -> OnDays:
+        """The rows whose column `time` a date scope covers."""
+        return OnDays(time, self.date_from, self.date_to)
 
 
 def with_scopes(run_requests: DataFrame) -> DataFrame:
@@ -91,23 +100,20 @@ def with_scopes(run_requests: DataFrame) -> DataFrame:
     The columns are `kind`, `strategy`, `date_from`, `date_to`, `store_id` and `org_id`. For a key that
     is not valid, `strategy` is 'invalid' and the others are null.
     """
-    parts = run_requests.selectExpr(
-        "*",
-        rf"if(partition_key RLIKE r'\A{_KEY}\z', split_part(partition_key, ':', 1), NULL) AS _kind",
-        "substring(partition_key, instr(partition_key, ':') + 1) AS _argument",
-    )
-    is_dated = f"{_lookup(STRATEGIES, '_kind')} = 'merge'"
-    dated = parts.selectExpr("*", f"if({is_dated}, try_cast(split_part(_argument, ':', 1) AS DATE), NULL) AS date_to")
-    checked = dated.selectExpr("*", f"if({is_dated} AND date_to IS NULL, NULL, _kind) AS kind")
-    days_back = f"coalesce({_lookup(LOOKBACK_DAYS, 'kind')}, try_cast(split_part(_argument, ':', 2) AS INT))"
-    return checked.selectExpr(
-        "* EXCEPT (_kind, _argument)",
-        f"coalesce({_lookup(STRATEGIES, 'kind')}, 'invalid') AS strategy",
-        f"date_sub(date_to, {days_back}) AS date_from",
-        "if(kind = 'store', _argument, NULL) AS store_id",
-        "if(kind = 'org', _argument, NULL) AS org_id",
+    key, kind = F.col("partition_key"), F.col("kind")
+    parts, argument = F.split(key, ":"), F.get(F.split(key, ":", limit=2), 1)
+    is_dated = look_up(kind, STRATEGIES) == "merge"
+    days_back = F.coalesce(look_up(kind, WINDOW_DAYS), F.get(parts, 2).try_cast("int"))
+    return (
+        run_requests.withColumn("kind", F.when(key.rlike(rf"\A{_KEY}\z"), F.get(parts, 0)))
+        .withColumn("date_to", F.when(is_dated, F.get(parts, 1).try_cast("date")))
+        .withColumn("kind", F.when(~is_dated | F.isnotnull("date_to"), kind))
+        .withColumns(
+            {
+                "strategy": F.coalesce(look_up(kind, STRATEGIES), F.lit("invalid")),
+                "date_from": F.date_sub("date_to", days_back),
+                "store_id": F.when(kind == "store", argument),
+                "org_id": F.when(kind == "org", argument),
+            }
+        )
     )
-
-
-def _lookup(table: dict, key: str) -> str:
-    return f"map({', '.join(f'{name!r}, {value!r}' for name, value in table.items())})[{key}]"

@@ -9,9 +9,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.models.catalog import MODELS
-from cdcmart.session import work_folder
 from cdcmart.sinks.folder import Folder
-from cdcmart.sinks.table import Layout, Table
+from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.scratch import work_folder
+from cdcmart.sinks.table import Table
 
 RUN_LOG_SCHEMA = """
     run_id string, scope_key string, layer string, table_name string, strategy string, rows_before bigint,
@@ -49,6 +50,10 @@ class Warehouse:
         layout = replace(self.layout, time=model.cluster_time)
         return Table.open(self.spark, f"{self.root}/{model.layer}/{name}", layout, audit)
 
+    def inputs_of(self, name: str) -> dict[str, Table]:
+        """The newest versions of the tables that a silver or gold table reads."""
+        return {other: self.table(other) for other in MODELS[name].inputs}
+
     def side_table(self, name: str, columns: tuple[str, ...] = ("store_id",), time: str | None = None) -> Table:
         """The newest version of a table outside the three layers, clustered as given."""
         return Table.open(self.spark, f"{self.root}/side/{name}", replace(self.layout, columns=columns, time=time))

@@ -1,13 +1,9 @@
-"""Spark sessions, and the shared folder in which jobs keep intermediate results."""
+"""Spark sessions for the warehouse."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings that the jobs count on. Each can be changed in a running session.
 JOB_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A name repeated inside a nested object must not make the whole payload unreadable.
@@ -21,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One run through all tables generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, every stream would compile all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,29 +34,3 @@ def apply_job_settings(spark: SparkSession) -> None:
     for name, value in JOB_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which all executors share and which outlives them.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cdcmart-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back.
-
-    This cuts the lineage, survives lost executors, and lets each reader prune columns and learn the size.
-    """
-    spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

@@ -13,28 +13,31 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.file_system = self.at().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def at(self, name: str = ""):
+        """The Hadoop path of an entry, or of the folder itself."""
         return self._hadoop_path(f"{self.path}/{name}")
 
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
-        return self._files.isFile(self._hadoop_path(self.path))
+        return self.file_system.isFile(self.at())
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder, 0 if it is missing."""
-        subfolder = self._at(name)
-        return len(self._files.listStatus(subfolder)) if self._files.exists(subfolder) else 0
+    def last_entry(self, name: str) -> str | None:
+        """The name that sorts last in a subfolder; none if that is missing or empty."""
+        entries = self.file_system.globStatus(self.at(f"{name}/*"))
+        return entries[-1].getPath().getName() if entries else None
 
     def parquet_files(self, name: str) -> list[str]:
-        """The Parquet files in a subfolder."""
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
-        return sorted(f"{name}/{entry}" for entry in entries if entry.endswith(".parquet"))
+        """The Parquet files in a subfolder, or `name` itself if it is one."""
+        if name.endswith(".parquet"):
+            return [name]
+        entries = self.file_system.globStatus(self.at(f"{name}/*.parquet"))
+        return [f"{name}/{entry.getPath().getName()}" for entry in entries]
 
     def read_document(self, name: str) -> str:
         """The text that `create_document` stored under `name`."""
-        stream = self._files.open(self._at(f"{name}/{_DOCUMENT}"))
+        stream = self.file_system.open(self.at(f"{name}/{_DOCUMENT}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -46,13 +49,12 @@ class Folder:
         The text is written into a draft folder, which is then renamed. Unlike a file, a folder is never
         replaced by a rename: the loser is refused or ends up inside the winner, where readers ignore it.
         """
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(f"{draft}/{_DOCUMENT}"), False)
+        files, draft, target = self.file_system, f"_draft-{uuid.uuid4().hex}", self.at(name)
+        stream = files.create(self.at(f"{draft}/{_DOCUMENT}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._at(name)
-        if not self._files.exists(target.getParent()):
-            self._files.mkdirs(target.getParent())
-        return self._files.rename(self._at(draft), target) and not self._files.exists(self._at(f"{name}/{draft}"))
+        if not files.exists(target.getParent()):
+            files.mkdirs(target.getParent())
+        return files.rename(self.at(draft), target) and not files.exists(self.at(f"{name}/{draft}"))

@@ -1,22 +1,26 @@
 """A Parquet table that is changed by staging and then publishing.
 
 Spark writes new rows into a fresh folder under `data/`. They count once a numbered document under
-`versions/` lists their files. No file is ever changed or removed, so a reader sees one whole version,
-a failed write leaves the table as it was, and of two writers that start from one version only one wins.
+`versions/` lists them. No file is ever changed or removed, so a reader sees one whole version, a failed
+write leaves the table as it was, and of two writers that start from one version only one wins.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import day_of
-from cdcmart.operators.rows import differing_rows
+from cdcmart.functions.columns import named
+from cdcmart.operators.joins import maybe_matching
+from cdcmart.operators.selections import OnDays
 from cdcmart.sinks.folder import Folder
+from cdcmart.sinks.layout import Layout, day_column
+
+Audit = Callable[[DataFrame], None]
 
 
 class WriteConflict(RuntimeError):
@@ -24,120 +28,137 @@ class WriteConflict(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How rows are spread over files, so that readers of one store or day can skip the rest.
-
-    Rows equal in `columns` and in the day of `time` lie together. Spark splits large groups over many
-    tasks and packs small ones. `ordered` also puts neighbouring groups side by side, at the price of
-    sampling the rows first.
-    """
+class Part:
+    """Written rows: their folders and files within the table's folder, and their number."""
 
-    columns: tuple[str, ...] = ("store_id",)
-    time: str | None = None
-    ordered: bool = False
-    rows_per_file: int = 2_000_000
+    paths: Sequence[str] = ()
+    rows: int = 0
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        group = list(self.columns)
-        if self.time:
-            rows = rows.selectExpr("*", f"{day_of(self.time)} AS _day")
-            group.append("_day")
-        spread = rows.repartitionByRange(*group, F.xxhash64(*rows.columns)) if self.ordered else rows.hint("rebalance", *group)
-        return spread.sortWithinPartitions(*group).drop("_day")
+    def __add__(self, other: Self) -> Self:
+        return Part([*self.paths, *other.paths], self.rows + other.rows)
 
 
 @dataclass(frozen=True)
-class Content:
-    """A set of written files, the columns to read from them, and their number of rows.
+class Version:
+    """What a table holds after one write.
 
-    `dropped` names columns that some of the files still hold but that are no longer read.
+    `added` and `removed` are the rows by which it differs from the version before. `retired_columns` are
+    still in some files but no longer read. `notes` are for writers that must remember how far they came.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
-    rows: int = 0
-    dropped: list[str] = field(default_factory=list)
+    content: Part = Part()
+    added: Part = Part()
+    removed: Part = Part()
+    retired_columns: Sequence[str] = ()
+    notes: dict = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        values = json.loads(text)
+        return cls(**values | {name: Part(**values[name]) for name in ("content", "added", "removed")})
 
 
 @dataclass(frozen=True)
 class Table:
-    """One version of a stored table. Version 0 is a table that does not exist yet.
+    """A stored table as of version `number`, which is 0 if it does not exist yet.
 
-    `notes` are published together with the rows, for writers that must remember how far they came.
     `audit` sees the rows of each new version before anyone else, and stops the write by raising.
     """
 
     spark: SparkSession
     folder: Folder
     layout: Layout
-    audit: Callable[[DataFrame], None] | None = None
-    version: int = 0
-    content: Content = field(default_factory=Content)
-    notes: dict = field(default_factory=dict)
+    audit: Audit | None = None
+    number: int = 0
+    version: Version = field(default_factory=Version)
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, path: str, layout: Layout = Layout(), audit: Callable[[DataFrame], None] | None = None
-    ) -> Self:
+    def open(cls, spark: SparkSession, path: str, layout: Layout = Layout(), audit: Audit | None = None) -> Self:
         """The newest version of the table at `path`."""
         return cls(spark, Folder(spark, path), layout, audit).newest()
 
     def newest(self) -> Self:
         """The version that was published last."""
-        return self.at(self.folder.count("versions"))
+        return self.at(int(self.folder.last_entry("versions") or 0))
 
-    def at(self, version: int) -> Self:
+    def at(self, number: int) -> Self:
         """A published version of the same table."""
-        if version == self.version:
+        if number == self.number:
             return self
-        document = json.loads(self.folder.read_document(f"versions/{version}"))
-        return replace(self, version=version, content=Content(**document["content"]), notes=document["notes"])
+        return replace(self, number=number, version=Version.from_json(self.folder.read_document(_entry(number))))
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self.number > 0
+
+    @property
+    def row_count(self) -> int:
+        return self.version.content.rows
+
+    @property
+    def is_small(self) -> bool:
+        """Whether all rows would fit in one file, so that looking for some costs more than reading all."""
+        return self.row_count <= self.layout.rows_per_file
 
-    def read(self) -> DataFrame:
-        """The rows of this version, under lower-case column names."""
+    def read(self, days: OnDays | None = None) -> DataFrame:
+        """All rows, or those on `days`, under lower-case column names."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        return self.read_files(self.content.files, self.content.columns)
+        return self.read_paths(self.version.content.paths, self.version.columns, days)
+
+    def read_around(self, keys: DataFrame, days: OnDays | None = None) -> DataFrame:
+        """At least the rows that match `keys`. A join with these need not shuffle the rest of a large table."""
+        return self.read(days) if self.is_small else maybe_matching(self.read(days), keys)
+
+    def read_changes(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The rows removed and the rows added after an earlier version. A row written again is in both."""
+        versions = [self.at(number).version for number in range(since + 1, self.number + 1)]
+        removed = [path for version in versions for path in version.removed.paths]
+        added = [path for version in versions for path in version.added.paths]
+        return self.read_paths(removed, self.version.columns), self.read_paths(added, self.version.columns)
 
-    def read_files(self, files: Iterable[str], columns: dict[str, str]) -> DataFrame:
-        """The rows of some of the table's files. A column that a file lacks is null."""
-        paths = [f"{self.folder.path}/{file}" for file in files]
+    def read_paths(self, paths: Sequence[str], columns: dict[str, str], days: OnDays | None = None) -> DataFrame:
+        """The rows in some of the table's folders and files. A column that a file lacks is null."""
         if not paths:
-            nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def rewritten_since(self, version: int, columns: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only an earlier version has, and of those that only this one has."""
-        types = {name: self.content.columns[name] for name in columns or self.content.columns}
-        old, new = set(self.at(version).content.files), set(self.content.files)
-        return self.read_files(sorted(old - new), types), self.read_files(sorted(new - old), types)
-
-    def changes_since(self, version: int, columns: Iterable[str] | None = None) -> DataFrame:
-        """The old and the new values of `columns`, wherever they changed since an earlier version."""
-        return differing_rows(*self.rewritten_since(version, columns))
-
-    def stage(self, rows: DataFrame) -> Content:
-        """Write `rows` into new files that no version lists yet."""
-        subfolder = f"data/{uuid.uuid4().hex}"
-        columns = {name.lower(): data_type for name, data_type in rows.dtypes}
-        written = Observation()
-        counted = self.layout.arrange(rows.toDF(*columns)).observe(written, F.expr("count(*) AS row_count"))
-        counted.write.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(f"{self.folder.path}/{subfolder}")
-        row_count = written.get["row_count"]
-        return Content(columns, self.folder.parquet_files(subfolder) if row_count else [], row_count)
-
-    def publish(self, content: Content, notes: dict | None = None) -> Self:
-        """Make `content` the version that follows this one."""
-        following = replace(self, version=self.version + 1, content=content, notes=notes or {})
+            return self.spark.range(0).select(*(F.lit(None).cast(columns[name]).alias(name) for name in columns))
+        day = day_column(days.time, columns[days.time]) if days else None
+        stored = columns | {day: "date"} if days else columns
+        reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in stored.items()))
+        rows = reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
+        return rows.where(days.holds(F.col(day))).drop(*stored.keys() - columns.keys()) if days else rows
+
+    def stage(self, rows: DataFrame) -> Part:
+        """Write `rows` into a new folder that no version lists yet."""
+        path, counts = self._write(rows, {"rows": F.count("*")})
+        return _part(path, counts["rows"])
+
+    def stage_apart(self, rows: DataFrame, flag: str) -> tuple[Part, Part]:
+        """In one pass, stage the rows whose column `flag` is true and those where it is false."""
+        path, counts = self._write(rows, {"true": F.count_if(flag), "false": F.count_if(~F.col(flag))}, flag)
+        return _part(f"{path}/{flag}=true", counts["true"]), _part(f"{path}/{flag}=false", counts["false"])
+
+    def publish(self, version: Version) -> Self:
+        """Make `version` the one that follows this one."""
+        following = replace(self, number=self.number + 1, version=version)
         if self.audit:
             self.audit(following.read())
-        document = json.dumps({"content": asdict(content), "notes": following.notes})
-        if not self.folder.create_document(f"versions/{following.version}", document):
-            raise WriteConflict(f"{self.folder.path} has changed since version {self.version}")
+        if not self.folder.create_document(_entry(following.number), json.dumps(asdict(version))):
+            raise WriteConflict(f"{self.folder.path} has changed since version {self.number}")
         return following
+
+    def _write(self, rows: DataFrame, counts: dict[str, Column], *subfolders: str) -> tuple[str, dict[str, int]]:
+        path, written = f"data/{uuid.uuid4().hex}", Observation()
+        writer = self.layout.arrange(rows, *subfolders).observe(written, *named(**counts)).write
+        writer.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(
+            f"{self.folder.path}/{path}", partitionBy=list(subfolders)
+        )
+        return path, written.get
+
+
+def _entry(number: int) -> str:
+    return f"versions/{number:010d}"
+
+
+def _part(path: str, rows: int) -> Part:
+    return Part([path], rows) if rows else Part()

@@ -10,111 +10,126 @@ from dataclasses import dataclass, replace
 from posixpath import basename
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cdcmart.operators.selections import Selection, WithKeys
-from cdcmart.sinks.table import Content, Table
+from cdcmart.operators.selections import OnDays, Selection, WithKeys
+from cdcmart.sinks.table import Part, Table, Version
+
+_REMOVED = "is_removed_row"
 
 
 @dataclass(frozen=True)
 class Write:
-    """What a write did."""
+    """What a write did. `after` is `before` if it wrote nothing."""
 
     strategy: str
     before: Table
     after: Table
-    staged: Content
+    staged: Part
 
     @property
     def rows_removed(self) -> int:
-        return self.before.content.rows + self.staged.rows - self.after.content.rows
+        return self.before.row_count + self.staged.rows - self.after.row_count
 
     def incoming(self) -> DataFrame:
         """The rows that the write brought, read from their files."""
-        return self.after.read_files(self.staged.files, self.staged.columns)
+        return self.after.read_paths(self.staged.paths, self.after.version.columns)
 
 
-def merge(table: Table, rows: DataFrame, keys: Sequence[str], within: str = "true", notes: dict | None = None) -> Write:
+def merge(
+    table: Table, rows: DataFrame, keys: Sequence[str], notes: dict | None = None, within: OnDays | None = None
+) -> Write:
     """Replace all stored rows of each incoming key by all its incoming rows. Null keys match.
 
-    `within` is a condition on the keys that all incoming rows meet; it narrows the search for matches.
-    Without incoming rows, an existing table is left alone.
+    If one of the keys is a time, `within` can name days on which all incoming rows fall, and only those are
+    searched for matches. Without incoming rows, an existing table is left alone.
     """
     if not keys:
         raise ValueError(f"a merge into {table.folder.path} needs key columns")
-    staged = table.stage(rows)
-    if table.exists and not staged.rows and staged.columns == table.content.columns:
-        return Write("merge", table, table, staged)
-    incoming_keys = table.read_files(staged.files, staged.columns).select(*keys)
-    content = _combine(table, staged, WithKeys(incoming_keys.distinct(), within))
-    return Write("merge", table, table.publish(content, notes), staged)
+    new = _staged(table, rows, notes)
+    if table.exists and not new.added.rows and new.columns == table.version.columns:
+        return Write("merge", table, table, new.added)
+    matches = WithKeys(table.read_paths(new.added.paths, {key: new.columns[key] for key in keys}))
+    return _publish("merge", table, _with_stored_rows(table, new, matches, within))
 
 
 def replace_part(table: Table, rows: DataFrame, part: Selection, notes: dict | None = None) -> Write:
     """Remove the stored rows in `part` and add `rows`, which belong to it. No rows empty the part."""
-    staged = table.stage(rows)
-    return Write("delete_insert", table, table.publish(_combine(table, staged, part), notes), staged)
+    within = part if isinstance(part, OnDays) else None
+    return _publish("delete_insert", table, _with_stored_rows(table, _staged(table, rows, notes), part, within))
 
 
 def replace_all(table: Table, rows: DataFrame, notes: dict | None = None) -> Write:
     """Make `rows` the whole table."""
-    staged = table.stage(rows)
-    return Write("truncate_insert", table, table.publish(staged, notes), staged)
+    return _publish("truncate_insert", table, replace(_staged(table, rows, notes), removed=table.version.content))
 
 
 def append(table: Table, rows: DataFrame, notes: dict | None = None) -> Write:
     """Add `rows` and keep everything else."""
-    staged = table.stage(rows)
-    return Write("append", table, table.publish(_combine(table, staged, None), notes), staged)
+    return _publish("append", table, _with_stored_rows(table, _staged(table, rows, notes)))
 
 
 def compact(table: Table) -> Write:
     """Write the same rows again in full files, in strict order. Merges leave small files behind."""
-    ordered = replace(table, layout=replace(table.layout, ordered=True))
-    staged = ordered.stage(table.read())
-    return Write("compact", table, table.publish(staged, table.notes), staged)
-
-
-def _combine(table: Table, staged: Content, removed: Selection | None) -> Content:
-    """The staged rows, together with the stored rows outside `removed`."""
-    stored = table.content
-    if not stored.rows:
-        return staged
-    if not _readable_as(stored, staged.columns):
-        recast = _recast(table.read(), staged.columns)
-        kept = table.stage(removed.outside(recast) if removed else recast)
-    else:
-        dropped = sorted({*stored.dropped, *stored.columns} - set(staged.columns))
-        kept = replace(stored, columns=staged.columns, dropped=dropped)
-        if removed:
-            kept = _without(table, kept, removed)
-    return replace(kept, files=kept.files + staged.files, rows=kept.rows + staged.rows)
-
-
-def _without(table: Table, content: Content, removed: Selection) -> Content:
-    """`content` less the rows in `removed`."""
-    rows = table.read_files(content.files, content.columns)
-    if len(content.files) == 1:
-        return table.stage(removed.outside(rows))
-    located = rows.selectExpr("*", "_metadata.file_name AS _file")
-    losses_per_file = dict(removed.inside(located).groupBy("_file").count().collect())
-    if not losses_per_file:
-        return content
-    touched = [file for file in content.files if basename(file) in losses_per_file]
-    untouched = [file for file in content.files if basename(file) not in losses_per_file]
-    survivors = table.stage(removed.outside(table.read_files(touched, content.columns)))
-    return replace(content, files=untouched + survivors.files, rows=content.rows - sum(losses_per_file.values()))
-
-
-def _readable_as(stored: Content, columns: dict[str, str]) -> bool:
-    """Whether the stored files can stay: no column changes its type, and no dropped one comes back."""
-    return all(
-        stored.columns.get(name, data_type) == data_type and name not in stored.dropped
-        for name, data_type in columns.items()
-    )
-
-
-def _recast(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    values = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(f"CAST({values.get(name, 'NULL')} AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-    )
+    rewritten = replace(table, layout=replace(table.layout, ordered=True)).stage(table.read())
+    same_rows = Version(table.version.columns, rewritten, notes=table.version.notes)
+    return Write("compact", table, table.publish(same_rows), rewritten)
+
+
+def _staged(table: Table, rows: DataFrame, notes: dict | None) -> Version:
+    """An unpublished version that holds only `rows`."""
+    columns = {name.lower(): data_type for name, data_type in rows.dtypes}
+    part = table.stage(rows.toDF(*columns))
+    return Version(columns, content=part, added=part, notes=notes or {})
+
+
+def _publish(strategy: str, table: Table, version: Version) -> Write:
+    return Write(strategy, table, table.publish(version), version.added)
+
+
+def _with_stored_rows(
+    table: Table, new: Version, outgoing: Selection | None = None, within: OnDays | None = None
+) -> Version:
+    """`new`, together with the stored rows outside `outgoing`."""
+    if not table.row_count:
+        return new
+    table = _with_columns(table, new.columns)
+    removed, kept = _split(table, outgoing, within) if outgoing else (Part(), table.version.content)
+    return replace(new, content=kept + new.content, removed=removed, retired_columns=table.version.retired_columns)
+
+
+def _split(table: Table, outgoing: Selection, within: OnDays | None) -> tuple[Part, Part]:
+    """The stored rows inside and outside `outgoing`."""
+    touched, untouched = _paths_holding(table, outgoing, within)
+    if not touched:
+        return Part(), table.version.content
+    marked = outgoing.mark(table.read_paths(touched, table.version.columns), _REMOVED)
+    removed, survivors = table.stage_apart(marked, _REMOVED)
+    return removed, Part([*untouched, *survivors.paths], table.row_count - removed.rows)
+
+
+def _paths_holding(table: Table, part: Selection, within: OnDays | None) -> tuple[Sequence[str], Sequence[str]]:
+    """The paths that may hold rows of `part`, and those that hold none. Only file names reach the caller."""
+    if table.is_small:
+        return table.version.content.paths, []
+    located = table.read(within).withColumn("_file", F.col("_metadata.file_name"))
+    hits = {row["_file"] for row in part.inside(located).select("_file").distinct().collect()}
+    touched, untouched = [], []
+    for path in table.version.content.paths:
+        files = table.folder.parquet_files(path)
+        others = [file for file in files if basename(file) not in hits]
+        touched += [file for file in files if basename(file) in hits]
+        untouched += [path] if others == files else others
+    return touched, untouched
+
+
+def _with_columns(table: Table, columns: dict[str, str]) -> Table:
+    """The stored rows under other columns. Their files stay, unless a type changes or a retired column returns."""
+    stored = table.version
+    keeps_types = all(stored.columns.get(name, data_type) == data_type for name, data_type in columns.items())
+    if keeps_types and columns.keys().isdisjoint(stored.retired_columns):
+        retired = sorted({*stored.retired_columns, *stored.columns} - columns.keys())
+        return replace(table, version=Version(columns, stored.content, retired_columns=retired))
+    values = {name: F.col(name) if name in stored.columns else F.lit(None) for name in columns}
+    recast = table.read().select(*(value.cast(columns[name]).alias(name) for name, value in values.items()))
+    return replace(table, version=Version(columns, table.stage(recast)))

@@ -1 +1 @@
-"""The raw inputs: their declared schemas, and the jobs that load and tidy the change log."""
+"""The raw inputs: their declared schemas, and the job that loads delivered files."""

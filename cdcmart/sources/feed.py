@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cdcmart.functions.timestamps import EPOCH, timestamp
 from cdcmart.session import apply_job_settings
@@ -36,6 +38,9 @@ SCHEMAS = {
     "run_requests": "request_id bigint, requested_at timestamp_ntz, job_name string, partition_key string",
 }
 
+# The most files in one batch of a stream. The others wait for the next.
+FILES_PER_BATCH = 10_000
+
 
 def source_path(source_dir: str, name: str) -> str:
     """Where a source table lies: one Parquet file, or a folder of them."""
@@ -53,6 +58,14 @@ def read_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "pos_staging")
 
 
+def event_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes files of change events as they appear, however old they are."""
+    apply_job_settings(spark)
+    reader = spark.readStream.schema(SCHEMAS["pos_staging"])
+    # By default, Spark passes over a file whose modification time is a week behind the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The three change feeds from which the warehouse is built."""
@@ -77,9 +90,9 @@ class Sources:
     def before(self, moment: datetime) -> Self:
         """The feeds as a run at `moment` would have found them."""
         first_unseen_milli = -((EPOCH - moment) // timedelta(milliseconds=1))
-        changed_before = f"__source_ts_ms < {first_unseen_milli}"
+        changed_before = F.col("__source_ts_ms") < first_unseen_milli
         return type(self)(
-            self.pos_staging.where(f"load_date < {timestamp(moment)}"),
+            self.pos_staging.where(F.col("load_date") < timestamp(moment)),
             self.platform_organization_entity.where(changed_before),
             self.platform_organization_organization.where(changed_before),
         )

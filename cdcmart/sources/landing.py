@@ -2,23 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-from cdcmart.sources.feed import SCHEMAS, source_path
+from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, source_path
 
 
-def load_deliveries(spark: SparkSession, landing_dir: str, source_dir: str, files_per_batch: int = 10_000) -> None:
+def load_deliveries(
+    spark: SparkSession, landing_dir: str, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Append the files under `landing_dir` that were not loaded before to `source_dir`'s staging table.
 
     Spark's checkpoint remembers the loaded files and its sink commits each batch as a whole, so every file
     counts exactly once however often this is stopped or repeated. A line that does not fit the declared
     schema fails the load. The table is divided by `table_name`, so each base table scans only its own share.
     """
-    deliveries = (
-        spark.readStream.schema(SCHEMAS["pos_staging"])
-        .options(mode="FAILFAST", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # By default, Spark passes over a file whose modification time is a week behind the newest one.
-        .option("maxFileAge", "36500d")
-        .json(landing_dir)
-    )
+    deliveries = event_stream_reader(spark, files_per_batch).json(landing_dir, mode="FAILFAST", recursiveFileLookup=True)
     load = (
         deliveries.writeStream.partitionBy("table_name")
         .option("checkpointLocation", f"{source_dir}/_loaded_files")
