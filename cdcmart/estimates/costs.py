@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import LAST_TRAINING_DAY
-from cdcmart.functions.timestamps import day_of
+from cdcmart.functions.columns import is_true, named
+from cdcmart.functions.timestamps import calendar_day
+from cdcmart.operators.joins import per_key
 from cdcmart.plans.derive import tables_from
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialize
 
 
 def estimate_costs(base_pos_ticketline: DataFrame, last_training_day: date = LAST_TRAINING_DAY) -> DataFrame:
@@ -17,20 +19,21 @@ def estimate_costs(base_pos_ticketline: DataFrame, last_training_day: date = LAS
     A product costs much the same wherever and however it is sold, so its mean cost comes first. A new
     product gets the usual share of its price, and a line without a price the mean of all costs.
     """
-    teaches = f"(cost IS NOT NULL AND {day_of('process_date')} <= DATE '{last_training_day}') IS TRUE AS teaches"
-    columns = ("store_id", "ticketline_id", "product_id", "unit_price", "cost", teaches)
-    lines = materialize(base_pos_ticketline.selectExpr(*columns), "line-costs")
-    training = lines.where("teaches")
-    per_product = training.groupBy("product_id").agg(F.expr("double(avg(cost)) AS product_cost"))
-    overall = training.selectExpr(
-        """struct(double(avg(cost)) AS cost,
-                  double(sum(cost) FILTER (WHERE unit_price > 0)) / sum(unit_price) FILTER (WHERE unit_price > 0) AS share)"""
-    )
-    estimate = "coalesce(product_cost, if(unit_price > 0, unit_price * overall.share, NULL), overall.cost)"
-    known = lines.where("NOT teaches").join(per_product, "product_id", "left").withColumn("overall", overall.scalar())
-    return known.selectExpr("store_id", "ticketline_id", "cost AS known_cost", f"greatest({estimate}, 0D) AS estimated_cost")
+    teaches = is_true(F.isnotnull("cost") & (F.to_date("process_date") <= calendar_day(last_training_day)))
+    price = F.when(F.col("unit_price") > 0, F.col("unit_price").cast("double"))
+    facts = ("store_id", "ticketline_id", "product_id", "cost", *named(price=price, teaches=teaches))
+    lines = materialize(base_pos_ticketline.select(*facts), "line-costs")
+
+    training, cost = lines.where("teaches"), F.col("cost").cast("double")
+    per_product = per_key(training, ["product_id"], F.avg(cost).alias("product_cost"))
+    share_of_price = F.sum(F.when(F.isnotnull("price"), cost)) / F.sum("price")
+    overall = training.agg(*named(cost=F.avg(cost), share_of_price=share_of_price)).first()
+
+    estimate = F.coalesce("product_cost", F.col("price") * F.lit(overall.share_of_price), F.lit(overall.cost))
+    others = lines.where(~F.col("teaches")).join(per_product, "product_id", "left")
+    return others.select("store_id", "ticketline_id", *named(known_cost="cost", estimated_cost=F.greatest(estimate, F.lit(0.0))))
 
 
 def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`estimate_costs` on a folder of sources."""
+    """Estimate the unit costs that sale lines lack, so that margins are not overstated."""
     return estimate_costs(**tables_from(spark, source_dir, "base_pos_ticketline"))

@@ -1,14 +1,17 @@
 """What each store is expected to sell, to hold fresh loads against."""
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import FIRST_DAY, LAST_DAY, LAST_TRAINING_DAY
+from cdcmart.functions.columns import named
+from cdcmart.functions.timestamps import calendar_day, days_between
 from cdcmart.plans.derive import tables_from
 from cdcmart.reports.sales import daily_net_sales
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialize
 
 
 def forecast_sales(
@@ -24,26 +27,28 @@ def forecast_sales(
     weekly pattern, so the factors come from all stores together. The level is a mean in which a day's
     weight halves every `half_life`, so that it follows stores that open, grow or close.
     """
-    days = daily_net_sales(ticket_sales, first_day, last_day).selectExpr(
-        "*", "weekday(sale_date) AS weekday", f"datediff(DATE '{last_training_day}', sale_date) AS age"
-    )
-    days = materialize(days, "daily-sales")
-    training = days.where("age >= 0")
-
-    means = dict(training.groupBy("weekday").agg(F.expr("double(avg(greatest(net_sales, 0)))")).collect())
-    overall = sum(means.values()) / len(means) if means else 0.0
-    factors = [means.get(weekday, overall) / overall if overall else 1.0 for weekday in range(7)]
-    factor = f"array({', '.join(f'{value!r}D' for value in factors)})[weekday]"
-
-    weight = f"pow(0.5, age / {half_life / timedelta(days=1)})"
-    levels = training.groupBy("store_id").agg(
-        F.expr(f"sum({weight} * net_sales) / sum({weight} * {factor}) AS level"),
-        F.expr("sum(ticket_count) AS tickets"),
-    )
-    ahead = days.where("age < 0").join(levels.where("tickets > 0"), "store_id")
-    return ahead.selectExpr("store_id", "sale_date", "net_sales AS actual_net_sales", f"level * {factor} AS forecast_net_sales")
+    days = materialize(daily_net_sales(ticket_sales, first_day, last_day), "daily-sales")
+    age = days_between("sale_date", calendar_day(last_training_day))
+    training = days.where(age >= 0)
+
+    factor = F.lit(_weekday_factors(training))[F.weekday("sale_date")]
+    weight = F.pow(0.5, age / (half_life / timedelta(days=1)))
+    level = F.try_divide(F.sum(weight * F.col("net_sales")), F.sum(weight * factor))
+    levels = training.groupBy("store_id").agg(*named(level=level, tickets=F.sum("ticket_count")))
+
+    ahead = days.where(age < 0).join(levels.where(F.col("tickets") > 0), "store_id")
+    figures = named(actual_net_sales="net_sales", forecast_net_sales=F.col("level") * factor)
+    return ahead.select("store_id", "sale_date", *figures)
+
+
+def _weekday_factors(days: DataFrame) -> list[float]:
+    """For Monday to Sunday, the mean sales as a multiple of the week's mean. Days of net refunds count as 0."""
+    sales = F.greatest(F.col("net_sales").cast("double"), F.lit(0.0))
+    means = dict(days.groupBy(F.weekday("sale_date")).agg(F.avg(sales)).collect())
+    overall = fmean(means.values()) if means else 0.0
+    return [means.get(weekday, overall) / overall if overall else 1.0 for weekday in range(7)]
 
 
 def daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`forecast_sales` on a folder of sources."""
+    """Forecast the last week of the reporting period from the weeks before it."""
     return forecast_sales(**tables_from(spark, source_dir, "ticket_sales"))

@@ -4,40 +4,46 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import FIRST_DAY, LAST_DAY
-from cdcmart.functions.money import sums_or_zero
-from cdcmart.functions.timestamps import day_of, within_days
-from cdcmart.models.silver import CUSTOMER
+from cdcmart.functions.columns import named, sums_or_zero
+from cdcmart.functions.timestamps import calendar_day, days_between
+from cdcmart.models.silver import CUSTOMER, known_visits
+from cdcmart.operators.selections import OnDays
 from cdcmart.plans.derive import tables_from
-from cdcmart.session import materialize
-
-# Counts and amounts have long tails, which logarithms keep from deciding the segments alone.
-_AXES = ("double(recency_days)", "ln(1 + ticket_count)", "ln(1 + double(greatest(net_sales, 0)))")
+from cdcmart.sinks.scratch import materialize
 
 
 def segment_customers(
     ticket_sales: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, segments: int = 4, seed: int = 7
 ) -> DataFrame:
     """Each customer of the period with a segment number, found by k-means on the standardised axes."""
-    tickets = ticket_sales.where(f"customer_id IS NOT NULL AND {within_days('date_close', first_day, last_day)}")
-    customers = tickets.groupBy(CUSTOMER).agg(
-        F.expr(f"datediff(DATE '{last_day}', {day_of('max(date_close)')}) AS recency_days"),
-        F.expr("count(*) AS ticket_count"),
-        *sums_or_zero("net_sales"),
-    )
-    customers = materialize(customers, "customers")
-    moments = customers.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
-    scaled = [f"({axis} - {mean!r}D) / {spread!r}D" for axis, (mean, spread) in zip(_AXES, moments) if spread]
-    if not scaled:
-        return customers.selectExpr("*", "0 AS segment")
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    tickets = OnDays("date_close", first_day, last_day).inside(known_visits(ticket_sales))
+    recency = days_between(F.max("date_close"), calendar_day(last_day))
+    figures = (*named(recency_days=recency, ticket_count=F.count("*")), *sums_or_zero("net_sales"))
+    customers = materialize(tickets.groupBy(CUSTOMER).agg(*figures), "customers")
+
+    axes = _standardised_axes(customers)
+    if not axes:
+        return customers.withColumn("segment", F.lit(0))
+    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
+def _standardised_axes(customers: DataFrame) -> list[Column]:
+    """The axes on which customers differ, with mean 0 and variance 1.
+
+    Counts and amounts have long tails, which logarithms keep from deciding the segments alone.
+    """
+    spent = F.greatest(F.col("net_sales").cast("double"), F.lit(0.0))
+    axes = [F.col("recency_days").cast("double"), F.log1p("ticket_count"), F.log1p(spent)]
+    moments = customers.select(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    return [(axis - mean) / spread for axis, (mean, spread) in zip(axes, moments) if spread]
+
+
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`segment_customers` on a folder of sources."""
+    """Group the customers of the reporting period into four segments."""
     return segment_customers(**tables_from(spark, source_dir, "ticket_sales"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums
-from cdcmart.functions.timestamps import day_of, monday_of, month_of, seconds_between
-from cdcmart.models.silver import IS_KNOWN_VISIT
+from cdcmart.functions.columns import named, one_row_each, sums
+from cdcmart.functions.timestamps import monday_of, month_of, seconds_between
+from cdcmart.models.silver import known_visits
 from cdcmart.plans.derive import tables_from
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialize
 from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import read_staging
 
@@ -22,31 +22,33 @@ _PERCENTILES = (50, 95, 99)
 
 def sketch_daily_customers(base_pos_ticket: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of each store's customers on each day, with the day's number of tickets."""
-    visits = base_pos_ticket.where(IS_KNOWN_VISIT)
     # A sketch ignores empty text, which is a customer id like any other.
-    customers = F.expr(f"hll_sketch_agg('#' || customer_id, {_LOG_BUCKETS}) AS customers")
-    days = visits.groupBy("store_id", F.expr(f"{day_of('date_close')} AS sale_date"))
-    return days.agg(F.expr("count(*) AS ticket_count"), customers)
+    customers = F.hll_sketch_agg(F.concat(F.lit("#"), "customer_id"), _LOG_BUCKETS)
+    days = known_visits(base_pos_ticket).groupBy("store_id", F.to_date("date_close").alias("sale_date"))
+    return days.agg(*named(ticket_count=F.count("*"), customers=customers))
 
 
 def estimate_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per store for each week, each month and all time, from the daily sketches alone."""
-    periods = f"'week', {monday_of('sale_date')}, 'month', {month_of('sale_date')}, 'all', NULL"
-    dated = sketches.selectExpr("*", f"stack(3, {periods}) AS (period, period_start)")
-    customers = F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS customer_estimate")
-    return dated.groupBy("store_id", "period", "period_start").agg(*sums("ticket_count"), customers)
+    periods = one_row_each(
+        {"period": F.lit("week"), "period_start": monday_of("sale_date")},
+        {"period": F.lit("month"), "period_start": month_of("sale_date")},
+        {"period": F.lit("all"), "period_start": F.lit(None)},
+    )
+    customers = F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate")
+    per_period = sketches.select("*", periods).groupBy("store_id", "period", "period_start")
+    return per_period.agg(*sums("ticket_count"), customers)
 
 
 def estimate_lag_quantiles(pos_staging: DataFrame) -> DataFrame:
     """The median and tail of the seconds from capture to load, per store and source table."""
-    lag = f"double({seconds_between('sync_date', 'load_date')})"
-    fractions = ", ".join(str(percent / 100) for percent in _PERCENTILES)
-    feeds = pos_staging.where("sync_date IS NOT NULL").groupBy("store_id", "table_name").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr(f"percentile_approx({lag}, array({fractions}), {_QUANTILE_ACCURACY}) AS lags"),
+    lag = seconds_between("sync_date", "load_date").cast("double")
+    quantiles = F.percentile_approx(lag, [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
+    feeds = pos_staging.where(F.isnotnull("sync_date")).groupBy("store_id", "table_name")
+    return feeds.agg(
+        F.count("*").alias("event_count"),
+        *(quantiles[position].alias(f"p{percent}_seconds") for position, percent in enumerate(_PERCENTILES)),
     )
-    quantiles = (f"lags[{position}] AS p{percent}_seconds" for position, percent in enumerate(_PERCENTILES))
-    return feeds.selectExpr("* EXCEPT (lags)", *quantiles)
 
 
 def find_best_sellers(base_pos_ticketline: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -54,24 +56,24 @@ def find_best_sellers(base_pos_ticketline: DataFrame, one_in: int = 1000) -> Dat
 
     Tasks add their lines up per pair before the shuffle, which makes the true counts as cheap as a sketch.
     """
-    lines = base_pos_ticketline.where("product_id IS NOT NULL")
-    pairs = materialize(lines.groupBy("store_id", "product_id").agg(F.expr("count(*) AS line_estimate")), "pairs")
-    counted = pairs.withColumn("total_lines", pairs.selectExpr("sum(line_estimate)").scalar())
-    return counted.where(f"line_estimate * {one_in} >= total_lines")
+    lines = base_pos_ticketline.where(F.isnotnull("product_id"))
+    pairs = materialize(lines.groupBy("store_id", "product_id").agg(F.count("*").alias("line_estimate")), "pairs")
+    counted = pairs.withColumn("total_lines", pairs.select(F.sum("line_estimate")).scalar())
+    return counted.where(F.col("line_estimate") * one_in >= F.col("total_lines"))
 
 
 def approx_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the daily customer sketches of a folder of sources, and estimate from the stored table."""
+    """Store the daily customer sketches, and estimate longer periods from the stored table."""
     table = Warehouse.fresh(spark).side_table("daily_customer_sketches", time="sale_date")
     sketches = sketch_daily_customers(**tables_from(spark, source_dir, "base_pos_ticket"))
     return estimate_customers(replace_all(table, sketches).after.read())
 
 
 def approx_load_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`estimate_lag_quantiles` on a folder of sources."""
+    """Show how long changes take to arrive, to find the stores whose connection is slow."""
     return estimate_lag_quantiles(read_staging(spark, source_dir))
 
 
 def approx_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_best_sellers` on a folder of sources."""
+    """List the products that make up a notable share of all sale lines at a single store."""
     return find_best_sellers(**tables_from(spark, source_dir, "base_pos_ticketline"))

@@ -2,27 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import VOIDS_SETTLED_BEFORE
-from cdcmart.functions.payload import with_payload
+from cdcmart.functions.columns import named
+from cdcmart.functions.payload import AMOUNT, with_texts
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.bronze import TICKETS
 from cdcmart.models.silver import TICKET_KIND
-from cdcmart.operators.events import EVENT_ORDER, IS_LIVE, RECORD_IN_TABLE
-from cdcmart.session import materialize, work_folder
+from cdcmart.operators.events import RECORD_IN_TABLE, first_live_and_latest
+from cdcmart.sinks.scratch import materialize, work_folder
 from cdcmart.sources.feed import read_staging
 
 # What the model sees of a ticket as it was first recorded, each as a category.
-_TRAITS = {
-    **{column: TICKETS.field(column).text for column in (*TICKET_KIND, "employee_id")},
-    "is_walk_in": f"{TICKETS.field('customer_id').text} IS NULL",
-    "price_band": f"floor(ln(1 + abs({TICKETS.field('total_price').lenient})))",
-}
+_PLAIN_TRAITS = (*TICKET_KIND, "employee_id")
+_TRAITS = (*_PLAIN_TRAITS, "is_walk_in", "price_band")
 
 _HASH_BUCKETS = 2**12
 
@@ -33,43 +32,43 @@ _PRIOR_STRENGTH = 4.0
 def score_void_risk(pos_staging: DataFrame, settled_before: datetime = VOIDS_SETTLED_BEFORE) -> DataFrame:
     """The void risk of each ticket first loaded from `settled_before` on, beside whether it was voided.
 
-    A logistic regression learns from the older tickets. Those with equal traits are counted first, so its
-    passes run over the distinct combinations rather than over all tickets.
+    The older tickets teach the model. If they all ended alike, every ticket gets their smoothed void rate.
     """
-    tickets = materialize(_first_states(pos_staging, settled_before), "first-states")
-    training, scored = tickets.where("teaches"), tickets.where("NOT teaches")
-    total, voided = training.selectExpr("count(*)", "count_if(voided)").first()
+    tickets = materialize(_first_states(pos_staging), "first-states")
+    is_settled = F.col("first_load") < timestamp(settled_before)
+    training, scored = tickets.where(is_settled), tickets.where(~is_settled)
+    total, voided = training.agg(F.count("*"), F.count_if("voided")).first()
     if 0 < voided < total:
-        hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASH_BUCKETS)
-        cases = training.groupBy(*_TRAITS, F.expr("double(voided) AS label")).count()
-        regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, tol=1e-4
-        )
-        # A freshly fitted model holds on to the session, which cannot be sent to executors; a stored one does not.
-        stored_model = work_folder(pos_staging.sparkSession, "void-model")
-        regression.fit(hasher.transform(cases)).save(stored_model)
-        scored = LogisticRegressionModel.load(stored_model).transform(hasher.transform(scored))
-        risk = vector_to_array("probability")[1]
+        scored, risk = _fit(training, total).transform(scored), vector_to_array("probability")[1]
     else:
         risk = F.lit((voided + 1) / (total + 2))
     return scored.select("store_id", "ticket_id", "voided", risk.alias("void_risk"))
 
 
-def _first_states(pos_staging: DataFrame, settled_before: datetime) -> DataFrame:
-    events = TICKETS.events(pos_staging).selectExpr("*", f"{EVENT_ORDER} AS place", f"{IS_LIVE} AS is_live")
-    records = events.groupBy(*RECORD_IN_TABLE).agg(
-        F.expr("min_by(struct(record_data, load_date), place) FILTER (WHERE is_live) AS first"),
-        F.expr("NOT max_by(is_live, place) AS voided"),
-    )
-    return with_payload(records.where("first IS NOT NULL"), "first.record_data").selectExpr(
+def _first_states(pos_staging: DataFrame) -> DataFrame:
+    """Each ticket's traits in its first live event. No payload, however broken, makes this fail."""
+    records = first_live_and_latest(TICKETS.events(pos_staging), RECORD_IN_TABLE, ["record_data", "load_date"], ["is_live"])
+    headers = with_texts(records, TICKETS.fields_of(*_PLAIN_TRAITS, "customer_id", "total_price"), "first.record_data")
+    price_band = F.floor(F.log1p(F.abs(F.col("total_price").try_cast(AMOUNT))))
+    return headers.select(
         "store_id",
-        "record_key AS ticket_id",
-        "voided",
-        f"first.load_date < {timestamp(settled_before)} AS teaches",
-        *(f"string({value}) AS {trait}" for trait, value in _TRAITS.items()),
+        *named(ticket_id="record_key", voided=~F.col("latest.is_live"), first_load="first.load_date"),
+        *_PLAIN_TRAITS,
+        *named(is_walk_in=F.isnull("customer_id").cast("string"), price_band=price_band.cast("string")),
     )
 
 
+def _fit(training: DataFrame, total: int) -> PipelineModel:
+    """A logistic regression. Tickets with equal traits are counted first, so its passes run over far fewer rows."""
+    cases = training.groupBy(*_TRAITS, F.col("voided").cast("double").alias("label")).count()
+    hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, tol=1e-4)
+    # A freshly fitted model holds on to the session, which cannot be sent to executors; a stored one does not.
+    path = work_folder(training.sparkSession, "void-model")
+    Pipeline(stages=[hasher, regression]).fit(cases).save(path)
+    return PipelineModel.load(path)
+
+
 def ticket_void_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`score_void_risk` on a folder of sources."""
+    """Score the newer tickets, to show which reported sales are still uncertain."""
     return score_void_risk(read_staging(spark, source_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import ColumnOrName, as_column
 
+TOTAL = "decimal(28,4)"
 EXACT = "decimal(38,8)"
 
 

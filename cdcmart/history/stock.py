@@ -2,54 +2,61 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import FIRST_DAY, LAST_DAY
-from cdcmart.functions.money import sums
-from cdcmart.functions.payload import with_payload
-from cdcmart.functions.timestamps import day_of
+from cdcmart.functions.columns import named, one_row_each, or_zero, sums
+from cdcmart.functions.money import TOTAL
+from cdcmart.functions.payload import with_fields
+from cdcmart.functions.timestamps import calendar_day
 from cdcmart.models.bronze import INVENTORY
 from cdcmart.operators.components import MAX_TASK_EDGES, connected_components
-from cdcmart.operators.events import IS_LIVE, RECORD_IN_TABLE, latest_events
+from cdcmart.operators.events import RECORD_IN_TABLE, latest_events
+from cdcmart.operators.joins import per_key
 from cdcmart.plans.derive import tables_from
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialize
 from cdcmart.sources.feed import read_staging
 
 
 def daily_stock(pos_staging: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
-    """Each store's units, quantity and value at the end of each day.
+    """Each store's units, quantity and value at the end of each day on which it has stock.
 
     A unit's state is not copied to every day on which it holds. It is added on its first day and taken
     off when the next state begins, and running totals of those steps give the stock. No window holds
     more than one row per day.
     """
-    day = f"greatest({day_of('sync_date')}, DATE '{first_day}') AS day"
-    events = INVENTORY.events(pos_staging).where(f"{day_of('sync_date')} <= DATE '{last_day}'").selectExpr("*", day)
-    states = latest_events(events, [*RECORD_IN_TABLE, "day"], ["record_data", f"{IS_LIVE} AS is_live"])
-    spans = states.selectExpr("*", "lead(day) OVER (PARTITION BY store_id, record_key ORDER BY day) AS next_day")
-    held = with_payload(spans.where("is_live")).selectExpr(
-        "store_id", "day", "next_day", *INVENTORY.values("quantity_on_hand", "cost_with_excise")
-    )
-    steps = held.selectExpr(
+    steps = _held_states(pos_staging, first_day, last_day).select(
         "store_id",
         "cost_with_excise",
-        "stack(2, day, 1, quantity_on_hand, next_day, -1, -quantity_on_hand) AS (day, units, quantity)",
-    )
-    changes = steps.where("day IS NOT NULL").groupBy("store_id", "day").agg(
-        *sums("units", "quantity", value="quantity * cost_with_excise")
+        one_row_each(
+            {"day": "day", "units": F.lit(1), "quantity": "quantity_on_hand"},
+            {"day": "next_day", "units": F.lit(-1), "quantity": -F.col("quantity_on_hand")},
+        ),
     )
-    so_far = "OVER (PARTITION BY store_id ORDER BY day)"
-    levels = changes.selectExpr(
+    changes = steps.where(F.isnotnull("day")).groupBy("store_id", "day")
+    so_far = Window.partitionBy("store_id").orderBy("day")
+    last_unchanged_day = F.coalesce(F.lead("day").over(so_far) - 1, calendar_day(last_day))
+    levels = changes.agg(*sums("units", "quantity", value=F.col("quantity") * F.col("cost_with_excise"))).select(
         "store_id",
-        f"sequence(day, coalesce(lead(day) {so_far} - 1, DATE '{last_day}')) AS days",
-        f"sum(units) {so_far} AS unit_count",
-        f"CAST(coalesce(sum(quantity) {so_far}, 0) AS DECIMAL(28,4)) AS quantity_on_hand",
-        f"coalesce(sum(value) {so_far}, 0) AS stock_value",
-    )
-    return levels.where("unit_count > 0").selectExpr(
-        "store_id", "explode(days) AS stock_date", "unit_count", "quantity_on_hand", "stock_value"
+        *named(
+            stock_date=F.sequence("day", last_unchanged_day),
+            unit_count=F.sum("units").over(so_far),
+            quantity_on_hand=or_zero(F.sum("quantity").over(so_far)).cast(TOTAL),
+            stock_value=or_zero(F.sum("value").over(so_far)),
+        ),
     )
+    return levels.where(F.col("unit_count") > 0).withColumn("stock_date", F.explode("stock_date"))
+
+
+def _held_states(pos_staging: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each live state that a unit ends a `day` in, with the `next_day` on which it has another event."""
+    captured = F.to_date("sync_date")
+    events = INVENTORY.events(pos_staging).where(captured <= calendar_day(last_day))
+    dated = events.withColumn("day", F.greatest(captured, calendar_day(first_day)))
+    states = latest_events(dated, [*RECORD_IN_TABLE, "day"], ["record_data", "is_live"])
+    spans = states.withColumn("next_day", F.lead("day").over(Window.partitionBy(*RECORD_IN_TABLE).orderBy("day")))
+    return with_fields(spans.where("is_live"), INVENTORY.fields_of("quantity_on_hand", "cost_with_excise"))
 
 
 def group_lots(base_inventory: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -58,26 +65,25 @@ def group_lots(base_inventory: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     Units are never paired. Batches and invoice lines are the nodes, and a unit is the edge between its
     two, so a batch of any size adds no more than its distinct invoice lines.
     """
-    units = base_inventory.selectExpr(
-        "store_id AS graph", "inventory_id", "quantity_on_hand", "'b' || batch_id AS a", "'i' || invoice_line_id AS b"
-    )
-    labels = connected_components(units.select("graph", "a", "b").dropna(), max_task_edges)
-    placed = units.selectExpr("*", "coalesce(a, b, 'u' || inventory_id) AS node").join(labels, ["graph", "node"], "left")
-    members = materialize(
-        placed.selectExpr("graph AS store_id", "inventory_id", "quantity_on_hand", "coalesce(component, node) AS lot"),
-        "lot-members",
-    )
-    lots = members.groupBy("store_id", "lot").agg(
-        F.expr("min(inventory_id) AS lot_id"), F.expr("count(*) AS lot_units"), *sums(lot_quantity="quantity_on_hand")
+    batch, invoice_line, unit = (
+        F.concat(F.lit(prefix), column)
+        for prefix, column in (("b", "batch_id"), ("i", "invoice_line_id"), ("u", "inventory_id"))
     )
+    edges = base_inventory.select(*named(graph="store_id", a=batch, b=invoice_line)).dropna()
+    labels = connected_components(edges, max_task_edges).withColumnRenamed("graph", "store_id")
+    placed = base_inventory.withColumn("node", F.coalesce(batch, invoice_line, unit))
+    labelled = placed.join(labels, ["store_id", "node"], "left").withColumn("lot", F.coalesce("component", "node"))
+    members = materialize(labelled.select("store_id", "inventory_id", "quantity_on_hand", "lot"), "lot-members")
+    figures = named(lot_id=F.min("inventory_id"), lot_units=F.count("*"), lot_quantity=F.sum("quantity_on_hand"))
+    lots = per_key(members, ["store_id", "lot"], *figures)
     return members.join(lots, ["store_id", "lot"]).drop("lot", "quantity_on_hand")
 
 
 def inventory_daily_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`daily_stock` on a folder of sources."""
+    """Rebuild each store's end-of-day stock and its value from the change log."""
     return daily_stock(read_staging(spark, source_dir))
 
 
 def cost_lot_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`group_lots` on a folder of sources."""
+    """Group the current stock units into lots, to scope a cost correction or a recall."""
     return group_lots(**tables_from(spark, source_dir, "base_inventory", reused=["base_inventory"]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums
+from cdcmart.functions.columns import is_true, named, sums
 from cdcmart.functions.timestamps import from_epoch_millis
 from cdcmart.models.bronze import STORE_CHANGE
 from cdcmart.operators.sequences import with_next, with_previous, with_value_at
@@ -17,34 +17,37 @@ _STATE = ("org_id", "store_name", "analytics_id", "is_deleted")
 
 def store_versions(platform_organization_entity: DataFrame) -> DataFrame:
     """One row per state that a store has had, valid from `valid_from` until the next one at `valid_to`."""
-    winner = F.expr(f"max(struct({', '.join(STORE_CHANGE)})) AS change")
-    changes = platform_organization_entity.groupBy("id", "__source_ts_ms").agg(winner).selectExpr(
-        "id AS store_id",
-        "change.organization_id AS org_id",
-        "change.name AS store_name",
-        "change.analyticsid AS analytics_id",
-        "change.__deleted IS TRUE AS is_deleted",
-        f"{from_epoch_millis('__source_ts_ms')} AS valid_from",
+    moments = platform_organization_entity.groupBy("id", "__source_ts_ms")
+    changes = moments.agg(F.max(F.struct(*STORE_CHANGE)).alias("change")).select(
+        *named(
+            store_id="id",
+            org_id="change.organization_id",
+            store_name="change.name",
+            analytics_id="change.analyticsid",
+            is_deleted=is_true("change.__deleted"),
+            valid_from=from_epoch_millis("__source_ts_ms"),
+        )
     )
-    differs = f"NOT previous <=> struct({', '.join(_STATE)})"
-    versions = with_previous(changes, ["store_id"], "valid_from", _STATE).where(differs)
+    repeats_previous = F.col("previous").eqNullSafe(F.struct(*_STATE))
+    versions = with_previous(changes, ["store_id"], "valid_from", _STATE).where(~repeats_previous)
     spans = with_next(versions, ["store_id"], "valid_from", ["valid_from"])
-    return spans.selectExpr("store_id", *_STATE, "valid_from", "next.valid_from AS valid_to")
+    return spans.select("store_id", *_STATE, "valid_from", *named(valid_to="next.valid_from"))
 
 
 def credit_past_owners(ticket_sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Each store's sales by the organisation that owned it when the ticket closed, beside today's owner."""
     credited = with_value_at(ticket_sales, versions, "store_id", "date_close", "org_id", "org_id_at_sale")
-    per_owner = credited.groupBy("store_id", "org_id_at_sale", F.expr("org_id AS current_org_id"))
-    return per_owner.agg(F.expr("count(*) AS ticket_count"), *sums("net_sales"))
+    per_owner = credited.groupBy("store_id", "org_id_at_sale", *named(current_org_id="org_id"))
+    return per_owner.agg(F.count("*").alias("ticket_count"), *sums("net_sales"))
 
 
 def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store `store_versions` of a folder of sources as a table, and return it."""
+    """Store the versions of every store as a table, and return it."""
     versions = store_versions(read_source(spark, source_dir, "platform_organization_entity"))
     return replace_all(Warehouse.fresh(spark).side_table("store_history"), versions).after.read()
 
 
 def sales_by_org_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`credit_past_owners` on a folder of sources."""
-    return credit_past_owners(**tables_from(spark, source_dir, "ticket_sales"), versions=store_history(spark, source_dir))
+    """Credit all sales to the organisations that made them, although stores change hands."""
+    versions = store_history(spark, source_dir)
+    return credit_past_owners(**tables_from(spark, source_dir, "ticket_sales"), versions=versions)

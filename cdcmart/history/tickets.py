@@ -2,88 +2,86 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import CUTOFF
-from cdcmart.functions.payload import with_payload
-from cdcmart.functions.timestamps import day_of
+from cdcmart.functions.columns import is_true, named, or_zero
+from cdcmart.functions.money import minus
+from cdcmart.functions.payload import with_fields
+from cdcmart.functions.timestamps import days_between
 from cdcmart.models.bronze import LINES, TICKETS
 from cdcmart.models.silver import TICKET
-from cdcmart.operators.events import EVENT_ORDER, IS_LIVE, RECORD_IN_TABLE, latest_events
+from cdcmart.operators.events import RECORD_IN_TABLE, first_live_and_latest, latest_events
 from cdcmart.operators.sequences import with_next
 from cdcmart.plans.derive import derive
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import Sources, read_staging
 
+_AUDITED = ("date_close", "ticket_type", "revenue_source", "customer_id", "total_price")
 _PRICING = ("quantity", "unit_price", "discount_amount", "return_amount")
 
 
 def ticket_versions(pos_staging: DataFrame) -> DataFrame:
     """One row per live state of a ticket header, valid until the ticket's next event. Undated events are left out."""
-    dated = TICKETS.events(pos_staging).where("sync_date IS NOT NULL")
-    states = latest_events(dated, [*RECORD_IN_TABLE, "sync_date"], ["record_data", f"{IS_LIVE} AS is_live"])
+    dated = TICKETS.events(pos_staging).where(F.isnotnull("sync_date"))
+    states = latest_events(dated, [*RECORD_IN_TABLE, "sync_date"], ["record_data", "is_live"])
     spans = with_next(states, RECORD_IN_TABLE, "sync_date", ["sync_date", "is_live"])
-    return with_payload(spans.where("is_live")).selectExpr(
+    return with_fields(spans.where("is_live"), TICKETS.fields_of(*_AUDITED)).select(
         "store_id",
-        "record_key AS ticket_id",
-        "sync_date AS valid_from",
-        "next.sync_date AS valid_to",
-        "next.is_live IS FALSE AS ended_by_delete",
-        *TICKETS.values("date_close", "ticket_type", "revenue_source", "customer_id", "total_price"),
+        *named(ticket_id="record_key", valid_from="sync_date", valid_to="next.sync_date"),
+        is_true(~F.col("next.is_live")).alias("ended_by_delete"),
+        *_AUDITED,
     )
 
 
 def find_price_corrections(pos_staging: DataFrame) -> DataFrame:
     """The live lines whose quantity, price, discount or return is no longer what was first recorded."""
-    events = LINES.events(pos_staging).selectExpr(
-        *RECORD_IN_TABLE, f"{EVENT_ORDER} AS place", f"struct(record_data, sync_date, {IS_LIVE} AS is_live) AS event"
-    )
-    lines = events.groupBy(*RECORD_IN_TABLE).agg(
-        F.expr("min_by(event, place) FILTER (WHERE event.is_live) AS old_event"),
-        F.expr("max_by(event, place) AS new_event"),
-    )
+    state = ("record_data", "sync_date")
+    lines = first_live_and_latest(LINES.events(pos_staging), RECORD_IN_TABLE, state, (*state, "is_live"))
     # Most lines are never edited, and their payloads need not be parsed.
-    edited = lines.where("new_event.is_live AND NOT old_event.record_data <=> new_event.record_data")
-    for side in ("old", "new"):
-        pricing = f"struct({', '.join(LINES.values(*_PRICING))}) AS {side}"
-        edited = with_payload(edited, f"{side}_event.record_data").selectExpr("* EXCEPT (payload)", pricing)
-    net = "{0}.quantity * {0}.unit_price - (coalesce({0}.discount_amount, 0) + coalesce({0}.return_amount, 0)) AS {0}_net"
-    return edited.where("old != new").selectExpr(
+    edited = lines.where(F.col("latest.is_live") & ~F.equal_null("first.record_data", "latest.record_data"))
+    for event, pricing in (("first", "old"), ("latest", "new")):
+        parsed = with_fields(edited, LINES.fields_of(*_PRICING), f"{event}.record_data")
+        edited = parsed.withColumn(pricing, F.struct(*_PRICING))
+    return edited.where(F.col("old") != F.col("new")).select(
         "store_id",
-        "record_key AS ticketline_id",
-        net.format("old"),
-        net.format("new"),
-        f"datediff({day_of('new_event.sync_date')}, {day_of('old_event.sync_date')}) AS days_later",
+        *named(ticketline_id="record_key", old_net=_net_value(F.col("old")), new_net=_net_value(F.col("new"))),
+        days_between("first.sync_date", "latest.sync_date").alias("days_later"),
     )
 
 
+def _net_value(pricing: Column) -> Column:
+    deductions = or_zero(pricing["discount_amount"]) + or_zero(pricing["return_amount"])
+    return minus(pricing["quantity"] * pricing["unit_price"], deductions)
+
+
 def compare_visits(old: DataFrame, new: DataFrame) -> DataFrame:
     """The tickets whose visit type differs between two states of `customer_first_tx`.
 
     `own_change` is false where the ticket itself is unchanged and other tickets moved the first purchase.
     """
-    before = old.selectExpr(*TICKET, "customer_visit_type AS old_visit_type", "struct(customer_id, date_close) AS was")
-    flipped = new.join(before, TICKET).where("old_visit_type != customer_visit_type")
-    return flipped.selectExpr(
+    visit = F.struct("customer_id", "date_close")
+    before = old.select(*TICKET, *named(old_visit_type="customer_visit_type", old_visit=visit))
+    flipped = new.join(before, TICKET).where(F.col("old_visit_type") != F.col("customer_visit_type"))
+    return flipped.select(
         *TICKET,
         "customer_id",
         "date_close",
         "old_visit_type",
-        "customer_visit_type AS new_visit_type",
-        "was != struct(customer_id, date_close) AS own_change",
+        *named(new_visit_type="customer_visit_type", own_change=F.col("old_visit") != visit),
     )
 
 
 def ticket_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store `ticket_versions` of a folder of sources as a table, and return it."""
+    """Store every state of every ticket header as a table, for audits and as-of reports, and return it."""
     table = Warehouse.fresh(spark).side_table("ticket_history", time="valid_from")
     return replace_all(table, ticket_versions(read_staging(spark, source_dir))).after.read()
 
 
 def line_price_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_price_corrections` on a folder of sources."""
+    """The sale lines that were corrected after the fact, with the change in value and how late it came."""
     return find_price_corrections(read_staging(spark, source_dir))
 
 

@@ -10,6 +10,8 @@ from cdcmart.models import bronze, gold, silver
 from cdcmart.models.schemas import SCHEMAS
 from cdcmart.operators.rows import conform
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Model:

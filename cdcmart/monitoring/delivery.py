@@ -1,17 +1,23 @@
 """Whether the feed arrives whole, once, in order and on time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import day_of, seconds_between
-from cdcmart.operators.events import IS_LIVE, ORDER_COLUMNS, RECORD
+from cdcmart.functions.columns import any_of, is_true, named, or_zero, sums
+from cdcmart.functions.timestamps import days_between, seconds_between
+from cdcmart.operators.events import DELIVERY_ORDER, ORDER_COLUMNS, RECORD, with_liveness
+from cdcmart.operators.joins import per_key
 from cdcmart.operators.sequences import with_next
 from cdcmart.plans.derive import tables_from
-from cdcmart.plans.scope import LOOKBACK_DAYS
+from cdcmart.plans.scope import WINDOW_DAYS
 from cdcmart.sources.feed import read_staging
 
-_LOAD = ["filename", "load_date"]
-_ANOMALIES = ("no_create", "revived", "out_of_order", "conflicting_tie")
+# A store is stale once the incremental window has passed its last load by.
+STALE_AFTER = timedelta(days=WINDOW_DAYS["incr"])
+
+_LOAD = ("filename", "load_date")
 
 
 def audit_loads(pos_staging: DataFrame) -> DataFrame:
@@ -19,21 +25,17 @@ def audit_loads(pos_staging: DataFrame) -> DataFrame:
 
     Copies of a line share their content key, so line counts add up over a load's content keys.
     """
-    lines = pos_staging.groupBy(*_LOAD, "file_content_key", "file_row_number").count()
+    number, place = F.col("file_row_number"), F.struct("load_date", "filename")
+    lines = pos_staging.groupBy(*_LOAD, "file_content_key", number).count()
     contents = lines.groupBy(*_LOAD, "file_content_key").agg(
-        F.expr("sum(count) AS rows"),
-        F.expr("count(*) AS lines"),
-        F.expr("count_if(file_row_number >= 1) AS numbered_lines"),
-        F.expr("max(file_row_number) AS last_line"),
-    )
-    first_loads = pos_staging.groupBy("file_content_key", *_LOAD).count().groupBy("file_content_key").agg(
-        F.expr("min(struct(load_date, filename)) AS first_load")
+        *named(rows=F.sum("count"), lines=F.count("*"), numbered_lines=F.count_if(number >= 1), last_line=F.max(number))
     )
-    return contents.join(first_loads, "file_content_key").groupBy(_LOAD).agg(
-        F.expr("sum(rows) AS row_count"),
-        F.expr("sum(lines) AS line_count"),
-        F.expr("greatest(max(last_line), 0) - sum(numbered_lines) AS missing_lines"),
-        F.expr("bool_or(first_load < struct(load_date, filename)) AS is_reload"),
+    loads = pos_staging.select("file_content_key", *_LOAD).distinct()
+    first_loads = per_key(loads, ["file_content_key"], F.min(place).alias("first_load"))
+    return contents.join(first_loads, "file_content_key").groupBy(*_LOAD).agg(
+        *sums(row_count="rows", line_count="lines"),
+        (F.greatest(F.max("last_line"), F.lit(0)) - F.sum("numbered_lines")).alias("missing_lines"),
+        F.bool_or(F.col("first_load") < place).alias("is_reload"),
     )
 
 
@@ -41,86 +43,90 @@ def find_sequence_anomalies(pos_staging: DataFrame) -> DataFrame:
     """The records with no create, with life after a delete, with overtaken events or with conflicting ties.
 
     Events captured at one instant follow their order of loading, so an aggregate sums each instant up.
-    Only neighbouring instants are then compared. Payloads are compared by SHA-256, and never shuffled.
+    Only neighbouring instants are then compared.
     """
-    events = pos_staging.selectExpr(
-        *RECORD,
-        *ORDER_COLUMNS,
-        f"{IS_LIVE} AS is_live",
-        "coalesce(debezium_op IN ('c', 'r'), false) AS creates",
-        "unhex(sha2(record_data, 256)) AS digest",
-    ).distinct()
-    arrival = f"struct({', '.join(ORDER_COLUMNS[1:])})"
-    instants = events.groupBy(*RECORD, "sync_date").agg(
-        F.expr("count(*) AS events"),
-        F.expr(f"min_by(struct(load_date, is_live, creates), {arrival}) AS first"),
-        F.expr(f"max_by(struct(load_date, is_live), {arrival}) AS last"),
-        F.expr(f"min({arrival}) FILTER (WHERE NOT is_live) < max({arrival}) FILTER (WHERE is_live) AS revives"),
-        F.expr("sync_date IS NOT NULL AND min(digest) != max(digest) AS conflicts"),
+    # `min_by` skips the undated instant, which is the first only if there is no other.
+    begins_with_create = F.coalesce(F.min_by("first.creates", "sync_date"), F.bool_or("first.creates"))
+    flags = {
+        "no_create": ~begins_with_create,
+        "revived": F.bool_or(F.col("revives") | (~F.col("last.is_live") & F.col("next.first.is_live"))),
+        "out_of_order": F.bool_or(F.col("last.load_date") > F.col("next.first.load_date")),
+        "conflicting_tie": F.bool_or("conflicts"),
+    }
+    records = with_next(_instants(pos_staging), RECORD, "sync_date", ["first"]).groupBy(*RECORD)
+    flagged = records.agg(*sums(event_count="events"), *(is_true(flag).alias(name) for name, flag in flags.items()))
+    return flagged.where(any_of(flags))
+
+
+def _instants(pos_staging: DataFrame) -> DataFrame:
+    """One row per record and capture time. Payloads are compared by SHA-256, and never shuffled."""
+    traits = named(creates=is_true(F.col("debezium_op").isin("c", "r")), digest=F.unhex(F.sha2("record_data", 256)))
+    events = with_liveness(pos_staging).select(*RECORD, *ORDER_COLUMNS, "is_live", *traits).distinct()
+    arrival, is_live = F.struct(*DELIVERY_ORDER), F.col("is_live")
+    return per_key(
+        events,
+        [*RECORD, "sync_date"],
+        *named(
+            events=F.count("*"),
+            first=F.min_by(F.struct("load_date", "is_live", "creates"), arrival),
+            last=F.max_by(F.struct("load_date", "is_live"), arrival),
+            revives=F.min(F.when(~is_live, arrival)) < F.max(F.when(is_live, arrival)),
+            conflicts=F.isnotnull("sync_date") & (F.min("digest") != F.max("digest")),
+        ),
     )
-    records = with_next(instants, RECORD, "sync_date", ["first"]).groupBy(*RECORD).agg(
-        F.expr("sum(events) AS event_count"),
-        F.expr("NOT coalesce(min_by(first.creates, sync_date), bool_or(first.creates)) AS no_create"),
-        F.expr("bool_or(revives OR NOT last.is_live AND next.first.is_live) IS TRUE AS revived"),
-        F.expr("bool_or(last.load_date > next.first.load_date) IS TRUE AS out_of_order"),
-        F.expr("bool_or(conflicts) IS TRUE AS conflicting_tie"),
-    )
-    return records.where(" OR ".join(_ANOMALIES))
 
 
 def measure_freshness(pos_staging: DataFrame, tenant_stores: DataFrame) -> DataFrame:
-    """How long each store's feed has been idle. A store is stale once the incremental window has passed it by."""
+    """How long each store's feed has been idle, measured against the newest load of any store."""
     feeds = pos_staging.groupBy("store_id").agg(
-        F.expr("count(*) AS events"),
-        F.expr("max(load_date) AS last_load_date"),
-        F.expr("max(sync_date) AS last_sync_date"),
-    )
-    stores = feeds.join(tenant_stores.selectExpr("store_id", "org_id", "true AS registered"), "store_id", "full")
-    timed = stores.withColumn("newest_load", pos_staging.selectExpr("max(load_date)").scalar()).selectExpr(
-        "*", f"bigint(floor({seconds_between('last_load_date', 'newest_load')})) AS idle_seconds"
+        *named(event_count=F.count("*"), last_load_date=F.max("load_date"), last_sync_date=F.max("sync_date"))
     )
-    status = f"""
-        CASE WHEN registered IS NULL THEN 'unregistered'
-             WHEN events IS NULL THEN 'silent'
-             WHEN idle_seconds > {LOOKBACK_DAYS["incr"] * 86400} THEN 'stale'
-             ELSE 'fresh' END AS status"""
-    return timed.selectExpr(
-        "store_id", "org_id", "coalesce(events, 0) AS event_count", "last_load_date", "last_sync_date", "idle_seconds", status
+    registered = tenant_stores.select("store_id", "org_id", F.lit(True).alias("is_registered"))
+    newest_load = pos_staging.select(F.max("load_date")).scalar()
+    idle_seconds = F.floor(seconds_between("last_load_date", newest_load)).cast("bigint")
+    status = (
+        F.when(F.isnull("is_registered"), "unregistered")
+        .when(F.col("event_count") == 0, "silent")
+        .when(F.col("idle_seconds") > STALE_AFTER.total_seconds(), "stale")
+        .otherwise("fresh")
     )
+    stores = registered.join(feeds, "store_id", "full")
+    timed = stores.withColumns({"event_count": or_zero("event_count"), "idle_seconds": idle_seconds})
+    return timed.withColumn("status", status).drop("is_registered")
 
 
 def measure_lateness(pos_staging: DataFrame) -> DataFrame:
     """Per source table and load day, how many events each scheduled window still catches."""
-    short, long = LOOKBACK_DAYS["incr"], LOOKBACK_DAYS["daily"]
-    lags = pos_staging.selectExpr(
-        "*", f"{day_of('load_date')} AS load_day", f"datediff({day_of('load_date')}, {day_of('process_date')}) AS lag"
-    )
-    return lags.groupBy("table_name", "load_day").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr(f"count_if(lag <= {short}) AS within_incremental"),
-        F.expr(f"count_if(lag > {short} AND lag <= {long}) AS within_weekly"),
-        F.expr(f"count_if(lag > {long}) AS beyond_windows"),
-        F.expr("count_if(lag IS NULL) AS undated"),
-        F.expr(f"count(DISTINCT if(lag > {short}, store_id, NULL)) AS late_stores"),
-        F.expr("max(lag) AS max_lag_days"),
+    lag, short, long = F.col("lag"), WINDOW_DAYS["incr"], WINDOW_DAYS["daily"]
+    lags = pos_staging.withColumn("lag", days_between("process_date", "load_date"))
+    return lags.groupBy("table_name", F.to_date("load_date").alias("load_day")).agg(
+        *named(
+            event_count=F.count("*"),
+            within_incremental=F.count_if(lag <= short),
+            within_weekly=F.count_if((lag > short) & (lag <= long)),
+            beyond_windows=F.count_if(lag > long),
+            undated=F.count_if(lag.isNull()),
+            late_stores=F.count_distinct(F.when(lag > short, F.col("store_id"))),
+            max_lag_days=F.max(lag),
+        )
     )
 
 
 def stage_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`audit_loads` on a folder of sources."""
+    """Audit every load of a stage file, to find the files that must be delivered again."""
     return audit_loads(read_staging(spark, source_dir))
 
 
 def change_sequence_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_sequence_anomalies` on a folder of sources."""
+    """Find the records of any source table whose change history is suspect."""
     return find_sequence_anomalies(read_staging(spark, source_dir))
 
 
 def store_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`measure_freshness` on a folder of sources."""
+    """Show how fresh each store's feed is, silent and unregistered stores included."""
     return measure_freshness(read_staging(spark, source_dir), **tables_from(spark, source_dir, "tenant_stores"))
 
 
 def late_arrival_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`measure_lateness` on a folder of sources."""
+    """Count the changes that come too late for the scheduled runs, to size the backfill that they need."""
     return measure_lateness(read_staging(spark, source_dir))

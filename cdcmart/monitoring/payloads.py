@@ -1,8 +1,9 @@
 """Schema drift in the payloads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import look_up, named
 from cdcmart.functions.payload import with_payload
 from cdcmart.sources.feed import read_staging
 
@@ -12,20 +13,23 @@ _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[":
 
 def profile_fields(pos_staging: DataFrame) -> DataFrame:
     """Which top-level fields occur in each source table, in which spelling and type, where and since when."""
-    cases = " ".join(f"WHEN '{start}' THEN '{json_type}'" for start, json_type in _JSON_TYPES.items())
-    json_type = f"CASE left(coalesce(to_json(entry.value), 'null'), 1) {cases} ELSE 'number' END"
-    shape = f"array_distinct(transform(map_entries(payload), entry -> struct(entry.key, {json_type})))"
-    fields = with_payload(pos_staging).selectExpr(
-        "table_name", "store_id", "load_date", f"inline({shape}) AS (field_name, json_type)"
-    )
+    shape = F.array_distinct(F.transform(F.map_entries("payload"), _name_and_type))
+    fields = with_payload(pos_staging).select("table_name", "store_id", "load_date", F.inline(shape))
     return fields.groupBy("table_name", "field_name", "json_type").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count(DISTINCT store_id) AS store_count"),
-        F.expr("min(load_date) AS first_load_date"),
-        F.expr("max(load_date) AS last_load_date"),
+        *named(
+            event_count=F.count("*"),
+            store_count=F.count_distinct("store_id"),
+            first_load_date=F.min("load_date"),
+            last_load_date=F.max("load_date"),
+        )
     )
 
 
+def _name_and_type(field: Column) -> Column:
+    start = F.left(F.coalesce(F.to_json(field["value"]), F.lit("null")), F.lit(1))
+    return F.struct(*named(field_name=field["key"], json_type=F.coalesce(look_up(start, _JSON_TYPES), F.lit("number"))))
+
+
 def payload_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`profile_fields` on a folder of sources."""
+    """Profile the payloads of the whole change log, to notice renamed, retyped and new fields."""
     return profile_fields(read_staging(spark, source_dir))

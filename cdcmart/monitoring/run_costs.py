@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import INCREMENTAL_SCOPE, PREVIOUS_RUN, STORE_SCOPE
-from cdcmart.functions.money import sums_or_zero
+from cdcmart.functions.columns import named, sums_or_zero
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import work_folder
-from cdcmart.sinks.table import Layout
+from cdcmart.sinks.folder import Folder
+from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.scratch import work_folder
 from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import Sources
 
@@ -27,7 +28,6 @@ _TASK_METRICS = {
     "bytes_written": "`Output Metrics`.`Bytes Written`",
     "rows_written": "`Output Metrics`.`Records Written`",
     "bytes_shuffled": "`Shuffle Write Metrics`.`Shuffle Bytes Written`",
-    "task_seconds": "`Executor Run Time` / 1000",
 }
 
 _EVENT_SCHEMA = """
@@ -47,14 +47,13 @@ _MIN_FEED_FILES = 48
 def costs_per_run(spark: SparkSession, event_log: str) -> DataFrame:
     """Bytes, rows and time of each run in an uncompressed Spark event log."""
     events = spark.read.schema(_EVENT_SCHEMA).json(event_log)
-    stages = events.where("Event = 'SparkListenerStageSubmitted'").selectExpr(
-        "`Stage Info`.`Stage ID` AS stage", f"Properties['{RUN_PROPERTY}'] AS run"
-    )
-    tasks = events.where("Event = 'SparkListenerTaskEnd'").selectExpr(
-        "`Stage ID` AS stage", "`Task Info`.*", "`Task Metrics`.*"
-    )
-    seconds = F.expr("(max(`Finish Time`) - min(`Launch Time`)) / 1000 AS seconds")
-    return tasks.join(stages.dropna().distinct(), "stage").groupBy("run").agg(*sums_or_zero(**_TASK_METRICS), seconds)
+    submitted = events.where(F.col("Event") == "SparkListenerStageSubmitted")
+    stages = submitted.select(*named(stage="`Stage Info`.`Stage ID`", run=F.col("Properties")[RUN_PROPERTY]))
+    ended = events.where(F.col("Event") == "SparkListenerTaskEnd")
+    tasks = ended.select(*named(stage="`Stage ID`"), "`Task Info`.*", "`Task Metrics`.*")
+    millis = {"task_seconds": F.sum("Executor Run Time"), "seconds": F.max("Finish Time") - F.min("Launch Time")}
+    runs = tasks.join(stages.dropna().distinct(), "stage").groupBy("run")
+    return runs.agg(*sums_or_zero(**_TASK_METRICS), *((time / 1000).alias(name) for name, time in millis.items()))
 
 
 @contextmanager
@@ -72,10 +71,9 @@ def labelled(spark: SparkSession, label: str) -> Iterator[None]:
 @contextmanager
 def recording_events(spark: SparkSession) -> Iterator[str]:
     """Write an event log of the block into a new folder, whether or not the session keeps one itself."""
-    folder = work_folder(spark, "events")
-    context = spark.sparkContext._jsc.sc()
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(context.hadoopConfiguration()).mkdirs(path)
+    folder, context = Folder(spark, work_folder(spark, "events")), spark.sparkContext._jsc.sc()
+    path = folder.at()
+    folder.file_system.mkdirs(path)
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
         context.applicationId(), context.applicationAttemptId(), path.toUri(), settings, context.hadoopConfiguration()
@@ -83,7 +81,7 @@ def recording_events(spark: SparkSession) -> Iterator[str]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield folder
+        yield folder.path
     finally:
         context.listenerBus().waitUntilEmpty(600_000)
         context.removeSparkListener(listener)

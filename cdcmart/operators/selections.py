@@ -77,3 +77,10 @@ def stores_of(rows: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Selection
     stores = rows.select("store_id")
     found = stores.distinct().take(max_listed + 1)
     return OfStores(tuple(row.store_id for row in found)) if len(found) <= max_listed else WithKeys(stores)
+
+
+def days_of(rows: DataFrame, time: str) -> OnDays:
+    """The days from the first to the last value of column `time` in `rows`, and undated rows if there are any."""
+    day = F.to_date(time)
+    first, last, undated = rows.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
+    return OnDays(time, first or date.max, last or date.min, undated > 0)

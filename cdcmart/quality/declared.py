@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums, sums_or_zero
+from cdcmart.functions.columns import any_of, named, sums, sums_or_zero
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.derive import tables_from
@@ -40,9 +40,8 @@ VALUE_TESTS = {
 def check_not_null(**tables: DataFrame) -> DataFrame:
     """The nulls in each tested column of the given tables."""
     results = union_all(count_failures(name, rows, NOT_NULL_TESTS[name]) for name, rows in tables.items())
-    return results.selectExpr(
-        "table_name", "column_name", "row_count", "failed_count AS null_count", "failed_count = 0 AS passed"
-    )
+    counted = results.drop("rule").withColumnRenamed("failed_count", "null_count")
+    return counted.withColumn("passed", F.col("null_count") == 0)
 
 
 def check_values(customer_first_tx: DataFrame, hourly_sales: DataFrame) -> DataFrame:
@@ -54,65 +53,65 @@ def check_values(customer_first_tx: DataFrame, hourly_sales: DataFrame) -> DataF
 def check_unique_keys(**tables: DataFrame) -> DataFrame:
     """The repeats and nulls in each given table's key. The hourly report is tested on its published key."""
     results = union_all(_count_keys(name, rows) for name, rows in tables.items())
-    return results.selectExpr("*", "repeated_keys = 0 AND null_key_rows = 0 AS passed")
+    return results.withColumn("passed", (F.col("repeated_keys") == 0) & (F.col("null_key_rows") == 0))
 
 
 def _count_keys(name: str, rows: DataFrame) -> DataFrame:
     keys = ("synth_key",) if name == "hourly_sales" else MODELS[name].keys
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    counts = rows.groupBy(*keys).count().agg(
-        *sums_or_zero(row_count="count"),
-        F.expr("count(*) AS key_count"),
-        F.expr("count_if(count > 1) AS repeated_keys"),
-        *sums_or_zero(null_key_rows=f"if({has_null}, count, 0)"),
+    holders = F.col("count")
+    return rows.groupBy(*keys).count().select(
+        F.lit(name).alias("table_name"),
+        *sums_or_zero(row_count=holders),
+        *named(key_count=F.count("*"), repeated_keys=F.count_if(holders > 1)),
+        *sums_or_zero(null_key_rows=F.when(any_of(map(F.isnull, keys)), holders)),
     )
-    return counts.selectExpr(f"'{name}' AS table_name", "*")
 
 
 def find_key_collisions(hourly_sales: DataFrame) -> DataFrame:
     """The values of `synth_key` that several report rows share, and the sales that an upsert on it risks."""
-    per_key = hourly_sales.where("synth_key IS NOT NULL").groupBy("synth_key").agg(
-        F.expr("min(store_id) AS store_id"),
-        F.expr("min(hour_close) AS hour_close"),
-        F.expr("count(*) AS row_count"),
+    keys = hourly_sales.where(F.isnotnull("synth_key")).groupBy("synth_key")
+    totals = keys.agg(
+        *named(store_id=F.min("store_id"), hour_close=F.min("hour_close"), row_count=F.count("*")),
         *sums("ticket_count", "net_sales"),
-        F.expr("array_join(sort_array(collect_set(ticket_source)), ',') AS ticket_sources"),
+        F.array_join(F.sort_array(F.collect_set("ticket_source")), ",").alias("ticket_sources"),
     )
-    return per_key.where("row_count > 1")
+    return totals.where(F.col("row_count") > 1)
 
 
 def find_cost_fanout(invoice_line: DataFrame) -> DataFrame:
     """The supplier costs that are attributed more than once, and by how much that inflates them."""
-    per_cost = invoice_line.groupBy("store_id", "invoice_line_cost_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(ticketline_id IS NULL) AS unsold_rows"),
-        F.expr("count(DISTINCT ticket_id) AS ticket_count"),
-        F.expr("max(cost_with_excise) AS recorded_cost"),
-        *sums(attributed_cost="cost_with_excise"),
+    costs = invoice_line.groupBy("store_id", "invoice_line_cost_id").agg(
+        *named(
+            row_count=F.count("*"),
+            unsold_rows=F.count_if(F.isnull("ticketline_id")),
+            ticket_count=F.count_distinct("ticket_id"),
+            recorded_cost=F.max("cost_with_excise"),
+            attributed_cost=F.sum("cost_with_excise"),
+        )
     )
-    return per_cost.where("row_count > 1")
+    return costs.where(F.col("row_count") > 1)
 
 
 def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`check_not_null` on all sixteen tables, built from a folder of sources."""
+    """Run the not-null tests on a clean build of all sixteen tables."""
     return check_not_null(**tables_from(spark, source_dir, *MODELS))
 
 
 def value_rule_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`check_values` on a folder of sources."""
+    """Run the accepted-value and non-negative tests on a clean build, store by store."""
     return check_values(**tables_from(spark, source_dir, *VALUE_TESTS))
 
 
 def unique_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`check_unique_keys` on all sixteen tables, built from a folder of sources."""
+    """Test the key of all sixteen tables for the repeats and nulls that make a merge ambiguous."""
     return check_unique_keys(**tables_from(spark, source_dir, *MODELS))
 
 
 def synth_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_key_collisions` on a folder of sources."""
+    """Warn consumers that upsert on the report's published key of the rows they would lose."""
     return find_key_collisions(**tables_from(spark, source_dir, "hourly_sales"))
 
 
 def cost_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_cost_fanout` on a folder of sources."""
+    """List the supplier costs that break the unique key of `invoice_line`."""
     return find_cost_fanout(**tables_from(spark, source_dir, "invoice_line"))

@@ -6,46 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE
-from cdcmart.functions.money import sums
-from cdcmart.functions.timestamps import day_of, timestamp
+from cdcmart.functions.columns import named, sums
+from cdcmart.functions.timestamps import timestamp
 from cdcmart.jobs.runs import report_after_run
 from cdcmart.models.catalog import BASE_TABLES, MODELS
-from cdcmart.operators.events import EVENT_ORDER, IS_LIVE, RECORD
+from cdcmart.operators.events import RECORD, event_order, with_liveness
+from cdcmart.operators.joins import per_key
 from cdcmart.operators.rows import compare_by_key
 from cdcmart.plans.derive import tables_from
 from cdcmart.sources.feed import read_staging
 
+# What it would take to turn a stored report row into the rebuilt one, and the column that counts such rows.
+_DRIFT_COUNTS = {"insert": "missing_rows", "delete": "stale_rows", "update": "changed_rows"}
+
 
 def find_unapplied_deletes(pos_staging: DataFrame, rebuilt_at: datetime = CUTOFF) -> DataFrame:
     """The records that were live at the last rebuild and are deleted now. Merges leave them in bronze."""
-    modelled = pos_staging.where(F.col("table_name").isin([base.source_table for base in BASE_TABLES.values()]))
-    events = modelled.selectExpr(*RECORD, "load_date", f"struct({EVENT_ORDER} AS place, {IS_LIVE} AS is_live) AS event")
-    records = events.groupBy(*RECORD).agg(
-        F.expr(f"max(event) FILTER (WHERE load_date < {timestamp(rebuilt_at)}) AS stored"),
-        F.expr("max(event) AS latest"),
-    )
-    return records.where("stored.is_live AND NOT latest.is_live").selectExpr(
+    is_modelled = F.col("table_name").isin([base.source_table for base in BASE_TABLES.values()])
+    event = F.struct(event_order().alias("place"), "is_live")
+    was_loaded = F.col("load_date") < timestamp(rebuilt_at)
+    ends = named(stored=F.max(F.when(was_loaded, event)), latest=F.max(event))
+    records = per_key(with_liveness(pos_staging.where(is_modelled)), RECORD, *ends)
+    return records.where(F.col("stored.is_live") & ~F.col("latest.is_live")).select(
         *RECORD,
-        "stored.place.sync_date AS stored_sync_date",
-        "latest.place.sync_date AS deleted_sync_date",
-        "latest.place.load_date AS deleted_load_date",
+        *named(
+            stored_sync_date="stored.place.sync_date",
+            deleted_sync_date="latest.place.sync_date",
+            deleted_load_date="latest.place.load_date",
+        ),
     )
 
 
 def compare_reports(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The store days on which a stored hourly report lacks rows, has stale ones or differs from a rebuilt one."""
     rows = compare_by_key(stored, rebuilt, MODELS["hourly_sales"].keys)
-    days = rows.groupBy("store_id", F.expr(f"{day_of('hour_close')} AS sale_date")).agg(
-        F.expr("count_if(action = 'insert') AS missing_rows"),
-        F.expr("count_if(action = 'delete') AS stale_rows"),
-        F.expr("count_if(action = 'update') AS changed_rows"),
+    days = rows.groupBy("store_id", F.to_date("hour_close").alias("sale_date")).agg(
+        *(F.count_if(F.col("action") == action).alias(column) for action, column in _DRIFT_COUNTS.items()),
         *sums(stored_net_sales="old.net_sales", rebuilt_net_sales="new.net_sales"),
     )
-    return days.where("missing_rows + stale_rows + changed_rows > 0")
+    return days.where(F.greatest(*_DRIFT_COUNTS.values()) > 0)
 
 
 def delete_drift(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """`find_unapplied_deletes` on a folder of sources."""
+    """List the deletes that merges since `cutoff` have not applied, to decide which stores to repair."""
     return find_unapplied_deletes(read_staging(spark, source_dir), cutoff)
 
 

@@ -5,13 +5,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums, sums_or_zero, with_headroom
-from cdcmart.functions.timestamps import day_of
-from cdcmart.models.catalog import BASE_TABLES, MODELS
+from cdcmart.functions.columns import named, one_row_each, or_zero, sums, sums_or_zero
+from cdcmart.functions.money import EXACT, minus
+from cdcmart.models.catalog import BASE_TABLES, LAYERS, MODELS
 from cdcmart.models.silver import TICKET
+from cdcmart.operators.joins import per_key
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.derive import tables_from
 
+_HEADER_TOTALS = ("subtotal", "discount_amount", "return_amount", "tax_total")
 _MEASURES = ("gross_sales", "taxes", "cost_with_excise")
 
 # The tables through which the measures pass, and the column that carries each.
@@ -28,15 +30,11 @@ _CARRIERS = {
 
 def crosscheck_customers(daily_customer_cnt: DataFrame, hourly_sales: DataFrame) -> DataFrame:
     """Whether each day's distinct customers lie between the greatest and the total of the report's counts."""
-    daily = daily_customer_cnt.selectExpr("store_id", "sale_date", "unique_customer_count AS daily", "0L AS reported")
-    hourly = hourly_sales.where("hour_close IS NOT NULL").selectExpr(
-        "store_id", f"{day_of('hour_close')} AS sale_date", "0L AS daily", "customer_count AS reported"
-    )
-    days = daily.unionByName(hourly).groupBy("store_id", "sale_date").agg(
-        F.expr("sum(daily) AS daily_count"), F.expr("max(reported) AS report_max"), F.expr("sum(reported) AS report_sum")
-    )
-    status = "CASE WHEN report_sum < daily_count THEN 'too_low' WHEN report_max > daily_count THEN 'too_high' ELSE 'ok' END"
-    return days.selectExpr("*", f"{status} AS status")
+    reported = hourly_sales.where(F.isnotnull("hour_close")).withColumn("sale_date", F.to_date("hour_close"))
+    days = union_all([daily_customer_cnt, reported]).groupBy("store_id", "sale_date")
+    daily, most, total = map(or_zero, (F.sum("unique_customer_count"), F.max("customer_count"), F.sum("customer_count")))
+    status = F.when(total < daily, "too_low").when(most > daily, "too_high").otherwise("ok")
+    return days.agg(*named(daily_count=daily, report_max=most, report_sum=total, status=status))
 
 
 def find_orphans(
@@ -49,24 +47,32 @@ def find_orphans(
     ticketline_sales: DataFrame,
 ) -> DataFrame:
     """The live bronze rows that silver drops for want of a match, each with the first reason that applies."""
-    registered = tenant_stores.selectExpr("store_id", "true AS registered")
+    headers = _needing(base_pos_ticket, tenant_stores, "no_store")
+    lines = _needing(base_pos_ticketline, tenant_stores, "no_store")
+    taxes, costs = base_pos_ticketline_tax_log, base_invoice_line_cost
+    checked = {
+        "base_pos_ticket": _needing(headers, base_pos_ticketline, "no_lines", id="ticket_id"),
+        "base_pos_ticketline": _needing(lines, base_pos_ticket, "no_ticket", ticket_id="id"),
+        "base_pos_ticketline_tax_log": _needing(taxes, ticketline_sales, "no_line", ticketline_id="ticketline_uuid"),
+        "base_invoice_line_cost": _needing(costs, base_inventory, "no_inventory", invoice_line_id="invoice_line_id"),
+    }
+    verdicts = union_all(
+        rows.select(*named(table_name=F.lit(name), store_id="store_id", record_key=BASE_TABLES[name].key), "reason")
+        for name, rows in checked.items()
+    )
+    return verdicts.where(F.isnotnull("reason"))
 
-    def unmatched(name: str, rows: DataFrame, link: str, partners: DataFrame, theirs: str, reason: str) -> DataFrame:
-        found = partners.selectExpr("store_id", f"{theirs} AS {link}", "true AS matched").distinct()
-        rows, why = rows.join(found, ["store_id", link], "left"), f"if(matched IS NULL, '{reason}', NULL)"
-        if name in ("base_pos_ticket", "base_pos_ticketline"):
-            rows, why = rows.join(registered, "store_id", "left"), f"if(registered IS NULL, 'no_store', {why})"
-        key = BASE_TABLES[name].key
-        return rows.selectExpr(f"'{name}' AS table_name", "store_id", f"{key} AS record_key", f"{why} AS reason")
 
-    taxes, costs = base_pos_ticketline_tax_log, base_invoice_line_cost
-    checked = [
-        unmatched("base_pos_ticket", base_pos_ticket, "id", base_pos_ticketline, "ticket_id", "no_lines"),
-        unmatched("base_pos_ticketline", base_pos_ticketline, "ticket_id", base_pos_ticket, "id", "no_ticket"),
-        unmatched("base_pos_ticketline_tax_log", taxes, "ticketline_id", ticketline_sales, "ticketline_uuid", "no_line"),
-        unmatched("base_invoice_line_cost", costs, "invoice_line_id", base_inventory, "invoice_line_id", "no_inventory"),
-    ]
-    return union_all(checked).where("reason IS NOT NULL")
+def _needing(rows: DataFrame, partners: DataFrame, reason: str, **links: str) -> DataFrame:
+    """Give `reason` to the rows that have none yet and lack a partner in their store.
+
+    Each of `links` is a column of `rows`, and names the partner's column that must equal it.
+    """
+    keys = ["store_id", *links]
+    found = per_key(partners.select("store_id", *named(**links)), keys).withColumn("_found", F.lit(True))
+    earlier = F.col("reason") if "reason" in rows.columns else F.lit(None)
+    verdict = F.coalesce(earlier, F.when(F.isnull("_found"), reason))
+    return rows.join(found, keys, "left").withColumn("reason", verdict).drop("_found")
 
 
 def reconcile_headers(
@@ -76,49 +82,50 @@ def reconcile_headers(
     tolerance: Decimal = Decimal("0.05"),
 ) -> DataFrame:
     """The header totals that differ from the sum of their lines or tax entries by more than `tolerance`."""
-    measures = ("subtotal", "discount_amount", "return_amount", "tax_total")
-    line_sums = base_pos_ticketline.groupBy(TICKET).agg(*sums("discount_amount", "return_amount", subtotal="line_total"))
-    tax_sums = base_pos_ticketline_tax_log.groupBy(TICKET).agg(*sums(tax_total="tax_amount"))
-    headers = base_pos_ticket.selectExpr("store_id", "id AS ticket_id", f"struct(ticket_id, {', '.join(measures)}) AS header")
-    pairs = ", ".join(f"'{name}', header.{name}, CAST(coalesce({name}, 0) AS DECIMAL(38,8))" for name in measures)
-    compared = headers.join(line_sums, TICKET, "left").join(tax_sums, TICKET, "left").selectExpr(
-        "store_id", "header.ticket_id", f"stack({len(measures)}, {pairs}) AS (measure, header_amount, detail_amount)"
+    lines = base_pos_ticketline.select(*TICKET, "discount_amount", "return_amount", *named(subtotal="line_total"))
+    taxes = base_pos_ticketline_tax_log.select(*TICKET, *named(tax_total="tax_amount"))
+    details = per_key(union_all([lines, taxes]), TICKET, *sums(*_HEADER_TOTALS))
+    headers = base_pos_ticket.select("store_id", *named(ticket_id="id", header=F.struct("ticket_id", *_HEADER_TOTALS)))
+    pairs = (
+        {"measure": F.lit(total), "header_amount": f"header.{total}", "detail_amount": or_zero(total).cast(EXACT)}
+        for total in _HEADER_TOTALS
     )
-    differences = compared.selectExpr("*", f"header_amount - {with_headroom('detail_amount')} AS difference")
-    return differences.where(f"abs(difference) > {tolerance}")
+    compared = headers.join(details, TICKET, "left").select("store_id", "header.ticket_id", one_row_each(*pairs))
+    differences = compared.withColumn("difference", minus("header_amount", "detail_amount"))
+    return differences.where(F.abs("difference") > tolerance)
 
 
 def reconcile_layers(**tables: DataFrame) -> DataFrame:
     """Each store's sales, taxes and costs as bronze, silver and gold total them."""
     per_table = union_all(
         tables[name]
-        .groupBy("store_id")
-        .agg(*(F.expr(f"CAST(sum({columns.get(measure, 0)}) AS DECIMAL(38,8)) AS {measure}") for measure in _MEASURES))
-        .selectExpr("*", f"'{MODELS[name].layer}' AS layer")
+        .groupBy("store_id", F.lit(MODELS[name].layer).alias("layer"))
+        .agg(*(F.sum(column).cast(EXACT).alias(measure) for measure, column in columns.items()))
         for name, columns in _CARRIERS.items()
     )
     amounts = per_table.unpivot(["store_id", "layer"], list(_MEASURES), "measure", "amount")
-    per_layer = {f"{layer}_total": f"if(layer = '{layer}', amount, NULL)" for layer in ("bronze", "silver", "gold")}
+    per_layer = {f"{layer}_total": F.when(F.col("layer") == layer, F.col("amount")) for layer in LAYERS}
     totals = amounts.groupBy("store_id", "measure").agg(*sums_or_zero(**per_layer))
-    return totals.selectExpr("*", "bronze_total = silver_total AND silver_total = gold_total AS balanced")
+    return totals.withColumn("balanced", F.least(*per_layer) == F.greatest(*per_layer))
 
 
 def customer_count_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`crosscheck_customers` on a folder of sources."""
+    """Cross-check the hourly report's customer counts against the daily distinct counts."""
     return crosscheck_customers(**tables_from(spark, source_dir, "daily_customer_cnt", "hourly_sales"))
 
 
 def orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_orphans` on a folder of sources."""
-    return find_orphans(**tables_from(spark, source_dir, *BASE_TABLES, "tenant_stores", "ticketline_sales"))
+    """List the live records that no silver table shows, so that their stores can be asked for the rest."""
+    names = (*BASE_TABLES, "tenant_stores", "ticketline_sales")
+    return find_orphans(**tables_from(spark, source_dir, *names))
 
 
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`reconcile_headers` on a folder of sources."""
+    """Find the tickets whose header totals disagree with their lines or tax entries."""
     names = ("base_pos_ticket", "base_pos_ticketline", "base_pos_ticketline_tax_log")
     return reconcile_headers(**tables_from(spark, source_dir, *names))
 
 
 def layer_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`reconcile_layers` on a folder of sources."""
+    """Follow each store's money from bronze to gold, to see where it is lost or doubled."""
     return reconcile_layers(**tables_from(spark, source_dir, *_CARRIERS))

@@ -1,10 +1,12 @@
 """What consumers may assume of every row of a stored table, and checks that it holds."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import any_of, one_row_each
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import parse_schema, repeated_keys, union_all
 from cdcmart.plans.derive import tables_from
@@ -23,22 +25,25 @@ class InvalidTable(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A named demand on one column. `broken` is SQL that is true for a row that fails it."""
+    """A named demand on one column. `rejects` says whether a value fails it."""
 
     column: str
     name: str
-    broken: str
+    rejects: Callable[[Column], Column]
+
+    def is_broken(self) -> Column:
+        return self.rejects(F.col(self.column))
 
 
 def not_null(*columns: str) -> list[Rule]:
-    return [Rule(column, "not_null", f"{column} IS NULL") for column in columns]
+    return [Rule(column, "not_null", F.isnull) for column in columns]
 
 
 def non_negative(*columns: str) -> list[Rule]:
-    return [Rule(column, "non_negative", f"{column} < 0") for column in columns]
+    return [Rule(column, "non_negative", lambda value: value < 0) for column in columns]
 
 
-KNOWN_VISIT_TYPE = Rule("customer_visit_type", "accepted_values", f"customer_visit_type NOT IN {VISIT_TYPES}")
+KNOWN_VISIT_TYPE = Rule("customer_visit_type", "accepted_values", lambda value: ~value.isin(*VISIT_TYPES))
 
 # The columns of the hourly report on which its consumers depend.
 REPORT_ESSENTIALS = (
@@ -73,12 +78,10 @@ def validate(name: str, rows: DataFrame, strict: bool = False) -> DataFrame:
     """
     rows = rows.toDF(*(column.lower() for column in rows.columns))
     require_schema(name, rows)
-    verdicts = []
-    for column in sorted({rule.column for rule in ROW_RULES[name]}):
-        broken = " OR ".join(rule.broken for rule in ROW_RULES[name] if rule.column == column)
-        verdicts.append(f"if({broken}, '{column}', NULL)")
-    failing = rows.where(" OR ".join(rule.broken for rule in ROW_RULES[name]))
-    failures = failing.selectExpr(*MODELS[name].keys, f"concat_ws(',', {', '.join(verdicts)}) AS failed_columns")
+    rules = ROW_RULES[name]
+    offenders = F.array(*(F.when(rule.is_broken(), rule.column) for rule in rules))
+    failed_columns = F.array_join(F.sort_array(F.array_distinct(offenders)), ",").alias("failed_columns")
+    failures = rows.where(any_of(rule.is_broken() for rule in rules)).select(*MODELS[name].keys, failed_columns)
     if strict:
         _require_none(failures, f"{name} has rows that break its rules")
     return failures
@@ -101,24 +104,27 @@ def _require_none(offenders: DataFrame, problem: str) -> None:
         raise InvalidTable("\n  ".join([f"{problem}:", *lines]))
 
 
-def count_failures(name: str, rows: DataFrame, rules: list[Rule], *per: str) -> DataFrame:
+def count_failures(name: str, rows: DataFrame, rules: Sequence[Rule], *per: str) -> DataFrame:
     """For each rule and value of the columns `per`, the rows tested and failed. One pass serves all rules."""
-    failures = (F.expr(f"count_if({rule.broken}) AS failed_{number}") for number, rule in enumerate(rules))
-    counts = rows.groupBy(*per).agg(F.expr("count(*) AS row_count"), *failures)
-    per_rule = ", ".join(f"'{rule.column}', '{rule.name}', failed_{number}" for number, rule in enumerate(rules))
-    results = counts.selectExpr("*", f"stack({len(rules)}, {per_rule}) AS (column_name, rule, failed_count)")
-    return results.selectExpr(f"'{name}' AS table_name", "column_name", "rule", *per, "row_count", "failed_count")
+    results = one_row_each(
+        *(
+            {"column_name": F.lit(rule.column), "rule": F.lit(rule.name), "failed_count": F.count_if(rule.is_broken())}
+            for rule in rules
+        )
+    )
+    counts = rows.groupBy(*per).agg(F.count("*").alias("row_count"), results)
+    return counts.select(F.lit(name).alias("table_name"), "column_name", "rule", *per, "row_count", "failed_count")
 
 
 def check_row_rules(**tables: DataFrame) -> DataFrame:
-    """How many rows of the given tables break each of their row rules."""
+    """How many rows of the given tables break each of their row rules. A wrong schema fails."""
     for name, rows in tables.items():
         require_schema(name, rows)
     return union_all(count_failures(name, rows, ROW_RULES[name]) for name, rows in tables.items())
 
 
 def row_rule_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`check_row_rules` on all sixteen tables, built from a folder of sources."""
+    """Hold all sixteen tables against their declared schemas and row rules."""
     return check_row_rules(**tables_from(spark, source_dir, *MODELS))
 
 

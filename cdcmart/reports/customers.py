@@ -1,10 +1,11 @@
 """Customer retention."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import monday_of
-from cdcmart.models.silver import IS_KNOWN_VISIT
+from cdcmart.functions.columns import named
+from cdcmart.functions.timestamps import days_between, monday_of
+from cdcmart.models.silver import known_visits
 from cdcmart.plans.derive import tables_from
 
 
@@ -13,17 +14,14 @@ def weekly_retention(customer_first_tx: DataFrame) -> DataFrame:
 
     Every customer is active in the week of the first purchase, so the busiest week gives the cohort's size.
     """
-    cohort = monday_of("customer_first_ticket_timestamp")
-    visits = customer_first_tx.where(IS_KNOWN_VISIT).selectExpr(
-        "*", f"{cohort} AS cohort_week", f"int(datediff({monday_of('date_close')}, {cohort}) DIV 7) AS weeks_since"
-    )
-    weeks = visits.groupBy("store_id", "cohort_week", "weeks_since").agg(
-        F.expr("count(*) AS ticket_count"), F.expr("count(DISTINCT customer_id) AS active_customers")
-    )
-    sized = weeks.selectExpr("*", "max(active_customers) OVER (PARTITION BY store_id, cohort_week) AS cohort_size")
-    return sized.selectExpr("*", "active_customers / cohort_size AS retention")
+    cohort_week = monday_of("customer_first_ticket_timestamp")
+    weeks_since = F.floor(days_between(cohort_week, "date_close") / 7).cast("int")
+    weeks = known_visits(customer_first_tx).groupBy("store_id", *named(cohort_week=cohort_week, weeks_since=weeks_since))
+    counted = weeks.agg(*named(ticket_count=F.count("*"), active_customers=F.count_distinct("customer_id")))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("store_id", "cohort_week"))
+    return counted.withColumns({"cohort_size": cohort_size, "retention": F.col("active_customers") / cohort_size})
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`weekly_retention` on a folder of sources."""
+    """Show how well each store keeps its new customers, week by week."""
     return weekly_retention(**tables_from(spark, source_dir, "customer_first_tx"))

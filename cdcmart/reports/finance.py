@@ -1,9 +1,10 @@
 """Margins and taxes owed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums_or_zero, with_headroom
+from cdcmart.functions.columns import named, or_zero, sums_or_zero
+from cdcmart.functions.money import TOTAL, minus
 from cdcmart.functions.timestamps import monday_of, month_of
 from cdcmart.plans.derive import tables_from
 
@@ -13,37 +14,36 @@ _TAX = ("tax_name", "tax_rate", "is_excise")
 
 def weekly_margins(hourly_sales: DataFrame) -> DataFrame:
     """Each store's gross margin per week, and its change from the week directly before."""
-    closed = hourly_sales.where("hour_close IS NOT NULL")
-    weeks = closed.groupBy("store_id", F.expr(f"{monday_of('hour_close')} AS week_start")).agg(
-        *sums_or_zero("net_sales"),
-        *(F.expr(f"CAST(coalesce(sum({cost}), 0) AS DECIMAL(28,4)) AS {cost}") for cost in _COSTS),
+    closed = hourly_sales.where(F.isnotnull("hour_close"))
+    weeks = closed.groupBy("store_id", monday_of("hour_close").alias("week_start")).agg(
+        *sums_or_zero("net_sales"), *(or_zero(F.sum(cost)).cast(TOTAL).alias(cost) for cost in _COSTS)
     )
-    week_before = "OVER (PARTITION BY store_id ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    return weeks.selectExpr("*", f"{with_headroom('net_sales')} - cost_with_excise AS margin").selectExpr(
-        "*",
-        "try_divide(double(margin), double(net_sales)) AS margin_rate",
-        f"{with_headroom('margin')} - {with_headroom(f'max(margin) {week_before}')} AS margin_change",
+    week_before = Window.partitionBy("store_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return weeks.withColumn("margin", minus("net_sales", "cost_with_excise")).withColumns(
+        {
+            "margin_rate": F.try_divide(F.col("margin").cast("double"), F.col("net_sales").cast("double")),
+            "margin_change": minus("margin", F.max("margin").over(week_before)),
+        }
     )
 
 
 def monthly_taxes(ticketline_taxes: DataFrame) -> DataFrame:
     """Taxes collected and refunded per store, month and tax. An entry that a join repeated counts once."""
-    closed = ticketline_taxes.where("date_close IS NOT NULL")
-    entries = closed.groupBy("store_id", "tax_log_id", "ticketline_id", "ticket_id", "tax_amount", *_TAX).agg(
-        F.expr(f"{month_of('min(date_close)')} AS tax_month")
-    )
+    closed = ticketline_taxes.where(F.isnotnull("date_close"))
+    copies = closed.groupBy("store_id", "tax_log_id", "ticketline_id", "ticket_id", "tax_amount", *_TAX)
+    entries = copies.agg(month_of(F.min("date_close")).alias("tax_month"))
+    amount = F.col("tax_amount")
     return entries.groupBy("store_id", "tax_month", *_TAX).agg(
-        F.expr("count(*) AS entry_count"),
-        F.expr("count(DISTINCT ticket_id) AS ticket_count"),
-        *sums_or_zero(collected="greatest(tax_amount, 0)", refunded="least(tax_amount, 0)", net_tax="tax_amount"),
+        *named(entry_count=F.count("*"), ticket_count=F.count_distinct("ticket_id")),
+        *sums_or_zero(collected=F.when(amount > 0, amount), refunded=F.when(amount < 0, amount), net_tax=amount),
     )
 
 
 def store_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`weekly_margins` on a folder of sources."""
+    """Weekly gross margin per store, with what samples and promotions cost."""
     return weekly_margins(**tables_from(spark, source_dir, "hourly_sales"))
 
 
 def tax_liability(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`monthly_taxes` on a folder of sources."""
+    """The figures for each store's monthly tax filing."""
     return monthly_taxes(**tables_from(spark, source_dir, "ticketline_taxes"))

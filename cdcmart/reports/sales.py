@@ -2,19 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import FIRST_DAY, LAST_DAY
-from cdcmart.functions.money import sums, sums_or_zero
-from cdcmart.functions.timestamps import day_of, each_day, within_days
-from cdcmart.operators.rows import conform
+from cdcmart.functions.columns import named, one_row_each, or_zero, sums, sums_or_zero
+from cdcmart.functions.money import TOTAL
+from cdcmart.functions.timestamps import calendar_day
+from cdcmart.operators.selections import OnDays
 from cdcmart.plans.derive import tables_from
 
-_ROLLUP_SCHEMA = """
-    level string, org_id string, store_id string, sale_date date, ticket_count bigint, customer_count bigint,
-    units_sold decimal(28,4), gross_sales decimal(38,8), net_sales decimal(38,8)
-"""
+_FIGURES = ("units_sold", "gross_sales", "net_sales")
 
 
 def roll_up_sales(ticket_sales: DataFrame) -> DataFrame:
@@ -23,44 +21,45 @@ def roll_up_sales(ticket_sales: DataFrame) -> DataFrame:
     A customer belongs to one store, so distinct counts add up above the store level. Only the two lower
     levels therefore read tickets; the upper two are summed from the stores.
     """
-    figures = ("units_sold", "gross_sales", "net_sales")
-    tickets = ticket_sales.selectExpr("*", f"stack(2, 'day', {day_of('date_close')}, 'store', NULL) AS (base, sale_date)")
-    lower = tickets.groupBy("base", "org_id", "store_id", "sale_date").agg(
-        F.expr("count(*) AS ticket_count"), F.expr("count(DISTINCT customer_id) AS customer_count"), *sums(*figures)
+    level = F.col("level")
+    both_levels = one_row_each(
+        {"level": F.lit("day"), "sale_date": F.to_date("date_close")},
+        {"level": F.lit("store"), "sale_date": F.lit(None)},
     )
-    levels = lower.selectExpr("*", "explode(if(base = 'day', array('day'), array('store', 'org', 'total'))) AS level")
-    totals = levels.groupBy(
-        "level",
-        F.expr("if(level = 'total', NULL, org_id) AS org_id"),
-        F.expr("if(level = base, store_id, NULL) AS store_id"),
-        "sale_date",
-    ).agg(*sums("ticket_count", "customer_count", *figures))
-    return conform(totals, _ROLLUP_SCHEMA)
+    lower = ticket_sales.select("*", both_levels).groupBy("level", "org_id", "store_id", "sale_date")
+    counted = lower.agg(*named(ticket_count=F.count("*"), customer_count=F.count_distinct("customer_id")), *sums(*_FIGURES))
+    counts_towards = F.when(level == "store", F.lit(["store", "org", "total"])).otherwise(F.array(level))
+    kept_keys = named(
+        org_id=F.when(level != "total", F.col("org_id")), store_id=F.when(level.isin("day", "store"), F.col("store_id"))
+    )
+    groups = counted.withColumn("level", F.explode(counts_towards)).groupBy("level", *kept_keys, "sale_date")
+    totals = groups.agg(*sums("ticket_count", "customer_count", *_FIGURES))
+    return totals.withColumn("units_sold", F.col("units_sold").cast(TOTAL))
 
 
 def rank_products(ticketline_sales: DataFrame, top: int = 10) -> DataFrame:
     """Each organisation's `top` products by gross sales, samples aside."""
-    products = ticketline_sales.where("product_id IS NOT NULL AND NOT is_sample").groupBy("org_id", "product_id").agg(
-        *sums_or_zero(units_sold="quantity", gross_sales="line_total", line_cost="quantity * cost"),
-        F.expr("count(DISTINCT store_id) AS store_count"),
+    sold = ticketline_sales.where(F.isnotnull("product_id") & ~F.col("is_sample"))
+    products = sold.groupBy("org_id", "product_id").agg(
+        *sums_or_zero(units_sold="quantity", gross_sales="line_total", line_cost=F.col("quantity") * F.col("cost")),
+        F.count_distinct("store_id").alias("store_count"),
     )
     # Spark keeps only each task's best rows of an organisation before it shuffles them for this rank.
-    rank = "row_number() OVER (PARTITION BY org_id ORDER BY gross_sales DESC, product_id) AS sales_rank"
-    return products.selectExpr("org_id", rank, "* EXCEPT (org_id)").where(f"sales_rank <= {top}")
+    rank = F.row_number().over(Window.partitionBy("org_id").orderBy(F.desc("gross_sales"), "product_id"))
+    return products.select("org_id", rank.alias("sales_rank"), *products.columns[1:]).where(F.col("sales_rank") <= top)
 
 
 def daily_net_sales(ticket_sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """`net_sales` and `ticket_count` on every day of a period, zeros included, of each store that sold in it."""
-    tickets = ticket_sales.where(within_days("date_close", first_day, last_day))
-    days = tickets.groupBy("store_id", F.expr(f"{day_of('date_close')} AS day")).agg(
-        F.expr("struct(sum(net_sales) AS net_sales, count(*) AS ticket_count) AS totals")
-    )
-    calendars = days.groupBy("store_id").agg(F.expr("map_from_entries(collect_list(struct(day, totals))) AS by_day"))
-    return calendars.selectExpr("*", f"{each_day(first_day, last_day)} AS sale_date").selectExpr(
-        "store_id",
-        "sale_date",
-        *(f"coalesce(by_day[sale_date].{figure}, 0) AS {figure}" for figure in ("net_sales", "ticket_count")),
-    )
+    tickets = OnDays("date_close", first_day, last_day).inside(ticket_sales)
+    totals = F.struct(*sums("net_sales"), F.count("*").alias("ticket_count")).alias("totals")
+    days = tickets.groupBy("store_id", F.to_date("date_close").alias("day")).agg(totals)
+    # A store's map has at most one entry per day of the period.
+    stores = days.groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "totals"))).alias("by_day"))
+    calendars = stores.withColumn("sale_date", F.explode(F.sequence(calendar_day(first_day), calendar_day(last_day))))
+    that_day = F.col("by_day")[F.col("sale_date")]
+    figures = (or_zero(that_day[figure]).alias(figure) for figure in ("net_sales", "ticket_count"))
+    return calendars.select("store_id", "sale_date", *figures)
 
 
 def find_unusual_days(
@@ -74,28 +73,29 @@ def find_unusual_days(
 
     The period's first `baseline_days` serve only as a baseline. A baseline without variation judges nothing.
     """
-    baseline = f"OVER (PARTITION BY store_id ORDER BY sale_date ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
-    days = daily_net_sales(ticket_sales, first_day, last_day).selectExpr(
+    baseline = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(-baseline_days, -1)
+    days = daily_net_sales(ticket_sales, first_day, last_day).select(
         "store_id",
         "sale_date",
         "net_sales",
-        f"double(sum(net_sales) {baseline}) / {baseline_days} AS baseline_mean",
-        f"stddev_samp(net_sales) {baseline} AS baseline_sd",
+        (F.sum("net_sales").over(baseline).cast("double") / baseline_days).alias("baseline_mean"),
+        F.stddev_samp("net_sales").over(baseline).alias("baseline_sd"),
     )
-    scored = days.selectExpr("*", "try_divide(net_sales - baseline_mean, baseline_sd) AS z_score")
-    return scored.where(f"sale_date >= DATE '{first_day + timedelta(days=baseline_days)}' AND abs(z_score) > {threshold}")
+    scored = days.withColumn("z_score", F.try_divide(F.col("net_sales") - F.col("baseline_mean"), "baseline_sd"))
+    has_baseline = F.col("sale_date") >= calendar_day(first_day + timedelta(days=baseline_days))
+    return scored.where(has_baseline & (F.abs("z_score") > threshold))
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`roll_up_sales` on a folder of sources."""
+    """Sales and true distinct customers at four levels, which the hourly report's counts cannot give."""
     return roll_up_sales(**tables_from(spark, source_dir, "ticket_sales"))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`rank_products` on a folder of sources."""
+    """Each organisation's ten best-selling products, with their units and cost."""
     return rank_products(**tables_from(spark, source_dir, "ticketline_sales"))
 
 
 def sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`find_unusual_days` on a folder of sources."""
+    """Flag the store days whose sales are far from the store's preceding four weeks."""
     return find_unusual_days(**tables_from(spark, source_dir, "ticket_sales"))

@@ -10,21 +10,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcmart.session import apply_job_settings
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.table import Table
-from cdcmart.sources.feed import SCHEMAS, source_path
+from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, source_path
 
+# Applies a batch to a table, and publishes the given notes with its write.
+Update = Callable[[Table, DataFrame, dict], None]
 
-def stream_staging(spark: SparkSession, source_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+
+def stream_staging(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the staging table's files as they appear, with the declared schema."""
-    apply_job_settings(spark)
-    reader = spark.readStream.schema(SCHEMAS["pos_staging"])
-    # By default, Spark passes over a file whose modification time is a week behind the newest one.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     path = source_path(source_dir, "pos_staging")
     # A stream's path must be a folder or a pattern, so a single file is named by a pattern that only it fits.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path)
+    pattern = f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
+    return event_stream_reader(spark, files_per_batch).parquet(pattern)
 
 
 def start(
@@ -32,22 +31,19 @@ def start(
 ) -> StreamingQuery:
     """Feed `apply_batch` with all events that wait and then stop, or go on at an interval such as '1 minute'."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return events.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def start_into(
-    events: DataFrame, table: Table, update: Callable[[Table, DataFrame, dict], object], every: str | None = None
-) -> StreamingQuery:
+def start_into(events: DataFrame, table: Table, update: Update, every: str | None = None) -> StreamingQuery:
     """Apply each batch to one table exactly once, even if `update` adds to what is there.
 
-    `update` receives the table, the batch, and notes to publish with its write. They hold the batch's
-    number, by which a repeated batch is recognised. The checkpoint lies in the table's folder, as neither
-    is of use without the other.
+    The table's notes hold the number of its last batch, by which a repeated batch is recognised. The
+    checkpoint lies in the table's folder, as neither is of use without the other.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         current = table.newest()
-        if current.notes.get("batch") != batch_id:
+        if current.version.notes.get("batch") != batch_id:
             update(current, batch, {"batch": batch_id})
 
     return start(events, apply_batch, f"{table.folder.path}/_checkpoint", every)

@@ -1,21 +1,20 @@
 """Streams about the feed itself: each change once, activity per hour, and unbroken spells of activity."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.money import sums
-from cdcmart.functions.timestamps import hour_of
+from cdcmart.functions.columns import sums
+from cdcmart.functions.timestamps import hour_of, seconds_between
 from cdcmart.operators.events import RECORD
-from cdcmart.operators.selections import WithKeys, days_covering
+from cdcmart.operators.selections import WithKeys, days_of
 from cdcmart.operators.sequences import join_spells, short_spells
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialized
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import append, merge
-from cdcmart.streaming.feed import start_into, stream_staging
+from cdcmart.streaming.feed import Update, start_into, stream_staging
 
 # The time between scheduled runs. An event that takes longer misses a run; a longer silence ends a spell.
 RUN_INTERVAL = timedelta(hours=3)
@@ -24,46 +23,42 @@ RUN_INTERVAL = timedelta(hours=3)
 CHANGE = (*RECORD, "sync_date", "debezium_op", "deleted", "record_data")
 
 _ACTIVITY_KEY = ("store_id", "table_name", "sync_hour")
-_ACTIVITY_COUNTS = {
-    "event_count": "true",
-    "creates": "debezium_op = 'c'",
-    "updates": "debezium_op = 'u'",
-    "deletes": "debezium_op = 'd'",
-    "snapshots": "debezium_op = 'r'",
-    "late_count": f"load_date - sync_date > INTERVAL {RUN_INTERVAL.total_seconds():.0f} SECONDS",
-}
-
+_OPERATION_COUNTS = {"creates": "c", "updates": "u", "deletes": "d", "snapshots": "r"}
 _SPELL_COLUMNS = ("store_id", "first_sync_date", "last_sync_date", "event_count")
 
 
 def deliver_new_changes(table: Table, batch: DataFrame, notes: dict) -> None:
     """Append the batch's changes that the table lacks. Only its capture days are searched for copies."""
-    changes = batch.select(*CHANGE).distinct()
+    changes = batch.select(*CHANGE)
     if table.exists:
-        changes = WithKeys(table.read().where(days_covering(batch, "sync_date"))).outside(changes)
-    append(table, changes, notes)
+        delivered = table.read_around(batch.select(*RECORD, "sync_date"), days_of(batch, "sync_date"))
+        changes = changes.subtract(delivered)
+    append(table, changes.distinct(), notes)
 
 
 def add_activity(table: Table, batch: DataFrame, notes: dict) -> None:
     """Add the batch's events to the counts per store, source table and hour of capture."""
-    dated = batch.where("sync_date IS NOT NULL").selectExpr("*", f"{hour_of('sync_date')} AS sync_hour")
+    dated = batch.where(F.isnotnull("sync_date")).withColumn("sync_hour", hour_of("sync_date"))
     counts = dated.groupBy(*_ACTIVITY_KEY).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _ACTIVITY_COUNTS.items())
+        F.count("*").alias("event_count"),
+        *(F.count_if(F.col("debezium_op") == code).alias(name) for name, code in _OPERATION_COUNTS.items()),
+        F.count_if(seconds_between("sync_date", "load_date") > RUN_INTERVAL.total_seconds()).alias("late_count"),
     )
-    if table.exists:
-        added = materialize(counts, "activity")
+    if not table.exists:
+        append(table, counts, notes)
+        return
+    with materialized(counts, "activity") as added:
         so_far = WithKeys(added.select(*_ACTIVITY_KEY)).inside(table.read())
-        counts = so_far.unionByName(added).groupBy(*_ACTIVITY_KEY).agg(*sums(*_ACTIVITY_COUNTS))
-    merge(table, counts, _ACTIVITY_KEY, notes=notes)
+        figures = sums(*added.drop(*_ACTIVITY_KEY).columns)
+        merge(table, so_far.unionByName(added).groupBy(*_ACTIVITY_KEY).agg(*figures), _ACTIVITY_KEY, notes)
 
 
 def extend_spells(table: Table, batch: DataFrame, notes: dict) -> None:
     """Work the batch's events into their stores' spells. A late event can join two spells into one."""
     spells = short_spells(batch, "store_id", "sync_date", RUN_INTERVAL)
     if table.exists:
-        added = materialize(spells, "spells")
-        spells = added.union(table.read().join(added, "store_id", "left_semi").select(*_SPELL_COLUMNS))
-    merge(table, join_spells(spells, "store_id", RUN_INTERVAL).toDF(*_SPELL_COLUMNS), ["store_id"], notes=notes)
+        spells = spells.union(WithKeys(batch.select("store_id")).inside(table.read()))
+    merge(table, join_spells(spells, "store_id", RUN_INTERVAL).toDF(*_SPELL_COLUMNS), ["store_id"], notes)
 
 
 def stream_delivery_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -82,6 +77,6 @@ def stream_feed_sessions(spark: SparkSession, source_dir: str, root: str | None
     return _drain(source_dir, Warehouse.at(spark, root).side_table("feed_sessions"), extend_spells)
 
 
-def _drain(source_dir: str, table: Table, update: Callable[[Table, DataFrame, dict], None]) -> DataFrame:
+def _drain(source_dir: str, table: Table, update: Update) -> DataFrame:
     start_into(stream_staging(table.spark, source_dir), table, update).awaitTermination()
     return table.newest().read()

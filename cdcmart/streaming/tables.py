@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cdcmart.functions.columns import named
 from cdcmart.models.catalog import BASE_TABLES, MODELS, with_upstream
-from cdcmart.operators.events import EVENT_ORDER, IS_LIVE, ORDER_COLUMNS, RECORD_IN_TABLE, latest_events
+from cdcmart.operators.events import ORDER_COLUMNS, RECORD_IN_TABLE, event_order, latest_events
 from cdcmart.operators.rows import conform, union_all
 from cdcmart.operators.selections import WithKeys
 from cdcmart.plans.ordering import in_dependency_order
 from cdcmart.plans.refresh import refresh
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.session import materialize
+from cdcmart.sinks.scratch import materialized
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import merge, replace_all, replace_part
 from cdcmart.sources.feed import Sources
 from cdcmart.streaming.feed import start, stream_staging
 
 _RECORD = list(RECORD_IN_TABLE)
-_LOGGED = ("record_data", "process_date", *ORDER_COLUMNS, f"{IS_LIVE} AS is_live")
+_LOGGED = ("record_data", "process_date", *ORDER_COLUMNS, "is_live")
 
 
 class UnreadableRecords(ValueError):
@@ -55,7 +56,7 @@ def require_readable(warehouse: Warehouse, name: str) -> None:
 
     A running stream leaves such a record out, since the next batch may bring its correction.
     """
-    missing = _latest_log(warehouse, name).read().where("is_live").count() - warehouse.table(name).content.rows
+    missing = _latest_log(warehouse, name).read().where("is_live").count() - warehouse.table(name).row_count
     if missing:
         raise UnreadableRecords(f"{name} lacks {missing} records whose latest event does not convert")
 
@@ -68,28 +69,29 @@ def _log_latest(warehouse: Warehouse, name: str, batch: DataFrame) -> Table:
     """Merge into the log those of the batch's events that are later than their record's logged one."""
     log = _latest_log(warehouse, name)
     candidates = latest_events(BASE_TABLES[name].events(batch), _RECORD, _LOGGED)
-    if log.exists:
-        candidates = materialize(candidates, name)
-        logged = log.read().join(candidates.select(_RECORD), _RECORD, "left_semi")
-        rivals = candidates.join(logged.selectExpr(*_RECORD, f"{EVENT_ORDER} AS logged"), _RECORD, "left")
-        candidates = rivals.where(f"logged IS NULL OR {EVENT_ORDER} > logged").drop("logged")
-    return merge(log, candidates, _RECORD).after
+    if not log.exists:
+        return replace_all(log, candidates).after
+    with materialized(candidates, name) as candidates:
+        logged = log.read_around(candidates.select(_RECORD)).select(*_RECORD, event_order().alias("logged"))
+        rivals = candidates.join(logged, _RECORD, "left")
+        winners = rivals.where(F.isnull("logged") | (event_order() > F.col("logged"))).drop("logged")
+        return merge(log, winners, _RECORD).after
 
 
 def _follow_log(warehouse: Warehouse, name: str, log: Table) -> None:
-    base, table, notes = BASE_TABLES[name], warehouse.table(name), {"log_version": log.version}
+    """Apply to a base table the events that have entered its log since it last looked."""
+    base, table, notes = BASE_TABLES[name], warehouse.table(name), {"log_version": log.number}
 
     def typed(states: DataFrame) -> DataFrame:
         return conform(base.rows(states, skip_unconvertible=True), MODELS[name].schema)
 
-    followed = table.notes.get("log_version")
+    followed = table.version.notes.get("log_version")
     if followed is None:
         replace_all(table, typed(log.read()), notes)
-    elif followed != log.version:
-        changed = materialize(log.changes_since(followed, [*_RECORD, *ORDER_COLUMNS]).select(_RECORD).distinct(), name)
-        _, rewritten = log.rewritten_since(followed)
-        rows = typed(rewritten.join(changed, _RECORD, "left_semi"))
-        replace_part(table, rows, WithKeys(changed.toDF(*MODELS[name].keys)), notes)
+    elif followed != log.number:
+        _, entered = log.read_changes(followed)
+        states = latest_events(entered, _RECORD, _LOGGED)
+        replace_part(table, typed(states), WithKeys(base.keys(entered)), notes)
 
 
 def stream_tables(spark: SparkSession, source_dir: str, tables: Iterable[str], root: str | None = None) -> Warehouse:
@@ -112,14 +114,11 @@ def stream_bronze_routing(spark: SparkSession, source_dir: str, root: str | None
     """Route the stream into the five base tables, and show what each then holds of each store."""
     warehouse = stream_tables(spark, source_dir, BASE_TABLES, root)
     rows = union_all(
-        warehouse.read(name).selectExpr(f"'{name}' AS target_table", "store_id", "sync_date", "load_date")
+        warehouse.read(name).select(F.lit(name).alias("target_table"), "store_id", "sync_date", "load_date")
         for name in BASE_TABLES
     )
-    return rows.groupBy("target_table", "store_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("max(sync_date) AS last_sync_date"),
-        F.expr("max(load_date) AS last_load_date"),
-    )
+    figures = named(row_count=F.count("*"), last_sync_date=F.max("sync_date"), last_load_date=F.max("load_date"))
+    return rows.groupBy("target_table", "store_id").agg(*figures)
 
 
 def stream_ticket_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
