@@ -1,6 +1,6 @@
 """Typed columns from the JSON payload of a change event.
 
-A payload is parsed once, into a map that keeps its fields in written order and its numbers exact.
+A payload is parsed once, into a map of texts that keeps its fields in written order and its numbers exact.
 Missing fields, JSON nulls and payloads that are not one whole JSON object all read as null.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import ColumnOrName, look_up
+from cdcmart.functions.columns import ColumnOrName, as_column, look_up
 from cdcmart.functions.timestamps import from_epoch_millis
 
 TEXT = "string"
@@ -24,6 +24,9 @@ _FIRST_MILLI, _LAST_MILLI = -62135596800000, 253402300799999
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A decimal point with eight digits on either side. Shorter numbers survive the way through a double.
+_LONG_NUMBER = r"\.(?:\d{8}|(?<=\d{8}\.))"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -41,12 +44,11 @@ class Field:
     def text_in(self, payload: Column) -> Column:
         """The field as text: strings untouched, other values as compact JSON."""
         name = self.source or self.column
-        value = payload[name]
-        if self.any_case:
-            spellings = F.map_keys(payload).cast("array<string collate utf8_lcase>")
-            first_spelt = F.get(F.map_values(payload), F.array_position(spellings, name).cast("int") - 1)
-            value = F.when(F.map_contains_key(payload, name), value).otherwise(first_spelt)
-        return value.cast("string")
+        if not self.any_case:
+            return payload[name]
+        spellings = F.map_keys(payload).cast("array<string collate utf8_lcase>")
+        first_spelt = F.get(F.map_values(payload), F.array_position(spellings, name).cast("int") - 1)
+        return F.when(F.map_contains_key(payload, name), payload[name]).otherwise(first_spelt)
 
     def converted(self) -> Column:
         """The typed value of the column's text, null where it does not convert."""
@@ -65,16 +67,29 @@ class Field:
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
     """Add column `name`: `text` read as `data_type`, or null unless it is exactly one such JSON value."""
-    # Spark stops reading after the first value. As an element of an array, trailing text is noticed.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    value = F.when(F.size(name) == 2, F.get(name, 0))
-    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
-    return rows.withColumn(name, wrapped).withColumn(name, F.explode(F.array(value)))
+    return _with_unwrapped(rows, name, _read_wrapped(text, data_type))
 
 
 def with_payload(events: DataFrame, text: ColumnOrName = "record_data") -> DataFrame:
-    """Add `payload`, a map of the top-level fields."""
-    return with_json(events, "payload", text, "map<string,variant>")
+    """Add `payload`, a map of the top-level fields as text.
+
+    Spark turns a JSON number into text by way of a double. Payloads with a number too long for that are
+    read as variants, which is exact but five times slower.
+    """
+    exact = _read_wrapped(text, "map<string,variant>").cast("array<map<string,string>>")
+    wrapped = F.when(as_column(text).rlike(_LONG_NUMBER), exact).otherwise(_read_wrapped(text, "map<string,string>"))
+    return _with_unwrapped(events, "payload", wrapped)
+
+
+def _read_wrapped(text: ColumnOrName, data_type: str) -> Column:
+    """Spark stops reading after the first value. As an element of an array, trailing text is noticed."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
+
+
+def _with_unwrapped(rows: DataFrame, name: str, wrapped: Column) -> DataFrame:
+    value = F.when(F.size(name) == 2, F.get(name, 0))
+    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
+    return rows.withColumn(name, wrapped).withColumn(name, F.explode(F.array(value)))
 
 
 def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:

@@ -7,10 +7,11 @@ from cdcmart.functions.columns import is_true, named, sums
 from cdcmart.functions.timestamps import from_epoch_millis
 from cdcmart.models.bronze import STORE_CHANGE
 from cdcmart.operators.sequences import with_next, with_previous, with_value_at
-from cdcmart.plans.derive import tables_from
+from cdcmart.plans.derive import derive
 from cdcmart.plans.warehouse import Warehouse
+from cdcmart.sinks.scratch import materialize
 from cdcmart.sinks.writes import replace_all
-from cdcmart.sources.feed import read_source
+from cdcmart.sources.feed import Sources, read_source
 
 _STATE = ("org_id", "store_name", "analytics_id", "is_deleted")
 
@@ -34,8 +35,9 @@ def store_versions(platform_organization_entity: DataFrame) -> DataFrame:
     return spans.select("store_id", *_STATE, "valid_from", *named(valid_to="next.valid_from"))
 
 
-def credit_past_owners(ticket_sales: DataFrame, versions: DataFrame) -> DataFrame:
+def credit_past_owners(ticket_sales: DataFrame, platform_organization_entity: DataFrame) -> DataFrame:
     """Each store's sales by the organisation that owned it when the ticket closed, beside today's owner."""
+    versions = materialize(store_versions(platform_organization_entity), "store-versions")
     credited = with_value_at(ticket_sales, versions, "store_id", "date_close", "org_id", "org_id_at_sale")
     per_owner = credited.groupBy("store_id", "org_id_at_sale", *named(current_org_id="org_id"))
     return per_owner.agg(F.count("*").alias("ticket_count"), *sums("net_sales"))
@@ -49,5 +51,5 @@ def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_org_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit all sales to the organisations that made them, although stores change hands."""
-    versions = store_history(spark, source_dir)
-    return credit_past_owners(**tables_from(spark, source_dir, "ticket_sales"), versions=versions)
+    sources = Sources.open(spark, source_dir)
+    return credit_past_owners(derive(sources, "ticket_sales")["ticket_sales"], sources.platform_organization_entity)

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, ORG_SCOPE, STORE_SCOPE, WEEKLY_SCOPE
 from cdcmart.functions.columns import named
-from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.replay import warehouse_as_of
-from cdcmart.plans.requests import work_through
+from cdcmart.plans.requests import requests_since, work_through
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.sources.feed import Sources, read_source
+from cdcmart.sources.feed import Sources
 
 
 def warehouse_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,8 +80,7 @@ def queued_runs(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF)
     """The hourly report after all valid runs that were requested from `cutoff` on."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    waiting = read_source(spark, source_dir, "run_requests").where(F.col("requested_at") >= timestamp(cutoff))
-    work_through(warehouse, sources, waiting)
+    work_through(warehouse, sources, requests_since(spark, source_dir, cutoff))
     return warehouse.read("hourly_sales")
 
 

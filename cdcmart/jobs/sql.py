@@ -28,7 +28,7 @@ _SCOPE_COLUMNS = {"customer_first_tx_timestamp": None, "daily_customer_cnt": "sa
 
 _TWO_DAYS = "BETWEEN '2024-02-27' AND '2024-02-29'"
 _THIRTY_DAYS = "BETWEEN '2024-01-30' AND '2024-02-29'"
-_BACKFILL = "BETWEEN '2024-02-20' AND '2024-02-26'"
+BACKFILLED_DAYS = "BETWEEN '2024-02-20' AND '2024-02-26'"
 
 
 def merged_sql(name: str, stored: str, incoming: str) -> str:
@@ -70,6 +70,16 @@ def merge_run_steps(
     return steps
 
 
+def _lookback_steps() -> dict[str, str]:
+    steps = merge_run_steps(None)
+    for name in _DERIVED:
+        column = "last_sync" if name == "hourly_sales" else "process_date"
+        if name != "customer_first_tx_timestamp":
+            steps[f"staged_{name}"] += f" AND {column} >= (SELECT max({column}) - INTERVAL 1 DAY FROM earlier_{name})"
+        steps[f"after_{name}"] = merged_sql(name, f"earlier_{name}", f"staged_{name}")
+    return steps
+
+
 def _replaced(name: str, part: str) -> str:
     return over_tables(f"FROM earlier_{name} WHERE ({part}) IS NOT TRUE UNION ALL FROM {name} WHERE {part}")
 
@@ -79,6 +89,8 @@ def _merged(name: str, incoming: str) -> str:
 
 
 INCREMENTAL_STEPS = merge_run_steps(_TWO_DAYS)
+WEEKLY_STEPS = merge_run_steps(_THIRTY_DAYS)
+LOOKBACK_STEPS = _lookback_steps()
 
 WAREHOUSE_FIRST_LOAD_SQL = over_tables(
     " UNION ALL ".join(
@@ -88,9 +100,10 @@ WAREHOUSE_FIRST_LOAD_SQL = over_tables(
     )
 )
 INCREMENTAL_RUN_SQL = over_tables("FROM after_hourly_sales", **INCREMENTAL_STEPS)
-WEEKLY_REFRESH_RUN_SQL = over_tables("FROM after_hourly_sales", **merge_run_steps(_THIRTY_DAYS))
-RANGE_BACKFILL_RUN_SQL = over_tables("FROM after_hourly_sales", **merge_run_steps(_BACKFILL, backfill=True))
+WEEKLY_REFRESH_RUN_SQL = over_tables("FROM after_hourly_sales", **WEEKLY_STEPS)
+RANGE_BACKFILL_RUN_SQL = over_tables("FROM after_hourly_sales", **merge_run_steps(BACKFILLED_DAYS, backfill=True))
 MONTHLY_FULL_RUN_SQL = over_tables("FROM after_hourly_sales", **merge_run_steps(None))
+LOOKBACK_RUN_SQL = over_tables("FROM after_hourly_sales", **LOOKBACK_STEPS)
 STORE_REPAIR_RUN_SQL = _replaced("hourly_sales", "store_id = 'S0001'")
 ORG_REPAIR_RUN_SQL = _replaced(
     "hourly_sales", "store_id IN (SELECT store_id FROM earlier_tenant_stores WHERE org_id = 'O001')"
@@ -133,7 +146,7 @@ TENANT_STORES_MERGE_SQL = _merged("tenant_stores", staged_by_watermark_sql("tena
 INVENTORY_BACKFILL_BY_KEYS_SQL = _replaced(
     "base_inventory",
     f"""[store_id, inventory_id] IN (
-        SELECT [store_id, record_key] FROM pos_staging WHERE table_name = 'tz_inventory' AND process_date::DATE {_BACKFILL})""",
+        SELECT [store_id, record_key] FROM pos_staging WHERE table_name = 'tz_inventory' AND process_date::DATE {BACKFILLED_DAYS})""",
 )
 STORE_LIST_RELOAD_SQL = _replaced("base_pos_ticketline_tax_log", "store_id IN ('S0002', 'S0005', 'S0023', 'S0999')")
 TICKET_SALES_WINDOW_MERGE_SQL = _merged("ticket_sales", f"FROM ticket_sales WHERE process_date::DATE {_TWO_DAYS}")

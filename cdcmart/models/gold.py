@@ -54,9 +54,10 @@ def build_hourly_sales(
     them. Those pairs are never formed: the ticket's figures are multiplied by their number instead. Store
     attributes and figures that follow from other sums are added after the aggregate, which keeps it narrow.
     """
-    details = _ticket_details(customer_first_tx, ticketline_tax_totals, invoice_fact)
+    visits = customer_first_tx.select(*TICKET, "customer_visit_type")
+    details = _taxes_and_costs(ticketline_tax_totals, invoice_fact)
     tax_rows, cost_rows = F.greatest("tax_rows", F.lit(1)), F.greatest("cost_rows", F.lit(1))
-    tickets = ticket_sales.join(details, TICKET, "left").withColumns(
+    tickets = ticket_sales.join(visits, TICKET, "left").join(details, TICKET, "left").withColumns(
         {
             "hour_close": hour_of("date_close"),
             "customer_visit_type": F.coalesce("customer_visit_type", F.lit("walk_in")),
@@ -77,17 +78,11 @@ def build_hourly_sales(
     )
 
 
-def _ticket_details(visits: DataFrame, taxes: DataFrame, costs: DataFrame) -> DataFrame:
-    """One row per ticket id: its visit type, and the number and totals of its tax rows and of its cost rows."""
-    rows = union_all(
-        [
-            visits.select(*TICKET, "customer_visit_type"),
-            taxes.select(*TICKET, "taxes", F.lit(1).alias("tax_rows")),
-            costs.select(*TICKET, *TICKET_COSTS, F.lit(1).alias("cost_rows")),
-        ]
-    )
-    visit_type = F.max("customer_visit_type").alias("customer_visit_type")
-    return per_key(rows, TICKET, visit_type, *sums("tax_rows", "cost_rows", "taxes", *TICKET_COSTS))
+def _taxes_and_costs(ticketline_tax_totals: DataFrame, invoice_fact: DataFrame) -> DataFrame:
+    """One row per ticket id, with the number and totals of its tax rows and of its cost rows."""
+    taxes = ticketline_tax_totals.select(*TICKET, "taxes", F.lit(1).alias("tax_rows"))
+    costs = invoice_fact.select(*TICKET, *TICKET_COSTS, F.lit(1).alias("cost_rows"))
+    return per_key(union_all([taxes, costs]), TICKET, *sums("tax_rows", "cost_rows", "taxes", *TICKET_COSTS))
 
 
 def _synth_key() -> Column:

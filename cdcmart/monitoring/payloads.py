@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import look_up, named
-from cdcmart.functions.payload import with_payload
+from cdcmart.functions.payload import with_json
 from cdcmart.sources.feed import read_staging
 
 # JSON types by the first character of a value. Every other value is a number.
@@ -14,7 +14,8 @@ _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[":
 def profile_fields(pos_staging: DataFrame) -> DataFrame:
     """Which top-level fields occur in each source table, in which spelling and type, where and since when."""
     shape = F.array_distinct(F.transform(F.map_entries("payload"), _name_and_type))
-    fields = with_payload(pos_staging).select("table_name", "store_id", "load_date", F.inline(shape))
+    parsed = with_json(pos_staging, "payload", "record_data", "map<string,variant>")
+    fields = parsed.select("table_name", "store_id", "load_date", F.inline(shape))
     return fields.groupBy("table_name", "field_name", "json_type").agg(
         *named(
             event_count=F.count("*"),

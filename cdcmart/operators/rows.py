@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,15 +38,18 @@ def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     """One row per key of two tables in which it is unique; nulls equal nulls.
 
     The structs `old` and `new` hold the other columns, or are null where that side lacks the key.
-    `action` is 'insert', 'delete' or 'update', and null if nothing differs.
+    `action` is the change between them.
     """
     key = F.struct(*keys).alias("key")
     values = F.struct(*(column for column in old.columns if column not in keys))
     paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "key", "full")
-    action = (
-        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").when(F.col("old") != F.col("new"), "update")
-    )
-    return paired.select("key.*", "old", "new", action.alias("action"))
+    return paired.select("key.*", "old", "new", change_between(F.col("old"), F.col("new")).alias("action"))
+
+
+def change_between(old: Column, new: Column) -> Column:
+    """'insert', 'delete' or 'update' for two structs that stand for a row or its absence; null if they are equal."""
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return F.when(~old.eqNullSafe(new), kind)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

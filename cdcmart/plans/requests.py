@@ -1,11 +1,13 @@
 """Requested runs: what each would cover, and working through those that wait."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import one_row_each, or_zero, sums
+from cdcmart.functions.timestamps import timestamp
 from cdcmart.operators.joins import per_key
 from cdcmart.plans.derive import tables_from
 from cdcmart.plans.runner import run
@@ -19,6 +21,11 @@ log = logging.getLogger(__name__)
 _SCOPE = ("request_id", "strategy", "date_from", "date_to", "store_id", "org_id")
 
 
+def requests_since(spark: SparkSession, source_dir: str, moment: datetime) -> DataFrame:
+    """The run requests that were made at `moment` or later."""
+    return read_source(spark, source_dir, "run_requests").where(F.col("requested_at") >= timestamp(moment))
+
+
 def work_through(
     warehouse: Warehouse, sources: Sources, run_requests: DataFrame, options: RunOptions = RunOptions()
 ) -> list[str]:

@@ -62,6 +62,12 @@ class Warehouse:
         """The current rows of a table. Later writes do not change what the result holds."""
         return self.table(name).read()
 
+    def create_views(self) -> None:
+        """Make the current rows of each existing table available to `spark.sql` under the table's name."""
+        for name in MODELS:
+            if (table := self.table(name)).exists:
+                table.read().createOrReplaceTempView(name)
+
     def log_run(self, run_id: str, entries: Iterable[dict]) -> None:
         """Add a run's entries, one per table, to the run log."""
         lines = (json.dumps({"run_id": run_id, **entry}) for entry in entries)

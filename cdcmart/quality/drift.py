@@ -1,32 +1,37 @@
 """How far merged tables have drifted from a clean rebuild, to decide what needs repair."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE
+from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE
 from cdcmart.functions.columns import named, sums
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.jobs.runs import report_after_run
 from cdcmart.models.catalog import BASE_TABLES, MODELS
 from cdcmart.operators.events import RECORD, event_order, with_liveness
 from cdcmart.operators.joins import per_key
-from cdcmart.operators.rows import compare_by_key
+from cdcmart.operators.rows import change_between, compare_by_key, union_all
 from cdcmart.plans.derive import tables_from
-from cdcmart.sources.feed import read_staging
+from cdcmart.plans.replay import warehouse_as_of
+from cdcmart.plans.runner import run
+from cdcmart.sources.feed import Sources, read_staging
 
-# What it would take to turn a stored report row into the rebuilt one, and the column that counts such rows.
+# What it would take to turn a stored row into the rebuilt one, and the column that counts such rows.
 _DRIFT_COUNTS = {"insert": "missing_rows", "delete": "stale_rows", "update": "changed_rows"}
 
+# A scheduled run leaves deleted records behind, and a backfill after it puts older states back.
+_DRIFTING_RUNS = (INCREMENTAL_SCOPE, BACKFILL_SCOPE)
+
 
 def find_unapplied_deletes(pos_staging: DataFrame, rebuilt_at: datetime = CUTOFF) -> DataFrame:
     """The records that were live at the last rebuild and are deleted now. Merges leave them in bronze."""
-    is_modelled = F.col("table_name").isin([base.source_table for base in BASE_TABLES.values()])
     event = F.struct(event_order().alias("place"), "is_live")
     was_loaded = F.col("load_date") < timestamp(rebuilt_at)
     ends = named(stored=F.max(F.when(was_loaded, event)), latest=F.max(event))
-    records = per_key(with_liveness(pos_staging.where(is_modelled)), RECORD, *ends)
+    records = per_key(with_liveness(pos_staging.where(_is_modelled())), RECORD, *ends)
     return records.where(F.col("stored.is_live") & ~F.col("latest.is_live")).select(
         *RECORD,
         *named(
@@ -37,14 +42,46 @@ def find_unapplied_deletes(pos_staging: DataFrame, rebuilt_at: datetime = CUTOFF
     )
 
 
+def find_drifted_stores(pos_staging: DataFrame, **tables: DataFrame) -> DataFrame:
+    """The stores whose stored base tables differ from the change log, each with the scope key that repairs it.
+
+    A row is known by the capture and load time of its event, so no payload is read. `event_count` is the
+    number of events that the repair has to go through.
+    """
+    modelled = with_liveness(pos_staging.where(_is_modelled()))
+    version = F.struct("sync_date", "load_date")
+    logged = modelled.select(*RECORD, *named(place=event_order(), current=F.when(F.col("is_live"), version)))
+    stored = (
+        tables[name].select(*named(table_name=F.lit(base.source_table), record_key=base.key, stored=version), "store_id")
+        for name, base in BASE_TABLES.items()
+    )
+    both_sides = named(current=F.max_by("current", "place"), stored=F.max("stored"), events=F.count("place"))
+    records = per_key(union_all([logged, *stored]), RECORD, *both_sides)
+    action = change_between(F.col("stored"), F.col("current"))
+    scope_key = F.concat(F.lit("store:"), "store_id").alias("scope_key")
+    stores = records.groupBy("store_id", scope_key).agg(*_drift_counts(action), *sums(event_count="events"))
+    return stores.where(_has_drifted())
+
+
 def compare_reports(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The store days on which a stored hourly report lacks rows, has stale ones or differs from a rebuilt one."""
     rows = compare_by_key(stored, rebuilt, MODELS["hourly_sales"].keys)
     days = rows.groupBy("store_id", F.to_date("hour_close").alias("sale_date")).agg(
-        *(F.count_if(F.col("action") == action).alias(column) for action, column in _DRIFT_COUNTS.items()),
-        *sums(stored_net_sales="old.net_sales", rebuilt_net_sales="new.net_sales"),
+        *_drift_counts(F.col("action")), *sums(stored_net_sales="old.net_sales", rebuilt_net_sales="new.net_sales")
     )
-    return days.where(F.greatest(*_DRIFT_COUNTS.values()) > 0)
+    return days.where(_has_drifted())
+
+
+def _is_modelled() -> Column:
+    return F.col("table_name").isin([base.source_table for base in BASE_TABLES.values()])
+
+
+def _drift_counts(action: Column) -> list[Column]:
+    return [F.count_if(action == kind).alias(column) for kind, column in _DRIFT_COUNTS.items()]
+
+
+def _has_drifted() -> Column:
+    return F.greatest(*_DRIFT_COUNTS.values()) > 0
 
 
 def delete_drift(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -52,6 +89,17 @@ def delete_drift(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF
     return find_unapplied_deletes(read_staging(spark, source_dir), cutoff)
 
 
+def store_repair_queue(
+    spark: SparkSession, source_dir: str, scope_keys: Sequence[str] = _DRIFTING_RUNS, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Replay runs on the base tables as they stood at `cutoff`, and list the stores that then need a repair."""
+    sources = Sources.open(spark, source_dir)
+    warehouse = warehouse_as_of(sources, cutoff, BASE_TABLES)
+    for scope_key in scope_keys:
+        run(warehouse, sources, scope_key, BASE_TABLES)
+    return find_drifted_stores(sources.pos_staging, **{name: warehouse.read(name) for name in BASE_TABLES})
+
+
 def hourly_drift(
     spark: SparkSession, source_dir: str, scope_key: str = INCREMENTAL_SCOPE, cutoff: datetime = CUTOFF
 ) -> DataFrame:

@@ -75,6 +75,20 @@ def _needing(rows: DataFrame, partners: DataFrame, reason: str, **links: str) ->
     return rows.join(found, keys, "left").withColumn("reason", verdict).drop("_found")
 
 
+def find_misattributed_visits(base_pos_ticket: DataFrame, customer_first_tx: DataFrame) -> DataFrame:
+    """The tickets whose sales the hourly report files under another visit type than their own.
+
+    Sales know a ticket by the `id` in its header, and visit types by its record key. Where the two
+    differ, the report takes the type of whichever ticket has that id as its key, or else 'walk_in'.
+    """
+    renamed = base_pos_ticket.where(F.col("id") != F.col("ticket_id")).select(*TICKET, "id", "date_close")
+    own = customer_first_tx.select(*TICKET, *named(own_visit_type="customer_visit_type"))
+    found = customer_first_tx.select("store_id", *named(id="ticket_id", reported_visit_type="customer_visit_type"))
+    both = renamed.join(own, TICKET).join(found, ["store_id", "id"], "left").fillna({"reported_visit_type": "walk_in"})
+    differing = both.where(F.col("own_visit_type") != F.col("reported_visit_type"))
+    return differing.select(*renamed.columns, "own_visit_type", "reported_visit_type")
+
+
 def reconcile_headers(
     base_pos_ticket: DataFrame,
     base_pos_ticketline: DataFrame,
@@ -120,6 +134,12 @@ def orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_orphans(**tables_from(spark, source_dir, *names))
 
 
+def misattributed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the tickets that distort the report's split into new, returning and walk-in visits."""
+    names = ("base_pos_ticket", "customer_first_tx")
+    return find_misattributed_visits(**tables_from(spark, source_dir, *names, reused=names))
+
+
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the tickets whose header totals disagree with their lines or tax entries."""
     names = ("base_pos_ticket", "base_pos_ticketline", "base_pos_ticketline_tax_log")

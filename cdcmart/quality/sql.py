@@ -1,7 +1,7 @@
 """The quality checks in plain DuckDB SQL, which the tests hold the Spark jobs against."""
 
-from cdcmart.jobs.sql import INCREMENTAL_STEPS, KEYS, MODELLED, REPORT_KEY
-from cdcmart.models.sql import LIVE, NEWEST_FIRST, over_tables
+from cdcmart.jobs.sql import BACKFILLED_DAYS, INCREMENTAL_STEPS, KEYS, MODELLED, REPORT_KEY, merged_sql
+from cdcmart.models.sql import BASES, LIVE, NEWEST_FIRST, model_sql, over_tables
 
 _ESSENTIALS = """synth_key org_id store_id analytics_id hour_close ticket_type revenue_source customer_type is_sample
                  is_promo customer_count ticket_count gross_sales net_sales""".split()
@@ -186,3 +186,31 @@ HOURLY_DRIFT_SQL = over_tables(
               UNION ALL SELECT *, report, 'rebuilt' FROM hourly_sales report)
         GROUP BY ALL""",
 )
+
+MISATTRIBUTED_VISITS_SQL = over_tables("""
+    SELECT header.store_id, header.ticket_id, id, header.date_close, own.customer_visit_type AS own_visit_type,
+           ifnull(other.customer_visit_type, 'walk_in') AS reported_visit_type
+    FROM base_pos_ticket header
+    JOIN customer_first_tx own USING (store_id, ticket_id)
+    LEFT JOIN customer_first_tx other ON other.store_id = header.store_id AND other.ticket_id = header.id
+    WHERE id IS NOT NULL AND own_visit_type <> reported_visit_type""")
+
+_BACKFILLED_EVENTS = f"(FROM pos_staging WHERE process_date::DATE {BACKFILLED_DAYS})"
+
+STORE_REPAIR_QUEUE_SQL = over_tables(
+    f"""
+    SELECT store_id, 'store:' || store_id AS scope_key, count(*) FILTER (was IS NULL) AS missing_rows,
+           count(*) FILTER (now IS NULL) AS stale_rows, count(*) FILTER (was <> now) AS changed_rows, event_count
+    FROM paired
+    JOIN (SELECT store_id, count(*) AS event_count FROM pos_staging WHERE {MODELLED} GROUP BY ALL) USING (store_id)
+    GROUP BY ALL HAVING missing_rows + stale_rows + changed_rows > 0""",
+    **INCREMENTAL_STEPS,
+    **{f"replayed_{name}": model_sql(name, pos_staging=_BACKFILLED_EVENTS) for name in BASES},
+    paired=" UNION ALL ".join(
+        f"""SELECT store_id, held.load_date || concat('/', held.sync_date) AS was,
+                   clean.load_date || concat('/', clean.sync_date) AS now
+            FROM ({merged_sql(name, f"after_{name}", f"replayed_{name}")}) held
+            FULL JOIN {name} clean USING (store_id, {key})"""
+        for name, (_, key) in BASES.items()
+    ),
+)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a stage that would need one runs faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A name repeated inside a nested object must not make the whole payload unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -7,7 +7,7 @@ write leaves the table as it was, and of two writers that start from one version
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -128,6 +128,12 @@ class Table:
         rows = reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
         return rows.where(days.holds(F.col(day))).drop(*stored.keys() - columns.keys()) if days else rows
 
+    def expired_files(self, keep: int) -> list[str]:
+        """The files that only versions before the last `keep` need. Removing them is left to the table's owner."""
+        numbers = range(self.number, 0, -1)
+        kept, older = self._files_of(numbers[: max(keep, 1)]), self._files_of(numbers[max(keep, 1) :])
+        return [f"{self.folder.path}/{file}" for file in sorted(older - kept)]
+
     def stage(self, rows: DataFrame) -> Part:
         """Write `rows` into a new folder that no version lists yet."""
         path, counts = self._write(rows, {"rows": F.count("*")})
@@ -147,6 +153,11 @@ class Table:
             raise WriteConflict(f"{self.folder.path} has changed since version {self.number}")
         return following
 
+    def _files_of(self, numbers: Iterable[int]) -> set[str]:
+        versions = [self.at(number).version for number in numbers]
+        paths = {path for version in versions for path in (version.content + version.removed).paths}
+        return {file for path in paths for file in self.folder.parquet_files(path)}
+
     def _write(self, rows: DataFrame, counts: dict[str, Column], *subfolders: str) -> tuple[str, dict[str, int]]:
         path, written = f"data/{uuid.uuid4().hex}", Observation()
         writer = self.layout.arrange(rows, *subfolders).observe(written, *named(**counts)).write

@@ -1,24 +1,27 @@
 """Loading delivered JSON line files into the staging table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, source_path
+from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, read_staging, source_path
 
 
 def load_deliveries(
     spark: SparkSession, landing_dir: str, source_dir: str, files_per_batch: int = FILES_PER_BATCH
-) -> None:
-    """Append the files under `landing_dir` that were not loaded before to `source_dir`'s staging table.
+) -> DataFrame:
+    """Append the files under `landing_dir` that were not loaded before to the staging table, and return it.
 
     Spark's checkpoint remembers the loaded files and its sink commits each batch as a whole, so every file
     counts exactly once however often this is stopped or repeated. A line that does not fit the declared
-    schema fails the load. The table is divided by `table_name`, so each base table scans only its own share.
+    schema fails the load. The table has a folder per `table_name`, so each base table scans only its own share.
     """
-    deliveries = event_stream_reader(spark, files_per_batch).json(landing_dir, mode="FAILFAST", recursiveFileLookup=True)
+    reader = event_stream_reader(spark, files_per_batch)
     load = (
-        deliveries.writeStream.partitionBy("table_name")
+        reader.json(landing_dir, mode="FAILFAST", recursiveFileLookup=True)
+        .writeStream.partitionBy("table_name")
         .option("checkpointLocation", f"{source_dir}/_loaded_files")
         .trigger(availableNow=True)
         .start(source_path(source_dir, "pos_staging"), format="parquet")
     )
     load.awaitTermination()
+    # Spark reads the folder of the empty name as null, which a table name never is.
+    return read_staging(spark, source_dir).fillna({"table_name": ""})

@@ -94,25 +94,28 @@ def _follow_log(warehouse: Warehouse, name: str, log: Table) -> None:
         replace_part(table, typed(states), WithKeys(base.keys(entered)), notes)
 
 
-def stream_tables(spark: SparkSession, source_dir: str, tables: Iterable[str], root: str | None = None) -> Warehouse:
-    """Stream all waiting events into `tables` of the warehouse at `root`, or of a fresh one."""
-    warehouse, needed = Warehouse.at(spark, root), with_upstream(tables)
+def stream_tables(warehouse: Warehouse, source_dir: str, tables: Iterable[str], every: str | None = None) -> Warehouse:
+    """Stream the events of `source_dir` into `tables`: all that wait or, with `every`, without end.
+
+    The store dimension is built once, when the stream starts.
+    """
+    spark, needed = warehouse.spark, with_upstream(tables)
     if "tenant_stores" in needed:
         stores = MODELS["tenant_stores"].compute(Sources.open(spark, source_dir).by_name())
         replace_all(warehouse.table("tenant_stores"), stores)
-    keep_current(warehouse, stream_staging(spark, source_dir), needed).awaitTermination()
+    keep_current(warehouse, stream_staging(spark, source_dir), needed, every).awaitTermination()
     in_dependency_order(spark, set(needed) & set(BASE_TABLES), lambda name: require_readable(warehouse, name))
     return warehouse
 
 
 def stream_ticket_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The ticket table, kept current with deletes included."""
-    return stream_tables(spark, source_dir, ["base_pos_ticket"], root).read("base_pos_ticket")
+    return stream_tables(Warehouse.at(spark, root), source_dir, ["base_pos_ticket"]).read("base_pos_ticket")
 
 
 def stream_bronze_routing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Route the stream into the five base tables, and show what each then holds of each store."""
-    warehouse = stream_tables(spark, source_dir, BASE_TABLES, root)
+    warehouse = stream_tables(Warehouse.at(spark, root), source_dir, BASE_TABLES)
     rows = union_all(
         warehouse.read(name).select(F.lit(name).alias("target_table"), "store_id", "sync_date", "load_date")
         for name in BASE_TABLES
@@ -123,14 +126,14 @@ def stream_bronze_routing(spark: SparkSession, source_dir: str, root: str | None
 
 def stream_ticket_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Ticket totals, kept current while headers and lines arrive, change and vanish in any order."""
-    return stream_tables(spark, source_dir, ["ticket_sales"], root).read("ticket_sales")
+    return stream_tables(Warehouse.at(spark, root), source_dir, ["ticket_sales"]).read("ticket_sales")
 
 
 def stream_visit_types(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Visit types, labelled anew whenever a customer's first purchase changes."""
-    return stream_tables(spark, source_dir, ["customer_first_tx"], root).read("customer_first_tx")
+    return stream_tables(Warehouse.at(spark, root), source_dir, ["customer_first_tx"]).read("customer_first_tx")
 
 
 def stream_hourly_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The hourly report, with past hours revised as corrections and deletes arrive."""
-    return stream_tables(spark, source_dir, ["hourly_sales"], root).read("hourly_sales")
+    return stream_tables(Warehouse.at(spark, root), source_dir, ["hourly_sales"]).read("hourly_sales")
