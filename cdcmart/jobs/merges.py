@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, RELOADED_STORES, RUN_TIMES, WEEKLY_SCOPE
 from cdcmart.functions.columns import named, sums
+from cdcmart.functions.timestamps import monday_of
 from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.operators.rows import compare_by_key
 from cdcmart.plans.derive import derive, tables_from
@@ -116,10 +117,14 @@ def hourly_changed_hours_refresh(spark: SparkSession, source_dir: str, cutoff: d
 
 
 def clustered_rewrite(spark: SparkSession, source_dir: str, rows_per_file: int = Layout.rows_per_file) -> DataFrame:
-    """Store the sale lines in order of closing week, store and day, and show how many files each store day takes."""
+    """Store the sale lines in order of closing week, store and day, and show how many files each store day takes.
+
+    With the week first, a reader of one date skips most files even where a store's lines fill less than one.
+    """
     name = "ticketline_sales"
-    warehouse = replace(Warehouse.fresh(spark), layout=Layout(ordered=True, rows_per_file=rows_per_file))
-    stored = replace_all(warehouse.table(name), tables_from(spark, source_dir, name)[name]).after.read()
+    layout = Layout((monday_of("date_close"), "store_id"), ordered=True, rows_per_file=rows_per_file)
+    table = replace(Warehouse.fresh(spark), layout=layout).table(name)
+    stored = replace_all(table, tables_from(spark, source_dir, name)[name]).after.read()
     return stored.groupBy("store_id", F.to_date("date_close").alias("sale_date")).agg(
         F.count("*").alias("line_count"),
         F.sum("line_total").alias("gross_sales"),

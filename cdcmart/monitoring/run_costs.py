@@ -15,7 +15,7 @@ from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
-from cdcmart.sinks.writes import replace_all
+from cdcmart.sinks.writes import replace_all, restore
 from cdcmart.sources.feed import Sources
 
 # The Spark job property that says which run a stage belongs to.
@@ -94,9 +94,10 @@ def run_cost_report(
     scope_keys: Sequence[str] = (INCREMENTAL_SCOPE, STORE_SCOPE, "full"),
     cutoff: datetime = PREVIOUS_RUN,
 ) -> DataFrame:
-    """What scoping saves: the cost of a first load up to `cutoff`, and of each run that follows it.
+    """What scoping saves: the cost of a first load up to `cutoff`, and of each run on that warehouse.
 
-    The runs read a copy of the feed that is clustered by table, store and load day.
+    Each run is undone before the next, so that all start from the same tables. They read a copy of the feed
+    that is clustered by table, store and load day.
     """
     sources = Sources.open(spark, source_dir)
     rows_per_file = min(Layout.rows_per_file, max(sources.pos_staging.count() // _MIN_FEED_FILES, 100))
@@ -109,5 +110,7 @@ def run_cost_report(
             run(warehouse, sources.before(cutoff), "full")
         for scope_key in scope_keys:
             with labelled(spark, scope_key):
-                run(warehouse, sources, scope_key)
+                writes = run(warehouse, sources, scope_key).writes
+            for write in writes.values():
+                restore(write.after, write.before.number)
     return costs_per_run(spark, event_log)

@@ -1,7 +1,4 @@
-"""Parts of a table, described once and used both to recompute the part and to replace it.
-
-Every selection has `inside`, which keeps its rows, and `mark`, which adds a column that says which they are.
-"""
+"""Parts of a table, described once and used both to recompute the part and to replace it."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,9 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import is_true
 from cdcmart.functions.timestamps import calendar_day
-from cdcmart.operators.joins import maybe_matching
+from cdcmart.operators.joins import per_key
 
 # The most store ids that are written into a filter. Beyond it, a join selects the same rows.
 MAX_LISTED_STORES = 1000
@@ -26,9 +22,6 @@ class OfStores:
     def inside(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("store_id").isin(*self.store_ids))
 
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, is_true(F.col("store_id").isin(*self.store_ids)))
-
 
 @dataclass(frozen=True)
 class OnDays:
@@ -47,9 +40,6 @@ class OnDays:
     def inside(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.holds(F.to_date(self.time)))
 
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, is_true(self.holds(F.to_date(self.time))))
-
 
 @dataclass(frozen=True)
 class WithKeys:
@@ -58,15 +48,9 @@ class WithKeys:
     keys: DataFrame
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return self._join(maybe_matching(rows, self.keys), "left_semi")
-
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        return self._join(rows, "left").withColumn(name, F.isnotnull("_key")).drop("_key")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys.columns)
-        distinct_keys = self.keys.distinct().select(key.alias("_key"))
-        return rows.join(distinct_keys, key == F.col("_key"), how)
+        distinct_keys = per_key(self.keys, self.keys.columns).select(key.alias("_key"))
+        return rows.join(distinct_keys, key == F.col("_key"), "left_semi")
 
 
 Selection = OfStores | OnDays | WithKeys

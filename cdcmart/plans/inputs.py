@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cdcmart.models.lineage import LINEAGES, Join
+from cdcmart.models.lineage import LINEAGES, Join, Lineage
 from cdcmart.operators.joins import maybe_matching
 from cdcmart.operators.selections import OnDays, WithKeys
 from cdcmart.sinks.table import Table
@@ -21,18 +21,23 @@ def inputs_for_days(name: str, stored: Mapping[str, Table], days: OnDays) -> dic
     source, by_closing = stored[lineage.source], days.time == lineage.key
     rows = source.read(replace(days, time="date_close" if by_closing else "process_date"))
     if lineage.is_total and not by_closing:
-        keys = lineage.with_key(rows).select(*lineage.columns)
-        rows = source.read() if source.is_small else maybe_matching(lineage.with_key(source.read()), keys)
+        rows = _source_around(lineage, source, lineage.with_key(rows).select(*lineage.columns))
     return {lineage.source: rows, **_partners(rows, lineage.joins, stored)}
 
 
 def inputs_for_keys(name: str, stored: Mapping[str, Table], keys: WithKeys) -> dict[str, DataFrame]:
     """Inputs that give exactly the rows of table `name` with the given values of its lineage's key."""
     lineage = LINEAGES[name]
-    rows = keys.inside(lineage.with_key(stored[lineage.source].read()))
+    rows = keys.inside(_source_around(lineage, stored[lineage.source], keys.keys))
     return {lineage.source: rows, **_partners(rows, lineage.joins, stored)}
 
 
+def _source_around(lineage: Lineage, source: Table, keys: DataFrame) -> DataFrame:
+    """At least the source rows with the given values of the lineage's key, and all or none of any other value."""
+    rows = lineage.with_key(source.read())
+    return rows if source.is_small else maybe_matching(rows, keys)
+
+
 def _partners(parent: DataFrame, joins: Iterable[Join], stored: Mapping[str, Table]) -> dict[str, DataFrame]:
     """Of each joined table, at least the rows that `parent` reaches."""
     partners = {}

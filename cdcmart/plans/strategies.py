@@ -106,7 +106,7 @@ class ScopedWriter:
         if self.scope.kind == "full" or (self.scope.kind == "lookback" and not table.exists):
             return rebuild(table, model, stored)
         if self.stores:
-            rows = model.compute({name: self.stores.inside(other.read()) for name, other in stored.items()})
+            rows = model.compute({name: other.read_part(self.stores) for name, other in stored.items()})
             return replace_part(table, rows, self.stores)
         if model.scope_column is None:
             return merge(table, _over_all(model, stored), model.keys)

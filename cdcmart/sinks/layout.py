@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.timestamps import monday_of
+from cdcmart.functions.columns import ColumnOrName
 
 
 def day_column(time: str, data_type: str) -> str:
@@ -19,27 +19,23 @@ def day_column(time: str, data_type: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows equal in `columns` and in the day of `time` lie together.
+    """Rows equal in `columns` and in the day of `time` lie together, and each file is sorted by them.
 
     Spark splits large groups over many tasks and packs small ones. `ordered` also puts neighbouring groups
-    side by side, at the price of sampling the rows first. The order is by week, `columns` and day, which
-    serves readers of a few days and readers of one store alike.
+    into the same files, at the price of sampling the rows first.
     """
 
-    columns: tuple[str, ...] = ("store_id",)
+    columns: tuple[ColumnOrName, ...] = ("store_id",)
     time: str | None = None
     ordered: bool = False
     rows_per_file: int = 2_000_000
 
-    def arrange(self, rows: DataFrame, *subfolders: str) -> DataFrame:
-        """`rows` with their day columns, ready to be written into one subfolder per value of `subfolders`."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their day columns, spread over tasks and sorted as they are to be written."""
         days = {name: day_column(name, data_type) for name, data_type in rows.dtypes}
         dated = rows.withColumns({day: F.to_date(name) for name, day in days.items() if day != name})
         group = [*self.columns, days[self.time]] if self.time else self.columns
-        order = [monday_of(days[self.time]), *group] if self.time else group
         if self.ordered:
             # The hash lets a range end within a group that is too large for one task.
-            spread = dated.repartitionByRange(*order, F.xxhash64(*rows.columns))
-        else:
-            spread = dated.hint("rebalance", *group)
-        return spread.sortWithinPartitions(*subfolders, *order)
+            return dated.repartitionByRange(*group, F.xxhash64(*rows.columns)).sortWithinPartitions(*group)
+        return dated.hint("rebalance", *group).sortWithinPartitions(*group)

@@ -1,27 +1,36 @@
 """A Parquet table that is changed by staging and then publishing.
 
-Spark writes new rows into a fresh folder under `data/`. They count once a numbered document under
-`versions/` lists them. No file is ever changed or removed, so a reader sees one whole version, a failed
-write leaves the table as it was, and of two writers that start from one version only one wins.
+Spark writes new rows, and tombstones for the rows that they replace, into fresh folders under `data/`.
+They count once a numbered document under `versions/` lists them. No file is ever changed or removed, so
+a reader sees one whole version, a failed write leaves the table as it was, and of two writers that start
+from one version only one wins.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
 from cdcmart.operators.joins import maybe_matching
-from cdcmart.operators.selections import OnDays
+from cdcmart.operators.rows import union_all
+from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout, day_column
 
 Audit = Callable[[DataFrame], None]
 
+# A tombstone is the place of a stored row: the name of its file, and its number in that file.
+_PLACE = {"_file": "string", "_row": "bigint"}
+
+# The most tombstones that a version has. Readers broadcast two numbers for each.
+MAX_TOMBSTONES = 2_000_000
+
 
 class WriteConflict(RuntimeError):
     """Another writer published first. Open the table again and redo the write."""
@@ -40,23 +49,26 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds after one write.
+    """What a table holds after one write: the rows of `content` that have none of the `tombstones`.
 
-    `added` and `removed` are the rows by which it differs from the version before. `retired_columns` are
-    still in some files but no longer read. `notes` are for writers that must remember how far they came.
+    added, removed: the rows and the tombstones that the write brought, unless it `replaced_all`.
+    retired_columns: columns that are still in some files but no longer read.
+    notes: for writers that must remember how far they came.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
     content: Part = Part()
+    tombstones: Part = Part()
     added: Part = Part()
     removed: Part = Part()
+    replaced_all: bool = False
     retired_columns: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Self:
         values = json.loads(text)
-        return cls(**values | {name: Part(**values[name]) for name in ("content", "added", "removed")})
+        return cls(**values | {name: Part(**values[name]) for name in ("content", "tombstones", "added", "removed")})
 
 
 @dataclass(frozen=True)
@@ -88,13 +100,26 @@ class Table:
             return self
         return replace(self, number=number, version=Version.from_json(self.folder.read_document(_entry(number))))
 
+    def draft(self, **changes: object) -> Self:
+        """The table with `changes` to its version, which others see only once they are published."""
+        return replace(self, version=replace(self.version, **changes))
+
+    def publish(self) -> Self:
+        """Make this draft the version that follows the one it was made from."""
+        following = replace(self, number=self.number + 1)
+        if self.audit:
+            self.audit(following.read())
+        if not self.folder.create_document(_entry(following.number), json.dumps(asdict(self.version))):
+            raise WriteConflict(f"{self.folder.path} has changed since version {self.number}")
+        return following
+
     @property
     def exists(self) -> bool:
         return self.number > 0
 
     @property
     def row_count(self) -> int:
-        return self.version.content.rows
+        return self.version.content.rows - self.version.tombstones.rows
 
     @property
     def is_small(self) -> bool:
@@ -105,28 +130,51 @@ class Table:
         """All rows, or those on `days`, under lower-case column names."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        return self.read_paths(self.version.content.paths, self.version.columns, days)
+        rows, tombstones = self.read_paths(self.version.content.paths, days), self.version.tombstones
+        return self._join_tombstones(rows, tombstones, "left_anti") if tombstones.rows else rows
 
     def read_around(self, keys: DataFrame, days: OnDays | None = None) -> DataFrame:
         """At least the rows that match `keys`. A join with these need not shuffle the rest of a large table."""
         return self.read(days) if self.is_small else maybe_matching(self.read(days), keys)
 
+    def read_part(self, part: Selection, within: OnDays | None = None) -> DataFrame:
+        """The rows of `part`. If they are known to lie `within` some days, no others are searched."""
+        if isinstance(part, OnDays):
+            return self.read(part)
+        return part.inside(self.read_around(part.keys, within) if isinstance(part, WithKeys) else self.read(within))
+
     def read_changes(self, since: int) -> tuple[DataFrame, DataFrame]:
         """The rows removed and the rows added after an earlier version. A row written again is in both."""
-        versions = [self.at(number).version for number in range(since + 1, self.number + 1)]
-        removed = [path for version in versions for path in version.removed.paths]
-        added = [path for version in versions for path in version.added.paths]
-        return self.read_paths(removed, self.version.columns), self.read_paths(added, self.version.columns)
-
-    def read_paths(self, paths: Sequence[str], columns: dict[str, str], days: OnDays | None = None) -> DataFrame:
-        """The rows in some of the table's folders and files. A column that a file lacks is null."""
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(columns[name]).alias(name) for name in columns))
-        day = day_column(days.time, columns[days.time]) if days else None
-        stored = columns | {day: "date"} if days else columns
-        reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in stored.items()))
-        rows = reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
-        return rows.where(days.holds(F.col(day))).drop(*stored.keys() - columns.keys()) if days else rows
+        tables = [self.at(number) for number in range(since, self.number + 1)]
+        if any(table.version.replaced_all for table in tables[1:]):
+            return tables[0].read(), self.read()
+        removed = [
+            self._join_tombstones(self.read_paths(before.version.content.paths), after.version.removed, "left_semi")
+            for before, after in pairwise(tables)
+            if after.version.removed.rows
+        ]
+        added = [path for table in tables[1:] for path in table.version.added.paths]
+        return union_all(removed or [self.read_paths([])]), self.read_paths(added)
+
+    def read_paths(self, paths: Sequence[str], days: OnDays | None = None) -> DataFrame:
+        """The rows in some of the table's folders and files, tombstones aside. A column that a file lacks is null."""
+        columns = self.version.columns
+        if not days:
+            return self._scan(paths, columns)
+        day = day_column(days.time, columns[days.time])
+        return self._scan(paths, columns | {day: "date"}).where(days.holds(F.col(day))).drop(*{day} - columns.keys())
+
+    def read_tombstones(self) -> DataFrame:
+        """The `_file` and `_row` of each stored row that no longer counts."""
+        return self._scan(self.version.tombstones.paths, _PLACE)
+
+    def stage(self, rows: DataFrame) -> Part:
+        """Write `rows` into a new folder that no version lists yet."""
+        return self._write(self.layout.arrange(rows))
+
+    def stage_tombstones(self, places: DataFrame) -> Part:
+        """Write the `places` of stored rows likewise, gathering the few that each task of a large table finds."""
+        return self._write(places if self.is_small else places.hint("rebalance", "_file"))
 
     def expired_files(self, keep: int) -> list[str]:
         """The files that only versions before the last `keep` need. Removing them is left to the table's owner."""
@@ -134,42 +182,33 @@ class Table:
         kept, older = self._files_of(numbers[: max(keep, 1)]), self._files_of(numbers[max(keep, 1) :])
         return [f"{self.folder.path}/{file}" for file in sorted(older - kept)]
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write `rows` into a new folder that no version lists yet."""
-        path, counts = self._write(rows, {"rows": F.count("*")})
-        return _part(path, counts["rows"])
-
-    def stage_apart(self, rows: DataFrame, flag: str) -> tuple[Part, Part]:
-        """In one pass, stage the rows whose column `flag` is true and those where it is false."""
-        path, counts = self._write(rows, {"true": F.count_if(flag), "false": F.count_if(~F.col(flag))}, flag)
-        return _part(f"{path}/{flag}=true", counts["true"]), _part(f"{path}/{flag}=false", counts["false"])
-
-    def publish(self, version: Version) -> Self:
-        """Make `version` the one that follows this one."""
-        following = replace(self, number=self.number + 1, version=version)
-        if self.audit:
-            self.audit(following.read())
-        if not self.folder.create_document(_entry(following.number), json.dumps(asdict(version))):
-            raise WriteConflict(f"{self.folder.path} has changed since version {self.number}")
-        return following
-
     def _files_of(self, numbers: Iterable[int]) -> set[str]:
         versions = [self.at(number).version for number in numbers]
-        paths = {path for version in versions for path in (version.content + version.removed).paths}
-        return {file for path in paths for file in self.folder.parquet_files(path)}
+        parts = sum((version.content + version.tombstones + version.removed for version in versions), Part())
+        return {file for path in set(parts.paths) for file in self.folder.parquet_files(path)}
+
+    def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
+        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
 
-    def _write(self, rows: DataFrame, counts: dict[str, Column], *subfolders: str) -> tuple[str, dict[str, int]]:
+    def _join_tombstones(self, rows: DataFrame, tombstones: Part, how: str) -> DataFrame:
+        places = self._scan(tombstones.paths, _PLACE).withColumn("_file", F.xxhash64("_file"))
+        origin = rows.metadataColumn("_metadata")
+        same_place = [F.xxhash64(origin["file_name"]) == F.col("_file"), origin["row_index"] == F.col("_row")]
+        return rows.join(F.broadcast(places) if tombstones.rows <= MAX_TOMBSTONES else places, same_place, how)
+
+    def _write(self, rows: DataFrame) -> Part:
         path, written = f"data/{uuid.uuid4().hex}", Observation()
-        writer = self.layout.arrange(rows, *subfolders).observe(written, *named(**counts)).write
-        writer.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(
-            f"{self.folder.path}/{path}", partitionBy=list(subfolders)
-        )
-        return path, written.get
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(f"{self.folder.path}/{path}")
+        count = written.get["rows"]
+        return Part([path], count) if count else Part()
 
 
-def _entry(number: int) -> str:
-    return f"versions/{number:010d}"
+def places_of(stored_rows: DataFrame) -> DataFrame:
+    """The `_file` and `_row` of rows that were read from a table."""
+    return stored_rows.select(*named(_file="_metadata.file_name", _row="_metadata.row_index"))
 
 
-def _part(path: str, rows: int) -> Part:
-    return Part([path], rows) if rows else Part()
+def _entry(number: int) -> str:
+    return f"versions/{number:010d}"

@@ -1,11 +1,11 @@
-"""The ways to change a stored table: merge, replace a part, replace everything, append and compact.
+"""The ways to change a stored table: merge, replace a part, replace everything, append, compact and restore.
 
-Incoming rows are computed and written once; their files join the table as they are. Of the stored
-files, only those that lose a row are written again. Every write creates a missing table, and gives the
-table the columns of the incoming rows, matched by name.
+Incoming rows are computed and written once; their files join the table as they are. The rows that they
+replace get tombstones, so a few corrections to old days do not make a run rewrite all those days. Every
+write creates a missing table, and gives the table the columns of the incoming rows, matched by name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, replace
 from posixpath import basename
 
@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
-from cdcmart.sinks.table import Part, Table, Version
-
-_REMOVED = "is_removed_row"
+from cdcmart.sinks.table import MAX_TOMBSTONES, Part, Table, Version, places_of
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,7 @@ class Write:
 
     def incoming(self) -> DataFrame:
         """The rows that the write brought, read from their files."""
-        return self.after.read_paths(self.staged.paths, self.after.version.columns)
+        return self.after.read_paths(self.staged.paths)
 
 
 def merge(
@@ -47,80 +45,94 @@ def merge(
     if not keys:
         raise ValueError(f"a merge into {table.folder.path} needs key columns")
     new = _staged(table, rows, notes)
-    if table.exists and not new.added.rows and new.columns == table.version.columns:
-        return Write("merge", table, table, new.added)
-    matches = WithKeys(table.read_paths(new.added.paths, {key: new.columns[key] for key in keys}))
-    return _publish("merge", table, _with_stored_rows(table, new, matches, within))
+    if table.exists and not new.row_count and new.version.columns == table.version.columns:
+        return Write("merge", table, table, Part())
+    matches = WithKeys(new.read_paths(new.version.added.paths).select(*keys))
+    return _publish("merge", table, _with_stored_rows(new, table, matches, within))
 
 
 def replace_part(table: Table, rows: DataFrame, part: Selection, notes: dict | None = None) -> Write:
     """Remove the stored rows in `part` and add `rows`, which belong to it. No rows empty the part."""
-    within = part if isinstance(part, OnDays) else None
-    return _publish("delete_insert", table, _with_stored_rows(table, _staged(table, rows, notes), part, within))
+    return _publish("delete_insert", table, _with_stored_rows(_staged(table, rows, notes), table, part))
 
 
 def replace_all(table: Table, rows: DataFrame, notes: dict | None = None) -> Write:
     """Make `rows` the whole table."""
-    return _publish("truncate_insert", table, replace(_staged(table, rows, notes), removed=table.version.content))
+    return _publish("truncate_insert", table, _staged(table, rows, notes).draft(replaced_all=True))
 
 
 def append(table: Table, rows: DataFrame, notes: dict | None = None) -> Write:
     """Add `rows` and keep everything else."""
-    return _publish("append", table, _with_stored_rows(table, _staged(table, rows, notes)))
+    return _publish("append", table, _with_stored_rows(_staged(table, rows, notes), table))
 
 
-def compact(table: Table) -> Write:
+def compact(table: Table) -> Table:
     """Write the same rows again in full files, in strict order. Merges leave small files behind."""
     rewritten = replace(table, layout=replace(table.layout, ordered=True)).stage(table.read())
-    same_rows = Version(table.version.columns, rewritten, notes=table.version.notes)
-    return Write("compact", table, table.publish(same_rows), rewritten)
+    return replace(table, version=Version(table.version.columns, rewritten, notes=table.version.notes)).publish()
+
 
+def restore(table: Table, number: int) -> Table:
+    """Make the rows of an earlier version current again, to undo the writes since. No row is copied."""
+    return replace(table, version=table.at(number).version).draft(replaced_all=True).publish()
 
-def _staged(table: Table, rows: DataFrame, notes: dict | None) -> Version:
-    """An unpublished version that holds only `rows`."""
+
+def _staged(table: Table, rows: DataFrame, notes: dict | None) -> Table:
+    """A draft of the table that holds only `rows`."""
     columns = {name.lower(): data_type for name, data_type in rows.dtypes}
     part = table.stage(rows.toDF(*columns))
-    return Version(columns, content=part, added=part, notes=notes or {})
+    return replace(table, version=Version(columns, content=part, added=part, notes=notes or {}))
 
 
-def _publish(strategy: str, table: Table, version: Version) -> Write:
-    return Write(strategy, table, table.publish(version), version.added)
+def _publish(strategy: str, before: Table, draft: Table) -> Write:
+    return Write(strategy, before, draft.publish(), draft.version.added)
 
 
 def _with_stored_rows(
-    table: Table, new: Version, outgoing: Selection | None = None, within: OnDays | None = None
-) -> Version:
-    """`new`, together with the stored rows outside `outgoing`."""
-    if not table.row_count:
+    new: Table, stored: Table, outgoing: Selection | None = None, within: OnDays | None = None
+) -> Table:
+    """The draft `new`, together with the `stored` rows outside `outgoing`."""
+    if not stored.row_count:
         return new
-    table = _with_columns(table, new.columns)
-    removed, kept = _split(table, outgoing, within) if outgoing else (Part(), table.version.content)
-    return replace(new, content=kept + new.content, removed=removed, retired_columns=table.version.retired_columns)
-
-
-def _split(table: Table, outgoing: Selection, within: OnDays | None) -> tuple[Part, Part]:
-    """The stored rows inside and outside `outgoing`."""
-    touched, untouched = _paths_holding(table, outgoing, within)
-    if not touched:
-        return Part(), table.version.content
-    marked = outgoing.mark(table.read_paths(touched, table.version.columns), _REMOVED)
-    removed, survivors = table.stage_apart(marked, _REMOVED)
-    return removed, Part([*untouched, *survivors.paths], table.row_count - removed.rows)
-
-
-def _paths_holding(table: Table, part: Selection, within: OnDays | None) -> tuple[Sequence[str], Sequence[str]]:
-    """The paths that may hold rows of `part`, and those that hold none. Only file names reach the caller."""
-    if table.is_small:
-        return table.version.content.paths, []
-    located = table.read(within).withColumn("_file", F.col("_metadata.file_name"))
-    hits = {row["_file"] for row in part.inside(located).select("_file").distinct().collect()}
-    touched, untouched = [], []
+    stored = _with_columns(stored, new.version.columns)
+    removed = stored.stage_tombstones(places_of(stored.read_part(outgoing, within))) if outgoing else Part()
+    together = new.draft(
+        content=stored.version.content + new.version.content,
+        tombstones=stored.version.tombstones + removed,
+        removed=removed,
+        retired_columns=stored.version.retired_columns,
+    )
+    allowed = min(MAX_TOMBSTONES, together.row_count)
+    return together if together.version.tombstones.rows <= allowed else _purged(together, allowed // 2)
+
+
+def _purged(table: Table, tombstones_left: int) -> Table:
+    """The same rows with at most `tombstones_left`. The files that have the most are written again, or dropped.
+
+    Only two numbers per file leave the executors.
+    """
+    tombstones = table.read_tombstones()
+    per_file = tombstones.groupBy("_file").count()
+    losses = dict(per_file.collect())
+    tolerated = tombstones_left // len(losses)
+    worn, intact = _paths_apart(table, {name for name, count in losses.items() if count > tolerated})
+    sizes = dict(places_of(table.read_paths(worn)).groupBy("_file").count().collect())
+    with_survivors = [file for file in worn if losses[basename(file)] < sizes[basename(file)]]
+
+    survivors = table.stage(table.draft(content=Part(with_survivors)).read())
+    left = table.stage_tombstones(tombstones.join(per_file.where(F.col("count") <= tolerated), "_file", "left_semi"))
+    return table.draft(content=Part([*intact, *survivors.paths], table.row_count + left.rows), tombstones=left)
+
+
+def _paths_apart(table: Table, file_names: Container[str]) -> tuple[list[str], list[str]]:
+    """The table's files with one of `file_names`, and paths for all others. A folder without any stays whole."""
+    chosen, others = [], []
     for path in table.version.content.paths:
         files = table.folder.parquet_files(path)
-        others = [file for file in files if basename(file) not in hits]
-        touched += [file for file in files if basename(file) in hits]
-        untouched += [path] if others == files else others
-    return touched, untouched
+        rest = [file for file in files if basename(file) not in file_names]
+        chosen += [file for file in files if basename(file) in file_names]
+        others += [path] if rest == files else rest
+    return chosen, others
 
 
 def _with_columns(table: Table, columns: dict[str, str]) -> Table:
@@ -129,7 +141,7 @@ def _with_columns(table: Table, columns: dict[str, str]) -> Table:
     keeps_types = all(stored.columns.get(name, data_type) == data_type for name, data_type in columns.items())
     if keeps_types and columns.keys().isdisjoint(stored.retired_columns):
         retired = sorted({*stored.retired_columns, *stored.columns} - columns.keys())
-        return replace(table, version=Version(columns, stored.content, retired_columns=retired))
+        return table.draft(columns=columns, retired_columns=retired)
     values = {name: F.col(name) if name in stored.columns else F.lit(None) for name in columns}
     recast = table.read().select(*(value.cast(columns[name]).alias(name) for name, value in values.items()))
     return replace(table, version=Version(columns, table.stage(recast)))

@@ -48,7 +48,7 @@ def add_activity(table: Table, batch: DataFrame, notes: dict) -> None:
         append(table, counts, notes)
         return
     with materialized(counts, "activity") as added:
-        so_far = WithKeys(added.select(*_ACTIVITY_KEY)).inside(table.read())
+        so_far = table.read_part(WithKeys(added.select(*_ACTIVITY_KEY)))
         figures = sums(*added.drop(*_ACTIVITY_KEY).columns)
         merge(table, so_far.unionByName(added).groupBy(*_ACTIVITY_KEY).agg(*figures), _ACTIVITY_KEY, notes)
 
@@ -57,7 +57,7 @@ def extend_spells(table: Table, batch: DataFrame, notes: dict) -> None:
     """Work the batch's events into their stores' spells. A late event can join two spells into one."""
     spells = short_spells(batch, "store_id", "sync_date", RUN_INTERVAL)
     if table.exists:
-        spells = spells.union(WithKeys(batch.select("store_id")).inside(table.read()))
+        spells = spells.union(table.read_part(WithKeys(batch.select("store_id"))))
     merge(table, join_spells(spells, "store_id", RUN_INTERVAL).toDF(*_SPELL_COLUMNS), ["store_id"], notes)
 
 

@@ -34,21 +34,30 @@ class UnreadableRecords(ValueError):
     """Some records' latest events hold values that do not convert."""
 
 
-def keep_current(warehouse: Warehouse, events: DataFrame, tables: Iterable[str], every: str | None = None) -> StreamingQuery:
-    """Start a stream that maintains `tables` and all that they read, except the stored `tenant_stores`."""
+def keep_current(
+    warehouse: Warehouse, events: DataFrame, tables: Iterable[str], every: str | None = None
+) -> StreamingQuery:
+    """Start a stream that maintains `tables` and all that they read, except the stored `tenant_stores`.
+
+    A resumed stream first lets its tables catch up, as there may be no new batch to make them.
+    """
     names = [name for name in with_upstream(tables) if name != "tenant_stores"]
+    bases = [name for name in names if name in BASE_TABLES]
+
+    def update(name: str, batch: DataFrame | None = None) -> None:
+        if name not in bases:
+            refresh(warehouse, name)
+            return
+        if batch is not None:
+            _log_latest(warehouse, name, batch)
+        _follow_log(warehouse, name)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        def update(name: str) -> None:
-            if name in BASE_TABLES:
-                _follow_log(warehouse, name, _log_latest(warehouse, name, batch))
-            else:
-                refresh(warehouse, name)
+        in_dependency_order(warehouse.spark, names, lambda name: update(name, batch))
 
+    if all(_latest_log(warehouse, name).exists for name in bases):
         in_dependency_order(warehouse.spark, names, update)
-
-    sources = "+".join(name for name in names if name in BASE_TABLES)
-    return start(events, apply_batch, f"{warehouse.root}/_checkpoints/{sources}", every)
+    return start(events, apply_batch, f"{warehouse.root}/_checkpoints/{'+'.join(bases)}", every)
 
 
 def require_readable(warehouse: Warehouse, name: str) -> None:
@@ -65,22 +74,24 @@ def _latest_log(warehouse: Warehouse, name: str) -> Table:
     return warehouse.side_table(f"latest_events/{name}", time="process_date")
 
 
-def _log_latest(warehouse: Warehouse, name: str, batch: DataFrame) -> Table:
+def _log_latest(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     """Merge into the log those of the batch's events that are later than their record's logged one."""
     log = _latest_log(warehouse, name)
     candidates = latest_events(BASE_TABLES[name].events(batch), _RECORD, _LOGGED)
     if not log.exists:
-        return replace_all(log, candidates).after
+        replace_all(log, candidates)
+        return
     with materialized(candidates, name) as candidates:
         logged = log.read_around(candidates.select(_RECORD)).select(*_RECORD, event_order().alias("logged"))
         rivals = candidates.join(logged, _RECORD, "left")
         winners = rivals.where(F.isnull("logged") | (event_order() > F.col("logged"))).drop("logged")
-        return merge(log, winners, _RECORD).after
+        merge(log, winners, _RECORD)
 
 
-def _follow_log(warehouse: Warehouse, name: str, log: Table) -> None:
+def _follow_log(warehouse: Warehouse, name: str) -> None:
     """Apply to a base table the events that have entered its log since it last looked."""
-    base, table, notes = BASE_TABLES[name], warehouse.table(name), {"log_version": log.number}
+    base, table, log = BASE_TABLES[name], warehouse.table(name), _latest_log(warehouse, name)
+    notes = {"log_version": log.number}
 
     def typed(states: DataFrame) -> DataFrame:
         return conform(base.rows(states, skip_unconvertible=True), MODELS[name].schema)

@@ -41,7 +41,7 @@ def test_the_forecast_does_not_look_ahead(loaded):
 def test_cost_estimates_have_less_than_half_the_error_of_the_mean(spark, large_dir):
     lines = costs.missing_cost_estimate(spark, large_dir).dropna().collect()
     mean_cost = over_tables(f"SELECT avg(cost) FROM base_pos_ticketline WHERE process_date <= '{LAST_TRAINING_DAY}'")
-    known, mean = column(lines, "known_cost"), database(large_dir).sql(mean_cost).fetchone()[0]
+    known, mean = column(lines, "known_cost"), database(large_dir).sql(mean_cost).fetchall()[0][0]
     assert np.mean(np.abs(column(lines, "estimated_cost") - known)) < 0.5 * np.mean(np.abs(mean - known))
 
 

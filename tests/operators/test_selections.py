@@ -3,7 +3,6 @@ from datetime import date, datetime
 import pytest
 
 from cdcmart.operators.selections import OfStores, OnDays, WithKeys, days_of, stores_of
-from tests.support.compare import by_key
 
 ROWS = [
     (1, "a", datetime(2024, 2, 26, 23, 59, 59, 999999)),
@@ -21,7 +20,6 @@ def rows(spark):
 
 def assert_selects(selection, rows, ids):
     assert sorted(row.id for row in selection.inside(rows).collect()) == ids
-    assert by_key(selection.mark(rows, "chosen"), "id", "chosen") == {row[0]: row[0] in ids for row in ROWS}
 
 
 def test_stores_match_exactly(rows):

@@ -2,10 +2,10 @@ from datetime import date
 
 import pytest
 
-from cdcmart.operators.selections import OfStores, OnDays
+from cdcmart.operators.selections import OfStores, OnDays, WithKeys
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.table import Table
-from cdcmart.sinks.writes import append, compact, merge, replace_all, replace_part
+from cdcmart.sinks.writes import append, compact, merge, replace_all, replace_part, restore
 from tests.support.compare import multiset, rows_of
 from tests.support.feeds import february
 
@@ -98,18 +98,33 @@ def test_a_changed_type_reaches_the_stored_rows(table, frame):
     assert_holds(table, [*((*row[:3], str(row[3])) for row in STORED), ("c", "1", None, "many")])
 
 
-def test_files_that_lose_no_row_are_not_written_again(spark, tmp_path, frame):
-    table = replace_all(Table.open(spark, str(tmp_path), Layout(rows_per_file=2)), frame(STORED)).after
+def test_a_small_merge_rewrites_no_stored_file(table, frame):
     after = merge(table, frame([("b", "1", None, 7)]), KEYS).after
-    files_before, files_after = set(table.read().inputFiles()), set(after.read().inputFiles())
-    assert (len(files_before), len(files_before & files_after)) == (3, 2)
+    assert set(table.read().inputFiles()) < set(after.read().inputFiles())
+    assert (after.version.content.rows, after.version.tombstones.rows) == (len(STORED) + 1, 1)
+
+
+def test_too_many_tombstones_are_purged_from_the_files_that_have_most(spark, tmp_path, frame):
+    rows = [(store, str(number), None, number) for store in "abcd" for number in range(10)]
+    table = replace_all(Table.open(spark, str(tmp_path), Layout(rows_per_file=10)), frame(rows)).after
+    outgoing, kept = [*rows[:29], rows[39]], rows[29:39]
+    after = replace_part(table, frame([]), WithKeys(frame(outgoing).select(*KEYS))).after
+    assert_holds(after, kept)
+    assert (after.version.content.rows, after.version.tombstones.rows) == (11, 1)
+    assert len(set(table.read().inputFiles()) & set(after.read().inputFiles())) == 1
+    assert list(map(rows_of, after.read_changes(table.number))) == [multiset(outgoing), multiset([])]
+
+
+def test_restoring_a_version_undoes_the_writes_since(table, frame):
+    restore(merge(table, frame([("b", "1", None, 7)]), KEYS).after, table.number)
+    assert_holds(table, STORED)
 
 
 def test_compaction_joins_files_and_changes_no_row(spark, tmp_path, frame):
     table = Table.open(spark, str(tmp_path), Layout(time="time"))
     for row in STORED[:3]:
         table = append(table, frame([row]), {"last": row[3]}).after
-    compacted = compact(table).after
+    compacted = compact(table)
     assert (len(table.read().inputFiles()), len(compacted.read().inputFiles())) == (3, 1)
     assert compacted.version.notes == {"last": 3}
     assert [changes.count() for changes in compacted.read_changes(table.number)] == [0, 0]
