@@ -18,7 +18,7 @@ from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.quality.row_rules import require_valid_rows
 from cdcmart.session import build_session
-from cdcmart.sinks.writes import compact
+from cdcmart.sinks.upkeep import compact, expired_files
 from cdcmart.sources.feed import Sources
 from cdcmart.sources.landing import load_deliveries
 from cdcmart.streaming.tables import stream_tables
@@ -100,7 +100,7 @@ def _compact(warehouse: Warehouse, chosen: Namespace) -> None:
 def _expired_files(warehouse: Warehouse, chosen: Namespace) -> None:
     """list the files that recent versions no longer need; nothing is removed"""
     for name in chosen.tables:
-        for path in warehouse.table(name).expired_files(chosen.keep):
+        for path in expired_files(warehouse.table(name), chosen.keep):
             print(path)
 
 
@@ -142,7 +142,7 @@ def _parser() -> ArgumentParser:
 
     add(_load).add_argument("landing", help="the folder that files are delivered to")
     runs = add(_run, tables, options)
-    runs.add_argument("scope", type=_scope, help="full, incr:DATE, daily:DATE, range:DATE:N, store:ID, org:ID, lookback")
+    runs.add_argument("scope", type=_scope, help="full, incr:DAY, daily:DAY, range:DAY:N, store:ID, org:ID, lookback")
     runs.add_argument("--strict", action="store_true", help="publish no table that breaks its row rules")
     add(_queue, options).add_argument("since", type=datetime.fromisoformat, help="a UTC time, such as 2024-02-28T06:00")
     add(_catch_up, tables)

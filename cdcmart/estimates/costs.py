@@ -31,7 +31,8 @@ def estimate_costs(base_pos_ticketline: DataFrame, last_training_day: date = LAS
 
     estimate = F.coalesce("product_cost", F.col("price") * F.lit(overall.share_of_price), F.lit(overall.cost))
     others = lines.where(~F.col("teaches")).join(per_product, "product_id", "left")
-    return others.select("store_id", "ticketline_id", *named(known_cost="cost", estimated_cost=F.greatest(estimate, F.lit(0.0))))
+    figures = named(known_cost="cost", estimated_cost=F.greatest(estimate, F.lit(0.0)))
+    return others.select("store_id", "ticketline_id", *figures)
 
 
 def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:

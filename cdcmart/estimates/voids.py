@@ -47,7 +47,8 @@ def score_void_risk(pos_staging: DataFrame, settled_before: datetime = VOIDS_SET
 
 def _first_states(pos_staging: DataFrame) -> DataFrame:
     """Each ticket's traits in its first live event. No payload, however broken, makes this fail."""
-    records = first_live_and_latest(TICKETS.events(pos_staging), RECORD_IN_TABLE, ["record_data", "load_date"], ["is_live"])
+    events = TICKETS.events(pos_staging)
+    records = first_live_and_latest(events, RECORD_IN_TABLE, ["record_data", "load_date"], ["is_live"])
     headers = with_texts(records, TICKETS.fields_of(*_PLAIN_TRAITS, "customer_id", "total_price"), "first.record_data")
     price_band = F.floor(F.log1p(F.abs(F.col("total_price").try_cast(AMOUNT))))
     return headers.select(
@@ -62,7 +63,8 @@ def _fit(training: DataFrame, total: int) -> PipelineModel:
     """A logistic regression. Tickets with equal traits are counted first, so its passes run over far fewer rows."""
     cases = training.groupBy(*_TRAITS, F.col("voided").cast("double").alias("label")).count()
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, tol=1e-4)
+    penalty = _PRIOR_STRENGTH / total
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     # A freshly fitted model holds on to the session, which cannot be sent to executors; a stored one does not.
     path = work_folder(training.sparkSession, "void-model")
     Pipeline(stages=[hasher, regression]).fit(cases).save(path)

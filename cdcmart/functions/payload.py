@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import ColumnOrName, as_column, look_up
+from cdcmart.functions.columns import ColumnOrName, any_of, as_column, look_up
 from cdcmart.functions.timestamps import from_epoch_millis
 
 TEXT = "string"
@@ -19,8 +19,8 @@ RATE = "decimal(10,6)"
 FLAG = "boolean"
 EPOCH_MILLIS = "timestamp_ntz"
 
-# The first and last millisecond of the years 1 to 9999, which a timestamp can hold.
-_FIRST_MILLI, _LAST_MILLI = -62135596800000, 253402300799999
+# Any number of milliseconds with this many digits fits a timestamp. Microseconds sent by mistake have more.
+_MILLIS = "decimal(15,0)"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -50,19 +50,17 @@ class Field:
         first_spelt = F.get(F.map_values(payload), F.array_position(spellings, name).cast("int") - 1)
         return F.when(F.map_contains_key(payload, name), payload[name]).otherwise(first_spelt)
 
-    def converted(self) -> Column:
-        """The typed value of the column's text, null where it does not convert."""
-        text = F.col(self.column)
+    def converted(self, text: Column) -> Column:
+        """The typed value of the field's text, null where it does not convert."""
         if self.data_type == FLAG:
             return look_up(F.lower(text), {"true": True, "false": False})
         if self.data_type == EPOCH_MILLIS:
-            millis = text.try_cast("decimal(18,0)").cast("bigint")
-            return from_epoch_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
+            return from_epoch_millis(text.try_cast(_MILLIS).cast("bigint"))
         return text.try_cast(self.data_type)
 
-    def is_unconvertible(self) -> Column:
-        """Whether the column's text is a value that its type cannot hold."""
-        return F.isnotnull(self.column) & F.isnull(self.converted())
+    def rejects(self, text: Column) -> Column:
+        """Whether the field's text is a value that its type cannot hold."""
+        return text.isNotNull() & self.converted(text).isNull()
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
@@ -98,17 +96,21 @@ def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName =
     return with_payload(events, text).withColumns({field.column: field.text_in(payload) for field in fields})
 
 
-def convert_texts(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Give the columns that `with_texts` added their types. A value that does not convert fails the job."""
-    record = F.concat(F.lit(" of record "), "record_key", F.lit(" of store "), "store_id")
+def with_fields(
+    events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data", skip_unconvertible: bool = False
+) -> DataFrame:
+    """Add the typed column of each field.
 
-    def strictly(field: Field) -> Column:
-        failure = F.raise_error(F.concat(F.lit(f"cannot read {field.column}"), record))
-        return F.coalesce(field.converted(), F.when(F.isnotnull(field.column), failure))
-
-    return events.withColumns({field.column: strictly(field) for field in fields if field.data_type != TEXT})
+    A value that does not convert fails the job, naming the record, unless such events are to be skipped.
+    """
+    texts = with_texts(events, fields, text).drop("payload")
+    typed = {field: F.col(field.column) for field in fields if field.data_type != TEXT}
+    if skip_unconvertible:
+        convertible = texts.where(~any_of(field.rejects(value) for field, value in typed.items()))
+        return convertible.withColumns({field.column: field.converted(value) for field, value in typed.items()})
+    return texts.withColumns({field.column: _converted_or_failing(field, value) for field, value in typed.items()})
 
 
-def with_fields(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:
-    """Add the typed column of each field. A value that does not convert fails the job, naming the record."""
-    return convert_texts(with_texts(events, fields, text), fields).drop("payload")
+def _converted_or_failing(field: Field, text: Column) -> Column:
+    message = F.format_string(f"cannot read {field.column} of record %s of store %s", "record_key", "store_id")
+    return F.coalesce(field.converted(text), F.when(text.isNotNull(), F.raise_error(message)))

@@ -6,12 +6,14 @@ STORE_HISTORY_SQL = """
     SELECT *, lead(valid_from) OVER (PARTITION BY store_id ORDER BY valid_from) AS valid_to
     FROM (SELECT *
           FROM (SELECT DISTINCT ON (id, __source_ts_ms) id AS store_id, organization_id AS org_id, name AS store_name,
-                       analyticsid AS analytics_id, __deleted IS TRUE AS is_deleted, epoch_ms(__source_ts_ms) AS valid_from
+                       analyticsid AS analytics_id, __deleted IS TRUE AS is_deleted,
+                       epoch_ms(__source_ts_ms) AS valid_from
                 FROM platform_organization_entity
                 ORDER BY id, __source_ts_ms, organization_id DESC, name DESC, analyticsid DESC, internal_ids DESC,
                          __deleted DESC)
           QUALIFY (org_id, store_name, analytics_id, is_deleted) IS DISTINCT FROM
-                  lag((org_id, store_name, analytics_id, is_deleted)) OVER (PARTITION BY store_id ORDER BY valid_from))"""
+                  lag((org_id, store_name, analytics_id, is_deleted))
+                      OVER (PARTITION BY store_id ORDER BY valid_from))"""
 
 SALES_BY_ORG_AT_SALE_TIME_SQL = over_tables(
     """
@@ -26,7 +28,8 @@ SALES_BY_ORG_AT_SALE_TIME_SQL = over_tables(
 
 TICKET_HISTORY_SQL = over_tables(
     f"""
-    SELECT store_id, record_key AS ticket_id, sync_date AS valid_from, valid_to, ended_by_delete, date_close, ticket_type,
+    SELECT store_id, record_key AS ticket_id, sync_date AS valid_from, valid_to, ended_by_delete, date_close,
+           ticket_type,
            revenue_source, customer_id, total_price
     FROM (SELECT *, {PAYLOAD_COLUMNS["base_pos_ticket"]} FROM spans WHERE live)""",
     spans=f"""
@@ -55,7 +58,8 @@ LINE_PRICE_CORRECTIONS_SQL = over_tables(
 
 INVENTORY_DAILY_VALUE_SQL = over_tables(
     f"""
-    SELECT store_id, stock_date, count(*) AS unit_count, ifnull(sum(quantity_on_hand), 0)::DECIMAL(28,4) AS quantity_on_hand,
+    SELECT store_id, stock_date, count(*) AS unit_count,
+           ifnull(sum(quantity_on_hand), 0)::DECIMAL(28,4) AS quantity_on_hand,
            ifnull(sum(quantity_on_hand::DECIMAL(19,4) * cost_with_excise), 0) AS stock_value
     FROM (SELECT store_id, stock_date, {PAYLOAD_COLUMNS["base_inventory"]}
           FROM (SELECT *, {DOCUMENT} AS doc FROM day_ends WHERE {LIVE}))
@@ -71,7 +75,8 @@ COST_LOT_GROUPS_SQL = over_tables(
     """
     SELECT store_id, inventory_id, lot_id, count(*) OVER lot AS lot_units,
            (sum(quantity_on_hand) OVER lot)::DECIMAL(28,4) AS lot_quantity
-    FROM base_inventory JOIN least_reached USING (store_id, inventory_id) WINDOW lot AS (PARTITION BY store_id, lot_id)""",
+    FROM base_inventory JOIN least_reached USING (store_id, inventory_id)
+    WINDOW lot AS (PARTITION BY store_id, lot_id)""",
     links=" UNION ".join(
         f"""SELECT store_id, a.inventory_id AS unit, b.inventory_id AS other
             FROM base_inventory a JOIN base_inventory b USING (store_id, {shared})"""
@@ -87,6 +92,7 @@ COST_LOT_GROUPS_SQL = over_tables(
 VISIT_TYPE_CHANGES_SQL = over_tables("""
     SELECT store_id, ticket_id, now.customer_id, now.date_close, was.customer_visit_type AS old_visit_type,
            now.customer_visit_type AS new_visit_type,
-           was.customer_id IS DISTINCT FROM now.customer_id OR was.date_close IS DISTINCT FROM now.date_close AS own_change
+           was.customer_id IS DISTINCT FROM now.customer_id OR was.date_close IS DISTINCT FROM now.date_close
+               AS own_change
     FROM customer_first_tx now JOIN earlier_customer_first_tx was USING (store_id, ticket_id)
     WHERE old_visit_type <> new_visit_type""")

@@ -7,7 +7,7 @@ from cdcmart.functions.columns import is_true, named, sums
 from cdcmart.functions.timestamps import from_epoch_millis
 from cdcmart.models.bronze import STORE_CHANGE
 from cdcmart.operators.sequences import with_next, with_previous, with_value_at
-from cdcmart.plans.derive import derive
+from cdcmart.plans.derive import derive_one
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.scratch import materialize
 from cdcmart.sinks.writes import replace_all
@@ -52,4 +52,4 @@ def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_org_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit all sales to the organisations that made them, although stores change hands."""
     sources = Sources.open(spark, source_dir)
-    return credit_past_owners(derive(sources, "ticket_sales")["ticket_sales"], sources.platform_organization_entity)
+    return credit_past_owners(derive_one(sources, "ticket_sales"), sources.platform_organization_entity)

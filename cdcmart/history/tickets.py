@@ -14,7 +14,8 @@ from cdcmart.models.bronze import LINES, TICKETS
 from cdcmart.models.silver import TICKET
 from cdcmart.operators.events import RECORD_IN_TABLE, first_live_and_latest, latest_events
 from cdcmart.operators.sequences import with_next
-from cdcmart.plans.derive import derive
+from cdcmart.plans.derive import derive_one
+from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import Sources, read_staging
@@ -88,4 +89,5 @@ def line_price_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 def visit_type_changes(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The visit types that the events loaded from `cutoff` on have flipped."""
     sources, name = Sources.open(spark, source_dir), "customer_first_tx"
-    return compare_visits(derive(sources.before(cutoff), name)[name], derive(sources, name)[name])
+    old, new = concurrently(spark, lambda: derive_one(sources.before(cutoff), name), lambda: derive_one(sources, name))
+    return compare_visits(old, new)

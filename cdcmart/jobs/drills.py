@@ -1,11 +1,10 @@
 """Drills that show, on a cluster's own file system, that runs survive a crash and each other."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE, STORE_SCOPE, WEEKLY_SCOP
 from cdcmart.functions.columns import sums_or_zero
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
+from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.runner import run
 from cdcmart.plans.strategies import RunOptions
@@ -69,13 +69,7 @@ def run_together(warehouse: Warehouse, sources: Sources, *scope_keys: str) -> No
     so a scheduled run misses nothing, whichever of them is first.
     """
     options = RunOptions(hold_watermark=True)
-    with ThreadPoolExecutor(len(scope_keys)) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(run), warehouse, sources, key, options=options)
-            for key in scope_keys
-        ]
-    for finished in runs:
-        finished.result()
+    concurrently(warehouse.spark, *(partial(run, warehouse, sources, key, options=options) for key in scope_keys))
 
 
 def overlapping_runs(

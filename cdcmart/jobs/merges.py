@@ -12,7 +12,8 @@ from cdcmart.functions.columns import named, sums
 from cdcmart.functions.timestamps import monday_of
 from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.operators.rows import compare_by_key
-from cdcmart.plans.derive import derive, tables_from
+from cdcmart.plans.derive import derive_one
+from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.refresh import catch_up
 from cdcmart.plans.replay import store_alone, warehouse_as_of
 from cdcmart.plans.runner import run
@@ -124,7 +125,7 @@ def clustered_rewrite(spark: SparkSession, source_dir: str, rows_per_file: int =
     name = "ticketline_sales"
     layout = Layout((monday_of("date_close"), "store_id"), ordered=True, rows_per_file=rows_per_file)
     table = replace(Warehouse.fresh(spark), layout=layout).table(name)
-    stored = replace_all(table, tables_from(spark, source_dir, name)[name]).after.read()
+    stored = replace_all(table, derive_one(Sources.open(spark, source_dir), name)).after.read()
     return stored.groupBy("store_id", F.to_date("date_close").alias("sale_date")).agg(
         F.count("*").alias("line_count"),
         F.sum("line_total").alias("gross_sales"),
@@ -145,5 +146,6 @@ def _rerun_bronze(
 
 
 def _stored_and_current(spark: SparkSession, source_dir: str, name: str, cutoff: datetime) -> tuple[Table, DataFrame]:
-    sources = Sources.open(spark, source_dir)
-    return store_alone(sources.before(cutoff), name), derive(sources, name)[name]
+    now = Sources.open(spark, source_dir)
+    stored, current = concurrently(spark, lambda: store_alone(now.before(cutoff), name), lambda: derive_one(now, name))
+    return stored, current

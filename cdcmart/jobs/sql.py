@@ -50,9 +50,7 @@ def staged_by_watermark_sql(name: str, stored: str, sources: str = "") -> str:
         ) news ON news.store_id = fresh.store_id AND record_key = {key}"""
 
 
-def merge_run_steps(
-    window: str | None, backfill: bool = False, before: str = "earlier_", sources: str = ""
-) -> dict[str, str]:
+def merge_run_steps(window: str | None, backfill: bool = False) -> dict[str, str]:
     """The `staged_` and `after_` tables of a run with a date window, or of a full run if there is none."""
     steps = {}
     for name in TEMPLATES:
@@ -61,12 +59,12 @@ def merge_run_steps(
             covered = f"{column}::DATE {window}" if window and column else "true"
             staged = f"FROM ({model_sql(name, 'after_')}) WHERE {covered}"
         elif backfill:
-            staged = model_sql(name, sources, pos_staging=f"(FROM {sources}pos_staging WHERE process_date::DATE {window})")
+            staged = model_sql(name, pos_staging=f"(FROM pos_staging WHERE process_date::DATE {window})")
         else:
-            staged = staged_by_watermark_sql(name, before + name, sources)
+            staged = staged_by_watermark_sql(name, f"earlier_{name}")
         steps[f"staged_{name}"] = staged
-        replaced = name in _DERIVED and not window
-        steps[f"after_{name}"] = f"FROM staged_{name}" if replaced else merged_sql(name, before + name, f"staged_{name}")
+        merged = merged_sql(name, f"earlier_{name}", f"staged_{name}")
+        steps[f"after_{name}"] = f"FROM staged_{name}" if name in _DERIVED and not window else merged
     return steps
 
 
@@ -116,7 +114,8 @@ OVERLAPPING_RUNS_SQL = over_tables(
 # All of `run_write_metrics` but the seconds.
 RUN_WRITE_COUNTS_SQL = over_tables(
     " UNION ALL ".join(
-        f"""SELECT '{name}' AS table_name, rows_before, rows_staged, rows_before + rows_staged - rows_after AS rows_replaced,
+        f"""SELECT '{name}' AS table_name, rows_before, rows_staged,
+                   rows_before + rows_staged - rows_after AS rows_replaced,
                    rows_after
             FROM (SELECT (SELECT count(*) FROM earlier_{name}) AS rows_before,
                          (SELECT count(*) FROM staged_{name}) AS rows_staged,
@@ -136,7 +135,8 @@ TICKET_WATERMARK_MERGE_SQL = over_tables(
 
 LINE_MERGE_WITH_DELETES_SQL = over_tables("""
     SELECT store_id, ticketline_id,
-           CASE WHEN was.load_date IS NULL THEN 'insert' WHEN now.load_date IS NULL THEN 'delete' ELSE 'update' END AS action,
+           CASE WHEN was.load_date IS NULL THEN 'insert' WHEN now.load_date IS NULL THEN 'delete' ELSE 'update' END
+               AS action,
            was.line_total AS old_line_total, now.line_total AS new_line_total,
            was.sync_date AS old_sync_date, now.sync_date AS new_sync_date
     FROM (FROM earlier_base_pos_ticketline EXCEPT FROM base_pos_ticketline) was
@@ -146,13 +146,15 @@ TENANT_STORES_MERGE_SQL = _merged("tenant_stores", staged_by_watermark_sql("tena
 INVENTORY_BACKFILL_BY_KEYS_SQL = _replaced(
     "base_inventory",
     f"""[store_id, inventory_id] IN (
-        SELECT [store_id, record_key] FROM pos_staging WHERE table_name = 'tz_inventory' AND process_date::DATE {BACKFILLED_DAYS})""",
+        SELECT [store_id, record_key] FROM pos_staging
+        WHERE table_name = 'tz_inventory' AND process_date::DATE {BACKFILLED_DAYS})""",
 )
 STORE_LIST_RELOAD_SQL = _replaced("base_pos_ticketline_tax_log", "store_id IN ('S0002', 'S0005', 'S0023', 'S0999')")
 TICKET_SALES_WINDOW_MERGE_SQL = _merged("ticket_sales", f"FROM ticket_sales WHERE process_date::DATE {_TWO_DAYS}")
 LINE_TAXES_LOOKBACK_MERGE_SQL = _merged(
     "ticketline_taxes",
-    "FROM ticketline_taxes WHERE process_date >= (SELECT max(process_date) - INTERVAL 1 DAY FROM earlier_ticketline_taxes)",
+    """FROM ticketline_taxes
+       WHERE process_date >= (SELECT max(process_date) - INTERVAL 1 DAY FROM earlier_ticketline_taxes)""",
 )
 HOURLY_WINDOW_REPLACE_SQL = _replaced("hourly_sales", f"hour_close::DATE {_THIRTY_DAYS}")
 
@@ -176,7 +178,8 @@ STAGING_COMPACTION_SQL = f"""
 def _typed(source_table: str, data_type: str, names: str = "", **any_case_fields: str) -> list[str]:
     texts = {name: f"(doc ->> '{name}')" for name in names.split()}
     texts |= {column: any_case(name) for column, name in any_case_fields.items()}
-    fails = "lower({0}) NOT IN ('true', 'false')" if data_type == "BOOLEAN" else f"try_cast({{0}} AS {data_type}) IS NULL"
+    is_flag = data_type == "BOOLEAN"
+    fails = "lower({0}) NOT IN ('true', 'false')" if is_flag else f"try_cast({{0}} AS {data_type}) IS NULL"
     return [
         f"CASE WHEN table_name = '{source_table}' AND {text} IS NOT NULL AND {fails.format(text)} THEN '{column}' END"
         for column, text in texts.items()

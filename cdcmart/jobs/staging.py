@@ -1,14 +1,13 @@
 """Jobs that tend the change log itself: its contents, its compacted form and its unreadable events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import named, sums_or_zero
-from cdcmart.functions.payload import with_texts
+from cdcmart.functions.columns import look_up, named, sums_or_zero
+from cdcmart.functions.payload import with_payload
 from cdcmart.models.bronze import BaseTable
-from cdcmart.models.catalog import BASE_TABLES
+from cdcmart.models.catalog import BASE_TABLES, modelled_events
 from cdcmart.operators.events import LOADED_LINE, RECORD, latest_events, with_liveness
-from cdcmart.operators.rows import union_all
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import STAGING_COLUMNS, read_staging
@@ -44,18 +43,19 @@ def find_faults(pos_staging: DataFrame) -> DataFrame:
     The reason is 'no_payload' for a live event without one, 'bad_json' for text that is not a whole JSON
     object, and 'bad_value' for a field that does not convert to its column.
     """
-    return union_all(_faults(base, pos_staging) for base in BASE_TABLES.values()).distinct()
-
-
-def _faults(base: BaseTable, pos_staging: DataFrame) -> DataFrame:
-    checks = {"record_data": F.isnull("payload") & (F.isnotnull("record_data") | F.col("is_live"))}
-    checks |= {field.column: field.is_unconvertible() for field in base.typed_fields}
-    failed = F.array(*(F.when(is_faulty, column) for column, is_faulty in checks.items()))
-    reason = F.when(F.isnull("record_data"), "no_payload").when(F.isnull("payload"), "bad_json").otherwise("bad_value")
-    verdicts = with_texts(base.events(pos_staging), base.typed_fields).select(
-        *RECORD, *LOADED_LINE, *named(column_name=F.explode(failed), reason=reason), "record_data"
-    )
-    return verdicts.where(F.isnotnull("column_name"))
+    bad_values = {base.source_table: _unconvertible_columns(base) for base in BASE_TABLES.values()}
+    is_missing, is_unreadable = F.isnull("record_data"), F.isnull("payload")
+    failed = F.when(is_unreadable, F.lit(["record_data"])).otherwise(look_up("table_name", bad_values))
+    reason = F.when(is_missing, "no_payload").when(is_unreadable, "bad_json").otherwise("bad_value")
+    events = with_payload(modelled_events(pos_staging).where(F.col("is_live") | ~is_missing))
+    verdicts = events.select(*RECORD, *LOADED_LINE, *named(column_name=F.explode(failed), reason=reason), "record_data")
+    return verdicts.where(F.isnotnull("column_name")).distinct()
+
+
+def _unconvertible_columns(base: BaseTable) -> Column:
+    """For each typed column of a base table, its name if the payload's value does not convert, or else null."""
+    payload = F.col("payload")
+    return F.array(*(F.when(field.rejects(field.text_in(payload)), field.column) for field in base.typed_fields))
 
 
 def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import any_of, is_true, named
-from cdcmart.functions.payload import AMOUNT, EPOCH_MILLIS, FLAG, RATE, TEXT, Field, convert_texts, with_json, with_texts
+from cdcmart.functions.columns import is_true, named
+from cdcmart.functions.payload import AMOUNT, EPOCH_MILLIS, FLAG, RATE, TEXT, Field, with_fields, with_json
 from cdcmart.functions.timestamps import from_epoch_millis
 from cdcmart.operators.events import RECORD_IN_TABLE, latest_events, latest_of_touched, with_liveness
 from cdcmart.operators.joins import per_key
@@ -55,10 +55,8 @@ class BaseTable:
 
     def rows(self, states: DataFrame, skip_unconvertible: bool = False) -> DataFrame:
         """Each live state with its typed columns. Only these payloads are parsed, so only they can fail the job."""
-        texts = with_texts(states.where("is_live"), self.fields)
-        if skip_unconvertible:
-            texts = texts.where(~any_of(field.is_unconvertible() for field in self.typed_fields))
-        return convert_texts(texts, self.fields).withColumnRenamed("record_key", self.key).selectExpr("*", *self.computed)
+        typed = with_fields(states.where("is_live"), self.fields, skip_unconvertible=skip_unconvertible)
+        return typed.withColumnRenamed("record_key", self.key).selectExpr("*", *self.computed)
 
     def build(self, pos_staging: DataFrame) -> DataFrame:
         """The table as the whole change log leaves it."""

@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cdcmart.models import bronze, gold, silver
 from cdcmart.models.schemas import SCHEMAS
+from cdcmart.operators.events import with_liveness
 from cdcmart.operators.rows import conform
 
 LAYERS = ("bronze", "silver", "gold")
@@ -88,6 +90,12 @@ MODELS = {
 }
 
 
+def modelled_events(pos_staging: DataFrame) -> DataFrame:
+    """The events of all five base tables, with `is_live`."""
+    source_tables = [base.source_table for base in BASE_TABLES.values()]
+    return with_liveness(pos_staging.where(F.col("table_name").isin(source_tables)))
+
+
 def with_upstream(names: Iterable[str]) -> list[str]:
     """The named tables and all that they depend on, in dependency order."""
     needed = {MODELS[name].name for name in names}

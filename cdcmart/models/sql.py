@@ -9,7 +9,8 @@ import re
 _SOURCES = ("pos_staging", "platform_organization_entity", "platform_organization_organization")
 
 OLDEST_FIRST = "sync_date NULLS LAST, load_date, file_last_modified, file_row_number, filename"
-NEWEST_FIRST = "sync_date DESC NULLS FIRST, load_date DESC, file_last_modified DESC, file_row_number DESC, filename DESC"
+NEWEST_FIRST = """sync_date DESC NULLS FIRST, load_date DESC, file_last_modified DESC, file_row_number DESC,
+                  filename DESC"""
 LIVE = "(deleted IS NOT TRUE AND debezium_op IS NOT NULL AND debezium_op <> 'd')"
 DOCUMENT = "CASE WHEN json_valid(record_data) AND regexp_matches(record_data, '^\\s*\\x7b') THEN record_data::JSON END"
 
@@ -50,11 +51,14 @@ PAYLOAD_COLUMNS = {
         epoch_ms({any_case("dateopen")}::BIGINT) AS date_open,
         {_texts("ticket_type revenue_source ticket_source customer_type")},
         doc ->> 'hints_customer_id' AS customer_id, {_texts("employee_id")},
-        {_amounts("subtotal total_price discount_amount return_amount tier_discount_amount tax_total gross_receipts")}""",
+        {_amounts("subtotal total_price discount_amount return_amount")},
+        {_amounts("tier_discount_amount tax_total gross_receipts")}""",
     "base_pos_ticketline": f"""
-        doc ->> 'id' AS id, doc ->> 'ticket_ticketline' AS ticket_id, {_texts("product_id batch_id description unit_id")},
+        doc ->> 'id' AS id, doc ->> 'ticket_ticketline' AS ticket_id,
+        {_texts("product_id batch_id description unit_id")},
         {any_case("amount")}::DECIMAL(18,4) AS quantity, {any_case("pricesell")}::DECIMAL(18,4) AS unit_price,
-        (quantity::DECIMAL(19,4) * unit_price)::DECIMAL(37,8) AS line_total, {_amounts("discount_amount return_amount")},
+        (quantity::DECIMAL(19,4) * unit_price)::DECIMAL(37,8) AS line_total,
+        {_amounts("discount_amount return_amount")},
         {any_case("cost_per_unit")}::DECIMAL(18,4) AS cost""",
     "base_pos_ticketline_tax_log": f"""
         {_texts("ticket_id ticketline_id tax_name")}, (doc ->> 'tax_rate')::DECIMAL(10,6) AS tax_rate,
@@ -77,7 +81,8 @@ TEMPLATES = {
         SELECT shop.id AS store_id, organization_id AS org_id, owner.name AS org_name, shop.name AS store_name,
                analyticsid AS analytics_id, epoch_ms(shop.__source_ts_ms) AS sync_date,
                list_max([e ->> 'sourceId' FOR e IN entries IF (e ->> 'source') = 'storeUrl']) AS store_url,
-               list_max([e ->> 'sourceId' FOR e IN entries IF (e ->> 'source') = 'datalakeStoreId']) AS external_store_id
+               list_max([e ->> 'sourceId' FOR e IN entries IF (e ->> 'source') = 'datalakeStoreId'])
+                   AS external_store_id
         FROM (SELECT DISTINCT ON (id) *, json_extract(try_cast(internal_ids AS JSON), '$[*]') AS entries
               FROM {platform_organization_entity}
               ORDER BY id, __source_ts_ms DESC, organization_id DESC, name DESC, analyticsid DESC, internal_ids DESC,
@@ -111,7 +116,8 @@ TEMPLATES = {
     "ticketline_tax_totals": """
         SELECT store_id, ticket_id, date_close, sum(tax_amount)::DECIMAL(28,4) AS taxes,
                sum(if(is_excise IS TRUE, tax_amount, 0))::DECIMAL(28,4) AS excise_taxes,
-               sum(if(is_excise IS FALSE, tax_amount, 0))::DECIMAL(28,4) AS sales_taxes, max(process_date) AS process_date
+               sum(if(is_excise IS FALSE, tax_amount, 0))::DECIMAL(28,4) AS sales_taxes,
+               max(process_date) AS process_date
         FROM {ticketline_taxes} GROUP BY ALL""",
     "customer_first_tx_timestamp": """
         SELECT store_id, customer_id, min(date_close) AS customer_first_ticket_timestamp
@@ -119,7 +125,8 @@ TEMPLATES = {
     "customer_first_tx": """
         SELECT store_id, ticket_id, customer_id, date_close, customer_first_ticket_timestamp,
                CASE WHEN date_close = customer_first_ticket_timestamp THEN 'new'
-                    WHEN customer_id IS NOT NULL THEN 'returning' ELSE 'walk_in' END AS customer_visit_type, process_date
+                    WHEN customer_id IS NOT NULL THEN 'returning' ELSE 'walk_in' END AS customer_visit_type,
+                    process_date
         FROM {base_pos_ticket} LEFT JOIN {customer_first_tx_timestamp} USING (store_id, customer_id)""",
     "daily_customer_cnt": """
         SELECT store_id, date_close::DATE AS sale_date, count(DISTINCT customer_id) AS unique_customer_count,
@@ -139,7 +146,8 @@ TEMPLATES = {
                max(process_date) AS process_date
         FROM {{invoice_line}} GROUP BY ALL""",
     "hourly_sales": f"""
-        SELECT md5(org_id || '|' || store_id || '|' || revenue_source || '|' || strftime(hour_close, '%Y-%m-%d %H:00:00.000')
+        SELECT md5(org_id || '|' || store_id || '|' || revenue_source
+                   || '|' || strftime(hour_close, '%Y-%m-%d %H:00:00.000')
                    || '|' || ticket_type || '|' || is_sample || '|' || customer_visit_type || '|' || customer_type
                    || '|' || is_promo) AS synth_key,
                org_id, store_id, analytics_id, org_name, store_name, store_url, external_store_id, hour_close,

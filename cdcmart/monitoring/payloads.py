@@ -7,28 +7,35 @@ from cdcmart.functions.columns import look_up, named
 from cdcmart.functions.payload import with_json
 from cdcmart.sources.feed import read_staging
 
-# JSON types by the first character of a value. Every other value is a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+# JSON types by the first character of a value, where all numbers count as 0 and false counts as true.
+_JSON_TYPES = {'"': "string", "0": "number", "t": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def profile_fields(pos_staging: DataFrame) -> DataFrame:
-    """Which top-level fields occur in each source table, in which spelling and type, where and since when."""
-    shape = F.array_distinct(F.transform(F.map_entries("payload"), _name_and_type))
+    """Which top-level fields occur in each source table, in which spelling and type, where and since when.
+
+    Most payloads of a store have one of a few shapes, so shapes are counted first and taken apart afterwards.
+    """
     parsed = with_json(pos_staging, "payload", "record_data", "map<string,variant>")
-    fields = parsed.select("table_name", "store_id", "load_date", F.inline(shape))
-    return fields.groupBy("table_name", "field_name", "json_type").agg(
+    shape = F.array_distinct(F.transform(F.map_entries("payload"), _type_and_name)).alias("shape")
+    shapes = parsed.groupBy("table_name", "store_id", shape).agg(
+        *named(events=F.count("*"), first_load=F.min("load_date"), last_load=F.max("load_date"))
+    )
+    field = named(field_name=F.substr("field", F.lit(2)), json_type=look_up(F.left("field", F.lit(1)), _JSON_TYPES))
+    return shapes.withColumn("field", F.explode("shape")).groupBy("table_name", *field).agg(
         *named(
-            event_count=F.count("*"),
+            event_count=F.sum("events"),
             store_count=F.count_distinct("store_id"),
-            first_load_date=F.min("load_date"),
-            last_load_date=F.max("load_date"),
+            first_load_date=F.min("first_load"),
+            last_load_date=F.max("last_load"),
         )
     )
 
 
-def _name_and_type(field: Column) -> Column:
-    start = F.left(F.coalesce(F.to_json(field["value"]), F.lit("null")), F.lit(1))
-    return F.struct(*named(field_name=field["key"], json_type=F.coalesce(look_up(start, _JSON_TYPES), F.lit("number"))))
+def _type_and_name(entry: Column) -> Column:
+    """A key of `_JSON_TYPES`, followed by the field's name."""
+    start = F.left(F.coalesce(F.to_json(entry["value"]), F.lit("null")), F.lit(1))
+    return F.concat(F.translate(start, "-123456789f", "0000000000t"), entry["key"])
 
 
 def payload_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
-from cdcmart.sinks.writes import replace_all, restore
+from cdcmart.sinks.upkeep import restore
+from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import Sources
 
 # The Spark job property that says which run a stage belongs to.

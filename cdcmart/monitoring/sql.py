@@ -8,15 +8,18 @@ PAYLOAD_FIELD_PROFILE_SQL = f"""
                 ELSE 'number' END AS json_type,
            count(*) AS event_count, count(DISTINCT store_id) AS store_count,
            min(load_date) AS first_load_date, max(load_date) AS last_load_date
-    FROM (SELECT table_name, store_id, load_date, unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
+    FROM (SELECT table_name, store_id, load_date, unnest(json_keys(doc)) AS field_name,
+                 unnest(json_type(doc, '$.*')) AS kind
           FROM (SELECT *, {DOCUMENT} AS doc FROM pos_staging))
     GROUP BY ALL"""
 
 STAGE_FILE_AUDIT_SQL = """
     SELECT filename, load_date, count(*) AS row_count, count(DISTINCT file_row_number) AS line_count,
-           greatest(max(file_row_number), 0) - count(DISTINCT file_row_number) FILTER (file_row_number > 0) AS missing_lines,
+           greatest(max(file_row_number), 0) - count(DISTINCT file_row_number) FILTER (file_row_number > 0)
+               AS missing_lines,
            max(nth_load) > 1 AS is_reload
-    FROM (SELECT *, rank() OVER (PARTITION BY file_content_key ORDER BY load_date, filename) AS nth_load FROM pos_staging)
+    FROM (SELECT *, rank() OVER (PARTITION BY file_content_key ORDER BY load_date, filename)
+        AS nth_load FROM pos_staging)
     GROUP BY ALL"""
 
 CHANGE_SEQUENCE_ANOMALIES_SQL = f"""
@@ -40,7 +43,8 @@ STORE_FRESHNESS_SQL = over_tables(
     feeds="""
         SELECT store_id, org_id, count(load_date) AS event_count, max(load_date) AS last_load_date,
                max(pos_staging.sync_date) AS last_sync_date,
-               ((SELECT epoch_us(max(load_date)) FROM pos_staging) - epoch_us(max(load_date))) // 1000000 AS idle_seconds
+               ((SELECT epoch_us(max(load_date)) FROM pos_staging) - epoch_us(max(load_date))) // 1000000
+                   AS idle_seconds
         FROM pos_staging FULL JOIN tenant_stores USING (store_id) GROUP BY store_id, org_id""",
 )
 

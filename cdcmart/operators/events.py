@@ -52,7 +52,7 @@ def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequenc
 def first_live_and_latest(
     events: DataFrame, record: Sequence[str], of_first: Sequence[str], of_latest: Sequence[str]
 ) -> DataFrame:
-    """Per record with a live event, the structs `first` and `latest`: columns of its first live and its latest event."""
+    """Per record with a live event, the structs `first` and `latest` of its first live and its latest event."""
     first = F.min_by(F.struct(*of_first), F.when(F.col("is_live"), event_order())).alias("first")
     return per_key(events, record, first, _latest(of_latest)).where(F.isnotnull("first"))
 

@@ -43,14 +43,13 @@ class OnDays:
 
 @dataclass(frozen=True)
 class WithKeys:
-    """The rows that equal a row of `keys` in all its columns. Nulls match, and `keys` may repeat."""
+    """The rows that equal a row of `keys` in all its columns. Nulls match. No key should repeat often."""
 
     keys: DataFrame
 
     def inside(self, rows: DataFrame) -> DataFrame:
         key = F.struct(*self.keys.columns)
-        distinct_keys = per_key(self.keys, self.keys.columns).select(key.alias("_key"))
-        return rows.join(distinct_keys, key == F.col("_key"), "left_semi")
+        return rows.join(self.keys.select(key.alias("_key")), key == F.col("_key"), "left_semi")
 
 
 Selection = OfStores | OnDays | WithKeys
@@ -58,8 +57,8 @@ Selection = OfStores | OnDays | WithKeys
 
 def stores_of(rows: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Selection:
     """The rows of the stores that occur in `rows`: a filter that scans can use, or a join if they are many."""
-    stores = rows.select("store_id")
-    found = stores.distinct().take(max_listed + 1)
+    stores = per_key(rows, ["store_id"])
+    found = stores.take(max_listed + 1)
     return OfStores(tuple(row.store_id for row in found)) if len(found) <= max_listed else WithKeys(stores)
 
 

@@ -34,6 +34,11 @@ def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[st
     return {name: tables[name] for name in names}
 
 
+def derive_one(sources: Sources, name: str) -> DataFrame:
+    """`derive` for a single table."""
+    return derive(sources, name)[name]
+
+
 def tables_from(spark: SparkSession, source_dir: str, *names: str, reused: Iterable[str] = ()) -> dict[str, DataFrame]:
     """`derive` over the sources in a folder."""
     return derive(Sources.open(spark, source_dir), *names, reused=reused)

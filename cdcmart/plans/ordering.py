@@ -1,4 +1,4 @@
-"""Doing one step per table, each after the tables that it reads."""
+"""Letting independent steps share the cluster, while each table waits for those that it reads."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,6 +12,13 @@ from cdcmart.models.catalog import MODELS, with_upstream
 Result = TypeVar("Result")
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Call all steps at the same time. If one fails, the others finish and its error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in started]
+
+
 def in_dependency_order(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
     """Call `step` for each named table. Independent tables share the cluster at the same time.
 

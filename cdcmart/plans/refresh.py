@@ -44,10 +44,11 @@ def refresh(warehouse: Warehouse, name: str) -> None:
     if table.version.notes == built_from(stored):
         return
     since = table.version.notes.get("built_from")
-    if since is None or any(now.version.columns != now.at(since[other]).version.columns for other, now in stored.items()):
+    changes = _Changes(stored, since)
+    if since is None or changes.reshaped_an_input():
         rebuild(table, model, stored)
         return
-    with materialized(_Changes(stored, since).affected_keys(LINEAGES[name]), name) as keys:
+    with materialized(changes.affected_keys(LINEAGES[name]), name) as keys:
         affected = WithKeys(keys)
         replace_part(table, model.compute(inputs_for_keys(name, stored, affected)), affected, built_from(stored))
 
@@ -59,6 +60,10 @@ class _Changes:
     stored: Mapping[str, Table]
     since: Mapping[str, int]
 
+    def reshaped_an_input(self) -> bool:
+        """Whether an input has other columns than it had."""
+        return any(now.version.columns != now.at(self.since[name]).version.columns for name, now in self.stored.items())
+
     def affected_keys(self, lineage: Lineage) -> DataFrame:
         """The keys whose rows may differ as a result."""
         rows = [self._changed(lineage.source, "*"), *self._reached(lineage.source, lineage.joins, lineage.columns)]

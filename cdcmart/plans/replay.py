@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from cdcmart.models.catalog import MODELS
-from cdcmart.plans.derive import derive
+from cdcmart.plans.derive import derive_one
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.table import Table
@@ -21,4 +21,4 @@ def warehouse_as_of(sources: Sources, cutoff: datetime, tables: Iterable[str] =
 
 def store_alone(sources: Sources, name: str) -> Table:
     """Store one table in a fresh warehouse, without the tables upstream of it."""
-    return replace_all(Warehouse.fresh(sources.spark).table(name), derive(sources, name)[name]).after
+    return replace_all(Warehouse.fresh(sources.spark).table(name), derive_one(sources, name)).after

@@ -16,7 +16,8 @@ RUN_REQUEST_SCOPES_SQL = over_tables(
         FROM pos_staging LEFT JOIN tenant_stores USING (store_id) GROUP BY ALL""",
     scopes=r"""
         SELECT request_id, string_split(partition_key, ':') AS parts,
-               CASE WHEN regexp_full_match(partition_key, '(incr|daily):\d{4}-\d\d-\d\d|range:\d{4}-\d\d-\d\d:-?\d{1,5}')
+               CASE WHEN regexp_full_match(partition_key,
+                   '(incr|daily):\d{4}-\d\d-\d\d|range:\d{4}-\d\d-\d\d:-?\d{1,5}')
                      AND parts[2] >= '0001' THEN try_cast(parts[2] AS DATE) END AS date_to,
                date_to - CASE parts[1] WHEN 'incr' THEN 2 WHEN 'daily' THEN 30
                          ELSE try_cast(parts[3] AS INTEGER) END AS date_from,

@@ -10,11 +10,12 @@ from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE
 from cdcmart.functions.columns import named, sums
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.jobs.runs import report_after_run
-from cdcmart.models.catalog import BASE_TABLES, MODELS
-from cdcmart.operators.events import RECORD, event_order, with_liveness
+from cdcmart.models.catalog import BASE_TABLES, MODELS, modelled_events
+from cdcmart.operators.events import RECORD, event_order
 from cdcmart.operators.joins import per_key
 from cdcmart.operators.rows import change_between, compare_by_key, union_all
-from cdcmart.plans.derive import tables_from
+from cdcmart.plans.derive import derive_one
+from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.runner import run
 from cdcmart.sources.feed import Sources, read_staging
@@ -31,7 +32,7 @@ def find_unapplied_deletes(pos_staging: DataFrame, rebuilt_at: datetime = CUTOFF
     event = F.struct(event_order().alias("place"), "is_live")
     was_loaded = F.col("load_date") < timestamp(rebuilt_at)
     ends = named(stored=F.max(F.when(was_loaded, event)), latest=F.max(event))
-    records = per_key(with_liveness(pos_staging.where(_is_modelled())), RECORD, *ends)
+    records = per_key(modelled_events(pos_staging), RECORD, *ends)
     return records.where(F.col("stored.is_live") & ~F.col("latest.is_live")).select(
         *RECORD,
         *named(
@@ -48,11 +49,11 @@ def find_drifted_stores(pos_staging: DataFrame, **tables: DataFrame) -> DataFram
     A row is known by the capture and load time of its event, so no payload is read. `event_count` is the
     number of events that the repair has to go through.
     """
-    modelled = with_liveness(pos_staging.where(_is_modelled()))
+    modelled = modelled_events(pos_staging)
     version = F.struct("sync_date", "load_date")
     logged = modelled.select(*RECORD, *named(place=event_order(), current=F.when(F.col("is_live"), version)))
     stored = (
-        tables[name].select(*named(table_name=F.lit(base.source_table), record_key=base.key, stored=version), "store_id")
+        tables[name].select(F.lit(base.source_table), "store_id", base.key, version).toDF(*RECORD, "stored")
         for name, base in BASE_TABLES.items()
     )
     both_sides = named(current=F.max_by("current", "place"), stored=F.max("stored"), events=F.count("place"))
@@ -72,10 +73,6 @@ def compare_reports(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return days.where(_has_drifted())
 
 
-def _is_modelled() -> Column:
-    return F.col("table_name").isin([base.source_table for base in BASE_TABLES.values()])
-
-
 def _drift_counts(action: Column) -> list[Column]:
     return [F.count_if(action == kind).alias(column) for kind, column in _DRIFT_COUNTS.items()]
 
@@ -104,5 +101,9 @@ def hourly_drift(
     spark: SparkSession, source_dir: str, scope_key: str = INCREMENTAL_SCOPE, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Replay a run on the warehouse as it stood at `cutoff`, and compare its report with a clean one."""
-    stored = report_after_run(spark, source_dir, scope_key, cutoff)
-    return compare_reports(stored, tables_from(spark, source_dir, "hourly_sales")["hourly_sales"])
+    stored, rebuilt = concurrently(
+        spark,
+        lambda: report_after_run(spark, source_dir, scope_key, cutoff),
+        lambda: derive_one(Sources.open(spark, source_dir), "hourly_sales"),
+    )
+    return compare_reports(stored, rebuilt)

@@ -32,7 +32,8 @@ def crosscheck_customers(daily_customer_cnt: DataFrame, hourly_sales: DataFrame)
     """Whether each day's distinct customers lie between the greatest and the total of the report's counts."""
     reported = hourly_sales.where(F.isnotnull("hour_close")).withColumn("sale_date", F.to_date("hour_close"))
     days = union_all([daily_customer_cnt, reported]).groupBy("store_id", "sale_date")
-    daily, most, total = map(or_zero, (F.sum("unique_customer_count"), F.max("customer_count"), F.sum("customer_count")))
+    daily = or_zero(F.sum("unique_customer_count"))
+    most, total = or_zero(F.max("customer_count")), or_zero(F.sum("customer_count"))
     status = F.when(total < daily, "too_low").when(most > daily, "too_high").otherwise("ok")
     return days.agg(*named(daily_count=daily, report_max=most, report_sum=total, status=status))
 

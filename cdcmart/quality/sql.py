@@ -24,7 +24,8 @@ def _counts(tests: list[tuple[str, str, str]], columns: str, tail: str = "") ->
 
 HOURLY_READ_BACK_VALIDATION_SQL = over_tables(f"""
     SELECT {REPORT_KEY}, array_to_string(list_sort(list_distinct([
-               {", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in [*_ESSENTIALS, "customer_visit_type"])},
+               {", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in _ESSENTIALS)},
+               if(customer_visit_type IS NULL, 'customer_visit_type', NULL),
                if({_UNKNOWN_VISIT}, 'customer_visit_type', NULL),
                if(customer_count < 0, 'customer_count', NULL), if(ticket_count < 0, 'ticket_count', NULL)
            ])), ',') AS failed_columns
@@ -181,7 +182,8 @@ HOURLY_DRIFT_SQL = over_tables(
     **INCREMENTAL_STEPS,
     paired=f"""
         SELECT {REPORT_KEY}, string_agg(side) AS sides, count(DISTINCT whole) AS variants,
-               sum(net_sales) FILTER (side = 'stored') AS stored_net, sum(net_sales) FILTER (side = 'rebuilt') AS rebuilt_net
+               sum(net_sales) FILTER (side = 'stored') AS stored_net,
+               sum(net_sales) FILTER (side = 'rebuilt') AS rebuilt_net
         FROM (SELECT *, report AS whole, 'stored' AS side FROM after_hourly_sales report
               UNION ALL SELECT *, report, 'rebuilt' FROM hourly_sales report)
         GROUP BY ALL""",

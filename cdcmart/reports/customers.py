@@ -16,7 +16,8 @@ def weekly_retention(customer_first_tx: DataFrame) -> DataFrame:
     """
     cohort_week = monday_of("customer_first_ticket_timestamp")
     weeks_since = F.floor(days_between(cohort_week, "date_close") / 7).cast("int")
-    weeks = known_visits(customer_first_tx).groupBy("store_id", *named(cohort_week=cohort_week, weeks_since=weeks_since))
+    visits = known_visits(customer_first_tx)
+    weeks = visits.groupBy("store_id", *named(cohort_week=cohort_week, weeks_since=weeks_since))
     counted = weeks.agg(*named(ticket_count=F.count("*"), active_customers=F.count_distinct("customer_id")))
     cohort_size = F.max("active_customers").over(Window.partitionBy("store_id", "cohort_week"))
     return counted.withColumns({"cohort_size": cohort_size, "retention": F.col("active_customers") / cohort_size})

@@ -27,7 +27,8 @@ def roll_up_sales(ticket_sales: DataFrame) -> DataFrame:
         {"level": F.lit("store"), "sale_date": F.lit(None)},
     )
     lower = ticket_sales.select("*", both_levels).groupBy("level", "org_id", "store_id", "sale_date")
-    counted = lower.agg(*named(ticket_count=F.count("*"), customer_count=F.count_distinct("customer_id")), *sums(*_FIGURES))
+    counts = named(ticket_count=F.count("*"), customer_count=F.count_distinct("customer_id"))
+    counted = lower.agg(*counts, *sums(*_FIGURES))
     counts_towards = F.when(level == "store", F.lit(["store", "org", "total"])).otherwise(F.array(level))
     kept_keys = named(
         org_id=F.when(level != "total", F.col("org_id")), store_id=F.when(level.isin("day", "store"), F.col("store_id"))

@@ -37,10 +37,12 @@ STORE_MARGIN_SQL = over_tables(
     """
     SELECT this.*, this.margin::DOUBLE / nullif(this.net_sales, 0)::DOUBLE AS margin_rate,
            this.margin - before.margin AS margin_change
-    FROM weeks this LEFT JOIN weeks before ON before.store_id = this.store_id AND before.week_start = this.week_start - 7""",
+    FROM weeks this LEFT JOIN weeks before ON before.store_id = this.store_id
+        AND before.week_start = this.week_start - 7""",
     weeks="""
         SELECT *, net_sales - cost_with_excise AS margin
-        FROM (SELECT store_id, date_trunc('week', hour_close)::DATE AS week_start, ifnull(sum(net_sales), 0) AS net_sales,
+        FROM (SELECT store_id, date_trunc('week', hour_close)::DATE AS week_start,
+                     ifnull(sum(net_sales), 0) AS net_sales,
                      ifnull(sum(cost_with_excise), 0)::DECIMAL(28,4) AS cost_with_excise,
                      ifnull(sum(sample_cost_with_excise), 0)::DECIMAL(28,4) AS sample_cost_with_excise,
                      ifnull(sum(promo_cost_with_excise), 0)::DECIMAL(28,4) AS promo_cost_with_excise
@@ -59,7 +61,8 @@ TAX_LIABILITY_SQL = over_tables("""
 
 CUSTOMER_COHORTS_SQL = over_tables(
     """
-    SELECT store_id, cohort_week, weeks_since, count(*) AS ticket_count, count(DISTINCT customer_id) AS active_customers,
+    SELECT store_id, cohort_week, weeks_since, count(*) AS ticket_count,
+           count(DISTINCT customer_id) AS active_customers,
            cohort_size, count(DISTINCT customer_id) / cohort_size AS retention
     FROM (SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY store_id, cohort_week) AS cohort_size FROM visits)
     GROUP BY store_id, cohort_week, weeks_since, cohort_size""",

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import ColumnOrName
 
+# Rows that come from less input than this fill only a few files, and sorting within those is enough.
+_SMALL_INPUT_BYTES = 512 * 2**20
+
 
 def day_column(time: str, data_type: str) -> str:
     """The stored column that holds the day of column `time`.
@@ -38,4 +41,11 @@ class Layout:
         if self.ordered:
             # The hash lets a range end within a group that is too large for one task.
             return dated.repartitionByRange(*group, F.xxhash64(*rows.columns)).sortWithinPartitions(*group)
-        return dated.hint("rebalance", *group).sortWithinPartitions(*group)
+        spread = dated.hint("rebalance", *group) if _input_bytes(rows) > _SMALL_INPUT_BYTES else dated
+        return spread.sortWithinPartitions(*group)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are computed from. Spark counts an input of unknown size as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(position).computeStats().sizeInBytes() for position in range(inputs.size()))

@@ -13,12 +13,12 @@ from cdcmart.sinks.folder import Folder
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that all executors share and that outlives them.
 
-    Only a local session may leave `spark.checkpoint.dir` unset; it then gets a temporary folder.
+    Only a session on one machine may leave `spark.checkpoint.dir` unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cdcmart-"))
         root = context.getCheckpointDir()

@@ -6,10 +6,9 @@ a reader sees one whole version, a failed write leaves the table as it was, and
 from one version only one wins.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import Self
 
@@ -22,6 +21,7 @@ from cdcmart.operators.rows import union_all
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout, day_column
+from cdcmart.sinks.versions import Part, Version
 
 Audit = Callable[[DataFrame], None]
 
@@ -36,41 +36,6 @@ class WriteConflict(RuntimeError):
     """Another writer published first. Open the table again and redo the write."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """Written rows: their folders and files within the table's folder, and their number."""
-
-    paths: Sequence[str] = ()
-    rows: int = 0
-
-    def __add__(self, other: Self) -> Self:
-        return Part([*self.paths, *other.paths], self.rows + other.rows)
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table holds after one write: the rows of `content` that have none of the `tombstones`.
-
-    added, removed: the rows and the tombstones that the write brought, unless it `replaced_all`.
-    retired_columns: columns that are still in some files but no longer read.
-    notes: for writers that must remember how far they came.
-    """
-
-    columns: dict[str, str] = field(default_factory=dict)
-    content: Part = Part()
-    tombstones: Part = Part()
-    added: Part = Part()
-    removed: Part = Part()
-    replaced_all: bool = False
-    retired_columns: Sequence[str] = ()
-    notes: dict = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        values = json.loads(text)
-        return cls(**values | {name: Part(**values[name]) for name in ("content", "tombstones", "added", "removed")})
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table as of version `number`, which is 0 if it does not exist yet.
@@ -109,7 +74,7 @@ class Table:
         following = replace(self, number=self.number + 1)
         if self.audit:
             self.audit(following.read())
-        if not self.folder.create_document(_entry(following.number), json.dumps(asdict(self.version))):
+        if not self.folder.create_document(_entry(following.number), self.version.to_json()):
             raise WriteConflict(f"{self.folder.path} has changed since version {self.number}")
         return following
 
@@ -157,7 +122,7 @@ class Table:
         return union_all(removed or [self.read_paths([])]), self.read_paths(added)
 
     def read_paths(self, paths: Sequence[str], days: OnDays | None = None) -> DataFrame:
-        """The rows in some of the table's folders and files, tombstones aside. A column that a file lacks is null."""
+        """All rows in some of the table's folders and files, even those with a tombstone. Missing columns are null."""
         columns = self.version.columns
         if not days:
             return self._scan(paths, columns)
@@ -176,17 +141,6 @@ class Table:
         """Write the `places` of stored rows likewise, gathering the few that each task of a large table finds."""
         return self._write(places if self.is_small else places.hint("rebalance", "_file"))
 
-    def expired_files(self, keep: int) -> list[str]:
-        """The files that only versions before the last `keep` need. Removing them is left to the table's owner."""
-        numbers = range(self.number, 0, -1)
-        kept, older = self._files_of(numbers[: max(keep, 1)]), self._files_of(numbers[max(keep, 1) :])
-        return [f"{self.folder.path}/{file}" for file in sorted(older - kept)]
-
-    def _files_of(self, numbers: Iterable[int]) -> set[str]:
-        versions = [self.at(number).version for number in numbers]
-        parts = sum((version.content + version.tombstones + version.removed for version in versions), Part())
-        return {file for path in set(parts.paths) for file in self.folder.parquet_files(path)}
-
     def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
         reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
         return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))

@@ -1,19 +1,21 @@
-"""The ways to change a stored table: merge, replace a part, replace everything, append, compact and restore.
+"""The ways to change a stored table: merge, replace a part, replace everything and append.
 
 Incoming rows are computed and written once; their files join the table as they are. The rows that they
 replace get tombstones, so a few corrections to old days do not make a run rewrite all those days. Every
 write creates a missing table, and gives the table the columns of the incoming rows, matched by name.
 """
 
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.operators.joins import per_key
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
-from cdcmart.sinks.table import MAX_TOMBSTONES, Part, Table, Version, places_of
+from cdcmart.sinks.table import Table, places_of
+from cdcmart.sinks.upkeep import with_few_tombstones
+from cdcmart.sinks.versions import Part, Version
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ def merge(
     new = _staged(table, rows, notes)
     if table.exists and not new.row_count and new.version.columns == table.version.columns:
         return Write("merge", table, table, Part())
-    matches = WithKeys(new.read_paths(new.version.added.paths).select(*keys))
+    incoming = new.read_paths(new.version.added.paths).select(*keys)
+    matches = WithKeys(incoming if new.is_small else per_key(incoming, keys))
     return _publish("merge", table, _with_stored_rows(new, table, matches, within))
 
 
@@ -66,17 +69,6 @@ def append(table: Table, rows: DataFrame, notes: dict | None = None) -> Write:
     return _publish("append", table, _with_stored_rows(_staged(table, rows, notes), table))
 
 
-def compact(table: Table) -> Table:
-    """Write the same rows again in full files, in strict order. Merges leave small files behind."""
-    rewritten = replace(table, layout=replace(table.layout, ordered=True)).stage(table.read())
-    return replace(table, version=Version(table.version.columns, rewritten, notes=table.version.notes)).publish()
-
-
-def restore(table: Table, number: int) -> Table:
-    """Make the rows of an earlier version current again, to undo the writes since. No row is copied."""
-    return replace(table, version=table.at(number).version).draft(replaced_all=True).publish()
-
-
 def _staged(table: Table, rows: DataFrame, notes: dict | None) -> Table:
     """A draft of the table that holds only `rows`."""
     columns = {name.lower(): data_type for name, data_type in rows.dtypes}
@@ -94,45 +86,16 @@ def _with_stored_rows(
     """The draft `new`, together with the `stored` rows outside `outgoing`."""
     if not stored.row_count:
         return new
-    stored = _with_columns(stored, new.version.columns)
-    removed = stored.stage_tombstones(places_of(stored.read_part(outgoing, within))) if outgoing else Part()
+    old = _with_columns(stored, new.version.columns)
+    removed = old.stage_tombstones(places_of(old.read_part(outgoing, within))) if outgoing else Part()
     together = new.draft(
-        content=stored.version.content + new.version.content,
-        tombstones=stored.version.tombstones + removed,
+        content=old.version.content + new.version.content,
+        tombstones=old.version.tombstones + removed,
         removed=removed,
-        retired_columns=stored.version.retired_columns,
+        replaced_all=stored.version.columns != new.version.columns,
+        retired_columns=old.version.retired_columns,
     )
-    allowed = min(MAX_TOMBSTONES, together.row_count)
-    return together if together.version.tombstones.rows <= allowed else _purged(together, allowed // 2)
-
-
-def _purged(table: Table, tombstones_left: int) -> Table:
-    """The same rows with at most `tombstones_left`. The files that have the most are written again, or dropped.
-
-    Only two numbers per file leave the executors.
-    """
-    tombstones = table.read_tombstones()
-    per_file = tombstones.groupBy("_file").count()
-    losses = dict(per_file.collect())
-    tolerated = tombstones_left // len(losses)
-    worn, intact = _paths_apart(table, {name for name, count in losses.items() if count > tolerated})
-    sizes = dict(places_of(table.read_paths(worn)).groupBy("_file").count().collect())
-    with_survivors = [file for file in worn if losses[basename(file)] < sizes[basename(file)]]
-
-    survivors = table.stage(table.draft(content=Part(with_survivors)).read())
-    left = table.stage_tombstones(tombstones.join(per_file.where(F.col("count") <= tolerated), "_file", "left_semi"))
-    return table.draft(content=Part([*intact, *survivors.paths], table.row_count + left.rows), tombstones=left)
-
-
-def _paths_apart(table: Table, file_names: Container[str]) -> tuple[list[str], list[str]]:
-    """The table's files with one of `file_names`, and paths for all others. A folder without any stays whole."""
-    chosen, others = [], []
-    for path in table.version.content.paths:
-        files = table.folder.parquet_files(path)
-        rest = [file for file in files if basename(file) not in file_names]
-        chosen += [file for file in files if basename(file) in file_names]
-        others += [path] if rest == files else rest
-    return chosen, others
+    return with_few_tombstones(together)
 
 
 def _with_columns(table: Table, columns: dict[str, str]) -> Table:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import sums
 from cdcmart.functions.timestamps import hour_of, seconds_between
 from cdcmart.operators.events import RECORD
-from cdcmart.operators.selections import WithKeys, days_of
+from cdcmart.operators.selections import WithKeys, days_of, stores_of
 from cdcmart.operators.sequences import join_spells, short_spells
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.scratch import materialized
@@ -57,7 +57,7 @@ def extend_spells(table: Table, batch: DataFrame, notes: dict) -> None:
     """Work the batch's events into their stores' spells. A late event can join two spells into one."""
     spells = short_spells(batch, "store_id", "sync_date", RUN_INTERVAL)
     if table.exists:
-        spells = spells.union(table.read_part(WithKeys(batch.select("store_id"))))
+        spells = spells.union(table.read_part(stores_of(batch)))
     merge(table, join_spells(spells, "store_id", RUN_INTERVAL).toDF(*_SPELL_COLUMNS), ["store_id"], notes)
 
 

@@ -24,6 +24,7 @@ HOURLY_ACTIVITY_SQL = """
 FEED_SESSIONS_SQL = """
     SELECT store_id, min(sync_date) AS first_sync_date, max(sync_date) AS last_sync_date, count(*) AS event_count
     FROM (SELECT *, count(*) FILTER (pause > INTERVAL 3 HOUR) OVER (PARTITION BY store_id ORDER BY sync_date) AS spell
-          FROM (SELECT store_id, sync_date, sync_date - lag(sync_date) OVER (PARTITION BY store_id ORDER BY sync_date) AS pause
+          FROM (SELECT store_id, sync_date, sync_date - lag(sync_date) OVER (PARTITION BY store_id ORDER BY sync_date)
+              AS pause
                 FROM pos_staging WHERE sync_date IS NOT NULL))
     GROUP BY store_id, spell"""

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.plans.derive import derive
+from cdcmart.plans.derive import derive_one
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.session import build_session
@@ -75,4 +75,4 @@ def sources_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def build(feed: Feed, sources_of: Callable[[Feed], Sources]) -> Callable[[str], DataFrame]:
     """Compute one table from the test's feed."""
-    return lambda name: derive(sources_of(feed), name)[name]
+    return lambda name: derive_one(sources_of(feed), name)

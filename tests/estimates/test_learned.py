@@ -75,12 +75,13 @@ def test_a_void_risk_depends_only_on_the_first_live_event(feed, sources_of):
 
 def test_segments_are_compact_and_hold_the_customers_nearest_to_them(spark, large_dir):
     customers = segments.customer_segments(spark, large_dir).collect()
-    spent = np.maximum(column(customers, "net_sales"), 0)
-    points = np.column_stack([column(customers, "recency_days"), np.log1p(column(customers, "ticket_count")), np.log1p(spent)])
+    recency, tickets, spent = (column(customers, name) for name in ("recency_days", "ticket_count", "net_sales"))
+    points = np.column_stack([recency, np.log1p(tickets), np.log1p(np.maximum(spent, 0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = column(customers, "segment").astype(int)
     assert set(segment) == {0, 1, 2, 3}
-    distances = np.array([np.sum((points - points[segment == number].mean(axis=0)) ** 2, axis=1) for number in range(4)])
+    centres = [points[segment == number].mean(axis=0) for number in range(4)]
+    distances = np.array([np.sum((points - centre) ** 2, axis=1) for centre in centres])
     assert np.mean(distances.argmin(axis=0) == segment) > 0.95
     assert segment.choose(distances).sum() < 0.45 * np.sum(points**2)
 

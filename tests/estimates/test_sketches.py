@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from cdcmart.estimates import sketches
 from cdcmart.functions.timestamps import from_epoch_millis
 from cdcmart.models.sql import over_tables
-from tests.support.compare import assert_matches_sql, by_key, database
+from tests.support.compare import assert_matches_sql, database
 
 DAY_MILLIS = 86_400_000
 
 
 def test_small_customer_counts_are_exact(spark, mixed_dir):
     exact = over_tables("""
-        SELECT store_id, period, CASE WHEN period <> 'all' THEN date_trunc(period, date_close)::DATE END AS period_start,
+        SELECT store_id, period,
+               CASE WHEN period <> 'all' THEN date_trunc(period, date_close)::DATE END AS period_start,
                count(*) AS ticket_count, count(DISTINCT customer_id) AS customer_estimate
         FROM (SELECT *, unnest(['week', 'month', 'all']) AS period FROM base_pos_ticket)
         WHERE customer_id IS NOT NULL AND date_close IS NOT NULL GROUP BY ALL""")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cdcmart.functions.payload import AMOUNT, EPOCH_MILLIS, FLAG, TEXT, Field, with_fields, with_texts
 
@@ -23,7 +24,14 @@ def holding(values):
 
 
 VALUES = {
-    TEXT: {'" a\\n\\u00e9 "': " a\né ", '""': "", "12": "12", "true": "true", '{"b": [1, 2]}': '{"b":[1,2]}', "null": None},
+    TEXT: {
+        '" a\\n\\u00e9 "': " a\né ",
+        '""': "",
+        "12345678901234567890123": "12345678901234567890123",
+        "true": "true",
+        '{"b": [1, 2]}': '{"b":[1,2]}',
+        "null": None,
+    },
     AMOUNT: {
         "3": Decimal("3"),
         '"1.25"': Decimal("1.25"),
@@ -59,7 +67,7 @@ def test_values_convert_exactly(spark, data_type):
 @pytest.mark.parametrize("data_type", UNCONVERTIBLE)
 def test_unconvertible_values_are_recognised(spark, data_type):
     field, bad, good = Field("x", data_type), holding(UNCONVERTIBLE[data_type]), holding(VALUES[data_type])
-    faulty = with_texts(events(spark, [*bad, *good]), [field]).where(field.is_unconvertible())
+    faulty = with_texts(events(spark, [*bad, *good]), [field]).where(field.rejects(F.col("x")))
     assert [row.record_data for row in faulty.collect()] == bad
 
 

@@ -14,7 +14,8 @@ def test_every_table_comes_after_all_that_it_reads():
 
 
 def test_upstream_tables_come_in_dependency_order():
-    assert with_upstream(["customer_first_tx"]) == ["base_pos_ticket", "customer_first_tx_timestamp", "customer_first_tx"]
+    names = with_upstream(["customer_first_tx"])
+    assert names == ["base_pos_ticket", "customer_first_tx_timestamp", "customer_first_tx"]
 
 
 @pytest.mark.parametrize("name", [name for name, model in MODELS.items() if model.layer != "bronze"])

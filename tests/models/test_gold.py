@@ -37,4 +37,5 @@ def test_a_shared_header_id_counts_once_per_pair_of_tax_row_and_cost_row(feed, b
     feed.event(TAX, "1", {"ticket_id": "1", "ticketline_id": "L1", "tax_amount": 1})
     feed.event(UNIT, "U1", {"invoice_line_id": "I1"})
     feed.event(COST, "1", {"invoice_line_id": "I1", "base_cost": 3})
-    assert rows_of(build("hourly_sales"), "ticket_count", "net_sales", "taxes", "base_cost") == multiset([(1, 40, 4, 12)] * 2)
+    figures = rows_of(build("hourly_sales"), "ticket_count", "net_sales", "taxes", "base_cost")
+    assert figures == multiset([(1, 40, 4, 12)] * 2)

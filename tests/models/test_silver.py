@@ -9,7 +9,8 @@ def test_a_line_needs_a_registered_store_and_comes_once_per_header(feed, build):
     feed.event(TICKET, "other key", {"id": "1"})
     feed.event(LINE, "headless", line_of("other key", 5))
     feed.sale("2", february(1), 5, store_id="unregistered")
-    assert rows_of(build("ticketline_sales"), "ticketline_id", "date_close") == multiset([("1", february(1)), ("1", None)])
+    lines = rows_of(build("ticketline_sales"), "ticketline_id", "date_close")
+    assert lines == multiset([("1", february(1)), ("1", None)])
 
 
 def test_flags_come_from_words_anywhere_in_the_description(feed, build):
@@ -32,8 +33,10 @@ def test_net_sales_are_unknown_only_if_a_figure_has_no_value_at_all(feed, build)
 def test_a_tax_of_unknown_kind_counts_only_in_the_total(feed, build):
     feed.sale("1", february(1), 10)
     for amount, is_excise, line in ((1, True, "L1"), (2, False, "L1"), (4, None, "L1"), (8, True, "1")):
-        feed.event(TAX, str(amount), {"ticket_id": "1", "ticketline_id": line, "tax_amount": amount, "is_excise": is_excise})
-    assert by_key(build("ticketline_tax_totals"), "ticket_id", "taxes", "excise_taxes", "sales_taxes") == {"1": (7, 1, 2)}
+        entry = {"ticket_id": "1", "ticketline_id": line, "tax_amount": amount, "is_excise": is_excise}
+        feed.event(TAX, str(amount), entry)
+    totals = by_key(build("ticketline_tax_totals"), "ticket_id", "taxes", "excise_taxes", "sales_taxes")
+    assert totals == {"1": (7, 1, 2)}
 
 
 def test_visits_are_new_returning_or_walk_in(feed, build):

@@ -23,9 +23,11 @@ def test_neighbours_equal_those_of_a_plain_sort(spark):
 
 
 def test_a_span_covers_its_start_but_not_its_end(spark):
-    spans = [("a", february(-70), february(2), "old"), ("a", february(2), february(3), None), ("a", february(3), None, "new")]
+    bounds = [february(-70), february(2), february(3), None]
+    spans = [("a", start, end, value) for start, end, value in zip(bounds, bounds[1:], ["old", None, "new"])]
     expected = {february(-71): None, february(-70): "old", february(-15): "old", february(2): None, february(3): "new"}
-    times = spark.createDataFrame([("a", time) for time in expected] + [("a", None), ("b", february(9))], "k string, t timestamp_ntz")
+    rows = [*(("a", time) for time in expected), ("a", None), ("b", february(9))]
+    times = spark.createDataFrame(rows, "k string, t timestamp_ntz")
     versions = spark.createDataFrame(spans, "k string, valid_from timestamp_ntz, valid_to timestamp_ntz, v string")
     found = with_value_at(times, versions, "k", "t", "v", "found")
     assert by_key(found, "t", "found") == expected | {None: None, february(9): None}
@@ -37,4 +39,5 @@ def test_only_a_pause_longer_than_the_gap_ends_a_spell(spark):
     times = [start, start, start + GAP, start + 2 * GAP, restart, None]
     rows = spark.createDataFrame([("a", time) for time in times] + [("b", start)], "key string, time timestamp_ntz")
     spells = join_spells(short_spells(rows, "key", "time", GAP), "key", GAP)
-    assert rows_of(spells) == multiset([("a", start, start + 2 * GAP, 4), ("a", restart, restart, 1), ("b", start, start, 1)])
+    expected = [("a", start, start + 2 * GAP, 4), ("a", restart, restart, 1), ("b", start, start, 1)]
+    assert rows_of(spells) == multiset(expected)

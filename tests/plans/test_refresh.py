@@ -11,7 +11,8 @@ from tests.support.feeds import february
 
 
 def test_catching_up_ends_where_a_clean_build_does(spark, mixed_dir, loaded):
-    sources, warehouse = Sources.open(spark, mixed_dir), replace(Warehouse.fresh(spark), layout=Layout(rows_per_file=50))
+    sources = Sources.open(spark, mixed_dir)
+    warehouse = replace(Warehouse.fresh(spark), layout=Layout(rows_per_file=50))
     catch_up(warehouse, sources.before(february(29, 2)))
     catch_up(warehouse, sources)
     assert contents(warehouse) == contents(loaded)

@@ -21,10 +21,13 @@ def test_a_first_load_stores_each_table(loaded, mixed_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("scope", "steps"), [(INCREMENTAL_SCOPE, INCREMENTAL_STEPS), (Scope.looking_back(), LOOKBACK_STEPS)], ids=["incr", "lookback"]
+    ("scope", "steps"),
+    [(INCREMENTAL_SCOPE, INCREMENTAL_STEPS), (Scope.looking_back(), LOOKBACK_STEPS)],
+    ids=["incremental", "lookback"],
 )
 def test_skipping_rows_and_files_of_large_tables_changes_no_result(spark, mixed_dir, scope, steps):
-    sources, warehouse = Sources.open(spark, mixed_dir), replace(Warehouse.fresh(spark), layout=Layout(rows_per_file=25))
+    sources = Sources.open(spark, mixed_dir)
+    warehouse = replace(Warehouse.fresh(spark), layout=Layout(rows_per_file=25))
     run(warehouse, sources.before(CUTOFF), "full")
     run(warehouse, sources, scope)
     for name in MODELS:

@@ -26,7 +26,10 @@ def run_on(spark, feed, sources_of):
 
 @pytest.fixture
 def stock_after(run_on):
-    return lambda scope, **options: by_key(run_on("base_inventory", scope, **options), "inventory_id", "quantity_on_hand")
+    def run_and_count(scope, **options):
+        return by_key(run_on("base_inventory", scope, **options), "inventory_id", "quantity_on_hand")
+
+    return run_and_count
 
 
 def count(feed, unit, quantity, day, **columns):
@@ -96,4 +99,5 @@ def test_an_emptied_day_stays_unless_the_window_is_replaced(feed, run_on, replac
     feed.sale("1", february(28), 1, "C1")
     run_on("daily_customer_cnt", "full")
     feed.delete(TICKET, "1", february(29))
-    assert run_on("daily_customer_cnt", INCREMENTAL, replace_window=replace_window, apply_deletes=True).count() == days_left
+    days = run_on("daily_customer_cnt", INCREMENTAL, replace_window=replace_window, apply_deletes=True)
+    assert days.count() == days_left

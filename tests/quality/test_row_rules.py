@@ -10,7 +10,8 @@ def test_each_offending_column_is_named_once_and_in_order(feed, build):
     feed.sale("1", february(1), 5)
     faults = {"ticket_count": F.lit(-1).cast("bigint"), "customer_visit_type": F.lit("New"), "ticket_type": F.lit("")}
     report = build("hourly_sales").withColumns(faults).withColumnRenamed("org_id", "ORG_ID")
-    assert rows_of(validate("hourly_sales", report), "failed_columns") == multiset([("customer_visit_type,ticket_count",)])
+    failures = validate("hourly_sales", report)
+    assert rows_of(failures, "failed_columns") == multiset([("customer_visit_type,ticket_count",)])
 
 
 def test_a_strict_check_fails_and_shows_only_the_first_rows(loaded):

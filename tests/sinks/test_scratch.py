@@ -24,7 +24,7 @@ def test_a_block_removes_its_own_folder_and_no_other(spark):
     assert other.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

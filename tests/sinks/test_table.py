@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.table import Table, WriteConflict
+from cdcmart.sinks.upkeep import expired_files
 from cdcmart.sinks.writes import append, merge, replace_all
 from tests.support.compare import by_key
 
@@ -76,7 +77,7 @@ def test_changes_are_the_rows_that_left_and_entered(table, stores):
 
 def test_expired_files_are_those_that_no_kept_version_needs(table, stores):
     latest = merge(replace_all(table, stores(b=3)).after, stores(b=4), ["store_id"]).after
-    expired = [Path(file) for file in latest.expired_files(keep=2)]
+    expired = [Path(file) for file in expired_files(latest, keep=2)]
     assert [file.name for file in expired] == [Path(file).name for file in table.read().inputFiles()]
     assert all(file.exists() for file in expired)
-    assert latest.expired_files(keep=3) == []
+    assert expired_files(latest, keep=3) == []

@@ -5,7 +5,8 @@ import pytest
 from cdcmart.operators.selections import OfStores, OnDays, WithKeys
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.table import Table
-from cdcmart.sinks.writes import append, compact, merge, replace_all, replace_part, restore
+from cdcmart.sinks.upkeep import compact, restore
+from cdcmart.sinks.writes import append, merge, replace_all, replace_part
 from tests.support.compare import multiset, rows_of
 from tests.support.feeds import february
 

@@ -75,11 +75,12 @@ class Feed:
         self.event(LINE, key, line_of(key, price, id=f"L{key}"), closed, **columns)
 
     def store(self, store_id: str, org_id: str | None = "O001", at: datetime = datetime(2023, 1, 1), **columns) -> None:
-        row = {"id": store_id, "organization_id": org_id, "name": "Shop", "analyticsid": "A1", "__source_ts_ms": millis(at)}
-        self.tables["platform_organization_entity"].append(row | columns)
+        row = {"id": store_id, "organization_id": org_id, "name": "Shop", "analyticsid": "A1"}
+        self.tables["platform_organization_entity"].append(row | {"__source_ts_ms": millis(at)} | columns)
 
     def organisation(self, org_id: str, name: str | None, at: datetime = datetime(2023, 1, 1)) -> None:
-        self.tables["platform_organization_organization"].append({"id": org_id, "name": name, "__source_ts_ms": millis(at)})
+        row = {"id": org_id, "name": name, "__source_ts_ms": millis(at)}
+        self.tables["platform_organization_organization"].append(row)
 
     def request(self, key: str | None, at: datetime = february(1)) -> None:
         requests = self.tables["run_requests"]

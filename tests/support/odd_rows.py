@@ -66,13 +66,13 @@ def _fields(table: str, random: Random) -> dict:
         usual = (random.randrange(-500, 9000) / 100 for _ in range(9 * len(names)))
         return {name: pick(None, 0, "2.5", 1.00005, -7.12345, *(next(usual) for _ in range(9))) for name in names}
 
-    closed = february(random.choice(_DAYS), pick(0, 10), pick(0, 59)) + timedelta(days=pick(*[0] * 15, -366))
+    closed = millis(february(random.choice(_DAYS), pick(0, 10), pick(0, 59)) + timedelta(days=pick(*[0] * 15, -366)))
     goods = {"product_id": some_id("P", 14), "batch_id": pick(None, some_id("B", 6), some_id("IL", 6))}
     return {
         TICKET: {
             "id": some_id(),
-            pick("dateClose", "dateclose", "DATECLOSE"): pick(millis(closed), millis(closed), str(millis(closed)), None),
-            "dateOpen": millis(closed) - pick(0, 60_000),
+            pick("dateClose", "dateclose", "DATECLOSE"): pick(closed, closed, str(closed), None),
+            "dateOpen": closed - pick(0, 60_000),
             "ticket_type": pick("sale", "sale", "sale", "Sale ", None),
             "revenue_source": pick("shop", "shop", "livraison à pied"),
             "ticket_source": pick("till", "web", "", None),
