@@ -29,8 +29,7 @@ SALES_BY_ORG_AT_SALE_TIME_SQL = over_tables(
 TICKET_HISTORY_SQL = over_tables(
     f"""
     SELECT store_id, record_key AS ticket_id, sync_date AS valid_from, valid_to, ended_by_delete, date_close,
-           ticket_type,
-           revenue_source, customer_id, total_price
+           ticket_type, revenue_source, customer_id, total_price
     FROM (SELECT *, {PAYLOAD_COLUMNS["base_pos_ticket"]} FROM spans WHERE live)""",
     spans=f"""
         SELECT *, lead(sync_date) OVER events AS valid_to, (lead(live) OVER events) IS FALSE AS ended_by_delete

@@ -15,6 +15,7 @@ from cdcmart.operators.rows import union_all
 TICKET = ["store_id", "ticket_id"]
 CUSTOMER = ["store_id", "customer_id"]
 UNIT = ["store_id", "unit_id"]
+INVOICE_LINE = ["store_id", "invoice_line_id"]
 
 STORE_ATTRIBUTES = ("org_id", "org_name", "store_name", "store_url", "external_store_id", "analytics_id")
 TICKET_KIND = ("ticket_type", "revenue_source", "ticket_source", "customer_type")
@@ -92,23 +93,27 @@ def build_daily_customer_cnt(base_pos_ticket: DataFrame) -> DataFrame:
     return days.agg(F.count_distinct("customer_id").alias("unique_customer_count"), _last_processed())
 
 
-def build_invoice_line(
-    base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
-) -> DataFrame:
-    """Each supplier cost, once per sale of each stock unit it paid for, and once per unit never sold.
+def sales_of_units(base_inventory: DataFrame, ticketline_sales: DataFrame) -> DataFrame:
+    """Each stock unit with its invoice line, once per sale, or once without a sale if it was never sold.
 
     Sold and unsold units are joined apart, because Spark can split a best-selling unit's lines over
     many tasks in an inner join but not on the optional side of an outer join.
     """
-    units = base_inventory.select("store_id", "invoice_line_id", *named(unit_id="inventory_id"))
-    # Both joins below then start from the same plan, which Spark computes once.
-    units = units.where(F.isnotnull("unit_id"))
-    unit_costs = base_invoice_line_cost.join(units, ["store_id", "invoice_line_id"])
-    sold = unit_costs.join(ticketline_sales.select(*UNIT, *SALE_OF_UNIT), UNIT)
-    unsold = unit_costs.join(per_key(ticketline_sales, UNIT), UNIT, "left_anti")
+    # Without nulls, both joins start from the same plan, which Spark then computes once.
+    units = base_inventory.select(*INVOICE_LINE, *named(unit_id="inventory_id"))
+    units = units.where(F.isnotnull("store_id") & F.isnotnull("unit_id"))
+    sold = units.join(ticketline_sales.select(*UNIT, *SALE_OF_UNIT), UNIT)
+    unsold = units.join(per_key(ticketline_sales, UNIT), UNIT, "left_anti")
     return union_all([sold, unsold])
 
 
+def build_invoice_line(
+    base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
+) -> DataFrame:
+    """Each supplier cost, once per sale of each stock unit it paid for, and once per unit never sold."""
+    return base_invoice_line_cost.join(sales_of_units(base_inventory, ticketline_sales), INVOICE_LINE)
+
+
 def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:
     """Cost of goods per ticket. A store's unsold costs form one row without a ticket."""
     return invoice_line.groupBy(*TICKET, "date_close").agg(
@@ -121,6 +126,14 @@ def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:
     )
 
 
+def invoice_fact_from_summed_costs(
+    base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
+) -> DataFrame:
+    """The same totals where `invoice_line` is not wanted. No invoice line's costs are paired with its sales."""
+    costs = per_key(base_invoice_line_cost, INVOICE_LINE, *sums(*COST_FIGURES), _last_processed())
+    return build_invoice_fact(build_invoice_line(costs, base_inventory, ticketline_sales))
+
+
 def _only_where(condition: Column, amount: str) -> Column:
     return F.when(condition, F.col(amount)).otherwise(0)
 

@@ -126,7 +126,7 @@ TEMPLATES = {
         SELECT store_id, ticket_id, customer_id, date_close, customer_first_ticket_timestamp,
                CASE WHEN date_close = customer_first_ticket_timestamp THEN 'new'
                     WHEN customer_id IS NOT NULL THEN 'returning' ELSE 'walk_in' END AS customer_visit_type,
-                    process_date
+               process_date
         FROM {base_pos_ticket} LEFT JOIN {customer_first_tx_timestamp} USING (store_id, customer_id)""",
     "daily_customer_cnt": """
         SELECT store_id, date_close::DATE AS sale_date, count(DISTINCT customer_id) AS unique_customer_count,

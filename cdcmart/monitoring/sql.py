@@ -18,8 +18,8 @@ STAGE_FILE_AUDIT_SQL = """
            greatest(max(file_row_number), 0) - count(DISTINCT file_row_number) FILTER (file_row_number > 0)
                AS missing_lines,
            max(nth_load) > 1 AS is_reload
-    FROM (SELECT *, rank() OVER (PARTITION BY file_content_key ORDER BY load_date, filename)
-        AS nth_load FROM pos_staging)
+    FROM (SELECT *, rank() OVER (PARTITION BY file_content_key ORDER BY load_date, filename) AS nth_load
+          FROM pos_staging)
     GROUP BY ALL"""
 
 CHANGE_SEQUENCE_ANOMALIES_SQL = f"""

@@ -42,9 +42,10 @@ def latest_events(events: DataFrame, record: Sequence[str], columns: Sequence[st
 def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column) -> DataFrame:
     """`columns` of the latest of all events of each record that has an event for which `touches` holds.
 
-    The history of nearly all other records is dropped at the scan, and the rest by the aggregate.
+    An event captured before such a one cannot be the latest. Nearly all of those, and of other records' events,
+    are dropped at the scan, and the rest by the aggregate.
     """
-    history = maybe_matching(events, events.where(touches).select(*record))
+    history = maybe_matching(events, events.where(touches).select(*record, "sync_date"), since="sync_date")
     records = per_key(history, record, _latest(columns), F.bool_or(touches).alias("is_touched"))
     return records.where("is_touched").select(*record, "latest.*")
 

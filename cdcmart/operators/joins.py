@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import named
+
 # A Bloom filter has at most 2^22 words of 64 bits. With 50 million keys it lets a tenth of other rows pass.
 _LOG_FILTER_WORDS = 22
 
@@ -21,19 +23,28 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return (hashed.groupBy(*group).agg(*aggregates) if aggregates else hashed.select(*group).distinct()).drop("_hash")
 
 
-def maybe_matching(rows: DataFrame, keys: DataFrame, log_words: int = _LOG_FILTER_WORDS) -> DataFrame:
+def maybe_matching(
+    rows: DataFrame, keys: DataFrame, since: str | None = None, log_words: int = _LOG_FILTER_WORDS
+) -> DataFrame:
     """All rows that equal a row of `keys` in its columns, nulls included, and a few others. `rows` are not shuffled.
 
     The keys are folded into a blocked Bloom filter (Putze, Sanders and Singler, 2007). It is safe to broadcast,
-    as it has at most 2^`log_words` rows of two numbers however many keys there are; more keys only let more
-    rows pass. Rows with equal keys pass or fail together, so groups stay whole.
+    as it has at most 2^`log_words` narrow rows however many keys there are; more keys only let more rows
+    pass. Rows with equal keys pass or fail together, so groups stay whole.
+
+    If `since` names a time column, that one need not be equal: a row matches from the key's time on, and null
+    is the latest time. Old rows are then dropped even when there are too many keys for the filter.
     """
-    digest = F.xxhash64(*keys.columns)
+    digest = F.xxhash64(*(column for column in keys.columns if column != since))
     word = F.shiftrightunsigned(digest, 64 - log_words)
     bits = _bit_at(digest).bitwiseOR(_bit_at(F.shiftright(digest, 6)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    summary = {"_bits": F.bit_or(bits)}
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    if since:
+        summary["_since"] = F.min(since)
+        passes &= F.isnull(since) | (F.col(since) >= F.col("_since"))
+    words = keys.groupBy(word.alias("_word")).agg(*named(**summary))
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def _bit_at(position: Column) -> Column:

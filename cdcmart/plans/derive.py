@@ -2,16 +2,18 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.models.catalog import MODELS, with_upstream
+from cdcmart.models.silver import invoice_fact_from_summed_costs
 from cdcmart.plans.ordering import in_dependency_order
 from cdcmart.sinks.scratch import materialize
 from cdcmart.sources.feed import Sources
 
-# Inputs that a single model scans twice.
-_SECOND_SCANS = {"invoice_line": ("ticketline_sales",)}
+# Stands in for `invoice_fact` where `invoice_line` is not asked for.
+_DIRECT_INVOICE_FACT = replace(MODELS["invoice_fact"], build=invoice_fact_from_summed_costs)
 
 
 def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[str, DataFrame]:
@@ -20,17 +22,21 @@ def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[st
     A table with one reader stays part of that reader's plan, so Catalyst prunes its columns and reuses
     its partitioning. A table with several readers, or named in `reused`, is computed only once.
     """
-    needed = with_upstream(names)
-    readers = Counter([*names, *reused])
-    for name in needed:
-        readers.update([*MODELS[name].inputs, *_SECOND_SCANS.get(name, ())])
+    models = {name: MODELS[name] for name in with_upstream(names)}
+    readers = Counter([*names, *reused, *(name for model in models.values() for name in model.inputs)])
+    if "invoice_line" in models:
+        # Sold and unsold stock units each take a scan of the sale lines.
+        readers["ticketline_sales"] += 1
+    if "invoice_fact" in models and "invoice_line" not in names:
+        models["invoice_fact"] = _DIRECT_INVOICE_FACT
+        del models["invoice_line"]
     tables = sources.by_name()
 
     def define(name: str) -> None:
-        rows = MODELS[name].compute(tables)
+        rows = models[name].compute(tables)
         tables[name] = materialize(rows, name) if readers[name] > 1 else rows
 
-    in_dependency_order(sources.spark, needed, define)
+    in_dependency_order(sources.spark, models, define)
     return {name: tables[name] for name in names}
 
 

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import any_of, named, sums, sums_or_zero
+from cdcmart.functions.money import TOTAL, times
 from cdcmart.models.catalog import MODELS
+from cdcmart.models.silver import INVOICE_LINE, sales_of_units
+from cdcmart.operators.joins import per_key
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.derive import tables_from
 from cdcmart.quality.row_rules import KNOWN_VISIT_TYPE, REPORT_ESSENTIALS, count_failures, non_negative, not_null
@@ -78,18 +81,24 @@ def find_key_collisions(hourly_sales: DataFrame) -> DataFrame:
     return totals.where(F.col("row_count") > 1)
 
 
-def find_cost_fanout(invoice_line: DataFrame) -> DataFrame:
-    """The supplier costs that are attributed more than once, and by how much that inflates them."""
-    costs = invoice_line.groupBy("store_id", "invoice_line_cost_id").agg(
-        *named(
-            row_count=F.count("*"),
-            unsold_rows=F.count_if(F.isnull("ticketline_id")),
-            ticket_count=F.count_distinct("ticket_id"),
-            recorded_cost=F.max("cost_with_excise"),
-            attributed_cost=F.sum("cost_with_excise"),
-        )
+def find_cost_fanout(
+    base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
+) -> DataFrame:
+    """The supplier costs that `invoice_line` attributes more than once, and by how much that inflates them.
+
+    All costs of an invoice line fan out alike, so its rows are counted once and never formed.
+    """
+    counts = named(
+        row_count=F.count("*"),
+        unsold_rows=F.count_if(F.isnull("ticketline_id")),
+        ticket_count=F.count_distinct("ticket_id"),
+    )
+    fanouts = per_key(sales_of_units(base_inventory, ticketline_sales), INVOICE_LINE, *counts)
+    attributed_cost = times("cost_with_excise", F.col("row_count")).cast(TOTAL)
+    return base_invoice_line_cost.join(fanouts.where(F.col("row_count") > 1), INVOICE_LINE).select(
+        *("store_id", "invoice_line_cost_id", "row_count", "unsold_rows", "ticket_count"),
+        *named(recorded_cost="cost_with_excise", attributed_cost=attributed_cost),
     )
-    return costs.where(F.col("row_count") > 1)
 
 
 def not_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,4 +123,5 @@ def synth_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the supplier costs that break the unique key of `invoice_line`."""
-    return find_cost_fanout(**tables_from(spark, source_dir, "invoice_line"))
+    inputs = MODELS["invoice_line"].inputs
+    return find_cost_fanout(**tables_from(spark, source_dir, *inputs, reused=["ticketline_sales"]))

@@ -25,6 +25,13 @@ def test_an_overfull_prefilter_still_keeps_all_matches(numbers):
     assert keys_found(maybe_matching(numbers, numbers.where("key < 2000"), log_words=2)) >= set(range(1, 2000))
 
 
+def test_an_overfull_prefilter_still_drops_rows_older_than_all_keys(spark):
+    rows = spark.range(6000).select((F.col("id") % 2000).alias("key"), F.nullif(F.floor(F.col("id") / 2000), F.lit(2)))
+    rows = rows.toDF("key", "time")
+    passed = maybe_matching(rows, rows.where("time = 1"), since="time", log_words=2)
+    assert by_key(passed.groupBy("time").count(), "time", "count") == {1: 2000, None: 2000}
+
+
 def test_per_key_gives_one_row_per_key_and_null_is_a_key(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4)], "key string, value int")
     assert by_key(per_key(rows, ["key"], F.sum("value").alias("total")), "key", "total") == {"a": 3, None: 7}

@@ -6,6 +6,7 @@ from cdcmart.models import sql as model_sql
 from cdcmart.models.catalog import with_upstream
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.streaming import sql, tables
+from cdcmart.streaming.feed import stream_staging
 from tests.support.compare import assert_matches_sql, by_key, contents
 from tests.support.feeds import TICKET, deliver, february
 
@@ -40,6 +41,18 @@ def test_a_table_can_be_added_to_a_stream_that_has_nothing_new(spark, mixed_dir,
     assert_matches_sql(tables.stream_visit_types(spark, mixed_dir, root), model_sql.CUSTOMER_FIRST_TX_SQL, mixed_dir)
 
 
+def test_a_stream_with_an_interval_goes_on_to_later_deliveries(spark, feed, tmp_path, root):
+    warehouse, events = Warehouse(spark, root), stream_staging(spark, feed.write(tmp_path))
+    stream = tables.keep_current(warehouse, events, ["base_pos_ticket"], every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver([feed.event(TICKET, "1", {})], tmp_path)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.table("base_pos_ticket").row_count == 1
+
+
 def test_a_bad_value_fails_the_job_only_until_it_is_corrected(spark, feed, tmp_path, root):
     feed.event(TICKET, "1", {"subtotal": "unavailable"}, february(1))
     source_dir = feed.write(tmp_path)

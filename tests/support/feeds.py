@@ -101,10 +101,12 @@ def line_of(ticket_id: str, price: float, **fields) -> dict:
 
 
 def deliver(events: list[dict], folder: Path) -> None:
-    """Add one file to the staging table in `folder`."""
+    """Add one file to the staging table in `folder`. A running stream sees it only once it is whole."""
     staging = folder / "pos_staging.parquet"
     staging.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow("pos_staging", events), staging / f"{len(list(staging.iterdir())):05d}.parquet")
+    unfinished = staging / "_unfinished"
+    pq.write_table(_arrow("pos_staging", events), unfinished)
+    unfinished.rename(staging / f"{len(list(staging.iterdir())):05d}.parquet")
 
 
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
