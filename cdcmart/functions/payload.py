@@ -46,9 +46,8 @@ class Field:
         name = self.source or self.column
         if not self.any_case:
             return payload[name]
-        spellings = F.map_keys(payload).cast("array<string collate utf8_lcase>")
-        first_spelt = F.get(F.map_values(payload), F.array_position(spellings, name).cast("int") - 1)
-        return F.when(F.map_contains_key(payload, name), payload[name]).otherwise(first_spelt)
+        first_spelling = F.get(F.filter(F.map_keys(payload), lambda key: F.lower(key) == name), 0)
+        return payload[F.when(F.map_contains_key(payload, name), name).otherwise(first_spelling)]
 
     def converted(self, text: Column) -> Column:
         """The typed value of the field's text, null where it does not convert."""
