@@ -48,7 +48,8 @@ def run(
 ) -> RunResult:
     """Bring `tables` up to date for a scope key, and log the run. An invalid key fails before any write.
 
-    An organisation's stores are those that the stored dimension lists when the run starts.
+    An organisation's stores are those that the stored dimension lists when the run starts. So if such a
+    run stops after it has moved a store out of the organisation, that store needs a repair of its own.
     """
     scope = scope if isinstance(scope, Scope) else Scope.of(scope)
     writer = ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
@@ -62,11 +63,15 @@ def run(
         log.info("%s: %s", name, entries[name])
         return write
 
-    writes = in_dependency_order(warehouse.spark, tables, timed_write)
+    try:
+        writes = in_dependency_order(warehouse.spark, tables, timed_write)
+    except Exception:
+        warehouse.log_run(run_id, entries.values(), finished=False)
+        raise
     for name, count in _count_repeated_keys(writes).items():
         log.warning("%s: %d merge keys came more than once; all their rows were kept", name, count)
         entries[name]["repeated_keys"] = count
-    warehouse.log_run(run_id, entries.values())
+    warehouse.log_run(run_id, entries.values(), finished=True)
     return RunResult(run_id, writes)
 
 

@@ -16,7 +16,8 @@ from cdcmart.sinks.table import Table
 
 RUN_LOG_SCHEMA = """
     run_id string, scope_key string, layer string, table_name string, strategy string, rows_before bigint,
-    rows_staged bigint, rows_removed bigint, rows_after bigint, repeated_keys bigint, seconds double
+    rows_staged bigint, rows_removed bigint, rows_after bigint, repeated_keys bigint, seconds double,
+    run_finished boolean
 """
 
 
@@ -68,11 +69,11 @@ class Warehouse:
             if (table := self.table(name)).exists:
                 table.read().createOrReplaceTempView(name)
 
-    def log_run(self, run_id: str, entries: Iterable[dict]) -> None:
-        """Add a run's entries, one per table, to the run log."""
-        lines = (json.dumps({"run_id": run_id, **entry}) for entry in entries)
+    def log_run(self, run_id: str, entries: Iterable[dict], finished: bool) -> None:
+        """Add a run's entries, one per written table, to the run log."""
+        lines = (json.dumps({"run_id": run_id, "run_finished": finished, **entry}) for entry in entries)
         Folder(self.spark, self.root).create_document(f"run_log/{run_id}", "\n".join(lines))
 
     def run_log(self) -> DataFrame:
-        """One row per finished run and table. Run ids sort by time."""
+        """One row per run and table that it wrote. Run ids sort by time."""
         return self.spark.read.schema(RUN_LOG_SCHEMA).json(f"{self.root}/run_log", recursiveFileLookup=True)

@@ -19,6 +19,10 @@ class Folder:
         """The Hadoop path of an entry, or of the folder itself."""
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str = "") -> bool:
+        """Whether an entry, or the folder itself, exists."""
+        return self.file_system.exists(self.at(name))
+
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
         return self.file_system.isFile(self.at())
@@ -28,12 +32,12 @@ class Folder:
         entries = self.file_system.globStatus(self.at(f"{name}/*"))
         return entries[-1].getPath().getName() if entries else None
 
-    def parquet_files(self, name: str) -> list[str]:
-        """The Parquet files in a subfolder, or `name` itself if it is one."""
+    def parquet_files(self, name: str) -> dict[str, int]:
+        """The size of each Parquet file in a subfolder, or of `name` itself if it is one."""
         if name.endswith(".parquet"):
-            return [name]
+            return {name: entry.getLen() for entry in self.file_system.globStatus(self.at(name)) or ()}
         entries = self.file_system.globStatus(self.at(f"{name}/*.parquet"))
-        return [f"{name}/{entry.getPath().getName()}" for entry in entries]
+        return {f"{name}/{entry.getPath().getName()}": entry.getLen() for entry in entries}
 
     def read_document(self, name: str) -> str:
         """The text that `create_document` stored under `name`."""
@@ -57,4 +61,4 @@ class Folder:
             stream.close()
         if not files.exists(target.getParent()):
             files.mkdirs(target.getParent())
-        return files.rename(self.at(draft), target) and not files.exists(self.at(f"{name}/{draft}"))
+        return files.rename(self.at(draft), target) and not self.has(f"{name}/{draft}")

@@ -138,8 +138,8 @@ class Table:
         return self._write(self.layout.arrange(rows))
 
     def stage_tombstones(self, places: DataFrame) -> Part:
-        """Write the `places` of stored rows likewise, gathering the few that each task of a large table finds."""
-        return self._write(places if self.is_small else places.hint("rebalance", "_file"))
+        """Write the `places` of stored rows likewise, gathering the few that each task finds."""
+        return self._write(places.hint("rebalance", "_file"))
 
     def _scan(self, paths: Sequence[str], columns: dict[str, str]) -> DataFrame:
         reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))

@@ -1,18 +1,22 @@
 """Keeping a stored table cheap to read, and going back to an earlier version."""
 
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from posixpath import basename
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cdcmart.sinks.table import MAX_TOMBSTONES, Table, places_of
 from cdcmart.sinks.versions import Part, Version
 
+# Every write adds a few files. Once in this many versions, those below this size are joined.
+TIDY_EVERY = 16
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 def compact(table: Table) -> Table:
-    """Write the same rows again in full files, in strict order. Merges leave small files behind."""
-    rewritten = replace(table, layout=replace(table.layout, ordered=True)).stage(table.read())
+    """Write all rows again in full files, in strict order and without tombstones."""
+    rewritten = _stage_in_order(table, table.read())
     return replace(table, version=Version(table.version.columns, rewritten, notes=table.version.notes)).publish()
 
 
@@ -21,25 +25,28 @@ def restore(table: Table, number: int) -> Table:
     return replace(table, version=table.at(number).version).draft(replaced_all=True).publish()
 
 
-def with_few_tombstones(table: Table) -> Table:
-    """A draft of the same rows, with no more tombstones than rows and few enough of them to broadcast.
+def tidied(table: Table) -> Table:
+    """A draft of the same rows, with few enough tombstones to broadcast and not too many small files.
 
-    Beyond that, the files that have the most are written again without those rows, or dropped if they
-    have no others, until at most half as many are left. Only two numbers per file leave the executors.
+    If a table has more tombstones than that or than rows, the files that have the most are written again
+    until at most half as many are left. Only two numbers per file leave the executors.
     """
-    allowed = min(MAX_TOMBSTONES, table.row_count)
-    if table.version.tombstones.rows <= allowed:
+    allowed, is_due = min(MAX_TOMBSTONES, table.row_count), table.number % TIDY_EVERY == 0
+    if table.version.tombstones.rows <= allowed and not is_due:
         return table
-    tombstones = table.read_tombstones()
-    per_file = tombstones.groupBy("_file").count()
-    losses = dict(per_file.collect())
-    tolerated = allowed // 2 // len(losses)
-    worn, intact = _paths_apart(table, {name for name, count in losses.items() if count > tolerated})
-    sizes = dict(places_of(table.read_paths(worn)).groupBy("_file").count().collect())
-    with_survivors = [file for file in worn if losses[basename(file)] < sizes[basename(file)]]
-
-    survivors = table.stage(table.draft(content=Part(with_survivors)).read())
-    left = table.stage_tombstones(tombstones.join(per_file.where(F.col("count") <= tolerated), "_file", "left_semi"))
+    losses = _rows_per_file(table.read_tombstones())
+    tolerated = allowed // 2 // max(len(losses), 1)
+
+    def is_worn(file: str, size: int) -> bool:
+        return losses.get(basename(file), 0) > tolerated or (is_due and size < _SMALL_FILE_BYTES)
+
+    worn, intact = _paths_apart(table, is_worn)
+    sizes = _rows_per_file(places_of(table.read_paths(worn)))
+    with_survivors = [file for file in worn if losses.get(basename(file), 0) < sizes.get(basename(file), 0)]
+    survivors = _stage_in_order(table, table.draft(content=Part(with_survivors)).read())
+
+    rewritten = table.spark.createDataFrame([(name,) for name in sizes], "_file string")
+    left = table.stage_tombstones(table.read_tombstones().join(rewritten, "_file", "left_anti"))
     return table.draft(content=Part([*intact, *survivors.paths], table.row_count + left.rows), tombstones=left)
 
 
@@ -58,12 +65,19 @@ def _files_of(table: Table, numbers: Iterable[int]) -> set[str]:
     return {file for path in paths for file in table.folder.parquet_files(path)}
 
 
-def _paths_apart(table: Table, file_names: Container[str]) -> tuple[list[str], list[str]]:
-    """The table's files with one of `file_names`, and paths for all others. A folder without any stays whole."""
-    chosen, others = [], []
+def _stage_in_order(table: Table, rows: DataFrame) -> Part:
+    return replace(table, layout=replace(table.layout, ordered=True)).stage(rows)
+
+
+def _rows_per_file(places: DataFrame) -> dict[str, int]:
+    return dict(places.groupBy("_file").count().collect())
+
+
+def _paths_apart(table: Table, is_chosen: Callable[[str, int], bool]) -> tuple[list[str], list[str]]:
+    """The table's files that are chosen by name and size, and paths for the rest. A folder without any stays whole."""
+    chosen, rest = [], []
     for path in table.version.content.paths:
-        files = table.folder.parquet_files(path)
-        rest = [file for file in files if basename(file) not in file_names]
-        chosen += [file for file in files if basename(file) in file_names]
-        others += [path] if rest == files else rest
-    return chosen, others
+        verdicts = {file: is_chosen(file, size) for file, size in table.folder.parquet_files(path).items()}
+        chosen += [file for file, verdict in verdicts.items() if verdict]
+        rest += [file for file, verdict in verdicts.items() if not verdict] if any(verdicts.values()) else [path]
+    return chosen, rest

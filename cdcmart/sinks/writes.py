@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cdcmart.operators.joins import per_key
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.table import Table, places_of
-from cdcmart.sinks.upkeep import with_few_tombstones
+from cdcmart.sinks.upkeep import tidied
 from cdcmart.sinks.versions import Part, Version
 
 
@@ -95,7 +95,7 @@ def _with_stored_rows(
         replaced_all=stored.version.columns != new.version.columns,
         retired_columns=old.version.retired_columns,
     )
-    return with_few_tombstones(together)
+    return tidied(together)
 
 
 def _with_columns(table: Table, columns: dict[str, str]) -> Table:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdcmart.sinks.folder import Folder
 from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, read_staging, source_path
 
 
@@ -14,13 +15,17 @@ def load_deliveries(
     counts exactly once however often this is stopped or repeated. A line that does not fit the declared
     schema fails the load. The table has a folder per `table_name`, so each base table scans only its own share.
     """
+    staging = Folder(spark, source_path(source_dir, "pos_staging"))
+    # Once a stream has written to a folder, Spark reads only the files that the stream has listed there.
+    if staging.has() and not staging.has("_spark_metadata"):
+        raise FileExistsError(f"{staging.path} was not made by this loader, and a load would hide its rows")
     reader = event_stream_reader(spark, files_per_batch)
     load = (
         reader.json(landing_dir, mode="FAILFAST", recursiveFileLookup=True)
         .writeStream.partitionBy("table_name")
         .option("checkpointLocation", f"{source_dir}/_loaded_files")
         .trigger(availableNow=True)
-        .start(source_path(source_dir, "pos_staging"), format="parquet")
+        .start(staging.path, format="parquet")
     )
     load.awaitTermination()
     # Spark reads the folder of the empty name as null, which a table name never is.

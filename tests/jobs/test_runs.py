@@ -1,8 +1,12 @@
+from datetime import timedelta
+
 import pytest
 
+from cdcmart.defaults import CUTOFF
 from cdcmart.jobs import runs, sql
 from tests.support.compare import assert_matches_sql, multiset, rows_of
-from tests.support.feeds import LINE, TICKET, february, line_of
+from tests.support.feeds import LINE, TICKET, Feed, february, line_of
+from tests.support.replay import BruteForceWarehouse
 
 STATEMENTS = {
     runs.warehouse_first_load: sql.WAREHOUSE_FIRST_LOAD_SQL,
@@ -26,6 +30,17 @@ def test_write_metrics_match_their_sql(spark, mixed_dir):
     assert_matches_sql(metrics.where("seconds > 0").drop("seconds"), sql.RUN_WRITE_COUNTS_SQL, mixed_dir)
 
 
+def test_a_queue_of_all_six_kinds_ends_as_brute_force_does(spark, mixed_dir, tmp_path):
+    keys = ("full", "range:2024-02-26:6", "org:O001", "daily:2024-02-29", "store:moved", "incr:2024-02-29")
+    feed, expected = Feed.read(mixed_dir), BruteForceWarehouse(mixed_dir, CUTOFF)
+    feed.tables["run_requests"].clear()
+    for number, key in enumerate(keys, start=1):
+        moment = CUTOFF + number * timedelta(hours=8)
+        feed.request(key, moment)
+        expected.run(key, moment)
+    assert rows_of(runs.queued_runs(spark, feed.write(tmp_path))) == multiset(expected.read("hourly_sales"))
+
+
 def test_queued_runs_go_in_order_and_each_sees_only_its_own_past(spark, feed, tmp_path, caplog):
     feed.sale("voided", february(1), 1)
     feed.request("full", february(27))

@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE
 from cdcmart.jobs.sql import INCREMENTAL_STEPS, LOOKBACK_STEPS
@@ -67,6 +68,14 @@ def test_the_run_log_shows_counts_and_repeated_keys(spark, feed, sources_of):
     }
 
 
+def test_a_failed_run_logs_the_tables_that_it_did_write(spark, feed, sources_of):
+    feed.event(TICKET, "1", {"subtotal": "unavailable"})
+    warehouse = Warehouse.fresh(spark)
+    with pytest.raises(PySparkException, match="cannot read subtotal"):
+        run(warehouse, sources_of(feed), "full", ["tenant_stores", "base_pos_ticket", "daily_customer_cnt"])
+    assert by_key(warehouse.run_log(), "table_name", "run_finished") == {"tenant_stores": False}
+
+
 def test_a_write_that_another_run_overtakes_starts_over(spark, feed, sources_of):
     feed.event(TICKET, "1", {})
     feed.event(TICKET, "1", {}, store_id="S0002")

@@ -46,6 +46,12 @@ def test_a_line_that_does_not_fit_the_schema_fails_the_load(load):
         load("broken.json", ['{"file_row_number": "first"}'])
 
 
+def test_a_staging_table_of_other_origin_is_left_alone(load, feed, tmp_path):
+    feed.write(tmp_path / "sources")
+    with pytest.raises(FileExistsError):
+        load("first.json", [])
+
+
 def test_the_loaded_table_feeds_a_stream(spark, load, feed, tmp_path):
     for day, ticket_type in ((1, "sale"), (2, "refund")):
         load(f"{day}.json", as_lines([feed.event(TICKET, "1", {"ticket_type": ticket_type}, february(day))]))

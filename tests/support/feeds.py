@@ -89,6 +89,9 @@ class Feed:
     def write(self, folder: Path) -> str:
         """Write the sources. The staging table is a folder, to which `deliver` can add files."""
         deliver(self.events, folder)
+        return self.write_all_but_events(folder)
+
+    def write_all_but_events(self, folder: Path) -> str:
         for name in SCHEMAS.keys() - {"pos_staging"}:
             pq.write_table(_arrow(name, self.tables[name]), folder / f"{name}.parquet")
         return str(folder)
