@@ -12,6 +12,7 @@ from cdcmart.defaults import INCREMENTAL_SCOPE, PREVIOUS_RUN, STORE_SCOPE
 from cdcmart.functions.columns import named, sums_or_zero
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
+from cdcmart.session import with_settings
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
@@ -82,7 +83,9 @@ def recording_events(spark: SparkSession) -> Iterator[str]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield folder.path
+        # Vectored reads happen on other threads, whose bytes are missing from a task's metrics.
+        with with_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            yield folder.path
     finally:
         context.listenerBus().waitUntilEmpty(600_000)
         context.removeSparkListener(listener)

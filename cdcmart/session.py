@@ -1,5 +1,8 @@
 """Spark sessions for the warehouse."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings that the jobs count on. Each can be changed in a running session.
@@ -36,3 +39,19 @@ def apply_job_settings(spark: SparkSession) -> None:
     for name, value in JOB_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

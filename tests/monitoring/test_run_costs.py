@@ -1,3 +1,5 @@
+import pytest
+
 from cdcmart.defaults import INCREMENTAL_SCOPE, STORE_SCOPE
 from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events, run_cost_report
 from tests.support.compare import by_key
@@ -14,6 +16,14 @@ def test_only_the_labelled_jobs_are_counted_and_exactly(spark, tmp_path):
     assert costs == {"writing": (1000, 1000), "reading": (1000, 0)}
 
 
+def test_reading_a_file_counts_its_bytes(spark, tmp_path):
+    spark.range(200_000, numPartitions=1).write.parquet(str(tmp_path / "numbers"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("numbers/*.parquet"))
+    with recording_events(spark) as event_log, labelled(spark, "reading"):
+        spark.read.parquet(str(tmp_path / "numbers")).groupBy().sum().collect()
+    assert costs_per_run(spark, event_log).first().bytes_read == pytest.approx(size, rel=0.1)
+
+
 def test_scoped_runs_write_less_than_a_full_one(spark, data_dir):
     costs = {row.run: row for row in run_cost_report(spark, str(data_dir / "sf0.01")).collect()}
     assert costs.keys() == {"first load", INCREMENTAL_SCOPE, STORE_SCOPE, "full"}

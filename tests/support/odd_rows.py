@@ -4,12 +4,12 @@ Ids and times come from small pools, so that ties, shared ids, orphans and fan-o
 """
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, Feed, february, millis
 
-_STORES = ("S0001", "S0001", "S0002", "S0005", "moved", "closed", "joined", "it's unregistered")
+_STORES = ("S0001", "S0001", "S0002", "S0005", "moved", "closed", "joined", "it's unregistered", "")
 _DAYS = (-29, -10, -1, 1, 9, 19, 20, 23, 26, 26, 27, 27, 28, 28, 29)
 _BROKEN_PAYLOADS = (None, "", "{}", "null", "[1]", '"text"', '{"id": "1", "amo', '{"id": "1"} and more')
 _TYPED_KEYS = (
@@ -18,6 +18,16 @@ _TYPED_KEYS = (
     *("store:", "store: ", "store:a:b", "store:moved", "org:O002", "org:nobody", "year:2024"),
 )
 
+# Values that nothing rules out, although no sound feed would hold them.
+_EXTREMES = {
+    "sync_date": (datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2031, 3, 9, 2, 30)),
+    "process_date": (february(26, 23, 59), datetime(1500, 3, 1), datetime(2031, 1, 1)),
+    "load_date": (datetime(1999, 12, 31), february(28, 0)),
+    "debezium_op": ("D", "", "t"),
+    "record_key": ("", "\uffff", "\U0001f600"),
+    "filename": ("", "\uffff", "\U0001f600"),
+}
+
 
 def add_odd_rows(feed: Feed, seed: int, events: int = 1500) -> Feed:
     """Add odd events, stores, organisations and requests to `feed`."""
@@ -44,6 +54,9 @@ def _add_event(feed: Feed, random: Random) -> None:
         "file_content_key": f"content-{random.randrange(150)}",
     }
     columns |= {column: None for column in ("sync_date", "process_date", "database_name") if random.random() < 0.04}
+    columns |= {column: random.choice(values) for column, values in _EXTREMES.items() if random.random() < 0.03}
+    if random.random() < 0.03:
+        columns["file_row_number"] = -len(feed.events)
     payload = json.dumps({name: value for name, value in _fields(table, random).items() if random.random() > 0.04})
     if random.random() < 0.05:
         payload = random.choice(_BROKEN_PAYLOADS)
@@ -114,6 +127,7 @@ def _add_stores(feed: Feed) -> None:
     feed.store("S0005", None, analyticsid=None, internal_ids='[{"source": "storeUrl", "sourceId": "cut')
     for day, org_id in ((-40, "O002"), (9, "O001"), (10, "O001"), (28, "unknown")):
         feed.store("moved", org_id, february(day, 10))
+    feed.store("", "", datetime(1969, 7, 20))
     feed.store("closed", at=february(19))
     feed.store("closed", at=february(29), __deleted=True)
     feed.store("joined", at=february(28, 0), internal_ids='{"source": "storeUrl", "sourceId": "no array"}')

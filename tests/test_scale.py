@@ -10,6 +10,7 @@ from cdcmart.plans.derive import derive_one
 from cdcmart.plans.inputs import inputs_for_days
 from cdcmart.plans.scope import Scope
 from cdcmart.quality.declared import cost_fanout
+from cdcmart.session import with_settings
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key
 from tests.support.feeds import COST, UNIT
@@ -33,11 +34,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def as_if_large(spark):
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
+    with with_settings(spark, AS_IF_LARGE):
+        yield
 
 
 def with_hot_row(rows, own_id, copies=40_000):
