@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
+from cdcmart.session import ship_package
 from cdcmart.sinks.scratch import materialize
 
 # The most edges that one task labels in memory.
@@ -34,6 +35,16 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     return labels
 
 
+def component_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For a graph that one task holds, with an edge from each `a` to its `b`: the least node that each node reaches."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the least hash."""
     ends = (F.struct(*named(rank=F.xxhash64(end, F.lit(seed)), node=end)) for end in ("a", "b"))
@@ -51,12 +62,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _label_small_graphs(edges: DataFrame) -> DataFrame:
     def label(graph: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]))
-        a, b = np.split(codes, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = component_roots(*np.split(codes, 2), len(nodes))
         return pd.DataFrame({"graph": graph["graph"].iloc[0], "node": nodes, "component": nodes[root]})
 
+    ship_package(edges.sparkSession.sparkContext)
     return edges.groupBy("graph").applyInPandas(label, "graph string, node string, component string")
