@@ -6,10 +6,10 @@ losing a match. Consecutive windows with one anchor travel together as a *piece*
 
 1. Texts are cut into pieces, of which only hashes and positions are shuffled. Equal pieces are totalled before
    the shuffle, and the first stands for all, so a passage with a billion copies is sorted once.
-2. Only pieces that share their anchor with a different piece fetch their bytes. Their suffixes are sorted, and
-   a window is *fresh* if its longest previous factor is shorter than itself.
+2. Only pieces that share their anchor with a different piece, or may repeat themselves, fetch their bytes. Their
+   suffixes are sorted, and a window is *fresh* if its longest previous factor is shorter than itself.
 3. The pieces of an anchor with too many windows for one sort are cut again, by longer substrings. In the last
-   pass an anchor is a whole window, which cannot be crowded.
+   pass a piece is a single window and its own anchor, so that totalling equal pieces settles it.
 4. What the other windows of a document cover is removed.
 """
 
@@ -102,9 +102,11 @@ def _fresh_windows(texts: DataFrame, length: int, keep_first: bool, max_load: in
         pieces = _distinct_pieces(texts, length, choices, store)
         alone = F.col("load").isNull()
         yield pieces.where(alone & (F.lit(keep_first) | (F.col("copies") == 1))).select(*KEY, "start", "windows")
+        if choices == 1:
+            return
 
         contested = store(_with_bytes(pieces.where(~alone), texts, length), "contested-pieces")
-        crowded = F.lit(choices > 1) & (F.col("load") > max_load)
+        crowded = F.col("load") > max_load
         n_windows, any_crowded = contested.agg(F.sum(F.when(~crowded, F.col("windows"))), F.bool_or(crowded)).first()
         if n_windows:
             group = F.pmod(F.xxhash64("anchor"), F.lit(n_windows // _WINDOWS_PER_GROUP + 1))
@@ -116,38 +118,47 @@ def _fresh_windows(texts: DataFrame, length: int, keep_first: bool, max_load: in
 
 
 def _distinct_pieces(texts: DataFrame, length: int, choices: int, store: Store) -> DataFrame:
-    """The first of each set of equal pieces. `load` counts its anchor's windows, and is null if it is alone there."""
-    pieces = map_batches(texts, partial(_cut_batch, length=length, choices=choices), f"{_PIECE}, origin long, digest long")
-    totals = named(first=F.min(F.struct(*KEY, "start", "windows", "origin")), copies=F.sum("copies"))
+    """The first of each set of equal pieces. `load` counts its anchor's windows, and is null if none can match."""
+    cut = partial(_cut_batch, length=length, choices=choices)
+    pieces = map_batches(texts, cut, f"{_PIECE}, origin long, digest long, echoes boolean")
+    totals = named(first=F.min(F.struct(*KEY, "start", "windows", "origin", "echoes")), copies=F.sum("copies"))
     distinct = store(pieces.groupBy("anchor", "digest").agg(*totals).select("first.*", "anchor", "copies"), "pieces")
-    anchors = distinct.groupBy("anchor").agg(*named(load=F.sum("windows"), pieces=F.count("*")))
-    return store(distinct.join(anchors.where("pieces > 1").drop("pieces"), "anchor", "left"), "weighed-pieces")
+    if choices == 1:
+        return distinct.withColumn("load", F.lit(None).cast("long"))
+    load = F.when((F.count("*") > 1) | F.bool_or("echoes"), F.sum("windows"))
+    contested = distinct.groupBy("anchor").agg(load.alias("load")).where("load IS NOT NULL")
+    return store(distinct.join(contested, "anchor", "left"), "weighed-pieces")
 
 
 def _cut_batch(texts: pa.RecordBatch, length: int, choices: int) -> Iterator[pa.RecordBatch]:
     done = 0
     for chunk in utf8_chunks(texts["data"]):
         pieces = [(row, *piece) for row, data in enumerate(chunk, done) for piece in _cut(data, length, choices)]
-        rows, starts, windows, anchors, digests = np.array(pieces, np.uint64).view(np.int64).T
+        rows, starts, windows, anchors, digests, echoes = np.array(pieces, np.uint64).view(np.int64).T
         doc, variant, copies, origin = (texts[name].to_numpy()[rows] for name in (*KEY, "copies", "origin"))
         yield pa.record_batch(
-            [doc, variant, origin + starts, windows, anchors, copies, origin, digests],
-            names=[*KEY, "start", "windows", "anchor", "copies", "origin", "digest"],
+            [doc, variant, origin + starts, windows, anchors, copies, origin, digests, echoes > 0],
+            names=[*KEY, "start", "windows", "anchor", "copies", "origin", "digest", "echoes"],
         )
         done += len(chunk)
 
 
-def _cut(data: bytes, length: int, choices: int) -> Iterator[tuple[int, int, int, int]]:
-    """Yield the start, number of windows, anchor and digest of each piece of a text."""
+def _cut(data: bytes, length: int, choices: int) -> Iterator[tuple[int, int, int, int, bool]]:
+    """Yield the start, number of windows, anchor and digest of each piece of a text, and whether it echoes.
+
+    A piece echoes if the bytes that all its windows share come again later in it. Only then can two be equal.
+    """
     for offset in range(0, len(data) - length + 1, _MAX_PIECE_WINDOWS):
         part = data[offset : offset + _MAX_PIECE_WINDOWS + length - 1]
         anchors, seen = byte_window_hashes(part, length - choices + 1), 1
         while seen < choices:
             step = min(seen, choices - seen)
             anchors, seen = np.minimum(anchors[:-step], anchors[step:]), seen + step
-        bounds = run_bounds(anchors)
+        bounds = run_bounds(anchors) if choices > 1 else np.arange(len(anchors) + 1)
         for (first, last), anchor in zip(pairwise(bounds.tolist()), anchors[bounds[:-1]].tolist()):
-            yield offset + first, last - first, anchor, xxhash.xxh3_64_intdigest(part[first : last + length - 1])
+            piece, windows = part[first : last + length - 1], last - first
+            echoes = piece.find(piece[windows - 1 : length], windows) >= 0
+            yield offset + first, windows, anchor, xxhash.xxh3_64_intdigest(piece), echoes
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -197,14 +208,15 @@ def _fresh_runs(pieces: pa.Table, length: int, keep_first: bool) -> pa.Table:
     is_fresh = fresh[bounds[:-1]]
     first = bounds[:-1][is_fresh]
     doc, variant, start = (pieces[name].to_numpy()[piece[first]] for name in (*KEY, "start"))
-    return pa.table({"doc": doc, "variant": variant, "start": start + offset[first], "windows": np.diff(bounds)[is_fresh]})
+    return pa.table([doc, variant, start + offset[first], np.diff(bounds)[is_fresh]], [*KEY, "start", "windows"])
 
 
 def _spans_between(fresh: DataFrame, length: int) -> DataFrame:
     """For each document, the merged bytes of the windows that lie between its runs of fresh ones."""
     in_order = Window.partitionBy(*KEY).orderBy("start")
     after_last_run = F.lag(F.col("start") + F.col("windows"), 1, 0).over(in_order)
-    gaps = fresh.withColumn("first", after_last_run).where("first < start").withColumn("end", F.col("start") + length - 1)
+    gaps = fresh.withColumn("first", after_last_run).where("first < start")
+    gaps = gaps.withColumn("end", F.col("start") + length - 1)
     opens_span = (F.col("first") > F.lag("end", 1, -1).over(in_order)).cast("int")
     numbered = gaps.withColumn("span", F.sum(opens_span).over(in_order))
     spans = numbered.groupBy(*KEY, "span").agg(*named(start=F.min("first"), end=F.max("end")))
