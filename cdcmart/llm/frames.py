@@ -71,7 +71,9 @@ def arrow_function(function: Callable[..., pa.Array], return_type: str) -> Calla
     return F.arrow_udf(function, return_type).asNondeterministic()
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
     """The rows that `function` yields for each batch of `rows`."""
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,7 +159,9 @@ class _Tokens:
         return np.add.reduceat(values * self.predicted, self._first_places)
 
 
-def _count(batch: pa.RecordBatch, order: int, n: int, grams: HashArrays, above: Level | None) -> Iterator[pa.RecordBatch]:
+def _count(
+    batch: pa.RecordBatch, order: int, n: int, grams: HashArrays, above: Level | None
+) -> Iterator[pa.RecordBatch]:
     for texts in utf8_chunks(batch[0], _CHUNK_BYTES):
         tokens = _Tokens(texts, order)
         amounts = [tokens.predicted]
