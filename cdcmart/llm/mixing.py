@@ -13,7 +13,6 @@ from cdcmart.functions.columns import named, or_zero
 from cdcmart.llm.frames import KEY, NO_ID, document_key, read_table, steps, text_function, unwrapped, wrapped
 from cdcmart.llm.knapsack import fit_budget
 from cdcmart.llm.texts import Words
-from cdcmart.operators.joins import per_key
 from cdcmart.sinks.scratch import materialize
 
 # The standard mix: the weights that sources get in turn, its size against the corpus, and the most repeats.
