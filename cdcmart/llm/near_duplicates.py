@@ -101,7 +101,8 @@ def _classes_of_texts(texts: DataFrame, found: DataFrame, store: Store) -> DataF
     classes = linked.drop("first").join(class_firsts, "component")
     facts = texts.select("digest", "first", "copies").join(classes, "digest", "left")
     first, n_links = F.coalesce("class_first", "first"), F.col("copies") - 1 + or_zero("links")
-    return per_key(facts, ["digest"], *named(first=F.min(first), n_links=F.min(n_links)))
+    # Only a stored table lets Spark split a huge group of copies in the join that follows.
+    return store(facts.select("digest", *named(first=first, n_links=n_links)).where("n_links > 0"), "classes")
 
 
 def _signatures(texts: list[bytes], forest: Forest) -> pa.Array:
