@@ -22,9 +22,10 @@ def minus(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def times(amount: ColumnOrName, count: Column) -> Column:
-    """The sum of `count` copies of `amount`."""
-    amount = as_column(amount)
-    return F.when(count == 1, amount.cast(EXACT)).otherwise(amount.cast("decimal(24,8)") * count.cast("decimal(13,0)"))
+    """The sum of `count` copies of `amount`. Its whole and its fractional part each leave room for any count."""
+    amount, copies = _with_room_to_carry(amount), count.cast("decimal(19,0)")
+    product = plus(F.floor(amount) * copies, F.pmod(amount, F.lit(1)) * copies)
+    return F.when(count == 1, amount.cast(EXACT)).otherwise(product)
 
 
 def _with_room_to_carry(amount: ColumnOrName) -> Column:

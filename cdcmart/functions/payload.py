@@ -1,16 +1,17 @@
 """Typed columns from the JSON payload of a change event.
 
-A payload is parsed once, into a map of texts that keeps its fields in written order and its numbers exact.
+A payload is parsed once, into a map of texts that keeps its fields in written order and its numbers as written.
 Missing fields, JSON nulls and payloads that are not one whole JSON object all read as null.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import ColumnOrName, any_of, as_column, look_up
+from cdcmart.functions.columns import ColumnOrName, any_of, look_up
 from cdcmart.functions.timestamps import from_epoch_millis
 
 TEXT = "string"
@@ -19,13 +20,18 @@ RATE = "decimal(10,6)"
 FLAG = "boolean"
 EPOCH_MILLIS = "timestamp_ntz"
 
-# Any number of milliseconds with this many digits fits a timestamp. Microseconds sent by mistake have more.
-_MILLIS = "decimal(15,0)"
+# A timestamp is a 64-bit number of microseconds.
+_MAX_MILLIS = 2**63 // 1000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A decimal point with eight digits on either side. Shorter numbers survive the way through a double.
-_LONG_NUMBER = r"\.(?:\d{8}|(?<=\d{8}\.))"
+# A JSON string, a JSON number that is not a plain integer, and all text up to the next field that holds such a one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_UP_TO_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+
+# Follows a text that is parsed. No payload can know it.
+_END_MARK = uuid.uuid4().hex[-12:]
 
 
 @dataclass(frozen=True)
@@ -41,20 +47,25 @@ class Field:
     source: str | None = None
     any_case: bool = False
 
-    def text_in(self, payload: Column) -> Column:
-        """The field as text: strings untouched, other values as compact JSON."""
+    def name_in(self, payload: Column) -> Column:
+        """The field's name as the payload spells it."""
         name = self.source or self.column
         if not self.any_case:
-            return payload[name]
+            return F.lit(name)
         first_spelling = F.get(F.filter(F.map_keys(payload), lambda key: F.lower(key) == name), 0)
-        return payload[F.when(F.map_contains_key(payload, name), name).otherwise(first_spelling)]
+        return F.when(F.map_contains_key(payload, name), name).otherwise(first_spelling)
+
+    def text_in(self, payload: Column) -> Column:
+        """The field's text in a map that `with_payload` made."""
+        return payload[self.name_in(payload)]
 
     def converted(self, text: Column) -> Column:
         """The typed value of the field's text, null where it does not convert."""
         if self.data_type == FLAG:
             return look_up(F.lower(text), {"true": True, "false": False})
         if self.data_type == EPOCH_MILLIS:
-            return from_epoch_millis(text.try_cast(_MILLIS).cast("bigint"))
+            millis = text.try_cast("decimal(18,0)").cast("bigint")
+            return from_epoch_millis(F.when(F.abs(millis) <= _MAX_MILLIS, millis))
         return text.try_cast(self.data_type)
 
     def rejects(self, text: Column) -> Column:
@@ -63,36 +74,39 @@ class Field:
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
-    """Add column `name`: `text` read as `data_type`, or null unless it is exactly one such JSON value."""
-    return _with_unwrapped(rows, name, _read_wrapped(text, data_type))
+    """Add column `name`: `text` read as the map or array `data_type`, or null unless it is exactly one such value.
+
+    Spark stops reading after the first value. So the text is read as the first element of an array, and is
+    whole only if the second and last is the end mark.
+    """
+    mark = f'["{_END_MARK}"]' if data_type.startswith("array") else f'{{"{_END_MARK}":null}}'
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{data_type}>", _STRICT_JSON)
+    is_whole = (F.size(name) == 2) & F.get(name, 1).cast("string").contains(_END_MARK)
+    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
+    return rows.withColumn(name, both).withColumn(name, F.explode(F.array(F.when(is_whole, F.get(name, 0)))))
 
 
 def with_payload(events: DataFrame, text: ColumnOrName = "record_data") -> DataFrame:
     """Add `payload`, a map of the top-level fields as text.
 
-    Spark turns a JSON number into text by way of a double. Payloads with a number too long for that are
-    read as variants, which is exact but five times slower.
+    Spark would turn a fraction into text by way of a double, so the fractions are put in quotes first.
     """
-    exact = _read_wrapped(text, "map<string,variant>").cast("array<map<string,string>>")
-    wrapped = F.when(as_column(text).rlike(_LONG_NUMBER), exact).otherwise(_read_wrapped(text, "map<string,string>"))
-    return _with_unwrapped(events, "payload", wrapped)
-
-
-def _read_wrapped(text: ColumnOrName, data_type: str) -> Column:
-    """Spark stops reading after the first value. As an element of an array, trailing text is noticed."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-
-
-def _with_unwrapped(rows: DataFrame, name: str, wrapped: Column) -> DataFrame:
-    value = F.when(F.size(name) == 2, F.get(name, 0))
-    # Filters do not move below a generator, so none of them makes Spark parse the text a second time.
-    return rows.withColumn(name, wrapped).withColumn(name, F.explode(F.array(value)))
+    return with_json(events, "payload", F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), "map<string,string>")
 
 
 def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:
-    """Add `payload`, and the column of each field as text."""
+    """Add `payload`, and each field's text: strings untouched, numbers as written, other values as compact JSON."""
     payload = F.col("payload")
-    return with_payload(events, text).withColumns({field.column: field.text_in(payload) for field in fields})
+
+    def text_of(field: Field) -> Column:
+        value = field.text_in(payload)
+        if field.data_type != TEXT:
+            return value
+        # Inside an object or array, the quotes around fractions would show.
+        unquoted = F.call_function("get_json_object", text, F.concat(F.lit("$."), field.name_in(payload)))
+        return F.when(F.substring(value, 1, 1).isin("{", "["), unquoted).otherwise(value)
+
+    return with_payload(events, text).withColumns({field.column: text_of(field) for field in fields})
 
 
 def with_fields(
@@ -110,6 +124,13 @@ def with_fields(
     return texts.withColumns({field.column: _converted_or_failing(field, value) for field, value in typed.items()})
 
 
+def unconvertible(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The events that `with_fields` would skip, with the names of their `failed_columns`."""
+    names = (F.when(field.rejects(field.text_in(F.col("payload"))), field.column) for field in fields)
+    judged = with_payload(events).withColumn("failed_columns", F.concat_ws(",", *names))
+    return judged.where(F.col("failed_columns") != "").drop("payload")
+
+
 def _converted_or_failing(field: Field, text: Column) -> Column:
     message = F.format_string(f"cannot read {field.column} of record %s of store %s", "record_key", "store_id")
     return F.coalesce(field.converted(text), F.when(text.isNotNull(), F.raise_error(message)))

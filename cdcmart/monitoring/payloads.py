@@ -34,7 +34,10 @@ def profile_fields(pos_staging: DataFrame) -> DataFrame:
 
 def _type_and_name(entry: Column) -> Column:
     """A key of `_JSON_TYPES`, followed by the field's name."""
-    start = F.left(F.coalesce(F.to_json(entry["value"]), F.lit("null")), F.lit(1))
+    text = F.coalesce(F.to_json(entry["value"]), F.lit("null"))
+    # A number beyond the range of a double is written as a string.
+    is_huge = text.endswith('Infinity"') & (F.schema_of_variant(entry["value"]) == "DOUBLE")
+    start = F.when(is_huge, "0").otherwise(F.left(text, F.lit(1)))
     return F.concat(F.translate(start, "-123456789f", "0000000000t"), entry["key"])
 
 

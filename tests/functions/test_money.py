@@ -10,3 +10,9 @@ def test_arithmetic_on_the_widest_amounts_keeps_all_eight_decimals(spark):
     results = amounts.select(plus("a", "b"), minus("a", "b"), times("a", F.lit(3)), times("a", F.lit(1)))
     assert [data_type for _, data_type in results.dtypes] == [EXACT] * 4
     assert list(map(str, results.first())) == ["1.00000003", "0.99999999", "3.00000003", "1.00000001"]
+
+
+def test_any_product_that_fits_is_exact(spark):
+    cases = [(Decimal("2e16"), 1), (Decimal("2e16"), 2), (Decimal("-1.00000001"), 10**18), (None, 2)]
+    products = spark.createDataFrame(cases, f"a {EXACT}, n bigint").select(times("a", F.col("n")))
+    assert [row[0] for row in products.collect()] == [amount and amount * count for amount, count in cases]

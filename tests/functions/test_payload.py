@@ -1,9 +1,12 @@
 """All payloads here are made up for the tests, and many are corrupted on purpose."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -29,6 +32,11 @@ VALUES = {
         '""': "",
         "12345678901234567890123": "12345678901234567890123",
         "true": "true",
+        "7.0": "7.0",
+        "0.0001": "0.0001",
+        '"quoted \\": 1.5"': 'quoted ": 1.5',
+        '"{ not: 1.5"': "{ not: 1.5",
+        '{"b": 1.5, "a": 2}': '{"b":1.5,"a":2}',
         '{"b": [1, 2]}': '{"b":[1,2]}',
         "null": None,
     },
@@ -39,6 +47,7 @@ VALUES = {
         "-1.00005": Decimal("-1.0001"),
         "0.00005": Decimal("0.0001"),
         "2.5e2": Decimal("250"),
+        "123456789012345678e-4": Decimal("12345678901234.5678"),
         "1.000049999999999999999": Decimal("1.0000"),
         "99999999999999.9999": Decimal("99999999999999.9999"),
         "null": None,
@@ -54,7 +63,7 @@ VALUES = {
 UNCONVERTIBLE = {
     AMOUNT: ['"unavailable"', '""', '"1,5"', "true", "[1]", "1e14", "99999999999999.99995"],
     FLAG: ["1", '"yes"', '"t"'],
-    EPOCH_MILLIS: ['"yesterday"', "1e30", "{}"],
+    EPOCH_MILLIS: ['"yesterday"', "1e30", "{}", "9223372036854776", "-9223372036854776"],
 }
 
 
@@ -79,6 +88,7 @@ def test_an_unconvertible_value_fails_and_names_its_record(spark):
 def test_anything_but_one_whole_object_reads_as_null(spark):
     payloads = [None, "", "{}", "7", '[{"x": 1}]', '{"x": 1', '{"x": 1} x', '{"x": 1}{"x": 2}', "{'x': 1}"]
     payloads += ['{"x": 1},{"x": 2}', '{"x": 1, "y": NaN}', '{"x": 1, "y": 0.123456789']
+    payloads += ['{"x": 1},null] junk', '{"x": 1},{}]', '{"x": 1}]', '{"x": 01.5}', '{"x": 1.}', '{"x": 1, 1.5: 2}']
     assert read(spark, Field("x"), payloads) == [None] * len(payloads)
 
 
@@ -90,3 +100,26 @@ def test_any_case_prefers_lower_case_and_else_takes_the_first(spark):
 
 def test_other_names_match_exactly(spark):
     assert read(spark, Field("x"), ['{"X": 1}', '{"inner": {"x": 1}}']) == [None, None]
+
+
+def test_every_time_that_a_timestamp_holds_converts(spark):
+    payloads = holding(["1000000000000000", "9223372036854775", "-9223372036854775"])
+    times = with_fields(events(spark, payloads), [Field("x", EPOCH_MILLIS)]).select(F.year("x"))
+    assert [row[0] for row in times.collect()] == [33658, 294247, -290308]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('":\\1.e {'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('x":', max_size=2), inner, max_size=3),
+    max_leaves=5,
+)
+
+
+@given(st.lists(JSON_VALUES, min_size=20, max_size=30))
+@settings(max_examples=5, deadline=None)
+def test_an_unrelated_field_changes_no_column(spark, others):
+    others = [*map(json.dumps, [*others, "ref 20240229.pdf", '"' * 50_000]), "123456789.123456789"]
+    for data_type in (TEXT, AMOUNT):
+        cases = VALUES[data_type]
+        payloads = [f'{{"a": {other}, "x": {value}, "z": {other}}}' for other in others for value in cases]
+        assert read(spark, Field("x", data_type), payloads) == list(cases.values()) * len(others)
