@@ -28,8 +28,9 @@ def ticket_versions(pos_staging: DataFrame) -> DataFrame:
     """One row per live state of a ticket header, valid until the ticket's next event. Undated events are left out."""
     dated = TICKETS.events(pos_staging).where(F.isnotnull("sync_date"))
     states = latest_events(dated, [*RECORD_IN_TABLE, "sync_date"], ["record_data", "is_live"])
-    spans = with_next(states, RECORD_IN_TABLE, "sync_date", ["sync_date", "is_live"])
-    return with_fields(spans.where("is_live"), TICKETS.fields_of(*_AUDITED)).select(
+    typed = with_fields(states, TICKETS.fields_of(*_AUDITED), F.when(F.col("is_live"), F.col("record_data")))
+    spans = with_next(typed.drop("record_data"), RECORD_IN_TABLE, "sync_date", ["sync_date", "is_live"])
+    return spans.where("is_live").select(
         "store_id",
         *named(ticket_id="record_key", valid_from="sync_date", valid_to="next.sync_date"),
         is_true(~F.col("next.is_live")).alias("ended_by_delete"),

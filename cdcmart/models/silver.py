@@ -23,27 +23,45 @@ HEADER_ATTRIBUTES = ("date_close", "date_open", *TICKET_KIND, "customer_id")
 SALE_OF_UNIT = ("ticketline_id", "ticket_id", "date_close", "is_sample", "is_promo")
 COST_FIGURES = ("cost_with_excise", "cost_without_excise", "true_cost_without_excise", "base_cost")
 
+# The sums of a ticket, and the column of its lines that each adds up.
+SALES_FIGURES = {
+    "units_sold": "quantity",
+    "gross_sales": "line_total",
+    "discounts": "discount_amount",
+    "returns": "return_amount",
+}
+
 # Flags of a sale line, and the word in its description that sets each.
 _FLAG_WORDS = {"is_sample": "sample", "is_promo": "promo"}
 
 
+def flagged_lines(base_pos_ticketline: DataFrame) -> DataFrame:
+    """Lines with the flags that their descriptions set, and their `id` as `ticketline_uuid`."""
+    flags = {flag: is_true(F.lower("description").contains(word)) for flag, word in _FLAG_WORDS.items()}
+    return base_pos_ticketline.withColumnRenamed("id", "ticketline_uuid").withColumns(flags)
+
+
 def build_ticketline_sales(
     base_pos_ticketline: DataFrame, base_pos_ticket: DataFrame, tenant_stores: DataFrame
 ) -> DataFrame:
     """Lines of registered stores, once per header that carries their ticket's id."""
-    flags = {flag: is_true(F.lower("description").contains(word)) for flag, word in _FLAG_WORDS.items()}
-    lines = base_pos_ticketline.withColumnRenamed("id", "ticketline_uuid").withColumns(flags)
+    lines = flagged_lines(base_pos_ticketline)
     headers = base_pos_ticket.select("store_id", F.col("id").alias("ticket_id"), *HEADER_ATTRIBUTES)
     return lines.join(headers, TICKET).join(tenant_stores.select("store_id", *STORE_ATTRIBUTES), "store_id")
 
 
 def build_ticket_sales(ticketline_sales: DataFrame) -> DataFrame:
-    """Totals per ticket. Net sales are null if gross sales, discounts or returns have no value at all."""
-    totals = ticketline_sales.groupBy(*TICKET, *STORE_ATTRIBUTES, *HEADER_ATTRIBUTES).agg(
-        *(F.bool_or(flag).alias(flag) for flag in _FLAG_WORDS),
-        *sums(units_sold="quantity", gross_sales="line_total", discounts="discount_amount", returns="return_amount"),
-        _last_processed(),
-    )
+    """Totals per ticket."""
+    return with_net_sales(ticketline_sales.groupBy(*TICKET, *STORE_ATTRIBUTES, *HEADER_ATTRIBUTES).agg(*line_totals()))
+
+
+def line_totals() -> list[Column]:
+    """The aggregates that sum up a ticket's lines."""
+    return [*(F.bool_or(flag).alias(flag) for flag in _FLAG_WORDS), *sums(**SALES_FIGURES), last_processed()]
+
+
+def with_net_sales(totals: DataFrame) -> DataFrame:
+    """Add net sales, which are null if gross sales, discounts or returns have no value at all."""
     return totals.withColumn("net_sales", minus(minus("gross_sales", "discounts"), "returns"))
 
 
@@ -54,15 +72,17 @@ def build_ticketline_taxes(base_pos_ticketline_tax_log: DataFrame, ticketline_sa
 
 
 def build_ticketline_tax_totals(ticketline_taxes: DataFrame) -> DataFrame:
-    """Taxes per ticket. An entry of unknown kind counts in the total but in neither part."""
-    return ticketline_taxes.groupBy(*TICKET, "date_close").agg(
-        *sums(
-            taxes="tax_amount",
-            excise_taxes=_only_where(F.col("is_excise"), "tax_amount"),
-            sales_taxes=_only_where(~F.col("is_excise"), "tax_amount"),
-        ),
-        _last_processed(),
-    )
+    """Taxes per ticket."""
+    return ticketline_taxes.groupBy(*TICKET, "date_close").agg(*sums(**tax_figures()), last_processed())
+
+
+def tax_figures() -> dict[str, Column]:
+    """What a tax entry adds to each sum. One of unknown kind counts in the total but in neither part."""
+    return {
+        "taxes": F.col("tax_amount"),
+        "excise_taxes": _only_where(F.col("is_excise"), "tax_amount"),
+        "sales_taxes": _only_where(~F.col("is_excise"), "tax_amount"),
+    }
 
 
 def known_visits(tickets: DataFrame) -> DataFrame:
@@ -90,7 +110,7 @@ def build_customer_first_tx(base_pos_ticket: DataFrame, customer_first_tx_timest
 def build_daily_customer_cnt(base_pos_ticket: DataFrame) -> DataFrame:
     """The exact number of distinct customers per store and day."""
     days = known_visits(base_pos_ticket).groupBy("store_id", F.to_date("date_close").alias("sale_date"))
-    return days.agg(F.count_distinct("customer_id").alias("unique_customer_count"), _last_processed())
+    return days.agg(F.count_distinct("customer_id").alias("unique_customer_count"), last_processed())
 
 
 def sales_of_units(base_inventory: DataFrame, ticketline_sales: DataFrame) -> DataFrame:
@@ -122,21 +142,14 @@ def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:
             sample_cost_with_excise=_only_where(F.col("is_sample"), "cost_with_excise"),
             promo_cost_with_excise=_only_where(F.col("is_promo"), "cost_with_excise"),
         ),
-        _last_processed(),
+        last_processed(),
     )
 
 
-def invoice_fact_from_summed_costs(
-    base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
-) -> DataFrame:
-    """The same totals where `invoice_line` is not wanted. No invoice line's costs are paired with its sales."""
-    costs = per_key(base_invoice_line_cost, INVOICE_LINE, *sums(*COST_FIGURES), _last_processed())
-    return build_invoice_fact(build_invoice_line(costs, base_inventory, ticketline_sales))
-
-
 def _only_where(condition: Column, amount: str) -> Column:
     return F.when(condition, F.col(amount)).otherwise(0)
 
 
-def _last_processed() -> Column:
+def last_processed() -> Column:
+    """The aggregate that dates a total by its newest row."""
     return F.max("process_date").alias("process_date")

@@ -12,6 +12,7 @@ from cdcmart.operators.joins import per_key
 from cdcmart.operators.sequences import with_next
 from cdcmart.plans.derive import tables_from
 from cdcmart.plans.scope import WINDOW_DAYS
+from cdcmart.sinks.scratch import materialize
 from cdcmart.sources.feed import read_staging
 
 # A store is stale once the incremental window has passed its last load by.
@@ -30,8 +31,8 @@ def audit_loads(pos_staging: DataFrame) -> DataFrame:
     contents = lines.groupBy(*_LOAD, "file_content_key").agg(
         *named(rows=F.sum("count"), lines=F.count("*"), numbered_lines=F.count_if(number >= 1), last_line=F.max(number))
     )
-    loads = pos_staging.select("file_content_key", *_LOAD).distinct()
-    first_loads = per_key(loads, ["file_content_key"], F.min(place).alias("first_load"))
+    contents = materialize(contents, "load-contents")
+    first_loads = per_key(contents, ["file_content_key"], F.min(place).alias("first_load"))
     return contents.join(first_loads, "file_content_key").groupBy(*_LOAD).agg(
         *sums(row_count="rows", line_count="lines"),
         (F.greatest(F.max("last_line"), F.lit(0)) - F.sum("numbered_lines")).alias("missing_lines"),

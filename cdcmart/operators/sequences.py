@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import named
 from cdcmart.functions.timestamps import month_of, period_of, seconds_between
 
-# A key's history is cut into slices of this length, which are sorted apart from each other.
-_SLICE = timedelta(minutes=1)
+# A key's history is cut into slices of these lengths in turn, which are sorted apart from each other. A longer
+# slice gets two rows of each shorter one, so 86,400 at most, and the key as a whole 25 for each year.
+_SLICES = (timedelta(minutes=1), timedelta(days=30))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
@@ -29,15 +30,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], time: str, order: Column, values: Column, name: str
 ) -> DataFrame:
-    """Look within each slice first. Only the first and last row of each slice then meet those of other slices."""
+    """Look within each slice first. Only the first and last row of a slice go on to the next longer one."""
     same_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    neighbour = F.lead(values).over(same_slice)
-    sliced = rows.withColumn("_slice", period_of(time, _SLICE)).withColumns(
-        {name: neighbour, "_position": F.row_number().over(same_slice)}
-    )
-    is_inner = F.isnotnull(name) & (F.col("_position") > 1)
-    ends_together = sliced.withColumn("_slice", F.when(is_inner, F.col("_slice")))
-    return ends_together.withColumn(name, F.coalesce(name, neighbour)).drop("_slice", "_position")
+    slices = [*(period_of(time, length) for length in _SLICES), F.lit(0)]
+    rows = rows.withColumns({"_goes_on": F.lit(True), "_slice": F.lit(None), name: F.lit(None)})
+    for level, period in enumerate(slices):
+        wider = F.struct(*named(level=F.lit(level), period=period.cast("bigint")))
+        rows = rows.withColumn("_slice", F.when(F.col("_goes_on"), wider).otherwise(F.col("_slice")))
+        neighbour = F.lead(values).over(same_slice)
+        is_end = neighbour.isNull() | (F.row_number().over(same_slice) == 1)
+        rows = rows.withColumns({name: F.coalesce(name, neighbour), "_goes_on": F.col("_goes_on") & is_end})
+    return rows.drop("_slice", "_goes_on")
 
 
 def with_value_at(rows: DataFrame, spans: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:

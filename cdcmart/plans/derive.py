@@ -1,19 +1,19 @@
 """Warehouse tables computed straight from the sources, for work that needs no stored warehouse."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.models.catalog import MODELS, with_upstream
-from cdcmart.models.silver import invoice_fact_from_summed_costs
+from cdcmart.models import totals
+from cdcmart.models.catalog import MODELS, Model
 from cdcmart.plans.ordering import in_dependency_order
 from cdcmart.sinks.scratch import materialize
 from cdcmart.sources.feed import Sources
 
-# Stands in for `invoice_fact` where `invoice_line` is not asked for.
-_DIRECT_INVOICE_FACT = replace(MODELS["invoice_fact"], build=invoice_fact_from_summed_costs)
+# The tables with a row for every pair of a line and a header.
+_PER_LINE = {"ticketline_sales", "ticketline_taxes", "invoice_line"}
 
 
 def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[str, DataFrame]:
@@ -22,14 +22,12 @@ def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[st
     A table with one reader stays part of that reader's plan, so Catalyst prunes its columns and reuses
     its partitioning. A table with several readers, or named in `reused`, is computed only once.
     """
-    models = {name: MODELS[name] for name in with_upstream(names)}
+    models = _models_for(names)
     readers = Counter([*names, *reused, *(name for model in models.values() for name in model.inputs)])
-    if "invoice_line" in models:
-        # Sold and unsold stock units each take a scan of the sale lines.
-        readers["ticketline_sales"] += 1
-    if "invoice_fact" in models and "invoice_line" not in names:
-        models["invoice_fact"] = _DIRECT_INVOICE_FACT
-        del models["invoice_line"]
+    for model in models.values():
+        if "base_inventory" in model.inputs:
+            # Sold and unsold stock units each take a scan of the sale lines.
+            readers.update({"ticketline_sales", "base_pos_ticketline", "base_pos_ticket"}.intersection(model.inputs))
     tables = sources.by_name()
 
     def define(name: str) -> None:
@@ -40,6 +38,21 @@ def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[st
     return {name: tables[name] for name in names}
 
 
+def _models_for(names: Sequence[str]) -> dict[str, Model]:
+    """The models that the named tables need. Totals go around the tables of pairs that nobody has asked for."""
+    if _PER_LINE.isdisjoint(names):
+        direct = (totals.ticket_sales, totals.ticketline_tax_totals, totals.invoice_fact)
+        builds = {build.__name__: build for build in direct}
+    else:
+        builds = {} if "invoice_line" in names else {"invoice_fact": totals.invoice_fact_of_sales}
+    models, needed = {}, {MODELS[name].name for name in names}
+    for name, model in reversed(MODELS.items()):
+        if name in needed:
+            models[name] = replace(model, build=builds.get(name, model.build))
+            needed.update(models[name].inputs)
+    return models
+
+
 def derive_one(sources: Sources, name: str) -> DataFrame:
     """`derive` for a single table."""
     return derive(sources, name)[name]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cdcmart.history.tickets import ticket_versions
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.events import RECORD, latest_events
 from cdcmart.operators.selections import OfStores
@@ -13,7 +14,7 @@ from cdcmart.quality.declared import cost_fanout
 from cdcmart.session import with_settings
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key
-from tests.support.feeds import COST, UNIT
+from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, line_of
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -79,6 +80,24 @@ def test_totals_of_a_huge_invoice_line_need_no_pairs(spark, feed, build, tmp_pat
     assert cost_fanout(spark, feed.write(tmp_path)).where(F.col("row_count") == size).count() == size
 
 
+def test_totals_of_many_headers_and_lines_with_one_id_need_no_pairs(feed, build):
+    size = 30_000
+    feed.event(UNIT, "U", {"invoice_line_id": "I"})
+    feed.event(COST, "C", {"invoice_line_id": "I", "base_cost": 3})
+    for number in range(size):
+        feed.event(TICKET, str(number), '{"id": "hot"}')
+        feed.event(LINE, str(number), line_of("hot", 2, id="L", unit_id="U"))
+        feed.event(TAX, str(number), '{"ticket_id": "hot", "ticketline_id": "L", "tax_amount": 1}')
+    report = by_key(build("hourly_sales"), "ticket_count", "gross_sales", "base_cost", "taxes")
+    assert report == {1: (2 * size**2, 3 * size**2, size**3)}
+
+
+def test_no_payload_passes_through_the_windows_of_a_history(spark, mixed_dir, plan_of):
+    steps = plan_of(ticket_versions(Sources.open(spark, mixed_dir).pos_staging)).split("\n\n")
+    windows = [step for step in steps if ") Window" in step]
+    assert windows and not any("record_data" in step or "payload" in step for step in windows)
+
+
 def test_a_table_reads_only_its_events_and_converts_only_the_fields_it_uses(spark, mixed_dir, plan_of):
     plan = plan_of(derive_one(Sources.open(spark, mixed_dir), "daily_customer_cnt"))
     assert "EqualTo(table_name,posper_ticket)" in plan
