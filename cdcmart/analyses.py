@@ -39,6 +39,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "store_freshness": delivery.measure_freshness,
     "late_arrival_coverage": delivery.measure_lateness,
     "run_request_scopes": requests.size_requests,
+    "scheduled_run_keys": requests.audit_schedule,
     "store_history": stores.store_versions,
     "sales_by_org_at_sale_time": stores.credit_past_owners,
     "ticket_history": tickets.ticket_versions,

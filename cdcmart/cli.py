@@ -1,22 +1,24 @@
 """Build, maintain and query a retail warehouse from a change-data-capture feed."""
 
 import logging
-from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
+import re
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.analyses import ANALYSES, analyse
 from cdcmart.models.catalog import MODELS
+from cdcmart.models.rules import require_valid_rows
 from cdcmart.plans.refresh import catch_up
 from cdcmart.plans.requests import requests_since, work_through
 from cdcmart.plans.runner import run
-from cdcmart.plans.scope import InvalidScope, Scope
+from cdcmart.plans.scope import InvalidScope, Scope, dated
 from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.quality.row_rules import require_valid_rows
 from cdcmart.session import build_session
 from cdcmart.sinks.upkeep import compact, expired_files
 from cdcmart.sources.feed import Sources
@@ -26,7 +28,7 @@ from cdcmart.streaming.tables import stream_tables
 _RUN_OPTIONS = {
     "apply_deletes": "let bronze merges remove deleted records and stores",
     "backfill_by_record": "bring each record that a range touches to its latest state",
-    "replace_window": "replace whole days of the tables that are keyed by date",
+    "replace_window": "let silver follow every change of bronze, and replace whole days of gold",
     "hold_watermark": "keep repairs and backfills from moving bronze's watermarks",
 }
 
@@ -41,7 +43,13 @@ _PERIOD = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command. Faulty arguments are refused before Spark starts."""
-    chosen = _parser().parse_args(arguments)
+    parser = _parser()
+    chosen = parser.parse_args(arguments)
+    if "scope" in chosen:
+        try:
+            chosen.scope = _scope(chosen.scope, chosen.time_zone)
+        except (InvalidScope, ZoneInfoNotFoundError) as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cdcmart").setLevel(logging.INFO)
     chosen.command(Warehouse(spark or build_session(), chosen.warehouse), chosen)
@@ -65,7 +73,7 @@ def _queue(warehouse: Warehouse, chosen: Namespace) -> None:
 
 
 def _catch_up(warehouse: Warehouse, chosen: Namespace) -> None:
-    """apply all new changes, deletes included, however old the rows that they affect"""
+    """apply all changes that are new or were passed over, deletes included, however old the rows they affect"""
     catch_up(warehouse, Sources.open(warehouse.spark, chosen.sources), chosen.tables)
 
 
@@ -82,7 +90,8 @@ def _analyse(warehouse: Warehouse, chosen: Namespace) -> None:
 
 def _sql(warehouse: Warehouse, chosen: Namespace) -> None:
     """query the stored tables in Spark SQL"""
-    warehouse.create_views()
+    mentioned = MODELS.keys() & re.findall(r"\w+", chosen.query.lower())
+    warehouse.create_views(mentioned if chosen.validate else MODELS, chosen.validate)
     _deliver(warehouse.spark.sql(chosen.query), chosen.out)
 
 
@@ -115,11 +124,8 @@ def _deliver(rows: DataFrame, out: str | None) -> None:
         rows.show(100, truncate=False)
 
 
-def _scope(key: str) -> Scope:
-    try:
-        return Scope.looking_back() if key == "lookback" else Scope.of(key)
-    except InvalidScope as error:
-        raise ArgumentTypeError(str(error)) from error
+def _scope(key: str, time_zone: str | None) -> Scope:
+    return Scope.looking_back() if key == "lookback" else Scope.of(dated(key, time_zone, datetime.now(UTC)))
 
 
 def _parser() -> ArgumentParser:
@@ -131,7 +137,7 @@ def _parser() -> ArgumentParser:
     tables, options, output = (ArgumentParser(add_help=False) for _ in range(3))
     tables.add_argument("--tables", nargs="+", choices=MODELS, default=list(MODELS), metavar="TABLE", help="only these")
     for option, text in _RUN_OPTIONS.items():
-        options.add_argument(_flag(option), action="store_true", help=text)
+        options.add_argument(_flag(option), action=BooleanOptionalAction, default=option == "hold_watermark", help=text)
     output.add_argument("--out", help="write all rows to this new Parquet folder instead of showing the first")
 
     def add(command: Callable[[Warehouse, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -142,7 +148,8 @@ def _parser() -> ArgumentParser:
 
     add(_load).add_argument("landing", help="the folder that files are delivered to")
     runs = add(_run, tables, options)
-    runs.add_argument("scope", type=_scope, help="full, incr:DAY, daily:DAY, range:DAY:N, store:ID, org:ID, lookback")
+    runs.add_argument("scope", help="full, incr:DAY, daily:DAY, range:DAY:N, store:ID, org:ID, lookback")
+    runs.add_argument("--time-zone", help="let a bare incr or daily stand for today in this zone, such as Europe/Oslo")
     runs.add_argument("--strict", action="store_true", help="publish no table that breaks its row rules")
     add(_queue, options).add_argument("since", type=datetime.fromisoformat, help="a UTC time, such as 2024-02-28T06:00")
     add(_catch_up, tables)
@@ -151,7 +158,9 @@ def _parser() -> ArgumentParser:
     analyses.add_argument("name", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))
     for setting, parse in _PERIOD.items():
         analyses.add_argument(_flag(setting), type=parse, default=SUPPRESS, metavar="DATE")
-    add(_sql, output).add_argument("query")
+    queries = add(_sql, output)
+    queries.add_argument("query")
+    queries.add_argument("--validate", action="store_true", help="refuse tables that break their schema or row rules")
     add(_log, output)
     add(_compact, tables)
     add(_expired_files, tables).add_argument("--keep", type=int, default=100, help="how many versions stay readable")

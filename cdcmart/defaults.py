@@ -15,6 +15,9 @@ STORE_SCOPE = "store:S0001"
 ORG_SCOPE = "org:O001"
 RELOADED_STORES = ("S0002", "S0005", "S0023", "S0999")
 
+# The zone on whose clocks scheduled runs read their date.
+SCHEDULE_ZONE = "America/Los_Angeles"
+
 # The moments of the earlier runs in a replayed series.
 RUN_TIMES = (datetime(2024, 2, 1), CUTOFF)
 

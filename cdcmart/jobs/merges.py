@@ -86,7 +86,7 @@ def line_taxes_lookback_merge(
     """Line taxes after a merge that needs no scope key: it looks back from the table's own newest date."""
     model = MODELS["ticketline_taxes"]
     table, rows = _stored_and_current(spark, source_dir, model.name, cutoff)
-    return merge_fresh_rows(table, model, rows, lookback_start(table, model, lookback)).after.read()
+    return merge_fresh_rows(table, model, rows, lookback_start(table, lookback) or datetime.max).after.read()
 
 
 def hourly_window_replace(

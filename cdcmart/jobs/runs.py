@@ -5,27 +5,27 @@ all the sources. That shows what the run does, without touching a live warehouse
 `cdcmart.plans.runner.run` or the command line.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, ORG_SCOPE, STORE_SCOPE, WEEKLY_SCOPE
-from cdcmart.functions.columns import named
+from cdcmart.functions.columns import named, sums
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
-from cdcmart.plans.replay import warehouse_as_of
+from cdcmart.plans.refresh import catch_up
+from cdcmart.plans.replay import first_load, warehouse_as_of
 from cdcmart.plans.requests import requests_since, work_through
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
-from cdcmart.plans.warehouse import Warehouse
+from cdcmart.plans.strategies import RunOptions
 from cdcmart.sources.feed import Sources
 
 
 def warehouse_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store all sixteen tables, and count each store's rows in each."""
-    warehouse = Warehouse.fresh(spark)
-    run(warehouse, Sources.open(spark, source_dir), "full")
+    warehouse = first_load(Sources.open(spark, source_dir))
     stored = union_all(
         warehouse.read(name).select(*named(layer=F.lit(model.layer), table_name=F.lit(name)), "store_id")
         for name, model in MODELS.items()
@@ -33,11 +33,17 @@ def warehouse_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.groupBy("layer", "table_name", "store_id").agg(F.count("*").alias("row_count"))
 
 
-def report_after_run(spark: SparkSession, source_dir: str, scope: str | Scope, cutoff: datetime = CUTOFF) -> DataFrame:
+def report_after_run(
+    spark: SparkSession,
+    source_dir: str,
+    scope: str | Scope,
+    cutoff: datetime = CUTOFF,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
     """The hourly report after one run on the warehouse as it stood at `cutoff`."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    run(warehouse, sources, scope)
+    run(warehouse, sources, scope, options=options)
     return warehouse.read("hourly_sales")
 
 
@@ -46,6 +52,42 @@ def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_after_run(spark, source_dir, INCREMENTAL_SCOPE)
 
 
+def strict_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three-hourly run with deletes carried through every layer, so that its window equals a clean rebuild."""
+    options = RunOptions(apply_deletes=True, replace_window=True)
+    return report_after_run(spark, source_dir, INCREMENTAL_SCOPE, options=options)
+
+
+def repair_then_incremental_run(
+    spark: SparkSession, source_dir: str, repaired_after: timedelta = timedelta(days=1), cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """A store repair that holds the watermarks, and then a scheduled run, which so misses no other store's changes."""
+    sources = Sources.open(spark, source_dir)
+    warehouse = warehouse_as_of(sources, cutoff)
+    run(warehouse, sources.before(cutoff + repaired_after), STORE_SCOPE, options=RunOptions(hold_watermark=True))
+    run(warehouse, sources, INCREMENTAL_SCOPE)
+    return warehouse.read("hourly_sales")
+
+
+def catch_up_run(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Catch up on what a scheduled run passed over, and count the rows that this corrects in each table and store."""
+    sources = Sources.open(spark, source_dir)
+    warehouse = warehouse_as_of(sources, cutoff)
+    writes = run(warehouse, sources, INCREMENTAL_SCOPE).writes
+    catch_up(warehouse, sources)
+    copies = union_all(_copies(name, write.after.read(), warehouse.read(name)) for name, write in writes.items())
+    before, after, staying = F.col("before"), F.col("after"), F.least("before", "after")
+    counts = sums(rows_before=before, rows_removed=before - staying, rows_added=after - staying, rows_after=after)
+    return copies.groupBy("table_name", "store_id").agg(*counts)
+
+
+def _copies(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each distinct row of a table, its store and how often the table held it `before` and `after`."""
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    counts = sides.groupBy(old.columns).agg(*named(before=F.count_if(~F.col("is_new")), after=F.count_if("is_new")))
+    return counts.select(F.lit(name).alias("table_name"), "store_id", "before", "after")
+
+
 def weekly_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weekly run, whose thirty days catch corrections that came too late for the three-hourly one."""
     return report_after_run(spark, source_dir, WEEKLY_SCOPE)

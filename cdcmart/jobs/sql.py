@@ -3,7 +3,17 @@
 A run is written as steps: each names a table's state after the run in terms of the states before it.
 """
 
-from cdcmart.models.sql import BASES, DOCUMENT, LIVE, NEWEST_FIRST, TEMPLATES, any_case, model_sql, over_tables
+from cdcmart.models.sql import (
+    BASES,
+    DOCUMENT,
+    LIVE,
+    NEWEST_FIRST,
+    TEMPLATES,
+    any_case,
+    model_sql,
+    over_tables,
+    sources_before,
+)
 
 REPORT_KEY = """org_id, store_id, hour_close, ticket_type, ticket_source, revenue_source, customer_type,
                 customer_visit_type, is_sample, is_promo"""
@@ -50,8 +60,11 @@ def staged_by_watermark_sql(name: str, stored: str, sources: str = "") -> str:
         ) news ON news.store_id = fresh.store_id AND record_key = {key}"""
 
 
-def merge_run_steps(window: str | None, backfill: bool = False) -> dict[str, str]:
-    """The `staged_` and `after_` tables of a run with a date window, or of a full run if there is none."""
+def merge_run_steps(window: str | None, backfill: bool = False, into: str = "earlier_") -> dict[str, str]:
+    """The `staged_` and `after_` tables of a run with a date window, or of a full run if there is none.
+
+    It takes its watermarks from the `earlier_` tables, whichever it merges `into`.
+    """
     steps = {}
     for name in TEMPLATES:
         if name in _DERIVED:
@@ -63,7 +76,7 @@ def merge_run_steps(window: str | None, backfill: bool = False) -> dict[str, str
         else:
             staged = staged_by_watermark_sql(name, f"earlier_{name}")
         steps[f"staged_{name}"] = staged
-        merged = merged_sql(name, f"earlier_{name}", f"staged_{name}")
+        merged = merged_sql(name, into + name, f"staged_{name}")
         steps[f"after_{name}"] = f"FROM staged_{name}" if name in _DERIVED and not window else merged
     return steps
 
@@ -72,12 +85,21 @@ def _lookback_steps() -> dict[str, str]:
     steps = merge_run_steps(None)
     for name in _DERIVED:
         column = "last_sync" if name == "hourly_sales" else "process_date"
+        stored = f"earlier_{name}"
         if name != "customer_first_tx_timestamp":
-            steps[f"staged_{name}"] += f" AND {column} >= (SELECT max({column}) - INTERVAL 1 DAY FROM earlier_{name})"
-        steps[f"after_{name}"] = merged_sql(name, f"earlier_{name}", f"staged_{name}")
+            bound = f"(SELECT max({column}) - INTERVAL 1 DAY FROM earlier_{name})"
+            steps[f"staged_{name}"] += f" AND ({bound} IS NULL OR {column} >= {bound})"
+            stored = f"(FROM earlier_{name} WHERE {bound} IS NOT NULL)"
+        steps[f"after_{name}"] = merged_sql(name, stored, f"staged_{name}")
     return steps
 
 
+def _repair_steps() -> dict[str, str]:
+    steps = sources_before("2024-02-29", "seen_") | {f"seen_{name}": model_sql(name, "seen_") for name in TEMPLATES}
+    parts = "FROM earlier_{0} WHERE store_id <> 'S0001' UNION ALL FROM seen_{0} WHERE store_id = 'S0001'"
+    return steps | {f"repaired_{name}": parts.format(name) for name in TEMPLATES}
+
+
 def _replaced(name: str, part: str) -> str:
     return over_tables(f"FROM earlier_{name} WHERE ({part}) IS NOT TRUE UNION ALL FROM {name} WHERE {part}")
 
@@ -111,6 +133,24 @@ OVERLAPPING_RUNS_SQL = over_tables(
     **INCREMENTAL_STEPS,
 )
 
+STRICT_INCREMENTAL_RUN_SQL = _replaced("hourly_sales", f"hour_close::DATE {_TWO_DAYS}")
+REPAIR_THEN_INCREMENTAL_RUN_SQL = over_tables(
+    "FROM after_hourly_sales", **_repair_steps(), **merge_run_steps(_TWO_DAYS, into="repaired_")
+)
+CATCH_UP_RUN_SQL = over_tables(
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, store_id,
+                   count(*) FILTER (side = 1) AS rows_before, count(*) FILTER (side = 2) AS rows_removed,
+                   count(*) FILTER (side = 3) AS rows_added, count(*) FILTER (side = 4) AS rows_after
+            FROM (SELECT store_id, 1 AS side FROM after_{name}
+                  UNION ALL SELECT store_id, 2 FROM (FROM after_{name} EXCEPT ALL FROM {name})
+                  UNION ALL SELECT store_id, 3 FROM (FROM {name} EXCEPT ALL FROM after_{name})
+                  UNION ALL SELECT store_id, 4 FROM {name}) GROUP BY store_id"""
+        for name in TEMPLATES
+    ),
+    **INCREMENTAL_STEPS,
+)
+
 # All of `run_write_metrics` but the seconds.
 RUN_WRITE_COUNTS_SQL = over_tables(
     " UNION ALL ".join(
@@ -174,6 +214,15 @@ STAGING_COMPACTION_SQL = f"""
     SELECT DISTINCT ON (table_name, store_id, record_key) *, {LIVE} AS is_live
     FROM pos_staging ORDER BY table_name, store_id, record_key, {NEWEST_FIRST}"""
 
+PRUNED_CHANGE_READS_SQL = f"""
+    SELECT DISTINCT ON (scope, table_name, store_id, record_key)
+           scope, table_name, store_id, record_key, sync_date, process_date, load_date, record_data, {LIVE} AS is_live
+    FROM (SELECT 'incr' AS scope, * FROM pos_staging
+          QUALIFY max(load_date) OVER (PARTITION BY table_name, store_id, record_key) >= '2024-02-28'
+          UNION ALL SELECT 'range', * FROM pos_staging WHERE process_date::DATE {BACKFILLED_DAYS}
+          UNION ALL SELECT 'store', * FROM pos_staging WHERE store_id = 'S0001')
+    ORDER BY scope, table_name, store_id, record_key, {NEWEST_FIRST}"""
+
 
 def _typed(source_table: str, data_type: str, names: str = "", **any_case_fields: str) -> list[str]:
     texts = {name: f"(doc ->> '{name}')" for name in names.split()}

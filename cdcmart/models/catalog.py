@@ -22,7 +22,7 @@ class Model:
     keys: identify the rows that a merge replaces.
     scope_column: a date scope covers the rows where it falls in the window, or all rows if there is none.
     cluster_time: files are clustered by store and by its day.
-    freshness_column: the day on which a row's newest source change was captured.
+    freshness_column: when a row's newest source change came. A run without a date resumes from its greatest.
     """
 
     name: str
@@ -64,9 +64,18 @@ def _silver(build: Callable[..., DataFrame], key: str, **columns: str | None) ->
 MODELS = {
     model.name: model
     for model in (
-        *(Model(name, "bronze", base.build, ("store_id", base.key)) for name, base in BASE_TABLES.items()),
+        *(
+            Model(name, "bronze", base.build, ("store_id", base.key), freshness_column="load_date")
+            for name, base in BASE_TABLES.items()
+        ),
         Model(
-            "tenant_stores", "bronze", bronze.build_tenant_stores, ("store_id",), scope_column=None, cluster_time=None
+            "tenant_stores",
+            "bronze",
+            bronze.build_tenant_stores,
+            ("store_id",),
+            scope_column=None,
+            cluster_time=None,
+            freshness_column="sync_date",
         ),
         _silver(silver.build_ticketline_sales, "ticketline_id", cluster_time="date_close"),
         _silver(silver.build_ticket_sales, "ticket_id", cluster_time="date_close"),

@@ -1,25 +1,30 @@
 """What runs cost, measured from Spark's event log."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.defaults import INCREMENTAL_SCOPE, PREVIOUS_RUN, STORE_SCOPE
+from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, PREVIOUS_RUN, STORE_SCOPE
 from cdcmart.functions.columns import named, sums_or_zero
+from cdcmart.models.bronze import EVENT_DATES, STATE
+from cdcmart.operators.events import RECORD, latest_events, with_liveness
+from cdcmart.operators.rows import union_all
+from cdcmart.operators.selections import OfStores
+from cdcmart.plans.replay import first_load, through_loader
 from cdcmart.plans.runner import run
-from cdcmart.plans.warehouse import Warehouse
+from cdcmart.plans.scope import Scope
 from cdcmart.session import with_settings
 from cdcmart.sinks.folder import Folder
-from cdcmart.sinks.layout import Layout
-from cdcmart.sinks.scratch import work_folder
+from cdcmart.sinks.scratch import materialize, work_folder
 from cdcmart.sinks.upkeep import restore
-from cdcmart.sinks.writes import replace_all
 from cdcmart.sources.feed import Sources
 
+log = logging.getLogger(__name__)
+
 # The Spark job property that says which run a stage belongs to.
 RUN_PROPERTY = "cdcmart.run"
 
@@ -42,9 +47,6 @@ _EVENT_SCHEMA = """
         `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>
 """
 
-# A small feed is cut into about this many files, so that scopes can skip files as they would in a large one.
-_MIN_FEED_FILES = 48
-
 
 def costs_per_run(spark: SparkSession, event_log: str) -> DataFrame:
     """Bytes, rows and time of each run in an uncompressed Spark event log."""
@@ -100,21 +102,44 @@ def run_cost_report(
 ) -> DataFrame:
     """What scoping saves: the cost of a first load up to `cutoff`, and of each run on that warehouse.
 
-    Each run is undone before the next, so that all start from the same tables. They read a copy of the feed
-    that is clustered by table, store and load day.
+    The events go through the loader first: the history, the load before the cutoff, and the rest. Each run is
+    undone before the next, so that all start from the same tables.
     """
-    sources = Sources.open(spark, source_dir)
-    rows_per_file = min(Layout.rows_per_file, max(sources.pos_staging.count() // _MIN_FEED_FILES, 100))
-    warehouse = replace(Warehouse.fresh(spark), layout=Layout(ordered=True, rows_per_file=rows_per_file))
-    feed = warehouse.side_table("pos_staging", ("table_name", "store_id"), "load_date")
-    sources = replace(sources, pos_staging=replace_all(feed, sources.pos_staging).after.read())
-
+    *_, earlier, sources = through_loader(Sources.open(spark, source_dir), cutoff - timedelta(days=1), cutoff)
     with recording_events(spark) as event_log:
         with labelled(spark, "first load"):
-            run(warehouse, sources.before(cutoff), "full")
+            warehouse = first_load(earlier)
         for scope_key in scope_keys:
             with labelled(spark, scope_key):
                 writes = run(warehouse, sources, scope_key).writes
             for write in writes.values():
-                restore(write.after, write.before.number)
+                restore(write.after.newest(), write.before.number)
     return costs_per_run(spark, event_log)
+
+
+def pruned_change_reads(
+    spark: SparkSession,
+    source_dir: str,
+    range_key: str = BACKFILL_SCOPE,
+    store_key: str = STORE_SCOPE,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
+    """Store the change log in two loads, and read the latest events as a scheduled run, a backfill and a repair do.
+
+    The rows and bytes that each of the three reads are logged.
+    """
+    *_, sources = through_loader(Sources.open(spark, source_dir), cutoff)
+    in_range = sources.log.events_on(Scope.of(range_key).window("process_date"))
+    reads = {
+        "incr": with_liveness(sources.log.changed_since(cutoff)),
+        "range": latest_events(with_liveness(in_range), RECORD, STATE),
+        "store": with_liveness(sources.log.latest.read_part(OfStores(Scope.of(store_key).store_ids))),
+    }
+    with recording_events(spark) as event_log:
+        for scope, events in reads.items():
+            states = events.select(F.lit(scope).alias("scope"), *RECORD, *EVENT_DATES, "record_data", "is_live")
+            with labelled(spark, scope):
+                reads[scope] = materialize(states, scope)
+    for cost in costs_per_run(spark, event_log).collect():
+        log.info("scope %s read %d rows and %d bytes", cost.run, cost.rows_read, cost.bytes_read)
+    return union_all(reads.values())

@@ -11,6 +11,11 @@ from cdcmart.operators.selections import OnDays, WithKeys
 from cdcmart.sinks.table import Table
 
 
+def whole_inputs(stored: Mapping[str, Table]) -> dict[str, DataFrame]:
+    """Inputs that give all rows of a table."""
+    return {name: table.read() for name, table in stored.items()}
+
+
 def inputs_for_days(name: str, stored: Mapping[str, Table], days: OnDays) -> dict[str, DataFrame]:
     """Inputs that give the right rows of table `name` on `days`. Other rows that they give must be dropped.
 

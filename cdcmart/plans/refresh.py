@@ -1,90 +1,25 @@
-"""Exact refreshes: silver and gold follow every change of their inputs, however old the rows it affects.
+"""Catching up: bringing tables to what a clean rebuild would give, at the cost of what has changed."""
 
-Each table notes the input versions that it was built from. A refresh reads the rows that have left and
-entered those inputs since, follows them through the model's joins to the keys that they affect, and
-recomputes only those. The note is published with the rows, so a refresh can stop anywhere and be started again.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
 from cdcmart.models.catalog import MODELS, with_upstream
-from cdcmart.models.lineage import LINEAGES, Join, Lineage
-from cdcmart.operators.joins import per_key
-from cdcmart.operators.rows import differing_rows, union_all
-from cdcmart.operators.selections import WithKeys
-from cdcmart.plans.inputs import inputs_for_keys
+from cdcmart.models.lineage import LINEAGES
+from cdcmart.plans.changes import follow_changes
 from cdcmart.plans.ordering import in_dependency_order
 from cdcmart.plans.runner import run
-from cdcmart.plans.strategies import RunOptions, built_from, rebuild
+from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
-from cdcmart.sinks.scratch import materialized
-from cdcmart.sinks.table import Table
-from cdcmart.sinks.writes import replace_part
+from cdcmart.sinks.upkeep import tidy_if_due
 from cdcmart.sources.feed import Sources
 
 
 def catch_up(warehouse: Warehouse, sources: Sources, tables: Iterable[str] = tuple(MODELS)) -> None:
-    """Apply all changes since bronze's watermarks, deletes included, to `tables` and all that they read."""
+    """Apply all new changes, and all that earlier runs passed over, to `tables` and all that they read."""
     needed = set(with_upstream(tables))
     run(warehouse, sources, "full", needed - set(LINEAGES), RunOptions(apply_deletes=True))
     in_dependency_order(warehouse.spark, needed & set(LINEAGES), lambda name: refresh(warehouse, name))
 
 
 def refresh(warehouse: Warehouse, name: str) -> None:
-    """Make a silver or gold table equal to its model over the stored inputs.
-
-    It is rebuilt if it is missing, if a scoped run has written it since its last refresh, or if an input
-    has changed its columns.
-    """
-    model, table, stored = MODELS[name], warehouse.table(name), warehouse.inputs_of(name)
-    if table.version.notes == built_from(stored):
-        return
-    since = table.version.notes.get("built_from")
-    changes = _Changes(stored, since)
-    if since is None or changes.reshaped_an_input():
-        rebuild(table, model, stored)
-        return
-    with materialized(changes.affected_keys(LINEAGES[name]), name) as keys:
-        affected = WithKeys(keys)
-        replace_part(table, model.compute(inputs_for_keys(name, stored, affected)), affected, built_from(stored))
-
-
-@dataclass(frozen=True)
-class _Changes:
-    """What has happened to the `stored` inputs of a model `since` the given versions."""
-
-    stored: Mapping[str, Table]
-    since: Mapping[str, int]
-
-    def reshaped_an_input(self) -> bool:
-        """Whether an input has other columns than it had."""
-        return any(now.version.columns != now.at(self.since[name]).version.columns for name, now in self.stored.items())
-
-    def affected_keys(self, lineage: Lineage) -> DataFrame:
-        """The keys whose rows may differ as a result."""
-        rows = [self._changed(lineage.source, "*"), *self._reached(lineage.source, lineage.joins, lineage.columns)]
-        return union_all(lineage.with_key(part).select(*lineage.columns) for part in rows).distinct()
-
-    def _changed(self, name: str, *columns: str) -> DataFrame:
-        """The old and the new values of `columns`, wherever they changed."""
-        removed, added = self.stored[name].read_changes(self.since[name])
-        return differing_rows(removed.select(*columns), added.select(*columns))
-
-    def _reached(self, parent: str, joins: Iterable[Join], wanted: Sequence[str]) -> list[DataFrame]:
-        """At least the `wanted` columns of the parent's rows that are joined, directly or not, to a changed row."""
-        links = defaultdict(list)
-        for join in joins:
-            changed = self._changed(join.table, *join.columns, *join.reads)
-            for rows in (changed, *self._reached(join.table, join.joins, join.columns)):
-                links[join.parent_columns].append(rows.select(*join.columns).toDF(*join.parent_columns))
-        return [
-            union_all(keys) if columns == wanted else self._rows_with(parent, union_all(keys))
-            for columns, keys in links.items()
-        ]
-
-    def _rows_with(self, name: str, keys: DataFrame) -> DataFrame:
-        return self.stored[name].read_around(keys).join(per_key(keys, keys.columns), keys.columns, "left_semi")
+    """Make a silver or gold table equal to its model over the stored inputs."""
+    tidy_if_due(follow_changes(warehouse.table(name), MODELS[name], warehouse.inputs_of(name)).after)

@@ -1,24 +1,48 @@
 """Fresh warehouses, loaded from the sources, on which runs can be replayed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.catalog import MODELS
 from cdcmart.plans.derive import derive_one
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
+from cdcmart.sinks.scratch import work_folder
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import replace_all
-from cdcmart.sources.feed import Sources
+from cdcmart.sources.feed import Sources, StoredLog
+from cdcmart.sources.landing import load_deliveries
 
 
-def warehouse_as_of(sources: Sources, cutoff: datetime, tables: Iterable[str] = tuple(MODELS)) -> Warehouse:
-    """A fresh warehouse, loaded in full with what the sources held before `cutoff`."""
+def first_load(sources: Sources, tables: Iterable[str] = tuple(MODELS)) -> Warehouse:
+    """A fresh warehouse, loaded in full."""
     warehouse = Warehouse.fresh(sources.spark)
-    run(warehouse, sources.before(cutoff), "full", tables)
+    run(warehouse, sources, "full", tables)
     return warehouse
 
 
+def warehouse_as_of(sources: Sources, cutoff: datetime, tables: Iterable[str] = tuple(MODELS)) -> Warehouse:
+    """A fresh warehouse, loaded in full with what the sources held before `cutoff`."""
+    return first_load(sources.before(cutoff), tables)
+
+
+def through_loader(sources: Sources, *cutoffs: datetime) -> Iterator[Sources]:
+    """Put the events through the loader, up to each cutoff and then the rest. Yield the sources after each load."""
+    spark, waiting = sources.spark, sources.pos_staging
+    landing, source_dir = work_folder(spark, "landing"), work_folder(spark, "loaded")
+    for number, cutoff in enumerate([*cutoffs, None]):
+        is_due = F.col("load_date") < timestamp(cutoff) if cutoff else F.lit(True)
+        waiting.where(is_due).write.parquet(f"{landing}/{number}")
+        waiting = waiting.where(~is_due)
+        staging = load_deliveries(spark, landing, source_dir, file_format="parquet")
+        visible = sources.before(cutoff) if cutoff else sources
+        yield replace(visible, pos_staging=staging, log=StoredLog.open(spark, source_dir))
+
+
 def store_alone(sources: Sources, name: str) -> Table:
     """Store one table in a fresh warehouse, without the tables upstream of it."""
     return replace_all(Warehouse.fresh(sources.spark).table(name), derive_one(sources, name)).after

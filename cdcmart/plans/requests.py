@@ -3,12 +3,14 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import one_row_each, or_zero, sums
+from cdcmart.defaults import SCHEDULE_ZONE
+from cdcmart.functions.columns import is_true, look_up, named, one_row_each, or_zero, sums, sums_or_zero
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.operators.joins import per_key
+from cdcmart.operators.sequences import with_value_at
 from cdcmart.plans.derive import tables_from
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import with_scopes
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _SCOPE = ("request_id", "strategy", "date_from", "date_to", "store_id", "org_id")
 
+# The scheduled jobs, and the kind of scope that each runs.
+SCHEDULED_JOBS = {"incremental_job": "incr", "weekly_refresh_job": "daily", "monthly_full_job": "full"}
+
 
 def requests_since(spark: SparkSession, source_dir: str, moment: datetime) -> DataFrame:
     """The run requests that were made at `moment` or later."""
@@ -78,6 +83,39 @@ def _tally(kind: str, value: Column) -> Column:
     return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
 
+def audit_schedule(run_requests: DataFrame, pos_staging: DataFrame, time_zone: str = SCHEDULE_ZONE) -> DataFrame:
+    """For each scheduled run: the key that its start time gives, its new events, and those that its window misses.
+
+    An event is new to the first run that starts after it was loaded. Events are counted per load before they
+    look for their run, and only the requests, a few a day, are put in order.
+    """
+    kind = look_up("job_name", SCHEDULED_JOBS)
+    local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "requested_at")
+    key = F.when(kind == "full", kind).otherwise(F.concat_ws(":", kind, F.to_date(local_time).cast("string")))
+    keyed = named(local_time=local_time, partition_key=key, key_matches=key.eqNullSafe(F.col("partition_key")))
+    runs = with_scopes(run_requests.where(kind.isNotNull()).select("request_id", "requested_at", *keyed))
+
+    # All that was loaded before the first run counts as loaded a day before it.
+    day_before = F.col("requested_at") - F.expr("INTERVAL 1 DAY")
+    previous = F.lag("requested_at").over(Window.orderBy("requested_at", "request_id"))
+    spans = runs.select("request_id", *named(valid_from=F.coalesce(previous, day_before), valid_to="requested_at"))
+    loads = pos_staging.groupBy("load_date", F.to_date("process_date").alias("day")).count()
+    loads = loads.withColumn("load_date", F.greatest("load_date", runs.select(F.min(day_before)).scalar()))
+    loads, spans = (rows.withColumn("schedule", F.lit(time_zone)) for rows in (loads, spans))
+    placed = with_value_at(loads, spans, "schedule", "load_date", "request_id", "request_id")
+    days = placed.groupBy("request_id", "day").agg(*sums(events="count"))
+
+    covered = (F.col("kind") == "full") | is_true(F.col("day").between(F.col("date_from"), F.col("date_to")))
+    run_key = ("request_id", "local_time", F.col("partition_key").alias("scope_key"), "key_matches")
+    counts = sums_or_zero(new_events="events", outside_window=F.when(~covered, F.col("events")))
+    return runs.join(days, "request_id", "left").groupBy(*run_key).agg(*counts)
+
+
+def scheduled_run_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the scheduled runs in a folder of sources."""
+    return audit_schedule(read_source(spark, source_dir, "run_requests"), read_staging(spark, source_dir))
+
+
 def run_request_scopes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate and size every request in a folder of sources."""
     requests, staging = read_source(spark, source_dir, "run_requests"), read_staging(spark, source_dir)

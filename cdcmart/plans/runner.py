@@ -18,10 +18,11 @@ from cdcmart.models.catalog import MODELS, Model
 from cdcmart.operators.rows import repeated_keys, union_all
 from cdcmart.operators.selections import OfStores, Selection, stores_of
 from cdcmart.plans.ordering import in_dependency_order
-from cdcmart.plans.scope import Scope
+from cdcmart.plans.scope import Scope, dated
 from cdcmart.plans.strategies import RunOptions, ScopedWriter
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.table import WriteConflict
+from cdcmart.sinks.upkeep import tidy_if_due
 from cdcmart.sinks.writes import Write
 from cdcmart.sources.feed import Sources
 
@@ -45,13 +46,16 @@ def run(
     scope: str | Scope,
     tables: Iterable[str] = tuple(MODELS),
     options: RunOptions = RunOptions(),
+    time_zone: str | None = None,
 ) -> RunResult:
     """Bring `tables` up to date for a scope key, and log the run. An invalid key fails before any write.
 
+    With a `time_zone`, a bare `incr` or `daily` stands for today there.
+
     An organisation's stores are those that the stored dimension lists when the run starts. So if such a
     run stops after it has moved a store out of the organisation, that store needs a repair of its own.
     """
-    scope = scope if isinstance(scope, Scope) else Scope.of(scope)
+    scope = scope if isinstance(scope, Scope) else Scope.of(dated(scope, time_zone, datetime.now(UTC)))
     writer = ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     entries = {}
@@ -72,6 +76,7 @@ def run(
         log.warning("%s: %d merge keys came more than once; all their rows were kept", name, count)
         entries[name]["repeated_keys"] = count
     warehouse.log_run(run_id, entries.values(), finished=True)
+    in_dependency_order(warehouse.spark, writes, lambda name: tidy_if_due(writes[name].after))
     return RunResult(run_id, writes)
 
 
@@ -113,7 +118,7 @@ def _log_entry(scope: Scope, model: Model, write: Write, seconds: float) -> dict
         "table_name": model.name,
         "strategy": write.strategy,
         "rows_before": write.before.row_count,
-        "rows_staged": write.staged.rows,
+        "rows_staged": write.rows_staged,
         "rows_removed": write.rows_removed,
         "rows_after": write.after.row_count,
         "repeated_keys": 0 if write.strategy == "merge" else None,

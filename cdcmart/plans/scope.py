@@ -12,8 +12,9 @@ Keys are read exactly: case and white space matter.
 
 import re
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Self
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,11 @@ class Scope:
         return OnDays(time, self.date_from, self.date_to)
 
 
+def dated(key: str, time_zone: str | None, start: datetime) -> str:
+    """Complete a bare `incr` or `daily` by the date in `time_zone` at the zone-aware `start`. Other keys stay."""
+    return f"{key}:{start.astimezone(ZoneInfo(time_zone)).date()}" if time_zone and key in WINDOW_DAYS else key
+
+
 def with_scopes(run_requests: DataFrame) -> DataFrame:
     """Add to each request what its `partition_key` stands for, by the same rules as `Scope.of`.
 

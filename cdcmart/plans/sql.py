@@ -27,3 +27,19 @@ RUN_REQUEST_SCOPES_SQL = over_tables(
                     WHEN coalesce(store_id, org_id) IS NOT NULL THEN 'delete_insert' ELSE 'invalid' END AS strategy
         FROM run_requests""",
 )
+
+SCHEDULED_RUN_KEYS_SQL = """
+    WITH runs AS (
+        SELECT request_id, requested_at, partition_key,
+               requested_at AT TIME ZONE 'UTC' AT TIME ZONE 'America/Los_Angeles' AS local_time,
+               local_time::DATE AS day,
+               CASE job_name WHEN 'incremental_job' THEN 2 WHEN 'weekly_refresh_job' THEN 30 END AS days_back,
+               CASE days_back WHEN 2 THEN 'incr:' || day WHEN 30 THEN 'daily:' || day ELSE 'full' END AS scope_key,
+               lag(requested_at, 1, '-infinity') OVER (ORDER BY requested_at, request_id) AS previous
+        FROM run_requests WHERE job_name IN ('incremental_job', 'weekly_refresh_job', 'monthly_full_job'))
+    SELECT request_id, local_time, scope_key, partition_key IS NOT DISTINCT FROM scope_key AS key_matches,
+           count(load_date) AS new_events,
+           count(load_date) FILTER (
+               scope_key <> 'full' AND (process_date::DATE BETWEEN day - days_back AND day) IS NOT TRUE
+           ) AS outside_window
+    FROM runs LEFT JOIN pos_staging ON load_date >= previous AND load_date < requested_at GROUP BY ALL"""

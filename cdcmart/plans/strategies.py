@@ -6,9 +6,12 @@
     store, org    replace the stores' rows                    replace the stores' rows
     full          merge records changed since the watermark   replace everything
     lookback      merge records changed since the watermark   merge the rows as fresh as the table's last days
+
+A bronze write that may pass over a change notes `exact_before`: the load time before which none has been.
+A run that applies deletes starts from there instead of from the watermark.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,9 +19,10 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.catalog import BASE_TABLES, Model
-from cdcmart.operators.rows import conform
+from cdcmart.operators.rows import compare_by_key, conform
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
-from cdcmart.plans.inputs import inputs_for_days
+from cdcmart.plans.changes import follow_changes, notes_of_scoped_write, rebuild
+from cdcmart.plans.inputs import inputs_for_days, whole_inputs
 from cdcmart.plans.scope import Scope
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.scratch import materialized
@@ -34,10 +38,11 @@ FIRST_WATERMARK = datetime(2000, 1, 1)
 class RunOptions:
     """Stricter variants of a run. By default, merges never delete and a range replays its own events.
 
-    apply_deletes: bronze merges also remove deleted records and stores, and renamed organisations
-        reach all their stores.
+    apply_deletes: bronze merges also remove deleted records and stores, even those that earlier runs passed
+        over, and renamed organisations reach all their stores.
     backfill_by_record: a range only picks the records; each takes its latest state, whenever that came.
-    replace_window: tables keyed by their date give up the whole window, so no stale row stays in it.
+    replace_window: silver follows every change of bronze, whatever its date, and gold gives up the whole
+        window. With `apply_deletes`, the window then equals a clean rebuild.
     hold_watermark: repairs and backfills leave bronze's watermarks where they were. Otherwise the newer
         rows that they bring make the next scheduled run skip other stores' changes up to that time.
     """
@@ -69,32 +74,41 @@ class ScopedWriter:
 
     def _write_bronze(self, model: Model, table: Table) -> Write:
         if self.scope.kind == "full" and not table.exists:
-            return replace_all(table, model.compute(self.sources.by_name()))
+            return replace_all(table, model.compute(self.sources.current()))
         merge_changes = self._merge_records if model.name in BASE_TABLES else self._merge_stores
+        reached = watermark(table)
+        notes = {"exact_before": table.version.notes.get("exact_before", reached.isoformat())}
+        if self.scope.follows_watermark and self.options.apply_deletes:
+            return merge_changes(model, table, since=datetime.fromisoformat(notes["exact_before"]), notes={})
         if self.scope.follows_watermark:
-            return merge_changes(model, table, since=watermark(table, model), notes=None)
+            return merge_changes(model, table, since=reached, notes=notes)
 
-        notes = {"watermark": watermark(table, model).isoformat()} if self.options.hold_watermark else None
+        if self.options.hold_watermark:
+            notes["watermark"] = reached.isoformat()
         if self.stores is None:
             return merge_changes(model, table, since=None, notes=notes)
-        feeds = self.sources.by_name() | {"pos_staging": self.stores.inside(self.sources.pos_staging)}
-        return replace_part(table, self.stores.inside(model.compute(feeds)), self.stores, notes)
-
-    def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict | None) -> Write:
-        base, staging = BASE_TABLES[model.name], self.sources.pos_staging
-        if since:
+        rows = self.stores.inside(model.compute(self.sources.current(self.stores)))
+        return replace_part(table, rows, self.stores, notes)
+
+    def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
+        base, staging, log = BASE_TABLES[model.name], self.sources.pos_staging, self.sources.log
+        if since and log:
+            states = base.events(log.changed_since(since))
+        elif since:
             states = base.states(staging, touches=F.col("load_date") >= timestamp(since))
         elif self.options.backfill_by_record:
             states = base.states(staging, touches=self.scope.window("process_date").holds(F.to_date("process_date")))
         else:
-            states = base.states(self.scope.window("process_date").inside(staging))
+            states = base.states(self.sources.events_on(self.scope.window("process_date")))
+            # Replayed events can put an older state of a record back, whenever they were loaded.
+            notes = notes | {"exact_before": datetime.min.isoformat()}
 
         if not self.options.apply_deletes:
             return merge(table, conform(base.rows(states), model.schema), model.keys, notes)
         with materialized(states, model.name) as states:
             return replace_part(table, conform(base.rows(states), model.schema), WithKeys(base.keys(states)), notes)
 
-    def _merge_stores(self, model: Model, table: Table, since: datetime | None, notes: dict | None) -> Write:
+    def _merge_stores(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
         stores = model.compute(self.sources.by_name())
         if self.options.apply_deletes:
             return replace_all(table, stores)
@@ -107,58 +121,62 @@ class ScopedWriter:
             return rebuild(table, model, stored)
         if self.stores:
             rows = model.compute({name: other.read_part(self.stores) for name, other in stored.items()})
-            return replace_part(table, rows, self.stores)
+            return replace_part(table, rows, self.stores, notes_of_scoped_write(table))
+        if self.options.replace_window and model.layer == "silver":
+            return follow_changes(table, model, stored)
         if model.scope_column is None:
-            return merge(table, _over_all(model, stored), model.keys)
+            return merge_differing_rows(table, model, model.compute(whole_inputs(stored)))
         if self.scope.kind == "lookback":
-            start = lookback_start(table, model, self.scope.lookback)
-            inputs = inputs_for_days(model.name, stored, OnDays(model.freshness_column, start.date()))
-            return merge_fresh_rows(table, model, model.compute(inputs), start)
+            return _look_back(table, model, stored, self.scope.lookback)
         window = self.scope.window(model.scope_column)
         rows = model.compute(inputs_for_days(model.name, stored, window))
         return write_window(table, model, rows, window, self.options.replace_window)
 
 
-def rebuild(table: Table, model: Model, stored: dict[str, Table]) -> Write:
-    """Replace a silver or gold table by its model's rows over the `stored` inputs."""
-    return replace_all(table, _over_all(model, stored), built_from(stored))
-
-
-def built_from(stored: dict[str, Table]) -> dict:
-    """The notes of a table that equals its model over the `stored` inputs."""
-    return {"built_from": {name: table.number for name, table in stored.items()}}
-
-
 def write_window(table: Table, model: Model, rows: DataFrame, window: OnDays, replace_window: bool = False) -> Write:
     """Write those of a model's `rows` that lie in a window of its scope column."""
+    notes = notes_of_scoped_write(table)
     if window.time not in model.keys:
-        return merge(table, window.inside(rows), model.keys)
+        return merge(table, window.inside(rows), model.keys, notes)
     if replace_window:
-        return replace_part(table, window.inside(rows), window)
-    return merge(table, window.inside(rows), model.keys, within=window)
+        return replace_part(table, window.inside(rows), window, notes)
+    return merge(table, window.inside(rows), model.keys, notes, within=window)
+
+
+def merge_differing_rows(table: Table, model: Model, rows: DataFrame) -> Write:
+    """Merge all rows of a model whose keys are unique, writing only those that are new or have changed."""
+    notes = notes_of_scoped_write(table)
+    if table.version.columns != dict(rows.dtypes):
+        return merge(table, rows, model.keys, notes)
+    with materialized(compare_by_key(table.read(), rows, model.keys).dropna(subset="action"), model.name) as differing:
+        gone = differing.where(F.isnull("new")).count()
+        incoming = differing.where(F.isnotnull("new")).select(*model.keys, "new.*").select(rows.columns)
+        write = merge(table, incoming, model.keys, notes)
+    return replace(write, unchanged=table.row_count - write.rows_removed - gone)
 
 
 def merge_fresh_rows(table: Table, model: Model, rows: DataFrame, start: datetime) -> Write:
     """Merge those of a model's `rows` that hold a change from `start` on."""
-    return merge(table, rows.where(F.col(model.freshness_column) >= timestamp(start)), model.keys)
+    fresh = rows.where(F.col(model.freshness_column) >= timestamp(start))
+    return merge(table, fresh, model.keys, notes_of_scoped_write(table))
 
 
-def lookback_start(table: Table, model: Model, lookback: timedelta) -> datetime:
-    """`lookback` before the freshest row of a table. Without a dated row, it is a time that no row reaches."""
-    freshest = _greatest(table, model.freshness_column)
-    return freshest - lookback if freshest else datetime.max
+def lookback_start(table: Table, lookback: timedelta) -> datetime | None:
+    """`lookback` before the freshest row of a table, if it has a dated one."""
+    freshest = table.newest_mark()
+    return freshest - lookback if freshest else None
 
 
-def watermark(table: Table, model: Model) -> datetime:
+def watermark(table: Table) -> datetime:
     """The time from which a bronze table takes changes: its newest row's, unless a repair has held it back."""
     if "watermark" in table.version.notes:
         return datetime.fromisoformat(table.version.notes["watermark"])
-    return _greatest(table, "load_date" if model.name in BASE_TABLES else "sync_date") or FIRST_WATERMARK
-
-
-def _greatest(table: Table, column: str) -> datetime | None:
-    return table.read().agg(F.max(column)).first()[0] if table.row_count else None
+    return table.newest_mark() or FIRST_WATERMARK
 
 
-def _over_all(model: Model, stored: dict[str, Table]) -> DataFrame:
-    return model.compute({name: table.read() for name, table in stored.items()})
+def _look_back(table: Table, model: Model, stored: dict[str, Table], lookback: timedelta) -> Write:
+    start = lookback_start(table, lookback)
+    if start is None:
+        return rebuild(table, model, stored)
+    inputs = inputs_for_days(model.name, stored, OnDays(model.freshness_column, start.date()))
+    return merge_fresh_rows(table, model, model.compute(inputs), start)

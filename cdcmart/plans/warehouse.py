@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.models.catalog import MODELS
+from cdcmart.models.rules import require_valid_rows
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
@@ -48,7 +49,7 @@ class Warehouse:
         """The newest version of one of the sixteen tables."""
         model = MODELS[name]
         audit = partial(self.audit, name) if self.audit else None
-        layout = replace(self.layout, time=model.cluster_time)
+        layout = replace(self.layout, time=model.cluster_time, mark=model.freshness_column)
         return Table.open(self.spark, f"{self.root}/{model.layer}/{name}", layout, audit)
 
     def inputs_of(self, name: str) -> dict[str, Table]:
@@ -59,15 +60,21 @@ class Warehouse:
         """The newest version of a table outside the three layers, clustered as given."""
         return Table.open(self.spark, f"{self.root}/side/{name}", replace(self.layout, columns=columns, time=time))
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later writes do not change what the result holds."""
-        return self.table(name).read()
-
-    def create_views(self) -> None:
-        """Make the current rows of each existing table available to `spark.sql` under the table's name."""
-        for name in MODELS:
-            if (table := self.table(name)).exists:
-                table.read().createOrReplaceTempView(name)
+    def read(self, name: str, validate: bool = False) -> DataFrame:
+        """The current rows of a table. Later writes do not change what the result holds.
+
+        With `validate`, a table that breaks its declared schema or row rules is refused with `InvalidTable`.
+        """
+        rows = self.table(name).read()
+        if validate:
+            require_valid_rows(name, rows)
+        return rows
+
+    def create_views(self, names: Iterable[str] = tuple(MODELS), validate: bool = False) -> None:
+        """Make what `read` gives of each existing table available to `spark.sql` under the table's name."""
+        for name in names:
+            if self.table(name).exists:
+                self.read(name, validate).createOrReplaceTempView(name)
 
     def log_run(self, run_id: str, entries: Iterable[dict], finished: bool) -> None:
         """Add a run's entries, one per written table, to the run log."""

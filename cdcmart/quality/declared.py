@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import any_of, named, sums, sums_or_zero
 from cdcmart.functions.money import TOTAL, times
 from cdcmart.models.catalog import MODELS
+from cdcmart.models.rules import KNOWN_VISIT_TYPE, REPORT_ESSENTIALS, non_negative, not_null
 from cdcmart.models.silver import INVOICE_LINE, sales_of_units
 from cdcmart.operators.joins import per_key
 from cdcmart.operators.rows import union_all
 from cdcmart.plans.derive import tables_from
-from cdcmart.quality.row_rules import KNOWN_VISIT_TYPE, REPORT_ESSENTIALS, count_failures, non_negative, not_null
+from cdcmart.quality.row_rules import count_failures
 
 NOT_NULL_TESTS = {
     "base_pos_ticket": not_null("store_id", "ticket_id", "date_close", "ticket_type"),

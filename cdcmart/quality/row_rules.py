@@ -1,108 +1,20 @@
-"""What consumers may assume of every row of a stored table, and checks that it holds."""
+"""Checks that stored tables keep their declared schemas and row rules."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import any_of, one_row_each
+from cdcmart.functions.columns import named, one_row_each
 from cdcmart.models.catalog import MODELS
-from cdcmart.operators.rows import parse_schema, repeated_keys, union_all
-from cdcmart.plans.derive import tables_from
-from cdcmart.plans.replay import store_alone
+from cdcmart.models.rules import ROW_RULES, InvalidTable, Rule, require_schema, validate
+from cdcmart.operators.rows import union_all
+from cdcmart.plans.ordering import concurrently
+from cdcmart.plans.replay import first_load, store_alone
+from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sources.feed import Sources
 
-# An error message shows at most this many bad rows.
-SHOWN_ROWS = 5
-
-VISIT_TYPES = ("new", "returning", "walk_in")
-
-
-class InvalidTable(ValueError):
-    """A table breaks its declared schema, key or row rules."""
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A named demand on one column. `rejects` says whether a value fails it."""
-
-    column: str
-    name: str
-    rejects: Callable[[Column], Column]
-
-    def is_broken(self) -> Column:
-        return self.rejects(F.col(self.column))
-
-
-def not_null(*columns: str) -> list[Rule]:
-    return [Rule(column, "not_null", F.isnull) for column in columns]
-
-
-def non_negative(*columns: str) -> list[Rule]:
-    return [Rule(column, "non_negative", lambda value: value < 0) for column in columns]
-
-
-KNOWN_VISIT_TYPE = Rule("customer_visit_type", "accepted_values", lambda value: ~value.isin(*VISIT_TYPES))
-
-# The columns of the hourly report on which its consumers depend.
-REPORT_ESSENTIALS = (
-    *("synth_key", "org_id", "store_id", "analytics_id", "hour_close"),
-    *("ticket_type", "revenue_source", "customer_type", "is_sample", "is_promo"),
-    *("customer_count", "ticket_count", "gross_sales", "net_sales"),
-)
-
-# A table needs its key filled, unless it is listed with other rules.
-ROW_RULES = {name: not_null(*model.keys) for name, model in MODELS.items()} | {
-    "customer_first_tx": [*not_null("store_id", "ticket_id"), KNOWN_VISIT_TYPE],
-    "hourly_sales": [
-        *not_null(*REPORT_ESSENTIALS, "customer_visit_type"),
-        KNOWN_VISIT_TYPE,
-        *non_negative("customer_count", "ticket_count"),
-    ],
-}
-
-
-def require_schema(name: str, rows: DataFrame) -> None:
-    """Fail unless `rows` have exactly the declared columns and types of the table."""
-    declared = {(column.name, column.dataType.simpleString()) for column in parse_schema(MODELS[name].schema)}
-    found = set(rows.dtypes)
-    if found != declared:
-        raise InvalidTable(f"{name} lacks {sorted(declared - found)} and has undeclared {sorted(found - declared)}")
-
-
-def validate(name: str, rows: DataFrame, strict: bool = False) -> DataFrame:
-    """The key of each row that breaks the table's rules, with its `failed_columns`.
-
-    Column names are read in lower case. A wrong schema always fails; with `strict`, so does any bad row.
-    """
-    rows = rows.toDF(*(column.lower() for column in rows.columns))
-    require_schema(name, rows)
-    rules = ROW_RULES[name]
-    offenders = F.array(*(F.when(rule.is_broken(), rule.column) for rule in rules))
-    failed_columns = F.array_join(F.sort_array(F.array_distinct(offenders)), ",").alias("failed_columns")
-    failures = rows.where(any_of(rule.is_broken() for rule in rules)).select(*MODELS[name].keys, failed_columns)
-    if strict:
-        _require_none(failures, f"{name} has rows that break its rules")
-    return failures
-
-
-def require_valid_rows(name: str, rows: DataFrame) -> None:
-    """An audit for `Warehouse` that keeps a table with a bad row from being published."""
-    validate(name, rows, strict=True)
-
-
-def require_unique_keys(name: str, rows: DataFrame) -> None:
-    """An audit for `Warehouse` that keeps a table with a repeated merge key from being published."""
-    _require_none(repeated_keys(rows, MODELS[name].keys), f"{name} has repeated keys")
-
-
-def _require_none(offenders: DataFrame, problem: str) -> None:
-    found = offenders.take(SHOWN_ROWS + 1)
-    if found:
-        lines = [str(row.asDict()) for row in found[:SHOWN_ROWS]] + ["and more"] * (len(found) - SHOWN_ROWS)
-        raise InvalidTable("\n  ".join([f"{problem}:", *lines]))
-
 
 def count_failures(name: str, rows: DataFrame, rules: Sequence[Rule], *per: str) -> DataFrame:
     """For each rule and value of the columns `per`, the rows tested and failed. One pass serves all rules."""
@@ -124,8 +36,26 @@ def check_row_rules(**tables: DataFrame) -> DataFrame:
 
 
 def row_rule_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hold all sixteen tables against their declared schemas and row rules."""
-    return check_row_rules(**tables_from(spark, source_dir, *MODELS))
+    """Store all sixteen tables, and hold what is stored against their declared schemas and row rules."""
+    warehouse = first_load(Sources.open(spark, source_dir))
+    return check_row_rules(**{name: warehouse.read(name) for name in MODELS})
+
+
+def validated_reads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all sixteen tables, and show what a reader gets of each with validation on."""
+    warehouse = first_load(Sources.open(spark, source_dir))
+    return union_all(concurrently(spark, *(partial(_outcome_of_read, warehouse, name) for name in MODELS)))
+
+
+def _outcome_of_read(warehouse: Warehouse, name: str) -> DataFrame:
+    none, count = F.lit(0).cast("bigint"), F.count("*")
+    try:
+        rows = warehouse.read(name, validate=True)
+        outcome = named(accepted=F.lit(True), bad_rows=none, rows_delivered=count)
+    except InvalidTable:
+        rows = validate(name, warehouse.read(name))
+        outcome = named(accepted=F.lit(False), bad_rows=count, rows_delivered=none)
+    return rows.agg(F.lit(name).alias("table_name"), *outcome)
 
 
 def hourly_read_back_validation(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:

@@ -32,12 +32,10 @@ class Folder:
         entries = self.file_system.globStatus(self.at(f"{name}/*"))
         return entries[-1].getPath().getName() if entries else None
 
-    def parquet_files(self, name: str) -> dict[str, int]:
-        """The size of each Parquet file in a subfolder, or of `name` itself if it is one."""
-        if name.endswith(".parquet"):
-            return {name: entry.getLen() for entry in self.file_system.globStatus(self.at(name)) or ()}
-        entries = self.file_system.globStatus(self.at(f"{name}/*.parquet"))
-        return {f"{name}/{entry.getPath().getName()}": entry.getLen() for entry in entries}
+    def times_of(self, pattern: str) -> dict[str, int]:
+        """The name of each entry that a pattern fits, and when it was last changed."""
+        entries = self.file_system.globStatus(self.at(pattern)) or ()
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
 
     def read_document(self, name: str) -> str:
         """The text that `create_document` stored under `name`."""

@@ -25,13 +25,14 @@ class Layout:
     """Rows equal in `columns` and in the day of `time` lie together, and each file is sorted by them.
 
     Spark splits large groups over many tasks and packs small ones. `ordered` also puts neighbouring groups
-    into the same files, at the price of sampling the rows first.
+    into the same files, at the price of sampling the rows first. Each write notes its newest value of `mark`.
     """
 
     columns: tuple[ColumnOrName, ...] = ("store_id",)
     time: str | None = None
     ordered: bool = False
     rows_per_file: int = 2_000_000
+    mark: str | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """`rows` with their day columns, spread over tasks and sorted as they are to be written."""

@@ -1,7 +1,7 @@
 """A Parquet table that is changed by staging and then publishing.
 
 Spark writes new rows, and tombstones for the rows that they replace, into fresh folders under `data/`.
-They count once a numbered document under `versions/` lists them. No file is ever changed or removed, so
+They count once a numbered document under `versions/` lists them. No listed file is changed or removed, so
 a reader sees one whole version, a failed write leaves the table as it was, and of two writers that start
 from one version only one wins.
 """
@@ -9,6 +9,7 @@ from one version only one wins.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from itertools import pairwise
 from typing import Self
 
@@ -28,7 +29,7 @@ Audit = Callable[[DataFrame], None]
 # A tombstone is the place of a stored row: the name of its file, and its number in that file.
 _PLACE = {"_file": "string", "_row": "bigint"}
 
-# The most tombstones that a version has. Readers broadcast two numbers for each.
+# The most tombstones that readers broadcast, as two numbers each. More are joined by a shuffle.
 MAX_TOMBSTONES = 2_000_000
 
 
@@ -91,6 +92,13 @@ class Table:
         """Whether all rows would fit in one file, so that looking for some costs more than reading all."""
         return self.row_count <= self.layout.rows_per_file
 
+    def newest_mark(self) -> datetime | None:
+        """The greatest time in the layout's `mark` column. No row is read if the last write has brought it."""
+        noted = self.version.added.newest
+        if noted and noted == self.version.content.newest:
+            return datetime.fromisoformat(noted)
+        return self.read().agg(F.max(self.layout.mark)).first()[0] if self.row_count else None
+
     def read(self, days: OnDays | None = None) -> DataFrame:
         """All rows, or those on `days`, under lower-case column names."""
         if not self.exists:
@@ -153,10 +161,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Part:
         path, written = f"data/{uuid.uuid4().hex}", Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        mark = F.col(self.layout.mark) if self.layout.mark in rows.columns else F.lit(None)
+        writer = rows.observe(written, *named(rows=F.count("*"), newest=F.max(mark).cast("string"))).write
         writer.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(f"{self.folder.path}/{path}")
-        count = written.get["rows"]
-        return Part([path], count) if count else Part()
+        part = Part([path], **written.get)
+        if not part.rows:
+            self.folder.file_system.delete(self.folder.at(path), True)
+        return part if part.rows else Part()
 
 
 def places_of(stored_rows: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Keeping a stored table cheap to read, and going back to an earlier version."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import replace
-from posixpath import basename
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cdcmart.sinks.table import MAX_TOMBSTONES, Table, places_of
+from cdcmart.functions.columns import named, or_zero
+from cdcmart.sinks.table import Table, WriteConflict, places_of
 from cdcmart.sinks.versions import Part, Version
 
-# Every write adds a few files. Once in this many versions, those below this size are joined.
+# Every write adds a folder or two. Once in this many versions, a table is due to be tidied.
 TIDY_EVERY = 16
-_SMALL_FILE_BYTES = 4 * 2**20
+
+# A folder is written again if it is smaller than this, or if a greater share of its rows is dead.
+_SMALL_FOLDER_BYTES = 32 * 2**20
+_DEAD_SHARE = 0.25
 
 
 def compact(table: Table) -> Table:
@@ -25,59 +30,56 @@ def restore(table: Table, number: int) -> Table:
     return replace(table, version=table.at(number).version).draft(replaced_all=True).publish()
 
 
-def tidied(table: Table) -> Table:
-    """A draft of the same rows, with few enough tombstones to broadcast and not too many small files.
-
-    If a table has more tombstones than that or than rows, the files that have the most are written again
-    until at most half as many are left. Only two numbers per file leave the executors.
-    """
-    allowed, is_due = min(MAX_TOMBSTONES, table.row_count), table.number % TIDY_EVERY == 0
-    if table.version.tombstones.rows <= allowed and not is_due:
-        return table
-    losses = _rows_per_file(table.read_tombstones())
-    tolerated = allowed // 2 // max(len(losses), 1)
+def tidy(table: Table, small_bytes: int = _SMALL_FOLDER_BYTES) -> Table:
+    """Publish the same rows with the small and the worn folders joined. Spark sizes them up; only names come back."""
+    content, tombstones = table.version.content, table.read_tombstones()
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    file = named(folder=folder, _file="_metadata.file_name", size="_metadata.file_size")
+    losses = tombstones.groupBy("_file").agg(F.count("*").alias("dead"))
+    files = table.read_paths(content.paths).groupBy(*file).count().join(losses, "_file", "left")
+    is_worn = (F.sum("size") < small_bytes) | (or_zero(F.sum("dead")) > _DEAD_SHARE * F.sum("count"))
+    chosen = {row.folder for row in files.groupBy("folder").agg(is_worn.alias("is_worn")).where("is_worn").collect()}
 
-    def is_worn(file: str, size: int) -> bool:
-        return losses.get(basename(file), 0) > tolerated or (is_due and size < _SMALL_FILE_BYTES)
+    worn = [path for path in content.paths if _folder_of(path) in chosen]
+    survivors = _stage_in_order(table, table.draft(content=Part(worn)).read())
+    rewritten = places_of(table.read_paths(worn)).select("_file").distinct()
+    left = table.stage_tombstones(tombstones.join(rewritten, "_file", "left_anti"))
+    paths = [*(path for path in content.paths if path not in worn), *survivors.paths]
+    content = replace(content, paths=paths, rows=table.row_count + left.rows)
+    return table.draft(content=content, tombstones=left, added=Part(), removed=Part(), replaced_all=False).publish()
 
-    worn, intact = _paths_apart(table, is_worn)
-    sizes = _rows_per_file(places_of(table.read_paths(worn)))
-    with_survivors = [file for file in worn if losses.get(basename(file), 0) < sizes.get(basename(file), 0)]
-    survivors = _stage_in_order(table, table.draft(content=Part(with_survivors)).read())
 
-    rewritten = table.spark.createDataFrame([(name,) for name in sizes], "_file string")
-    left = table.stage_tombstones(table.read_tombstones().join(rewritten, "_file", "left_anti"))
-    return table.draft(content=Part([*intact, *survivors.paths], table.row_count + left.rows), tombstones=left)
+def tidy_if_due(table: Table) -> None:
+    """Tidy a table in its turn, or if most of its rows are dead. If a writer publishes meanwhile, it has to wait."""
+    if table.exists and (table.number % TIDY_EVERY == 0 or table.version.tombstones.rows > table.row_count):
+        with suppress(WriteConflict):
+            tidy(replace(table, audit=None))
 
 
 def expired_files(table: Table, keep: int) -> list[str]:
-    """The files that only versions before the last `keep` need. Removing them is left to the table's owner."""
+    """The files that none of the last `keep` versions needs. Removing them is left to the table's owner.
+
+    Those of failed and overtaken writes are among them. A folder that is not older than the current version is
+    not, since its write may still be published.
+    """
     if keep < 1:
         raise ValueError("at least the current version must be kept")
-    newest_first = range(table.number, 0, -1)
-    expired = _files_of(table, newest_first[keep:]) - _files_of(table, newest_first[:keep])
-    return [f"{table.folder.path}/{file}" for file in sorted(expired)]
+    published = max(table.folder.times_of(f"versions/{table.number:010d}/*.json").values(), default=0)
+    settled = {name for name, changed in table.folder.times_of("data/*").items() if changed < published}
+    needed = _folders_of(table, range(table.number, 0, -1)[:keep])
+    folders = (f"data/{name}" for name in sorted(settled - needed))
+    return [f"{table.folder.path}/{at}/{file}" for at in folders for file in table.folder.times_of(f"{at}/*.parquet")]
 
 
-def _files_of(table: Table, numbers: Iterable[int]) -> set[str]:
-    versions = [table.at(number).version for number in numbers]
-    paths = {path for version in versions for path in (version.content + version.tombstones + version.removed).paths}
-    return {file for path in paths for file in table.folder.parquet_files(path)}
+def _folders_of(table: Table, numbers: Iterable[int]) -> set[str]:
+    versions = (table.at(number).version for number in numbers)
+    parts = (version.content + version.tombstones + version.removed for version in versions)
+    return {_folder_of(path) for part in parts for path in part.paths}
 
 
-def _stage_in_order(table: Table, rows: DataFrame) -> Part:
-    return replace(table, layout=replace(table.layout, ordered=True)).stage(rows)
-
-
-def _rows_per_file(places: DataFrame) -> dict[str, int]:
-    return dict(places.groupBy("_file").count().collect())
+def _folder_of(path: str) -> str:
+    return path.split("/")[1]
 
 
-def _paths_apart(table: Table, is_chosen: Callable[[str, int], bool]) -> tuple[list[str], list[str]]:
-    """The table's files that are chosen by name and size, and paths for the rest. A folder without any stays whole."""
-    chosen, rest = [], []
-    for path in table.version.content.paths:
-        verdicts = {file: is_chosen(file, size) for file, size in table.folder.parquet_files(path).items()}
-        chosen += [file for file, verdict in verdicts.items() if verdict]
-        rest += [file for file, verdict in verdicts.items() if not verdict] if any(verdicts.values()) else [path]
-    return chosen, rest
+def _stage_in_order(table: Table, rows: DataFrame) -> Part:
+    return replace(table, layout=replace(table.layout, ordered=True)).stage(rows)

@@ -8,13 +8,16 @@ from typing import Self
 
 @dataclass(frozen=True)
 class Part:
-    """Written rows: their folders and files within the table's folder, and their number."""
+    """Written rows: their paths within the table's folder, their number and, if known, their newest mark."""
 
     paths: Sequence[str] = ()
     rows: int = 0
+    newest: str | None = None
 
     def __add__(self, other: Self) -> Self:
-        return Part([*self.paths, *other.paths], self.rows + other.rows)
+        marks = [part.newest for part in (self, other) if part.rows]
+        newest = max(marks, default=None) if all(marks) else None
+        return Part([*self.paths, *other.paths], self.rows + other.rows, newest)
 
 
 @dataclass(frozen=True)

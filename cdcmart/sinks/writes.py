@@ -14,22 +14,29 @@ from pyspark.sql import functions as F
 from cdcmart.operators.joins import per_key
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.table import Table, places_of
-from cdcmart.sinks.upkeep import tidied
 from cdcmart.sinks.versions import Part, Version
 
 
 @dataclass(frozen=True)
 class Write:
-    """What a write did. `after` is `before` if it wrote nothing."""
+    """What a write did. `after` is `before` if it wrote nothing.
+
+    `unchanged` rows came in equal to the stored ones and were not written. They count as staged and as removed.
+    """
 
     strategy: str
     before: Table
     after: Table
     staged: Part
+    unchanged: int = 0
+
+    @property
+    def rows_staged(self) -> int:
+        return self.staged.rows + self.unchanged
 
     @property
     def rows_removed(self) -> int:
-        return self.before.row_count + self.staged.rows - self.after.row_count
+        return self.before.row_count + self.rows_staged - self.after.row_count
 
     def incoming(self) -> DataFrame:
         """The rows that the write brought, read from their files."""
@@ -88,14 +95,13 @@ def _with_stored_rows(
         return new
     old = _with_columns(stored, new.version.columns)
     removed = old.stage_tombstones(places_of(old.read_part(outgoing, within))) if outgoing else Part()
-    together = new.draft(
+    return new.draft(
         content=old.version.content + new.version.content,
         tombstones=old.version.tombstones + removed,
         removed=removed,
         replaced_all=stored.version.columns != new.version.columns,
         retired_columns=old.version.retired_columns,
     )
-    return tidied(together)
 
 
 def _with_columns(table: Table, columns: dict[str, str]) -> Table:

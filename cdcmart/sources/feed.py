@@ -1,6 +1,6 @@
 """The source tables, read with declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Self
 
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cdcmart.functions.timestamps import EPOCH, timestamp
+from cdcmart.functions.timestamps import EPOCH, monday_of, timestamp
+from cdcmart.operators.selections import OnDays, Selection
 from cdcmart.session import apply_job_settings
+from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.table import Table
 
 STAGING_COLUMNS = {
     "store_id": "string",
@@ -38,6 +41,14 @@ SCHEMAS = {
     "run_requests": "request_id bigint, requested_at timestamp_ntz, job_name string, partition_key string",
 }
 
+# The folders into which the loader divides the change log, and all its columns there. Spark skips folders and
+# files by dates, but not by zone-free timestamps. In a log of other origin, the two dates read as null.
+LOG_FOLDERS = ("table_name", "process_week")
+LOG_SCHEMA = (
+    SCHEMAS["pos_staging"].replace("table_name string, ", "")
+    + ", process_day date, table_name string, process_week date"
+)
+
 # The most files in one batch of a stream. The others wait for the next.
 FILES_PER_BATCH = 10_000
 
@@ -50,7 +61,8 @@ def source_path(source_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table."""
     apply_job_settings(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
+    return rows.select(*STAGING_COLUMNS) if name == "pos_staging" else rows
 
 
 def read_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,13 +78,55 @@ def event_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStream
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def as_events(logged: DataFrame) -> DataFrame:
+    """The declared columns of logged rows. Spark reads the folder of the empty name as null, which no name is."""
+    return logged.select(*STAGING_COLUMNS).fillna({"table_name": ""})
+
+
+@dataclass(frozen=True)
+class StoredLog:
+    """The change log as the loader keeps it, so that a run reads no more of it than its scope needs.
+
+    events: all events, in `LOG_SCHEMA`.
+    latest: each record's latest event, deletes included, with the `last_load_date` of any of its events.
+    """
+
+    events: DataFrame
+    latest: Table
+
+    @staticmethod
+    def latest_table(spark: SparkSession, source_dir: str) -> Table:
+        """The table of latest events beside the log in `source_dir`, which need not exist."""
+        layout = Layout(("table_name", monday_of("last_load_date"), "store_id"), "last_load_date", ordered=True)
+        return Table.open(spark, f"{source_dir.rstrip('/')}/latest_events", layout)
+
+    @classmethod
+    def open(cls, spark: SparkSession, source_dir: str) -> Self | None:
+        """The log in `source_dir`, if the loader has made it."""
+        latest = cls.latest_table(spark, source_dir)
+        if not latest.exists:
+            return None
+        return cls(spark.read.schema(LOG_SCHEMA).parquet(source_path(source_dir, "pos_staging")), latest)
+
+    def changed_since(self, moment: datetime) -> DataFrame:
+        """The latest event of each record that has one loaded at `moment` or later."""
+        recent = self.latest.read(OnDays("last_load_date", moment.date()))
+        return recent.where(F.col("last_load_date") >= timestamp(moment))
+
+    def events_on(self, days: OnDays) -> DataFrame:
+        """The events whose `process_date` falls on `days`."""
+        weeks = replace(days, first=days.first - timedelta(days.first.weekday()))
+        return as_events(self.events.where(weeks.holds(F.col("process_week")) & days.holds(F.col("process_day"))))
+
+
 @dataclass(frozen=True)
 class Sources:
-    """The three change feeds from which the warehouse is built."""
+    """The three change feeds from which the warehouse is built. `log` gives the same events as `pos_staging`."""
 
     pos_staging: DataFrame
     platform_organization_entity: DataFrame
     platform_organization_organization: DataFrame
+    log: StoredLog | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str) -> Self:
@@ -81,6 +135,7 @@ class Sources:
             read_staging(spark, source_dir),
             read_source(spark, source_dir, "platform_organization_entity"),
             read_source(spark, source_dir, "platform_organization_organization"),
+            StoredLog.open(spark, source_dir),
         )
 
     @property
@@ -99,4 +154,16 @@ class Sources:
 
     def by_name(self) -> dict[str, DataFrame]:
         """The feeds under their table names."""
-        return dict(vars(self))
+        return {name: rows for name, rows in vars(self).items() if name in SCHEMAS}
+
+    def current(self, stores: Selection | None = None) -> dict[str, DataFrame]:
+        """Like `by_name`, but sure to hold only the latest event of each record, of all or of some stores."""
+        if self.log:
+            events = self.log.latest.read_part(stores) if stores else self.log.latest.read()
+        else:
+            events = stores.inside(self.pos_staging) if stores else self.pos_staging
+        return self.by_name() | {"pos_staging": events}
+
+    def events_on(self, days: OnDays) -> DataFrame:
+        """The events whose `process_date` falls on `days`."""
+        return self.log.events_on(days) if self.log else days.inside(self.pos_staging)

@@ -1,32 +1,86 @@
-"""Loading delivered JSON line files into the staging table."""
+"""Loading delivered files into the change log, and keeping each record's latest event beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import named
+from cdcmart.functions.timestamps import monday_of
+from cdcmart.operators.events import RECORD, event_order
+from cdcmart.operators.joins import per_key
+from cdcmart.operators.selections import WithKeys, days_of
 from cdcmart.sinks.folder import Folder
-from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, read_staging, source_path
+from cdcmart.sinks.scratch import materialized
+from cdcmart.sinks.table import Table
+from cdcmart.sinks.writes import merge, replace_all
+from cdcmart.sources.feed import (
+    FILES_PER_BATCH,
+    LOG_FOLDERS,
+    STAGING_COLUMNS,
+    StoredLog,
+    as_events,
+    event_stream_reader,
+    read_staging,
+    source_path,
+)
+from cdcmart.streaming.feed import start_into, stream_staging
+
+# Latest events are published for a whole load at once. A part could move a watermark past the rest.
+_ALL_FILES = 2**31 - 1
 
 
 def load_deliveries(
-    spark: SparkSession, landing_dir: str, source_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing_dir: str,
+    source_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    file_format: str = "json",
 ) -> DataFrame:
     """Append the files under `landing_dir` that were not loaded before to the staging table, and return it.
 
     Spark's checkpoint remembers the loaded files and its sink commits each batch as a whole, so every file
     counts exactly once however often this is stopped or repeated. A line that does not fit the declared
-    schema fails the load. The table has a folder per `table_name`, so each base table scans only its own share.
+    schema fails the load. A second stream then follows the log to complete the `StoredLog`; scheduled runs
+    see a load once that has.
     """
     staging = Folder(spark, source_path(source_dir, "pos_staging"))
     # Once a stream has written to a folder, Spark reads only the files that the stream has listed there.
     if staging.has() and not staging.has("_spark_metadata"):
         raise FileExistsError(f"{staging.path} was not made by this loader, and a load would hide its rows")
+    if staging.times_of("table_name=*/*.parquet"):
+        raise FileExistsError(f"{staging.path} is not divided by week; load the deliveries into a new folder")
     reader = event_stream_reader(spark, files_per_batch)
     load = (
-        reader.json(landing_dir, mode="FAILFAST", recursiveFileLookup=True)
-        .writeStream.partitionBy("table_name")
+        reader.load(landing_dir, file_format, mode="FAILFAST", recursiveFileLookup=True)
+        .withColumns({"process_day": F.to_date("process_date"), "process_week": monday_of("process_date")})
+        .writeStream.partitionBy(*LOG_FOLDERS)
         .option("checkpointLocation", f"{source_dir}/_loaded_files")
         .trigger(availableNow=True)
         .start(staging.path, format="parquet")
     )
     load.awaitTermination()
-    # Spark reads the folder of the empty name as null, which a table name never is.
-    return read_staging(spark, source_dir).fillna({"table_name": ""})
+    logged = as_events(stream_staging(spark, source_dir, files_per_batch=_ALL_FILES))
+    start_into(logged, StoredLog.latest_table(spark, source_dir), _keep_latest).awaitTermination()
+    return as_events(read_staging(spark, source_dir))
+
+
+def _keep_latest(table: Table, batch: DataFrame, notes: dict) -> None:
+    """Of the stored events, only keys and order are read, and payloads only on the days of those that stay on top."""
+    news = _latest(batch.withColumn("last_load_date", F.col("load_date")))
+    if not table.exists:
+        replace_all(table, news, notes)
+        return
+    rival = named(stored=event_order(), stored_load="last_load_date")
+    contests = news.join(table.read_around(batch.select(*RECORD)).select(*RECORD, *rival), list(RECORD), "left")
+    matters = F.isnull("stored") | (event_order() > F.col("stored")) | (F.col("last_load_date") > F.col("stored_load"))
+    with materialized(contests.where(matters), "latest-events") as changes:
+        overtaken = changes.where(event_order() < F.col("stored"))
+        stored_days = days_of(overtaken.select(*named(last_load_date="stored_load")), "last_load_date")
+        staying = table.read_part(WithKeys(overtaken.select(*RECORD)), stored_days)
+        incoming = changes.withColumn("last_load_date", F.greatest("last_load_date", "stored_load"))
+        merge(table, _latest(incoming.select(news.columns).unionByName(staying)), RECORD, notes)
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    details = F.struct(*(column for column in STAGING_COLUMNS if column not in RECORD))
+    ends = named(latest=F.max_by(details, event_order()), last_load_date=F.max("last_load_date"))
+    return per_key(events, RECORD, *ends).select(*RECORD, "latest.*", "last_load_date")

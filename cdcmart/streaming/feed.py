@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.table import Table
-from cdcmart.sources.feed import FILES_PER_BATCH, event_stream_reader, source_path
+from cdcmart.sinks.upkeep import tidy_if_due
+from cdcmart.sources.feed import FILES_PER_BATCH, LOG_SCHEMA, STAGING_COLUMNS, event_stream_reader, source_path
 
 # Applies a batch to a table, and publishes the given notes with its write.
 Update = Callable[[Table, DataFrame, dict], None]
@@ -23,7 +24,7 @@ def stream_staging(spark: SparkSession, source_dir: str, files_per_batch: int =
     path = source_path(source_dir, "pos_staging")
     # A stream's path must be a folder or a pattern, so a single file is named by a pattern that only it fits.
     pattern = f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
-    return event_stream_reader(spark, files_per_batch).parquet(pattern)
+    return event_stream_reader(spark, files_per_batch).schema(LOG_SCHEMA).parquet(pattern).select(*STAGING_COLUMNS)
 
 
 def start(
@@ -45,5 +46,6 @@ def start_into(events: DataFrame, table: Table, update: Update, every: str | Non
         current = table.newest()
         if current.version.notes.get("batch") != batch_id:
             update(current, batch, {"batch": batch_id})
+            tidy_if_due(current.newest())
 
     return start(events, apply_batch, f"{table.folder.path}/_checkpoint", every)

@@ -6,26 +6,31 @@ table its inputs, by recomputing only the rows that the changes affect. Every ta
 followed, so after a stop between any two writes the rest simply catch up.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.functions.columns import named
+from cdcmart.functions.payload import unconvertible
 from cdcmart.models.catalog import BASE_TABLES, MODELS, with_upstream
 from cdcmart.operators.events import ORDER_COLUMNS, RECORD_IN_TABLE, event_order, latest_events
 from cdcmart.operators.rows import conform, union_all
 from cdcmart.operators.selections import WithKeys
-from cdcmart.plans.ordering import in_dependency_order
+from cdcmart.plans.ordering import concurrently, in_dependency_order
 from cdcmart.plans.refresh import refresh
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.scratch import materialized
 from cdcmart.sinks.table import Table
+from cdcmart.sinks.upkeep import tidy_if_due
 from cdcmart.sinks.writes import merge, replace_all, replace_part
 from cdcmart.sources.feed import Sources
 from cdcmart.streaming.feed import start, stream_staging
 
+log = logging.getLogger(__name__)
+
 _RECORD = list(RECORD_IN_TABLE)
 _LOGGED = ("record_data", "process_date", *ORDER_COLUMNS, "is_live")
 
@@ -60,13 +65,17 @@ def keep_current(
     return start(events, apply_batch, f"{warehouse.root}/_checkpoints/{'+'.join(bases)}", every)
 
 
-def require_readable(warehouse: Warehouse, name: str) -> None:
-    """Fail if a base table lacks live records because their latest events do not convert.
+def quarantine(warehouse: Warehouse, name: str) -> Table:
+    """The live records that a streamed base table lacks, with their payloads and the columns that do not convert.
 
-    A running stream leaves such a record out, since the next batch may bring its correction.
+    A running stream goes on without them and warns after every batch, since the next may bring their correction.
     """
-    missing = _latest_log(warehouse, name).read().where("is_live").count() - warehouse.table(name).row_count
-    if missing:
+    return warehouse.side_table(f"unreadable/{name}")
+
+
+def require_readable(warehouse: Warehouse, name: str) -> None:
+    """Fail if a streamed base table has records in quarantine."""
+    if missing := quarantine(warehouse, name).row_count:
         raise UnreadableRecords(f"{name} lacks {missing} records whose latest event does not convert")
 
 
@@ -76,33 +85,48 @@ def _latest_log(warehouse: Warehouse, name: str) -> Table:
 
 def _log_latest(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     """Merge into the log those of the batch's events that are later than their record's logged one."""
-    log = _latest_log(warehouse, name)
+    latest = _latest_log(warehouse, name)
     candidates = latest_events(BASE_TABLES[name].events(batch), _RECORD, _LOGGED)
-    if not log.exists:
-        replace_all(log, candidates)
+    if not latest.exists:
+        replace_all(latest, candidates)
         return
     with materialized(candidates, name) as candidates:
-        logged = log.read_around(candidates.select(_RECORD)).select(*_RECORD, event_order().alias("logged"))
+        logged = latest.read_around(candidates.select(_RECORD)).select(*_RECORD, event_order().alias("logged"))
         rivals = candidates.join(logged, _RECORD, "left")
         winners = rivals.where(F.isnull("logged") | (event_order() > F.col("logged"))).drop("logged")
-        merge(log, winners, _RECORD)
+        merge(latest, winners, _RECORD)
 
 
 def _follow_log(warehouse: Warehouse, name: str) -> None:
-    """Apply to a base table the events that have entered its log since it last looked."""
-    base, table, log = BASE_TABLES[name], warehouse.table(name), _latest_log(warehouse, name)
-    notes = {"log_version": log.number}
+    """Apply to a base table, and to its quarantine, the events that have entered its log since each last looked."""
+    base, latest = BASE_TABLES[name], _latest_log(warehouse, name)
+    notes = {"log_version": latest.number}
 
     def typed(states: DataFrame) -> DataFrame:
         return conform(base.rows(states, skip_unconvertible=True), MODELS[name].schema)
 
-    followed = table.version.notes.get("log_version")
-    if followed is None:
-        replace_all(table, typed(log.read()), notes)
-    elif followed != log.number:
-        _, entered = log.read_changes(followed)
+    def unreadable(states: DataFrame) -> DataFrame:
+        return unconvertible(states.where("is_live"), base.typed_fields).withColumnRenamed("record_key", base.key)
+
+    def follow(table: Table, rows_of: Callable[[DataFrame], DataFrame]) -> Table:
+        followed = table.version.notes.get("log_version")
+        if followed is None:
+            return replace_all(table, rows_of(latest.read()), notes).after
+        if followed == latest.number:
+            return table
+        _, entered = latest.read_changes(followed)
         states = latest_events(entered, _RECORD, _LOGGED)
-        replace_part(table, typed(states), WithKeys(base.keys(entered)), notes)
+        return replace_part(table, rows_of(states), WithKeys(base.keys(entered)), notes).after
+
+    table, set_aside = concurrently(
+        warehouse.spark,
+        lambda: follow(warehouse.table(name), typed),
+        lambda: follow(quarantine(warehouse, name), unreadable),
+    )
+    if set_aside.row_count:
+        log.warning("%s lacks %d records that do not convert; see %s", name, set_aside.row_count, set_aside.folder.path)
+    for written in (table, set_aside, latest):
+        tidy_if_due(written)
 
 
 def stream_tables(warehouse: Warehouse, source_dir: str, tables: Iterable[str], every: str | None = None) -> Warehouse:

@@ -17,6 +17,9 @@ STATEMENTS = {
     runs.store_repair_run: sql.STORE_REPAIR_RUN_SQL,
     runs.org_repair_run: sql.ORG_REPAIR_RUN_SQL,
     runs.lookback_run: sql.LOOKBACK_RUN_SQL,
+    runs.strict_incremental_run: sql.STRICT_INCREMENTAL_RUN_SQL,
+    runs.repair_then_incremental_run: sql.REPAIR_THEN_INCREMENTAL_RUN_SQL,
+    runs.catch_up_run: sql.CATCH_UP_RUN_SQL,
 }
 
 

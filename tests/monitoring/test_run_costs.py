@@ -1,8 +1,14 @@
+from hashlib import sha512
+
 import pytest
 
 from cdcmart.defaults import INCREMENTAL_SCOPE, STORE_SCOPE
-from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events, run_cost_report
-from tests.support.compare import by_key
+from cdcmart.jobs.sql import PRUNED_CHANGE_READS_SQL
+from cdcmart.monitoring.run_costs import costs_per_run, labelled, pruned_change_reads, recording_events, run_cost_report
+from cdcmart.plans.replay import through_loader
+from cdcmart.plans.scope import Scope
+from tests.support.compare import assert_matches_sql, by_key
+from tests.support.feeds import TICKET, Feed, february
 
 
 def test_only_the_labelled_jobs_are_counted_and_exactly(spark, tmp_path):
@@ -30,3 +36,21 @@ def test_scoped_runs_write_less_than_a_full_one(spark, data_dir):
     for scope in (INCREMENTAL_SCOPE, STORE_SCOPE):
         assert 0 < costs[scope].bytes_written < costs["full"].bytes_written
     assert 0 < costs[STORE_SCOPE].bytes_read < costs["full"].bytes_read
+
+
+def test_pruned_reads_match_their_sql(spark, mixed_dir):
+    assert_matches_sql(pruned_change_reads(spark, mixed_dir), PRUNED_CHANGE_READS_SQL, mixed_dir)
+
+
+def test_ten_times_the_history_does_not_double_what_dated_runs_read_of_the_log(spark, sources_of):
+    def bytes_read(history: int) -> int:
+        feed = Feed()
+        for number, day in enumerate([20, *[28] * 20, *[1] * history]):
+            feed.event(TICKET, str(number), {"note": sha512(bytes(number)).hexdigest()}, february(day))
+        *_, sources = through_loader(sources_of(feed), february(10), february(25))
+        with recording_events(spark) as event_log, labelled(spark, "reading"):
+            assert len(sources.log.changed_since(february(20)).collect()) == 21
+            assert len(sources.events_on(Scope.of(INCREMENTAL_SCOPE).window("process_date")).collect()) == 20
+        return costs_per_run(spark, event_log).first().bytes_read
+
+    assert bytes_read(history=20_000) < 2 * bytes_read(history=2000)

@@ -7,7 +7,7 @@ from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.layout import Layout
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key, contents
-from tests.support.feeds import february
+from tests.support.feeds import TICKET, february
 
 
 def test_catching_up_ends_where_a_clean_build_does(spark, mixed_dir, loaded):
@@ -37,3 +37,20 @@ def test_a_table_that_a_scoped_run_has_written_is_rebuilt(spark, feed, sources_o
     assert warehouse.table(name).row_count == 1
     catch_up(warehouse, sources_of(feed), [name])
     assert warehouse.table(name).row_count == 2
+
+
+def test_what_scoped_runs_passed_over_or_rolled_back_is_corrected_without_a_rebuild(spark, feed, sources_of):
+    warehouse, name = Warehouse.fresh(spark), "customer_first_tx"
+    feed.sale("voided", february(1), 1, "C1")
+    feed.sale("untouched", february(1), 1, "C2")
+    feed.sale("reassigned", february(3), 1, "C3")
+    feed.sale("reassigned", february(5), 1, "C1")
+    run(warehouse, sources_of(feed), "full", with_upstream([name]))
+    feed.delete(TICKET, "voided", february(10))
+    feed.sale("recent", february(29), 1)
+    expected = {"untouched": ("C2", "new"), "reassigned": ("C1", "new"), "recent": (None, "walk_in")}
+    for scope in ("incr:2024-02-29", "range:2024-02-03:0"):
+        run(warehouse, sources_of(feed), scope, with_upstream([name]))
+        catch_up(warehouse, sources_of(feed), [name])
+        assert by_key(warehouse.read(name), "ticket_id", "customer_id", "customer_visit_type") == expected
+        assert not warehouse.table(name).version.replaced_all

@@ -1,7 +1,34 @@
-from cdcmart.plans import sql
-from cdcmart.plans.requests import run_request_scopes
+from datetime import UTC, datetime
+
+from cdcmart.defaults import SCHEDULE_ZONE
+from cdcmart.plans.requests import run_request_scopes, scheduled_run_keys
+from cdcmart.plans.scope import dated
+from cdcmart.plans.sql import RUN_REQUEST_SCOPES_SQL, SCHEDULED_RUN_KEYS_SQL
 from tests.support.compare import assert_matches_sql
+from tests.support.feeds import TICKET, february
 
 
 def test_requests_are_sized_as_in_sql(spark, mixed_dir):
-    assert_matches_sql(run_request_scopes(spark, mixed_dir), sql.RUN_REQUEST_SCOPES_SQL, mixed_dir)
+    assert_matches_sql(run_request_scopes(spark, mixed_dir), RUN_REQUEST_SCOPES_SQL, mixed_dir)
+
+
+def test_scheduled_runs_match_their_sql(spark, mixed_dir):
+    assert_matches_sql(scheduled_run_keys(spark, mixed_dir), SCHEDULED_RUN_KEYS_SQL, mixed_dir)
+
+
+def test_a_run_takes_its_local_date_and_the_events_loaded_since_the_run_before(spark, feed, tmp_path):
+    winter, summer = february(10, 7, 30), datetime(2024, 7, 10, 7, 30)
+    jobs = [("incremental_job", winter), ("monthly_full_job", winter), (None, summer), ("weekly_refresh_job", summer)]
+    for job, start in jobs:
+        feed.request("incr:2024-02-09", start)
+        feed.tables["run_requests"][-1]["job_name"] = job
+    for captured, loaded in ((-400, february(-400)), (7, february(9)), (9, winter), (9, summer)):
+        feed.event(TICKET, "1", {}, february(captured), load_date=loaded)
+
+    assert sorted(scheduled_run_keys(spark, feed.write(tmp_path)).collect()) == [
+        (1, february(9, 23, 30), "incr:2024-02-09", True, 2, 1),
+        (2, february(9, 23, 30), "full", False, 0, 0),
+        (4, datetime(2024, 7, 10, 0, 30), "daily:2024-07-10", False, 1, 1),
+    ]
+    assert dated("incr", SCHEDULE_ZONE, winter.replace(tzinfo=UTC)) == "incr:2024-02-09"
+    assert dated("daily", SCHEDULE_ZONE, summer.replace(tzinfo=UTC)) == "daily:2024-07-10"

@@ -4,6 +4,7 @@ import pytest
 
 from cdcmart.models.catalog import with_upstream
 from cdcmart.plans.runner import run
+from cdcmart.plans.scope import Scope
 from cdcmart.plans.strategies import RunOptions
 from cdcmart.plans.warehouse import Warehouse
 from tests.support.compare import by_key
@@ -101,3 +102,19 @@ def test_an_emptied_day_stays_unless_the_window_is_replaced(feed, run_on, replac
     feed.delete(TICKET, "1", february(29))
     days = run_on("daily_customer_cnt", INCREMENTAL, replace_window=replace_window, apply_deletes=True)
     assert days.count() == days_left
+
+
+def test_a_strict_run_takes_a_voided_ticket_out_of_the_report(feed, run_on):
+    for key, day in (("voided long ago", 1), ("voided", 28), ("kept", 28)):
+        feed.sale(key, february(day), len(key))
+    run_on("hourly_sales", "full")
+    feed.delete(TICKET, "voided long ago", february(29))
+    feed.delete(TICKET, "voided", february(29))
+    report = run_on("hourly_sales", INCREMENTAL, replace_window=True, apply_deletes=True)
+    assert by_key(report, "hour_close", "net_sales") == {february(1): 15, february(28): 4}
+
+
+def test_a_lookback_fills_a_table_that_is_empty(feed, run_on):
+    run_on("daily_customer_cnt", "full")
+    feed.sale("1", february(5), 1, "C1")
+    assert run_on("daily_customer_cnt", Scope.looking_back()).count() == 1

@@ -1,9 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cdcmart.quality.row_rules import SHOWN_ROWS, InvalidTable, require_unique_keys, validate
-from tests.support.compare import multiset, rows_of
-from tests.support.feeds import february
+from cdcmart.models.catalog import MODELS
+from cdcmart.models.rules import SHOWN_ROWS, InvalidTable, require_unique_keys, validate
+from cdcmart.plans.warehouse import Warehouse
+from cdcmart.quality.row_rules import check_row_rules, validated_reads
+from cdcmart.sinks.writes import replace_all
+from tests.support.compare import by_key, multiset, rows_of
+from tests.support.feeds import COST, UNIT, february
 
 
 def test_each_offending_column_is_named_once_and_in_order(feed, build):
@@ -30,3 +34,23 @@ def test_the_key_audit_refuses_only_a_table_with_repeated_keys(loaded):
     require_unique_keys("base_pos_ticket", loaded.read("base_pos_ticket"))
     with pytest.raises(InvalidTable, match="invoice_line has repeated keys"):
         require_unique_keys("invoice_line", loaded.read("invoice_line"))
+
+
+def test_a_table_stored_with_another_type_fails_its_checks_and_validated_reads(spark, loaded):
+    warehouse, name = Warehouse.fresh(spark), "ticket_sales"
+    replace_all(warehouse.table(name), loaded.read(name).withColumn("net_sales", F.col("net_sales").cast("double")))
+    with pytest.raises(InvalidTable, match="net_sales"):
+        check_row_rules(ticket_sales=warehouse.read(name))
+    with pytest.raises(InvalidTable, match="net_sales"):
+        warehouse.read(name, validate=True)
+
+
+def test_a_refused_read_delivers_nothing_and_stops_no_other(spark, feed, tmp_path):
+    feed.sale("1", february(1), 5)
+    feed.event(UNIT, "unsold", {"invoice_line_id": "I1"})
+    feed.event(COST, "1", {"invoice_line_id": "I1"})
+    outcomes = validated_reads(spark, feed.write(tmp_path))
+    without_rows = ("tax", "first_tx_timestamp", "daily")
+    expected = {name: (True, 0, 0 if any(part in name for part in without_rows) else 1) for name in MODELS}
+    expected["invoice_fact"] = (False, 1, 0)
+    assert by_key(outcomes, "table_name", "accepted", "bad_rows", "rows_delivered") == expected

@@ -81,3 +81,12 @@ def test_expired_files_are_those_that_no_kept_version_needs(table, stores):
     assert [file.name for file in expired] == [Path(file).name for file in table.read().inputFiles()]
     assert all(file.exists() for file in expired)
     assert expired_files(latest, keep=3) == []
+
+
+def test_the_files_of_an_overtaken_write_expire_with_the_next_version(table, stores):
+    winner = append(table, stores(first=3)).after
+    with pytest.raises(WriteConflict):
+        append(table, stores(second=4))
+    assert expired_files(winner, keep=9) == []
+    expired = expired_files(append(winner, stores(third=5)).after, keep=9)
+    assert values(table.spark.read.parquet(*expired)) == {"second": 4}

@@ -3,7 +3,7 @@ import pytest
 from cdcmart.operators.selections import WithKeys
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.table import Table
-from cdcmart.sinks.upkeep import TIDY_EVERY, compact, restore
+from cdcmart.sinks.upkeep import TIDY_EVERY, compact, restore, tidy, tidy_if_due
 from cdcmart.sinks.writes import append, merge, replace_all, replace_part
 from tests.support.compare import multiset, rows_of
 
@@ -18,11 +18,13 @@ def table(spark, tmp_path):
     return Table.open(spark, str(tmp_path), Layout(rows_per_file=20))
 
 
-def test_too_many_tombstones_are_purged_from_the_files_that_have_most(table, frame):
+def test_tombstones_are_purged_from_the_folders_with_a_large_share_of_them(table, frame):
     rows = [(store_id, number) for store_id in "abcd" for number in range(20)]
     outgoing, kept = [*rows[:59], rows[79]], rows[59:79]
-    before = replace_all(table, frame(rows)).after
-    after = replace_part(before, frame([]), WithKeys(frame(outgoing))).after
+    before = append(replace_all(table, frame(rows[:60])).after, frame(rows[60:])).after
+    written = replace_part(before, frame([]), WithKeys(frame(outgoing))).after
+    assert written.version.content == before.version.content
+    after = tidy(written, small_bytes=0)
     assert rows_of(after.read()) == multiset(kept)
     assert (after.version.content.rows, after.version.tombstones.rows) == (21, 1)
     assert len(set(before.read().inputFiles()) & set(after.read().inputFiles())) == 1
@@ -32,10 +34,11 @@ def test_too_many_tombstones_are_purged_from_the_files_that_have_most(table, fra
 def test_small_files_do_not_pile_up(spark, table, frame):
     table = append(table, frame([("merged", 0), ("kept", 0)])).after
     table = merge(table, frame([("merged", 1)]), ["store_id"]).after
-    while table.number <= TIDY_EVERY:
-        table = append(table, spark.sql("SELECT 'appended' AS store_id, 2 AS value")).after
-    assert rows_of(table.read()) == multiset([("merged", 1), ("kept", 0), *[("appended", 2)] * (TIDY_EVERY - 1)])
-    assert (table.row_count, len(table.read().inputFiles())) == (TIDY_EVERY + 1, 1)
+    while table.number < TIDY_EVERY:
+        tidy_if_due(append(table, spark.sql("SELECT 'appended' AS store_id, 2 AS value")).after)
+        table = table.newest()
+    assert rows_of(table.read()) == multiset([("merged", 1), ("kept", 0), *[("appended", 2)] * (TIDY_EVERY - 2)])
+    assert (table.row_count, len(table.read().inputFiles())) == (TIDY_EVERY, 1)
 
 
 def test_compaction_joins_files_and_changes_no_row(table, frame):

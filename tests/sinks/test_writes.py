@@ -47,9 +47,19 @@ def test_merge_replaces_all_rows_of_each_incoming_key_and_can_be_repeated(table,
     assert_holds(table, [STORED[0], *STORED[4:], *incoming])
 
 
-def test_an_empty_merge_publishes_nothing(table, frame):
+def test_an_empty_merge_publishes_nothing_and_leaves_no_file(table, frame, tmp_path):
+    files = set(tmp_path.rglob("*"))
     merge(table, frame([]), KEYS)
-    assert table.newest().number == table.number
+    assert (table.newest().number, set(tmp_path.rglob("*"))) == (table.number, files)
+
+
+def test_the_newest_mark_is_read_from_rows_only_if_its_own_may_be_gone(spark, tmp_path, frame, monkeypatch):
+    first = replace_all(Table.open(spark, str(tmp_path), Layout(mark="time")), frame(STORED)).after
+    newer = merge(first, frame([("b", "2", february(25), 7)]), KEYS).after
+    rolled_back = merge(newer, frame([("b", "2", february(3), 8)]), KEYS).after
+    assert rolled_back.newest_mark() == february(20)
+    monkeypatch.delattr(Table, "read")
+    assert (first.newest_mark(), first.at(newer.number).newest_mark()) == (february(21), february(25))
 
 
 def test_an_empty_merge_creates_a_missing_table(spark, tmp_path, frame):

@@ -4,7 +4,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cdcmart.sources.feed import STAGING_COLUMNS
+from cdcmart.plans.replay import first_load, through_loader
+from cdcmart.plans.runner import run
+from cdcmart.sources.feed import STAGING_COLUMNS, Sources
 from cdcmart.sources.landing import load_deliveries
 from cdcmart.streaming.tables import stream_ticket_upsert
 from tests.support.compare import by_key, multiset, rows_of
@@ -57,3 +59,14 @@ def test_the_loaded_table_feeds_a_stream(spark, load, feed, tmp_path):
         load(f"{day}.json", as_lines([feed.event(TICKET, "1", {"ticket_type": ticket_type}, february(day))]))
         tickets = stream_ticket_upsert(spark, str(tmp_path / "sources"), str(tmp_path / "warehouse"))
         assert by_key(tickets, "ticket_id", "ticket_type") == {"1": ticket_type}
+
+
+def test_runs_give_the_same_rows_from_a_loaded_log_as_from_a_plain_one(spark, mixed_dir):
+    plain, cutoff, name = Sources.open(spark, mixed_dir), february(28, 0), "base_pos_ticket"
+
+    def states(earlier: Sources, sources: Sources) -> list:
+        warehouse = first_load(earlier, [name])
+        scopes = ("incr:2024-02-29", "range:2024-02-26:6", "store:S0001")
+        return [rows_of(run(warehouse, sources, scope, [name]).writes[name].after.read()) for scope in scopes]
+
+    assert states(*through_loader(plain, cutoff)) == states(plain.before(cutoff), plain)

@@ -53,6 +53,21 @@ def test_a_stream_with_an_interval_goes_on_to_later_deliveries(spark, feed, tmp_
     assert warehouse.table("base_pos_ticket").row_count == 1
 
 
+def test_an_endless_stream_reports_an_unreadable_record_in_its_batch(spark, feed, tmp_path, root, caplog):
+    feed.event(TICKET, "1", {"subtotal": 5})
+    warehouse, events = Warehouse(spark, root), stream_staging(spark, feed.write(tmp_path))
+    stream = tables.keep_current(warehouse, events, ["base_pos_ticket"], every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver([feed.event(TICKET, "1", {"subtotal": "unavailable"}, february(2))], tmp_path)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    set_aside = tables.quarantine(warehouse, "base_pos_ticket").read()
+    assert by_key(set_aside, "ticket_id", "failed_columns") == {"1": "subtotal"}
+    assert "base_pos_ticket lacks 1 records" in caplog.text
+
+
 def test_a_bad_value_fails_the_job_only_until_it_is_corrected(spark, feed, tmp_path, root):
     feed.event(TICKET, "1", {"subtotal": "unavailable"}, february(1))
     source_dir = feed.write(tmp_path)
