@@ -1,13 +1,12 @@
 """Spark sessions for the warehouse."""
 
-import tempfile
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
 # Settings that the jobs count on. Each can be changed in a running session.
@@ -66,7 +65,8 @@ def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
 def ship_package(context: SparkContext) -> None:
     """Let the Python workers import this package even where it is not installed. Spark hands out the archive."""
     package = Path(__file__).parent
-    archive = Path(tempfile.mkdtemp(prefix="cdcmart-"), "cdcmart-sources.zip")
+    archive = Path(SparkFiles.getRootDirectory(), "to-ship", "cdcmart-sources.zip")
+    archive.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(archive, "w") as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())

@@ -19,6 +19,10 @@ class Folder:
         """The Hadoop path of an entry, or of the folder itself."""
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.at()).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether an entry, or the folder itself, exists."""
         return self.file_system.exists(self.at(name))
