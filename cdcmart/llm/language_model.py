@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cdcmart.llm.frames import in_fold, map_batches, read_table, steps, text_function, unwrapped, wrapped
 from cdcmart.llm.hash_arrays import ENTRIES_PER_SHARD, SUBTOTALS, HashArrays
 from cdcmart.llm.texts import Words, mix, offsets, ranges, utf8_chunks, window_hashes
+from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.scratch import work_folder
 
 ORDER = 3
@@ -89,7 +90,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("order must be positive")
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = folder or work_folder(spark, "language-model")
+    folder = Folder(spark, folder or work_folder(spark, "language-model")).uri()
     likely_tokens = texts.agg(F.sum(F.octet_length("text")) / _BYTES_PER_TOKEN).first()[0] or 0
     shard_bits = int(likely_tokens / entries_per_shard).bit_length()
 
