@@ -132,6 +132,9 @@ class Page:
         element = self._open.pop()
         element.last = len(self.texts)
         self._n_open[element.tag] -= 1
+        # The classes of an article with a headline tell its topic or state, such as "social" or "comments-open".
+        if element.tag == "article" and element.kind != "hidden" and "h1" in element.holds:
+            element.kind = "article"
         self._open[-1].holds |= element.holds | {"h1" if element.tag == "h1" else element.kind}
         if element.tag not in INLINE:
             element.digest = xxhash.xxh3_64_intdigest("\0".join(self._blocks.pop()[1]).encode()) >> 1

@@ -19,6 +19,7 @@ CASES = {
     "<article>one<div class='ad-slot'>advert</div>two</article>": "one two",
     "<main><p>story</p><section id=userComments><article>reply</article></section><p hidden>no</p></main>": "story",
     "<article><h1>story</h1><article>reply</article></article><article><h2>teaser</h2></article>": "story",
+    "<p>outside</p><article class='comments-open'><h1>story</h1></article>": "story",
     "<form><div class='sidebar-layout'><main>wrapped</main></div></form>": "wrapped",
     "<div class='has-sidebar'><h2 id='social-life'>title</h2></div>": "title",
     "<p><a>a</a> | <a>b</a></p><p>see <a>c</a></p>": "see c",
