@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cdcmart.functions.timestamps import EPOCH, monday_of, timestamp
+from cdcmart.functions.timestamps import EPOCH, timestamp
 from cdcmart.operators.selections import OnDays, Selection
 from cdcmart.session import apply_job_settings
 from cdcmart.sinks.layout import Layout
@@ -97,7 +97,8 @@ class StoredLog:
     @staticmethod
     def latest_table(spark: SparkSession, source_dir: str) -> Table:
         """The table of latest events beside the log in `source_dir`, which need not exist."""
-        layout = Layout(("table_name", monday_of("last_load_date"), "store_id"), "last_load_date", ordered=True)
+        # Readers skip page by page, and a few hundred payloads already make a page of a good size.
+        layout = Layout(("table_name", "store_id"), "last_load_date", ordered=True, rows_per_page=256)
         return Table.open(spark, f"{source_dir.rstrip('/')}/latest_events", layout)
 
     @classmethod
