@@ -92,7 +92,8 @@ def _with_spans(docs: DataFrame, length: int, keep_first: bool, max_sort_bytes:
     with steps(docs.sparkSession) as store:
         fresh = _fresh_windows(texts, length, keep_first, max_sort_bytes // length, store)
         spans = materialize(_spans_between(reduce(DataFrame.unionByName, fresh, text_ends), length), "repeated-spans")
-    rows = wrapped(docs, *document_key()).join(spans, KEY, "left")
+    # The spans grow with the corpus, so they are never broadcast; a hash join at least spares sorting the texts.
+    rows = wrapped(docs, *document_key()).join(spans.hint("shuffle_hash"), KEY, "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
