@@ -16,6 +16,9 @@ from cdcmart.llm.repeats import remove_repeats
 from cdcmart.session import build_session
 from cdcmart.sinks.scratch import materialize
 
+# About the least that fifty words take, so that no repeated passage longer than that stays.
+REPEAT_BYTES = 250
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labelled ones, rejects."""
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that has occurred before."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, REPEAT_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
