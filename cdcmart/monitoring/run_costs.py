@@ -19,6 +19,7 @@ from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
 from cdcmart.session import with_settings
 from cdcmart.sinks.folder import Folder
+from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import materialize, work_folder
 from cdcmart.sinks.upkeep import restore
 from cdcmart.sources.feed import Sources
@@ -99,16 +100,18 @@ def run_cost_report(
     source_dir: str,
     scope_keys: Sequence[str] = (INCREMENTAL_SCOPE, STORE_SCOPE, "full"),
     cutoff: datetime = PREVIOUS_RUN,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """What scoping saves: the cost of a first load up to `cutoff`, and of each run on that warehouse.
 
     The events go through the loader first: the history, the load before the cutoff, and the rest. Each run is
     undone before the next, so that all start from the same tables.
     """
-    *_, earlier, sources = through_loader(Sources.open(spark, source_dir), cutoff - timedelta(days=1), cutoff)
+    cutoffs = (cutoff - timedelta(days=1), cutoff)
+    *_, earlier, sources = through_loader(Sources.open(spark, source_dir), *cutoffs, layout=layout)
     with recording_events(spark) as event_log:
         with labelled(spark, "first load"):
-            warehouse = first_load(earlier)
+            warehouse = first_load(earlier, layout=layout)
         for scope_key in scope_keys:
             with labelled(spark, scope_key):
                 writes = run(warehouse, sources, scope_key).writes

@@ -11,6 +11,7 @@ from cdcmart.models.catalog import MODELS
 from cdcmart.plans.derive import derive_one
 from cdcmart.plans.runner import run
 from cdcmart.plans.warehouse import Warehouse
+from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import replace_all
@@ -18,9 +19,9 @@ from cdcmart.sources.feed import Sources, StoredLog
 from cdcmart.sources.landing import load_deliveries
 
 
-def first_load(sources: Sources, tables: Iterable[str] = tuple(MODELS)) -> Warehouse:
+def first_load(sources: Sources, tables: Iterable[str] = tuple(MODELS), layout: Layout = Layout()) -> Warehouse:
     """A fresh warehouse, loaded in full."""
-    warehouse = Warehouse.fresh(sources.spark)
+    warehouse = replace(Warehouse.fresh(sources.spark), layout=layout)
     run(warehouse, sources, "full", tables)
     return warehouse
 
@@ -30,7 +31,7 @@ def warehouse_as_of(sources: Sources, cutoff: datetime, tables: Iterable[str] =
     return first_load(sources.before(cutoff), tables)
 
 
-def through_loader(sources: Sources, *cutoffs: datetime) -> Iterator[Sources]:
+def through_loader(sources: Sources, *cutoffs: datetime, layout: Layout = Layout()) -> Iterator[Sources]:
     """Put the events through the loader, up to each cutoff and then the rest. Yield the sources after each load."""
     spark, waiting = sources.spark, sources.pos_staging
     landing, source_dir = work_folder(spark, "landing"), work_folder(spark, "loaded")
@@ -38,7 +39,7 @@ def through_loader(sources: Sources, *cutoffs: datetime) -> Iterator[Sources]:
         is_due = F.col("load_date") < timestamp(cutoff) if cutoff else F.lit(True)
         waiting.where(is_due).write.parquet(f"{landing}/{number}")
         waiting = waiting.where(~is_due)
-        staging = load_deliveries(spark, landing, source_dir, file_format="parquet")
+        staging = load_deliveries(spark, landing, source_dir, file_format="parquet", rows_per_file=layout.rows_per_file)
         visible = sources.before(cutoff) if cutoff else sources
         yield replace(visible, pos_staging=staging, log=StoredLog.open(spark, source_dir))
 

@@ -32,7 +32,6 @@ class Layout:
     time: str | None = None
     ordered: bool = False
     rows_per_file: int = 2_000_000
-    rows_per_page: int = 20_000
     mark: str | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:

@@ -95,10 +95,9 @@ class StoredLog:
     latest: Table
 
     @staticmethod
-    def latest_table(spark: SparkSession, source_dir: str) -> Table:
+    def latest_table(spark: SparkSession, source_dir: str, rows_per_file: int = Layout.rows_per_file) -> Table:
         """The table of latest events beside the log in `source_dir`, which need not exist."""
-        # Readers skip page by page, and a few hundred payloads already make a page of a good size.
-        layout = Layout(("table_name", "store_id"), "last_load_date", ordered=True, rows_per_page=256)
+        layout = Layout(("table_name", "store_id"), "last_load_date", ordered=True, rows_per_file=rows_per_file)
         return Table.open(spark, f"{source_dir.rstrip('/')}/latest_events", layout)
 
     @classmethod

@@ -9,6 +9,7 @@ from cdcmart.operators.events import RECORD, event_order
 from cdcmart.operators.joins import per_key
 from cdcmart.operators.selections import WithKeys, days_of
 from cdcmart.sinks.folder import Folder
+from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import materialized
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import merge, replace_all
@@ -34,6 +35,7 @@ def load_deliveries(
     source_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "json",
+    rows_per_file: int = Layout.rows_per_file,
 ) -> DataFrame:
     """Append the files under `landing_dir` that were not loaded before to the staging table, and return it.
 
@@ -59,7 +61,7 @@ def load_deliveries(
     )
     load.awaitTermination()
     logged = as_events(stream_staging(spark, source_dir, files_per_batch=_ALL_FILES))
-    start_into(logged, StoredLog.latest_table(spark, source_dir), _keep_latest).awaitTermination()
+    start_into(logged, StoredLog.latest_table(spark, source_dir, rows_per_file), _keep_latest).awaitTermination()
     return as_events(read_staging(spark, source_dir))
 
 

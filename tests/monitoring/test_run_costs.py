@@ -7,6 +7,7 @@ from cdcmart.jobs.sql import PRUNED_CHANGE_READS_SQL
 from cdcmart.monitoring.run_costs import costs_per_run, labelled, pruned_change_reads, recording_events, run_cost_report
 from cdcmart.plans.replay import through_loader
 from cdcmart.plans.scope import Scope
+from cdcmart.sinks.layout import Layout
 from tests.support.compare import assert_matches_sql, by_key
 from tests.support.feeds import TICKET, Feed, february
 
@@ -31,7 +32,9 @@ def test_reading_a_file_counts_its_bytes(spark, tmp_path):
 
 
 def test_scoped_runs_write_less_than_a_full_one(spark, data_dir):
-    costs = {row.run: row for row in run_cost_report(spark, str(data_dir / "sf0.01")).collect()}
+    # A scope can only skip files where a table has several, as a large one does.
+    many_files = Layout(ordered=True, rows_per_file=400)
+    costs = {row.run: row for row in run_cost_report(spark, str(data_dir / "sf0.01"), layout=many_files).collect()}
     assert costs.keys() == {"first load", INCREMENTAL_SCOPE, STORE_SCOPE, "full"}
     for scope in (INCREMENTAL_SCOPE, STORE_SCOPE):
         assert 0 < costs[scope].bytes_written < costs["full"].bytes_written
