@@ -14,6 +14,7 @@ from cdcmart.functions.columns import named, or_zero
 from cdcmart.llm.chat_template import TURN_END, escape, turn_header
 from cdcmart.llm.frames import Store, steps
 from cdcmart.operators.joins import per_key
+from cdcmart.operators.rows import union_all
 from cdcmart.sinks.scratch import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
@@ -58,28 +59,38 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _jumps(messages: DataFrame, store: Store) -> list[DataFrame]:
-    """Table k has each message's `ancestor` 2^k steps up, if any, and the `n_turns` and `total` score below that."""
+    """Table k has a message's `ancestor` 2^k steps up, if any, and the `n_turns` and `total` score below that.
+
+    A message that has reached its root is in no later table, so only deep trees go through the later joins.
+    """
     parents = messages.select("conv_id", *named(parent_id="message_id", ancestor="message_id"))
     linked = messages.join(parents, ["conv_id", "parent_id"], "left")
     jumps = [store(linked.select(*_MESSAGE, "ancestor", *named(n_turns=F.lit(1).cast("long"), total="score")), "jumps")]
     climbing_before = None
     # When a doubling brings no message to its root, all that still climb go round a cycle.
     while (climbing := jumps[-1].where("ancestor IS NOT NULL").count()) not in (0, climbing_before):
-        jumps.append(store(_doubled(jumps[-1]), "jumps"))
+        jumps.append(store(_doubled(jumps), "jumps"))
         climbing_before = climbing
     return jumps
 
 
-def _doubled(jump: DataFrame) -> DataFrame:
-    above = jump.select("conv_id", *named(ancestor="message_id", above=F.struct("ancestor", "n_turns", "total")))
-    sums = {name: F.col(name) + or_zero(f"above.{name}") for name in ("n_turns", "total")}
-    return jump.join(above, ["conv_id", "ancestor"], "left").select(*_MESSAGE, "above.ancestor", *named(**sums))
+def _doubled(jumps: list[DataFrame]) -> DataFrame:
+    climbing = jumps[-1].where("ancestor IS NOT NULL")
+    known = climbing.union(_arrived(jumps))
+    above = known.select("conv_id", *named(ancestor="message_id", above=F.struct("ancestor", "n_turns", "total")))
+    sums = {name: F.col(name) + F.col(f"above.{name}") for name in ("n_turns", "total")}
+    return climbing.join(above, ["conv_id", "ancestor"]).select(*_MESSAGE, "above.ancestor", *named(**sums))
+
+
+def _arrived(jumps: list[DataFrame]) -> DataFrame:
+    """The messages that have reached their root, with the length and score of their whole path."""
+    return union_all(jumps).where("ancestor IS NULL")
 
 
 def _best_leaves(jumps: list[DataFrame], branches: int) -> DataFrame:
     """Spark keeps the best of each task before the shuffle, so a tree with very many leaves is not gathered."""
     answered = per_key(jumps[0].select("conv_id", F.col("ancestor").alias("message_id")), _MESSAGE)
-    leaves = jumps[-1].where("ancestor IS NULL").join(answered, _MESSAGE, "left_anti")
+    leaves = _arrived(jumps).join(answered, _MESSAGE, "left_anti")
     scored = leaves.select(*_MESSAGE, "n_turns", *named(leaf_id="message_id", score=F.col("total") / F.col("n_turns")))
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
     return scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
@@ -90,9 +101,9 @@ def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     turns = leaves.withColumn("turn", F.col("n_turns"))
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
         halfway = F.struct(*named(message_id="ancestor", turn=F.col("turn") - 2**level))
-        both = F.array(F.struct("message_id", "turn"), halfway)
-        joined = turns.join(jump.select(*_MESSAGE, "ancestor"), _MESSAGE)
-        turns = joined.select(*_BRANCH, "branch", "score", "n_turns", F.inline(both)).where("message_id IS NOT NULL")
+        both = F.array_compact(F.array(F.struct("message_id", "turn"), F.when(F.isnotnull("ancestor"), halfway)))
+        joined = turns.join(jump.select(*_MESSAGE, "ancestor").dropna(), _MESSAGE, "left")
+        turns = joined.select(*_BRANCH, "branch", "score", "n_turns", F.inline(both))
     return turns
 
 
