@@ -10,8 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import named, or_zero
-from cdcmart.llm.frames import KEY, document_key, read_table, text_function, unwrapped, wrapped
+from cdcmart.functions.columns import is_true, named, or_zero
+from cdcmart.llm.frames import KEY, computed_once, document_key, read_table, text_function, unwrapped, wrapped
 from cdcmart.llm.spans import SPANS, without_spans
 from cdcmart.llm.texts import ALPHANUMERIC, Words, ranges, run_bounds, window_hashes
 from cdcmart.sinks.scratch import materialize
@@ -175,12 +175,12 @@ def _phrase(words: Words, first: int, last: int) -> bytes:
 
 
 def _merged(intervals: Column) -> Column:
-    """The union of some intervals, as `SPANS`."""
+    """The union of some intervals, in order. Sorted apart, an end and the next start show each gap."""
 
-    def extend(merged: Column, interval: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        stretched = last.withField("end", F.greatest(last.end, interval.end))
-        longer = F.array_append(F.slice(merged, 1, F.size(merged) - 1), stretched)
-        return F.when(interval.start <= last.end, longer).otherwise(F.array_append(merged, interval))
+    def union(edges: Column) -> Column:
+        after_gap = F.filter(edges.starts, lambda start, at: (at == 0) | (start > F.get(edges.ends, at - 1)))
+        before_gap = F.filter(edges.ends, lambda end, at: ~is_true(F.get(edges.starts, at + 1) <= end))
+        return F.zip_with(after_gap, before_gap, lambda start, end: F.struct(*named(start=start, end=end)))
 
-    return F.aggregate(F.sort_array(intervals), F.array().cast(SPANS), extend)
+    edges = F.struct(*named(starts=F.sort_array(intervals["start"]), ends=F.sort_array(intervals["end"])))
+    return computed_once(edges, union).cast(SPANS)

@@ -53,6 +53,11 @@ def unwrapped(rows: DataFrame, **added: Column | str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *named(**added))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where a function over an array would otherwise compute `value` again for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_function(
     per_chunk: Callable[[list[bytes]], pa.Array], return_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -47,6 +47,13 @@ def test_hits_match_brute_force_in_one_broadcast_or_in_blocks(spark, max_broadca
     assert [(row.n_words, row.n_hit, row.item_ids) for row in sorted(found.collect())] == expected
 
 
+def test_a_text_with_very_many_separate_hits_has_a_span_for_each(spark):
+    n = 100_000
+    found = find_contamination(documents(spark, [(1, "yes no " * n)]), benchmark(spark, [(1, "Yes")])).first()
+    assert (found.n_words, found.n_hit) == (2 * n, n)
+    assert found.spans == [(7 * hit, 7 * hit + 3) for hit in range(n)]
+
+
 def test_a_hash_that_only_collides_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
     found = WindowSet(["1"], [b"alpha beta"], 2).scan([b"gamma delta", b"gamma alpha beta"])
