@@ -7,10 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import ColumnOrName, named
+from cdcmart.llm.frames import computed_once
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+_PAGE_CHARS = 1024
+
 
 def escape(text: ColumnOrName) -> Column:
     """Put one more backslash between a `<` and a `|` that have only backslashes between them. All else stays."""
@@ -39,6 +42,17 @@ def parse_turns(formatted: ColumnOrName) -> Column:
 
 
 def loss_text(formatted: ColumnOrName, loss_mask: ColumnOrName) -> Column:
-    """All the text under a loss mask, unescaped, with nothing between its parts."""
-    parts = F.transform(loss_mask, lambda part: unescape(F.substr(formatted, part.start + 1, part.length)))
-    return F.array_join(parts, "")
+    """All the text under a loss mask, unescaped, with nothing between its parts.
+
+    Spark finds a code point by counting from the start of a text. So each part is cut from the pages it lies on.
+    """
+
+    def parts_of(pages: Column) -> Column:
+        def cut(part: Column) -> Column:
+            first, last = (F.floor(at / _PAGE_CHARS).cast("int") for at in (part.start, part.start + part.length))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page)), "")
+            return unescape(F.substr(around, part.start % _PAGE_CHARS + 1, part.length))
+
+        return F.array_join(F.transform(loss_mask, cut), "")
+
+    return computed_once(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0), parts_of)

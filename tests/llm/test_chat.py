@@ -64,6 +64,14 @@ def test_plain_turns_become_one_chain_with_ties_and_repeats_kept(spark):
     assert ([turn.text for turn in row.turns], row.loss) == (["twice", "twice", "a", "b", "last"], "twicetwice")
 
 
+def test_the_loss_text_of_a_very_long_conversation_is_read_back_whole(spark):
+    formatted = "".join(f"é😀{number}\r\n" for number in range(400_000))
+    mask = [(start, start % 37) for start in range(0, len(formatted), 41)] + [(1000, 5000), (len(formatted), 0)]
+    rows = table(spark, "formatted string, loss_mask array<struct<start:long,length:long>>", [(formatted, mask)])
+    expected = "".join(formatted[start : start + length] for start, length in mask)
+    assert rows.select(loss_text("formatted", "loss_mask") == expected).first()[0]
+
+
 def test_escaping_hides_all_control_strings_and_is_undone_exactly(spark):
     draw = random.Random(1)
     texts = table(spark, "text string", [(awkward_text(draw),) for _ in range(2000)])
