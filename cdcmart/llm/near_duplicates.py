@@ -5,9 +5,12 @@
    them as its *leader*. A text goes once to each of its leaders, not once for each tree.
 3. In larger groups, texts with too many shingles of their own to have any link are ruled out exactly. These are
    the many that only share boilerplate.
-4. A group that is still large is cut into blocks, and each task gets a *tile* of two. A pair belongs to the first
-   tree in which it meets, so it is verified in one tile only.
-5. Tiles return counts and a spanning forest of their links, never the pairs. Connected components are the classes.
+4. A group that is still large is cut into blocks and held against its leader. The texts close to the leader form
+   its *core*. Jaccard distance is a metric, so within half the allowed distance they all link to each other, and
+   are only counted. Where no counts are wanted, a link to the leader is close enough.
+5. For all other pairs, each task gets a *tile* of two blocks. A pair belongs to the first tree in which it meets,
+   so it is verified in one tile only.
+6. Tiles return counts and a spanning forest of their links, never the pairs. Connected components are the classes.
 """
 
 from collections.abc import Iterator
@@ -18,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import named, or_zero
+from cdcmart.functions.columns import is_true, named, or_zero
 from cdcmart.llm.frames import KEY, NO_ID, Store, document_key, map_batches, read_table, steps, text_function, wrapped
 from cdcmart.llm.lsh_forest import Forest, ShingleSets
 from cdcmart.llm.texts import Words, offsets, run_bounds, sorted_distinct, utf8_chunks
@@ -50,15 +53,15 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_texts: int =
     table gives an empty result.
     """
     with steps(docs.sparkSession) as store:
-        classes = _classes(docs, forest, block_texts, store)
+        classes = _classes(docs, forest, (1 + forest.threshold) / 2, block_texts, store)
         ids = named(doc_id=F.nullif("doc", F.lit(NO_ID)), class_id=F.nullif("first.doc", F.lit(NO_ID)))
         return materialize(classes.select(*ids, "n_links"), "near-duplicates")
 
 
-def remove_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def remove_near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Keep one row of each class of `jaccard_join`, the one with the least id, with all its columns."""
     with steps(docs.sparkSession) as store:
-        linked = _classes(docs, forest, BLOCK_TEXTS, store).where("n_links > 0")
+        linked = _classes(docs, forest, forest.threshold, block_texts, store).where("n_links > 0")
         stays = F.bool_or(F.struct(*KEY) == F.col("first"))
         verdicts = materialize(per_key(linked, KEY, *named(stays=stays, rows=F.count("*"))), "near-duplicates")
     repeated = verdicts.where("stays AND rows > 1")
@@ -74,8 +77,8 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, source_dir, "documents"))
 
 
-def _classes(docs: DataFrame, forest: Forest, block_texts: int, store: Store) -> DataFrame:
-    """For each row: its key, the `first` key of its class and `n_links`."""
+def _classes(docs: DataFrame, forest: Forest, closeness: float, block_texts: int, store: Store) -> DataFrame:
+    """For each row: its key, the `first` key of its class and `n_links`, which counts the whole of its core."""
     docs = docs.select(*document_key(), "text")
     sign = text_function(partial(_signatures, forest=forest), "digest binary, length long, paths array<long>")
     rows = store(docs.select(*KEY, sign("text").alias("signature")).select(*KEY, "signature.*"), "signatures")
@@ -85,8 +88,10 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int, store: Store) ->
     members = store(_members(_shared_nodes(texts, forest, store)), "members")
     sets = store(_with_shingles(texts.join(members, "digest", "left_semi"), docs, forest), "shingle-sets")
     members = store(_without_hopeless(members, sets, forest), "hopeful-members")
-    tiles = _tiles(members, block_texts).join(sets, "digest").groupBy("leader", "low", "high")
-    found = tiles.applyInArrow(lambda tile: _verify(tile, forest), "digest binary, root binary, links long")
+    cores = store(_cores(members, sets, closeness, block_texts), "cores")
+    tiles = _tiles(_with_cores(members, cores), block_texts).join(sets, "digest").groupBy("leader", "low", "high")
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, forest), "digest binary, root binary, links long")
+    found = verified.unionByName(_links_within(cores))
     return rows.join(_classes_of_texts(texts, store(found, "links"), store), "digest", "left").select(
         *KEY, *named(first=F.coalesce("first", F.struct(*KEY)), n_links=or_zero("n_links"))
     )
@@ -169,21 +174,66 @@ def _without_hopeless(members: DataFrame, sets: DataFrame, forest: Forest) -> Da
     return members.join(hopeless, "digest", "left").where("texts IS NULL OR own IS NULL").drop("texts", "own")
 
 
+def _blocks_for(counted: Column, block_texts: int) -> Column:
+    """The aggregate that says how many blocks the `counted` members of a group fill."""
+    texts, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("length")))
+    return F.least(F.ceil(F.greatest(texts / block_texts, shingles / _BLOCK_SHINGLES)), F.greatest(texts - 1, F.lit(1)))
+
+
+def _cores(members: DataFrame, sets: DataFrame, closeness: float, block_texts: int) -> DataFrame:
+    """The texts at least `closeness` similar to the leader of a large group. The least such leader is their `core`."""
+
+    def close_to_leader(block: pa.Table) -> pa.Table:
+        leader = np.flatnonzero(block["leads"].to_numpy())[:1].repeat(len(block))
+        rows = np.arange(len(leader))
+        close = ShingleSets(*_unpacked(block["shingles"].to_pylist())).jaccard(leader, rows) >= closeness
+        kept = block.select(["digest", "copies", "leader"]).take(rows[close])
+        return kept.append_column("core", block["digest"].take(leader[close]))
+
+    large = per_key(members, ["leader"], _blocks_for(F.lit(True), block_texts).alias("blocks")).where("blocks > 1")
+    leads = F.xxhash64("digest") == F.col("leader")
+    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.pmod(F.xxhash64("digest"), "blocks")
+    visits = named(leads=leads, block=F.explode(F.when(leads, every_block).otherwise(F.array(own_block))))
+    placed = members.join(large, "leader").select("leader", "digest", *visits)
+    blocks = placed.join(sets.drop("paths"), "digest").groupBy("leader", "block")
+    close = blocks.applyInArrow(close_to_leader, "digest binary, copies long, leader long, core binary")
+    return close.groupBy("digest", "copies").agg(F.min_by("core", "leader").alias("core"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    sizes = per_key(cores, ["core"], F.sum("copies").alias("rows"))
+    return cores.join(sizes, "core").select("digest", *named(root="core", links=F.col("rows") - F.col("copies")))
+
+
+def _with_cores(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each member's `core`, if any. It is `inner` if no other core has more members in its group."""
+    members = members.join(cores.select("digest", "core"), "digest", "left")
+    sizes = members.where("core IS NOT NULL").groupBy("leader", "core").count()
+    largest = per_key(sizes, ["leader"], F.max(F.struct("count", "core"))["core"].alias("core"))
+    marked = members.join(largest.withColumn("inner", F.lit(True)), ["leader", "core"], "left")
+    return marked.withColumn("inner", is_true("inner"))
+
+
 def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    """Each member once for every tile, from block `low` and block `high`, that its own `block` is part of."""
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("length") / _BLOCK_SHINGLES))
-    groups = per_key(members, ["leader"], *named(texts=F.count("*"), blocks=F.least(needed, F.count("*") - 1)))
-    block = F.pmod(F.xxhash64("digest"), "blocks")
-    placed = members.join(groups.where("texts > 1"), "leader").withColumn("block", block)
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Each member once for every tile, from block `low` and block `high`, that its own `block` is part of.
+
+    Inner members fill the last blocks, and two of those make no tile.
+    """
+    inner, n_outer, n_inner, lot = F.col("inner"), F.col("n_outer"), F.col("n_inner"), F.xxhash64("digest")
+    sizes = named(texts=F.count("*"), n_outer=_blocks_for(~inner, block_texts), n_inner=_blocks_for(inner, block_texts))
+    groups = per_key(members, ["leader"], *sizes).where("texts > 1 AND n_outer > 0")
+    block = F.when(inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    others = F.sequence(F.lit(0), F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
+    paired = members.join(groups, "leader").withColumn("block", block).withColumn("other", F.explode(others))
     tile = named(low=F.least("block", "other"), high=F.greatest("block", "other"))
-    return paired.select("leader", *tile, "block", "digest", "trees")
+    return paired.select("leader", *tile, "block", "digest", "trees", "core")
 
 
 def _verify(tile: pa.Table, forest: Forest) -> pa.Table:
     """For each text with links in this tile: the number of rows that it links to, and the root of its tree of links."""
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    pairs = np.outer(blocks == low, blocks == high)
+    cores = tile["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    pairs = np.outer(blocks == low, blocks == high) & ((cores[:, None] != cores) | (cores < 0))
     a, b = np.nonzero(np.triu(pairs, 1) if low == high else pairs)
     paths = pc.list_flatten(tile["paths"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
     first_tree, closest = forest.meetings(paths, a, b)

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cdcmart.llm import near_duplicates
 from cdcmart.llm.lsh_forest import Forest, ShingleSets
 from cdcmart.llm.near_duplicates import jaccard_join, remove_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
@@ -39,6 +40,32 @@ def test_classes_and_links_match_brute_force_when_groups_are_tiled(spark):
     assert sorted(found.collect()) == brute_force_join(texts)
 
 
+def test_cores_and_the_texts_around_them_match_brute_force(spark):
+    originals = [prose(seed, 500) for seed in range(2)]
+    edits = [1, 1, 1, 2, 2, 3, 4, 6, 8, 10, 12, 16]
+    texts = [edited(original, edits[seed % len(edits)], seed) for original in originals for seed in range(48)]
+    texts += texts[::7]
+    docs, expected = documents(spark, enumerate(texts)), brute_force_join(texts)
+    assert sorted(jaccard_join(docs, block_texts=8).collect()) == expected
+    kept = remove_near_duplicates(docs, block_texts=8).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected})
+
+
+def test_a_tight_group_is_counted_without_any_tile(spark, monkeypatch):
+    make_tiles, placed = near_duplicates._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        placed.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    original, n = prose(1, 80), 3000
+    found = jaccard_join(documents(spark, ((number, f"{original} page{number}") for number in range(n))))
+    assert sorted(found.collect()) == [(number, 0, n - 1) for number in range(n)]
+    assert placed == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     staying = [(2, edited(first, 1, 0)), (7, second), (7, third), (8, None), (9, None)]
