@@ -49,20 +49,27 @@ def with_value_at(rows: DataFrame, spans: DataFrame, key: str, time: str, value:
     A key's spans run from `valid_from` up to `valid_to`, or without end if that is null, and do not
     overlap. A row is compared only with its key's open span and with the closed spans of its own month.
     """
-    months = F.sequence(month_of("valid_from"), month_of("valid_to"), F.expr("INTERVAL 1 MONTH"))
-    closed = spans.where(F.isnotnull("valid_to")).select(
-        *named(_key=key, _month=F.explode(months), _from="valid_from", _to="valid_to", _past=value)
-    )
+    closed = spans.where(F.isnotnull("valid_to")).select(key, "valid_from", "valid_to", *named(_past=value))
     current = spans.where(F.isnull("valid_to")).select(key, *named(_since="valid_from", _present=value))
-    moment = F.col(time)
+    found = F.when(F.col(time) >= F.col("_since"), F.col("_present")).otherwise(F.col("_past"))
+    return with_span_at(rows, closed, time, [key]).join(current, key, "left").select(*rows.columns, found.alias(name))
+
+
+def with_span_at(rows: DataFrame, spans: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the other columns of the span with equal `keys` that covers `time`, or nulls.
+
+    Every span has a `valid_from` and a `valid_to`. A row is compared only with the spans of its own month.
+    """
+    months = F.sequence(month_of("valid_from"), month_of("valid_to"), F.expr("INTERVAL 1 MONTH"))
+    hidden = {name: f"_{name}" for name in (*keys, "valid_from", "valid_to")}
+    monthly = spans.withColumn("_month", F.explode(months)).withColumnsRenamed(hidden)
     covers = [
-        F.col(key) == F.col("_key"),
+        *(F.col(key) == F.col(hidden[key]) for key in keys),
         month_of(time) == F.col("_month"),
-        moment >= F.col("_from"),
-        moment < F.col("_to"),
+        F.col(time) >= F.col("_valid_from"),
+        F.col(time) < F.col("_valid_to"),
     ]
-    found = F.when(moment >= F.col("_since"), F.col("_present")).otherwise(F.col("_past"))
-    return rows.join(closed, covers, "left").join(current, key, "left").select(*rows.columns, found.alias(name))
+    return rows.join(monthly, covers, "left").drop("_month", *hidden.values())
 
 
 def short_spells(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:

@@ -10,7 +10,7 @@ from cdcmart.defaults import SCHEDULE_ZONE
 from cdcmart.functions.columns import is_true, look_up, named, one_row_each, or_zero, sums, sums_or_zero
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.operators.joins import per_key
-from cdcmart.operators.sequences import with_value_at
+from cdcmart.operators.sequences import with_span_at
 from cdcmart.plans.derive import tables_from
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import with_scopes
@@ -101,9 +101,7 @@ def audit_schedule(run_requests: DataFrame, pos_staging: DataFrame, time_zone: s
     spans = runs.select("request_id", *named(valid_from=F.coalesce(previous, day_before), valid_to="requested_at"))
     loads = pos_staging.groupBy("load_date", F.to_date("process_date").alias("day")).count()
     loads = loads.withColumn("load_date", F.greatest("load_date", runs.select(F.min(day_before)).scalar()))
-    loads, spans = (rows.withColumn("schedule", F.lit(time_zone)) for rows in (loads, spans))
-    placed = with_value_at(loads, spans, "schedule", "load_date", "request_id", "request_id")
-    days = placed.groupBy("request_id", "day").agg(*sums(events="count"))
+    days = with_span_at(loads, spans, "load_date").groupBy("request_id", "day").agg(*sums(events="count"))
 
     covered = (F.col("kind") == "full") | is_true(F.col("day").between(F.col("date_from"), F.col("date_to")))
     run_key = ("request_id", "local_time", F.col("partition_key").alias("scope_key"), "key_matches")
