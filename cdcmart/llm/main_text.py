@@ -120,8 +120,9 @@ def _link_blocks(page: Page) -> list[Element]:
 
 
 def _inside(page: Page, elements: list[Element]) -> np.ndarray:
-    """For each text of the page, and for its end, whether one of `elements` holds it."""
+    """For each text of the page, and for its end, whether one of `elements` holds it. Children come before parents."""
     inside = np.zeros(len(page.texts) + 1, bool)
-    for element in elements:
-        inside[element.first : element.last] = True
+    for element in reversed(elements):
+        if not inside[element.first]:
+            inside[element.first : element.last] = True
     return inside

@@ -40,7 +40,7 @@ IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
            | [!?/][^>]*+>? )""",
@@ -51,6 +51,9 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|no)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to read a number of thousands of digits. Eight are enough to tell that a reference is no character.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*+", re.ASCII)
+
 
 @dataclass(slots=True)
 class Element:
@@ -83,7 +86,7 @@ class Page:
         self._open, self._n_open = [Element("", 0)], Counter()
         self._blocks: list[tuple[str, list[str]]] = [("", [])]
 
-        text, *tokens = _MARKUP.split(source)
+        text, *tokens = _MARKUP.split(_LONG_REFERENCE.sub(r"&#0\1", source))
         self._add_text(text)
         for end, tag, attributes, text in zip(tokens[1::5], tokens[2::5], tokens[3::5], tokens[4::5]):
             if tag and (tag := tag.lower()) not in WRAPPERS:

@@ -11,6 +11,9 @@ CASES = {
     "": "",
     "no  markup\n at all": "no markup at all",
     "<p>a &amp;amp; b&#233; &lt;i&gt; 1 < 2</p>": "a &amp; bé <i> 1 < 2",
+    f"&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000}; &#0001114109;": "A \ufffd \ufffd \U0010fffd",
+    "a<!-->b<!--->c<!-- closed oddly --!>d<!-- never closed": "abcd",
+    "<nav>menu" * 30_000 + "</nav>" * 30_000 + "<b></b><aside></aside>after": "after",
     "<p>in<b>li</b>ne<br>break<p><b>open<li>one<li>two": "inline break open one two",
     "<TITLE>t</TITLE><script>var p = '</p>';</script><style>p{}</style>text": "text",
     "<!-- <p>comment</p> --><p title='a>b'>text</p>": "text",
