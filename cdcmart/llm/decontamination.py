@@ -1,7 +1,7 @@
 """Finding and removing passages of benchmark items, by a broadcast set of hashed word windows."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -51,21 +51,22 @@ class WindowSet:
     def scan(self, texts: list[bytes]) -> pa.Array:
         """For each text: its number of words, its runs of hit words, and the items whose windows occur in it."""
         words = Words(texts, ALPHANUMERIC)
-        hit_in, item_ids = np.full(len(words.starts), -1), [set() for _ in texts]
-        for text, first, last, items in self._occurrences(words):
+        hit_in, id_sets = np.full(len(words.starts), -1), [set() for _ in texts]
+        for text, first, last, item_ids in self._occurrences(words):
             hit_in[first:last] = text
-            item_ids[text].update(self._item_ids[item] for item in items)
+            id_sets[text].add(item_ids)
         runs = [[] for _ in texts]
         for first, last in pairwise(run_bounds(hit_in)):
             if (text := hit_in[first]) >= 0:
                 word, byte = words.bounds[text], words.origins[text]
                 runs[text].append((first - word, last - word, words.starts[first] - byte, words.ends[last - 1] - byte))
-        listed = pa.array([list(found - {None}) for found in item_ids], pa.list_(pa.string()))
+        listed = pa.array([list(set().union(*found) - {None}) for found in id_sets], pa.list_(pa.string()))
         findings = [words.counts, pa.array(runs, pa.list_(_RUN)), listed]
         return pa.StructArray.from_arrays(findings, ["n_words", "runs", "item_ids"])
 
-    def _occurrences(self, words: Words) -> Iterator[tuple[int, int, int, list[int]]]:
-        word_hashes = words.hashes()
+    def _occurrences(self, words: Words) -> Iterator[tuple[int, int, int, frozenset[str | None]]]:
+        """A phrase is verified once however often it occurs, since thousands of items may share their instructions."""
+        word_hashes, items_with = words.hashes(), cache(self._items_with)
         for width in self._widths:
             hashes = window_hashes(word_hashes, width)
             firsts = np.flatnonzero(self._filter[(hashes >> self._filter_shift).view(np.int64)])
@@ -73,10 +74,12 @@ class WindowSet:
             texts = words.bounds.searchsorted(firsts, "right") - 1
             hits = (lows < highs) & (firsts + width <= words.bounds[texts + 1])
             for text, first, low, high in np.column_stack([texts, firsts, lows, highs])[hits].tolist():
-                phrase = _phrase(words, first, first + width)
-                equal = [at for at in range(low, high) if self._data[self._starts[at] : self._ends[at]] == phrase]
-                if equal:
-                    yield text, first, first + width, self._items[equal].tolist()
+                if item_ids := items_with(_phrase(words, first, first + width), low, high):
+                    yield text, first, first + width, item_ids
+
+    def _items_with(self, phrase: bytes, low: int, high: int) -> frozenset[str | None]:
+        equal = (at for at in range(low, high) if self._data[self._starts[at] : self._ends[at]] == phrase)
+        return frozenset(self._item_ids[self._items[at]] for at in equal)
 
 
 def find_contamination(

@@ -54,6 +54,14 @@ def test_a_text_with_very_many_separate_hits_has_a_span_for_each(spark):
     assert found.spans == [(7 * hit, 7 * hit + 3) for hit in range(n)]
 
 
+def test_instructions_that_all_items_share_may_recur_very_often():
+    n, instructions = 10_000, "which of the following best answers the question given below"
+    item_ids = [str(item) for item in range(n)]
+    windows = WindowSet(item_ids, [f"{instructions} {item_id}".encode() for item_id in item_ids], 10)
+    found, clean = windows.scan([f"{instructions} x ".encode() * n, b"clean"]).to_pylist()
+    assert (len(found["runs"]), sorted(found["item_ids"]), clean["item_ids"]) == (n, sorted(item_ids), [])
+
+
 def test_a_hash_that_only_collides_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
     found = WindowSet(["1"], [b"alpha beta"], 2).scan([b"gamma delta", b"gamma alpha beta"])
