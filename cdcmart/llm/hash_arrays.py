@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import SparkFiles
@@ -70,10 +72,7 @@ class HashArrays:
         spark, nothing = subtotals.sparkSession, F.lit(zstandard.compress(b""))
         parts = subtotals.union(spark.range(1 << self.shard_bits).select("id", nothing, nothing))
         shards = parts.groupBy("shard").applyInArrow(write_shard, "figures array<long>")
-        figures = shards.agg(*(F.sum(F.col("figures")[place]) for place in range(n_figures))).first()
-        if not _is_mounted(self.folder):
-            spark.sparkContext.addFile(self.folder, recursive=True)
-        return list(figures)
+        return list(shards.agg(*(F.sum(F.col("figures")[place]) for place in range(n_figures))).first())
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The totals of each hash as a column of the result; zeros for one that is not stored."""
@@ -139,11 +138,21 @@ def _publish(uri: str, content: bytes) -> None:
     files.move(draft, path)
 
 
+def _fetched(uri: str) -> str:
+    """The path of this executor's copy of a file. Its workers share the copy, and a new executor fetches its own."""
+    copy = Path(SparkFiles.getRootDirectory(), "hash-arrays", xxhash.xxh3_128_hexdigest(uri.encode())).absolute()
+    if not copy.exists():
+        files, path = fs.FileSystem.from_uri(uri)
+        with files.open_input_stream(path) as stream:
+            _publish(str(copy), stream.read())
+    return str(copy)
+
+
 @lru_cache(maxsize=1 << 14)
 def _mapped(folder: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's entries and rows, mapped from a mounted folder itself, or else from Spark's copy of it."""
-    local = urlparse(folder).path if _is_mounted(folder) else SparkFiles.get(folder.rpartition("/")[2])
-    with pa.memory_map(f"{local}/{shard}.bin") as file:
+    """A shard's entries and rows, mapped from a mounted folder itself, or else from a copy of the shard."""
+    uri = f"{folder}/{shard}.bin"
+    with pa.memory_map(urlparse(uri).path if _is_mounted(uri) else _fetched(uri)) as file:
         content = np.frombuffer(file.read_buffer(), np.uint64)
     entries, rows = np.split(content[1:], [int(content[0])])
     return entries, rows.view(np.float64).reshape(-1, width)
