@@ -6,9 +6,11 @@ times weighs 1/c, so that sums over occurrences count distinct n-grams. This giv
 totals while only hashes are shuffled, evenly, however common a word or a context is.
 """
 
+import json
+import time
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -85,12 +87,12 @@ def train_language_model(
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end for each text. A null or
     empty text is just its end, and repeated rows count each time. An empty table gives a model to which every
     token is the unknown one. Workers map the arrays in place if the folder is mounted; from any other file system
-    Spark copies them to each executor.
+    each executor fetches a shard when it first needs it. `load_language_model` opens the model again later.
     """
     if order < 1:
         raise ValueError("order must be positive")
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = Folder(spark, folder or work_folder(spark, "language-model")).uri()
+    home = Folder(spark, folder or work_folder(spark, "language-model"))
     likely_tokens = texts.agg(F.sum(F.octet_length("text")) / _BYTES_PER_TOKEN).first()[0] or 0
     shard_bits = int(likely_tokens / entries_per_shard).bit_length()
 
@@ -98,12 +100,29 @@ def train_language_model(
     with steps(spark):
         for n in range(order, 0, -1):
             above = levels[0] if levels else None
-            grams = HashArrays(f"{folder}/order-{n}-{uuid.uuid4().hex}", 4 if above else 1, shard_bits)
+            grams = HashArrays(f"{home.uri()}/order-{n}-{uuid.uuid4().hex}", 4 if above else 1, shard_bits)
             subtotals = map_batches(texts, partial(_count, order=order, n=n, grams=grams, above=above), SUBTOTALS)
             n_tokens, used_total, *with_count = grams.write(subtotals, _summarize, 7)
             levels.insert(0, Level(grams, estimate_discounts(*with_count[:4])))
     discounted = np.dot(np.take(levels[0].discounts, range(1, 6), mode="clip"), with_count)
-    return LanguageModel(tuple(levels), n_tokens, sum(with_count), (used_total, discounted))
+    model = LanguageModel(tuple(levels), n_tokens, sum(with_count), (used_total, discounted))
+    home.create_document(f"models/{time.time_ns()}", json.dumps(asdict(model)))
+    return model
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The last model whose training into `folder` was finished. The folder may have been moved since."""
+    home = Folder(spark, folder)
+    if not (newest := home.last_entry("models")):
+        raise FileNotFoundError(f"no language model has been trained into {folder}")
+
+    def level(grams: dict, discounts: list[float]) -> Level:
+        name = grams["folder"].rpartition("/")[2]
+        return Level(HashArrays(**grams | {"folder": f"{home.uri()}/{name}"}), tuple(discounts))
+
+    stored = json.loads(home.read_document(f"models/{newest}"))
+    levels = tuple(level(**values) for values in stored["levels"])
+    return LanguageModel(levels, stored["n_tokens"], stored["n_types"], tuple(stored["empty_context"]))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

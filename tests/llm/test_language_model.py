@@ -1,14 +1,18 @@
 import math
+import shutil
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
+from cdcmart.llm import hash_arrays
 from cdcmart.llm.language_model import (
     FALLBACK_DISCOUNTS,
     document_perplexities,
     estimate_discounts,
+    load_language_model,
     score_documents,
     train_language_model,
 )
@@ -55,6 +59,22 @@ def test_scores_match_the_textbook_model_over_many_shards(spark, order):
     assert [row.perplexity for row in rows] == pytest.approx([10 ** (-row.score / row.n_tokens) for row in rows])
 
 
+def test_a_model_is_opened_again_elsewhere_even_if_that_folder_is_not_mounted(spark, tmp_path, monkeypatch):
+    trained, moved, executor = (tmp_path / name for name in ("trained", "moved", "executor"))
+    with pytest.raises(FileNotFoundError):
+        load_language_model(spark, str(trained))
+    texts = [prose(seed, 200, 40) for seed in range(5)]
+    model = train_language_model(documents(spark, enumerate(texts)), 2, str(trained), entries_per_shard=300)
+    assert load_language_model(spark, str(trained)) == model
+
+    shutil.move(trained, moved)
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda uri: not uri.startswith("file:"))
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(executor))
+    scores = load_language_model(spark, str(moved)).score_texts([text.encode() for text in texts]).field("score")
+    assert scores.to_pylist() == pytest.approx(list(map(TextbookModel(texts, 2).score, texts)), rel=1e-6)
+    assert len(list(executor.glob("*/*"))) == len(list(moved.glob("order-*/*.bin"))) > 2
+
+
 def test_the_textbook_model_is_a_distribution_in_every_context():
     model = TextbookModel([prose(seed, 200, 40) for seed in range(10)], 3)
     words = [*model.following[()], b"unseen"]
