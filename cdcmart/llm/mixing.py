@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import named, or_zero
 from cdcmart.llm.frames import KEY, NO_ID, document_key, read_table, steps, text_function, unwrapped, wrapped
 from cdcmart.llm.knapsack import fit_budget
-from cdcmart.llm.texts import Words
+from cdcmart.llm.texts import Words, offsets
 from cdcmart.sinks.scratch import materialize
 
 # The standard mix: the weights that sources get in turn, its size against the corpus, and the most repeats.
@@ -66,9 +66,18 @@ def mix_sources(
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = WEIGHT_CYCLE) -> DataFrame:
-    """Give the distinct sources of `docs`, in order and with null last, the weights of `cycle` in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    """Give the distinct sources of `docs`, in order and with null last, the weights of `cycle` in turn.
+
+    Sources may be as many as hosts, so they are numbered range by range. One count for each partition is collected.
+    """
+    in_order = F.asc_nulls_last("source")
+    ranged = docs.select("source").distinct().repartitionByRange(in_order)
+    sources = materialize(ranged.withColumn("range", F.spark_partition_id()), "source-ranges")
+    counts = dict(sources.groupBy("range").count().collect())
+    before = offsets([counts.get(number, 0) for number in range(max(counts, default=0))]) % len(cycle)
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy(in_order)) - 1
+    place = F.lit(before.tolist())[F.col("range")] + in_range
+    return sources.select("source", F.lit(list(cycle))[place % len(cycle)].alias("weight"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

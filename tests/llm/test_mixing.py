@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.llm.knapsack import closest_sum, fit_budget
 from cdcmart.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from cdcmart.session import with_settings
 from tests.llm.support import table, with_clashes
 
 DOCS = "doc_id long, text string, source string"
@@ -45,6 +46,13 @@ def test_targets_are_capped_reshared_and_met_however_rows_are_partitioned(spark)
     assert sorted(plan_mix(docs.repartition(3), cyclic_weights(docs)).collect()) == plan
 
 
+def test_weights_go_round_in_order_across_many_ranges_of_sources(spark):
+    sources = [*sorted(f"{letter}{number}" for letter in "Aaé😀" for number in range(251)), None]
+    docs = table(spark, DOCS, [(None, None, source) for source in sources[::-1] * 2])
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert dict(cyclic_weights(docs).collect()) == dict(zip(sources, cycle([5, 2, 1])))
+
+
 def test_a_seed_and_given_sizes_choose_the_documents(spark):
     docs = table(spark, DOCS, [(doc_id, None, "a") for doc_id in range(40)])
     plans = [plan_mix(docs, cyclic_weights(docs), 0.5, size=F.lit(3), seed=seed).where("copies = 1") for seed in (0, 1)]
