@@ -63,7 +63,8 @@ def train_quality_model(
     under dictionaries that were built without it.
 
     Other labels, null ids, and null or empty texts teach nothing. A repeated text counts once for each label it
-    has. Unless both labels occur, all texts get the smoothed share of good ones, which is 0.5 without any.
+    has, and of different texts under one id, one is drawn. Unless both labels occur, all texts get the smoothed
+    share of good ones, which is 0.5 without any.
     """
     bad, good = _sample(docs, labels, max_rows, max_bytes, seed)
     if not (bad and good):
@@ -103,9 +104,10 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
     labelled = labels.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     in_drawn_order = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
     drawn = DataFrame.union(*(in_drawn_order.where(F.col("quality") == label).limit(max_rows) for label in (0, 1)))
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
-    texts = texts.where(F.length("text").between(1, max_bytes // 4)).distinct()
-    shuffled = Window.partitionBy("quality").orderBy(F.xxhash64("text", F.lit(seed)), "text")
+    texts = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(drawn), "doc_id")
+    usable, lot = texts.where(F.length("text").between(1, max_bytes // 4)), F.xxhash64("text", F.lit(seed))
+    texts = usable.groupBy("doc_id", "quality").agg(F.min_by("text", lot).alias("text")).drop("doc_id").distinct()
+    shuffled = Window.partitionBy("quality").orderBy(lot, "text")
     filled = F.sum(F.length("text")).over(shuffled)
     rows = sorted(texts.select(*named(filled=filled), "quality", "text").where(F.col("filled") <= max_bytes).collect())
     return [[bytes(row.text) for row in rows if row.quality == label] for label in (0, 1)]

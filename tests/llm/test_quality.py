@@ -46,3 +46,9 @@ def test_one_text_of_each_label_and_an_empty_table_work(spark):
     assert [row.predicted for row in score_quality(docs, train_quality_model(docs, labels)).collect()] == [0, 1]
     nothing = documents(spark, [])
     assert score_quality(nothing, train_quality_model(nothing, labels)).collect() == []
+
+
+def test_one_id_with_very_many_texts_gives_the_sample_one_of_them(spark):
+    docs = documents(spark, [(1, prose(seed, 20)) for seed in range(500)])
+    model = train_quality_model(docs, table(spark, "doc_id long, quality int", [(1, 1)]))
+    assert model.scores([b"any text"]).to_pylist() == pytest.approx([2 / 3])
