@@ -1,6 +1,7 @@
 """From raw documents to a training mix, in five stages. Run it as `spark-submit corpus_pipeline.py CORPUS OUTPUT`.
 
 The corpus folder holds `documents`, `labels` and `benchmark`. Each stage takes all that the one before kept.
+All stages read whole texts, pass on other columns whatever their names and values, and leave an empty table empty.
 """
 
 import sys
@@ -21,27 +22,45 @@ REPEAT_BYTES = 250
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, rejects."""
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    Only the text decides, so repeated rows stay or go together, and a null text is scored as an empty one.
+    A score of exactly 0.5, which all get if nothing is labelled, is enough to stay.
+    """
     return keep_good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First is the least id; null comes last, and the text's hash breaks a tie. Repeated rows are copies. Null texts
+    and those without words are in no group, and all stay.
+    """
     return remove_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that has occurred before."""
+    """Cut out every passage that has occurred before, in the same order of documents, and update `n_chars`.
+
+    A document that is cut down to white space goes. Null and empty texts stay, and repeated rows are cut as one.
+    """
     return remove_repeats(docs, REPEAT_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Each row is judged by its text alone, repeated ones and null ids too. Null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight; one row for each copy taken."""
+    """Repeat or leave out documents until each source has its weight; one row for each `copy` taken.
+
+    Null is a source like any other. Repeated rows and null ids are documents of their own, a seeded hash chooses
+    among those of equal length, and texts without words are never taken. A column named `copy` is replaced.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 
