@@ -1,9 +1,50 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import edited, prose, table, with_clashes
 from tests.llm.test_quality import junk
 
+DOCS = "doc_id long, text string, source string, n_chars long"
+
+WORDLESS = [(1, None, None, None), (2, "", None, 0)]
+WORDED = [(None, prose(1, 150), "web", None), (3, prose(3, 20_000), "web", None), (3, prose(4, 150), "web", None)]
+ODD_ROWS = [*WORDLESS, *WORDED, WORDED[-1]]
+
+
+@pytest.fixture(scope="module")
+def empty_corpus(spark, tmp_path_factory) -> str:
+    """No documents, and labels and benchmark items that fit none of the odd rows."""
+    folder = tmp_path_factory.mktemp("corpus")
+    tables = {
+        "documents": with_clashes(table(spark, DOCS, [])),
+        "labels": table(spark, "doc_id long, quality int", [(None, 0), (3, None), (1, 0), (2, 0)]),
+        "benchmark": table(spark, "item_id long, text string", [(None, None), (1, ""), (2, "nowhere quoted")]),
+    }
+    for name, content in tables.items():
+        content.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_a_cleaning_stage_leaves_odd_but_clean_rows_as_they_are(spark, empty_corpus, name, stage):
+    docs = with_clashes(table(spark, DOCS, ODD_ROWS))
+    expected = docs.distinct() if name == "near_duplicates" else docs
+    kept = stage(spark, docs, empty_corpus)
+    assert kept.dtypes == docs.dtypes and Counter(kept.collect()) == Counter(expected.collect())
+
+
+def test_the_mix_takes_every_odd_row_that_has_words(spark, empty_corpus):
+    docs = with_clashes(table(spark, DOCS, ODD_ROWS))
+    mixed = corpus_pipeline.mix(spark, docs, empty_corpus)
+    assert mixed.columns == [*docs.columns, "copy"] and {row[:4] for row in mixed.collect()} == set(WORDED)
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
 
 def test_each_stage_removes_what_is_planted_for_it_and_clean_documents_stay(spark, tmp_path):
     passage, item, own = prose(200, 90), prose(201, 20), prose(202, 100)
