@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
 
-# A Bloom filter has at most 2^22 words of 64 bits. With 50 million keys it lets a tenth of other rows pass.
-_LOG_FILTER_WORDS = 22
+# A Bloom filter has 2^17 to 2^22 words of 64 bits. With twelve keys in a word it lets a tenth of other rows pass.
+_MIN_LOG_WORDS, _MAX_LOG_WORDS = 17, 22
+_ROWS_PER_WORD = 128
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -23,8 +24,16 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return (hashed.groupBy(*group).agg(*aggregates) if aggregates else hashed.select(*group).distinct()).drop("_hash")
 
 
+def log_words_for(row_count: int) -> int:
+    """The size of a filter that is sharp for up to a tenth of `row_count` rows.
+
+    Each word is a broadcast row, so a filter with more words than keys costs as much as sending the keys.
+    """
+    return min(max((row_count // _ROWS_PER_WORD).bit_length(), _MIN_LOG_WORDS), _MAX_LOG_WORDS)
+
+
 def maybe_matching(
-    rows: DataFrame, keys: DataFrame, since: str | None = None, log_words: int = _LOG_FILTER_WORDS
+    rows: DataFrame, keys: DataFrame, since: str | None = None, log_words: int = _MIN_LOG_WORDS
 ) -> DataFrame:
     """All rows that equal a row of `keys` in its columns, nulls included, and a few others. `rows` are not shuffled.
 
@@ -37,7 +46,7 @@ def maybe_matching(
     """
     digest = F.xxhash64(*(column for column in keys.columns if column != since))
     word = F.shiftrightunsigned(digest, 64 - log_words)
-    bits = _bit_at(digest).bitwiseOR(_bit_at(F.shiftright(digest, 6)))
+    bits = bit_at(digest).bitwiseOR(bit_at(F.shiftright(digest, 6))).bitwiseOR(bit_at(F.shiftright(digest, 12)))
     summary = {"_bits": F.bit_or(bits)}
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     if since:
@@ -47,5 +56,6 @@ def maybe_matching(
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def _bit_at(position: Column) -> Column:
+def bit_at(position: Column) -> Column:
+    """A word in which only the bit at `position` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))

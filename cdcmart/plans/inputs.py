@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cdcmart.models.lineage import LINEAGES, Join, Lineage
-from cdcmart.operators.joins import maybe_matching
 from cdcmart.operators.selections import OnDays, WithKeys
 from cdcmart.sinks.table import Table
 
@@ -39,8 +38,7 @@ def inputs_for_keys(name: str, stored: Mapping[str, Table], keys: WithKeys) -> d
 
 def _source_around(lineage: Lineage, source: Table, keys: DataFrame) -> DataFrame:
     """At least the source rows with the given values of the lineage's key, and all or none of any other value."""
-    rows = lineage.with_key(source.read())
-    return rows if source.is_small else maybe_matching(rows, keys)
+    return source.around(lineage.with_key(source.read()), keys)
 
 
 def _partners(parent: DataFrame, joins: Iterable[Join], stored: Mapping[str, Table]) -> dict[str, DataFrame]:

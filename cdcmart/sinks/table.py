@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
-from cdcmart.operators.joins import maybe_matching
+from cdcmart.operators.joins import bit_at, log_words_for, maybe_matching
 from cdcmart.operators.rows import union_all
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.folder import Folder
@@ -29,8 +29,11 @@ Audit = Callable[[DataFrame], None]
 # A tombstone is the place of a stored row: the name of its file, and its number in that file.
 _PLACE = {"_file": "string", "_row": "bigint"}
 
-# The most tombstones that readers broadcast, as two numbers each. More are joined by a shuffle.
-MAX_TOMBSTONES = 2_000_000
+# Readers fold more tombstones than this into bits, with one word for 64 neighbouring rows.
+_FEW_TOMBSTONES = 100_000
+
+# The most such words that readers broadcast. More are joined by a shuffle.
+MAX_TOMBSTONE_WORDS = 2_000_000
 
 
 class WriteConflict(RuntimeError):
@@ -108,7 +111,11 @@ class Table:
 
     def read_around(self, keys: DataFrame, days: OnDays | None = None) -> DataFrame:
         """At least the rows that match `keys`. A join with these need not shuffle the rest of a large table."""
-        return self.read(days) if self.is_small else maybe_matching(self.read(days), keys)
+        return self.around(self.read(days), keys)
+
+    def around(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The same for `rows` that were read from this table."""
+        return rows if self.is_small else maybe_matching(rows, keys, log_words=log_words_for(self.row_count))
 
     def read_part(self, part: Selection, within: OnDays | None = None) -> DataFrame:
         """The rows of `part`. If they are known to lie `within` some days, no others are searched."""
@@ -122,7 +129,7 @@ class Table:
         if any(table.version.replaced_all for table in tables[1:]):
             return tables[0].read(), self.read()
         removed = [
-            self._join_tombstones(self.read_paths(before.version.content.paths), after.version.removed, "left_semi")
+            before._join_tombstones(self.read_paths(before.version.content.paths), after.version.removed, "left_semi")
             for before, after in pairwise(tables)
             if after.version.removed.rows
         ]
@@ -156,8 +163,16 @@ class Table:
     def _join_tombstones(self, rows: DataFrame, tombstones: Part, how: str) -> DataFrame:
         places = self._scan(tombstones.paths, _PLACE).withColumn("_file", F.xxhash64("_file"))
         origin = rows.metadataColumn("_metadata")
-        same_place = [F.xxhash64(origin["file_name"]) == F.col("_file"), origin["row_index"] == F.col("_row")]
-        return rows.join(F.broadcast(places) if tombstones.rows <= MAX_TOMBSTONES else places, same_place, how)
+        row, size = origin["row_index"], tombstones.rows
+        if size <= _FEW_TOMBSTONES:
+            is_dead = row == F.col("_row")
+        else:
+            words = places.groupBy("_file", F.shiftright("_row", 6).alias("_word"))
+            places = words.agg(F.bit_or(bit_at(F.col("_row"))).alias("_dead"))
+            is_dead = (F.shiftright(row, 6) == F.col("_word")) & (bit_at(row).bitwiseAND(F.col("_dead")) != 0)
+            size = min(size, self.version.content.rows // 64)
+        same_place = [F.xxhash64(origin["file_name"]) == F.col("_file"), is_dead]
+        return rows.join(F.broadcast(places) if size <= MAX_TOMBSTONE_WORDS else places, same_place, how)
 
     def _write(self, rows: DataFrame) -> Part:
         path, written = f"data/{uuid.uuid4().hex}", Observation()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.history.tickets import ticket_versions
 from cdcmart.models.catalog import MODELS
+from cdcmart.monitoring.run_costs import recording_events
 from cdcmart.operators.events import RECORD, latest_events
 from cdcmart.operators.selections import OfStores
 from cdcmart.plans.derive import derive_one
@@ -12,6 +13,9 @@ from cdcmart.plans.inputs import inputs_for_days
 from cdcmart.plans.scope import Scope
 from cdcmart.quality.declared import cost_fanout
 from cdcmart.session import with_settings
+from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.table import Table
+from cdcmart.sinks.writes import replace_all, replace_part
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key
 from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, line_of
@@ -110,3 +114,27 @@ def test_store_and_date_scopes_reach_the_parquet_reader(loaded, plan_of):
     window = Scope.of("incr:2024-02-29").window("hour_close")
     tickets = inputs_for_days("hourly_sales", loaded.inputs_of("hourly_sales"), window)["ticket_sales"]
     assert "GreaterThanOrEqual(_day_of_date_close,2024-02-27)" in plan_of(tickets)
+
+
+@pytest.fixture
+def million_rows(spark, tmp_path):
+    rows = spark.range(1_000_000).withColumn("store_id", (F.col("id") % 2).cast("string"))
+    return replace_all(Table.open(spark, str(tmp_path), Layout(rows_per_file=300_000)), rows).after
+
+
+def bytes_collected(spark, event_log):
+    tasks = spark.read.schema("`Task Metrics` struct<`Result Size`: bigint>").json(event_log)
+    return tasks.agg(F.sum("`Task Metrics`.`Result Size`")).first()[0]
+
+
+def test_tombstones_are_broadcast_in_less_than_a_byte_each(spark, million_rows):
+    halved = replace_part(million_rows, million_rows.read().limit(0), OfStores(("0",))).after
+    with recording_events(spark) as event_log:
+        assert halved.read().agg(F.count("*"), F.sum("id")).first() == (500_000, 500_000**2)
+    assert bytes_collected(spark, event_log) < 500_000
+
+
+def test_a_prefilter_is_far_smaller_than_its_keys(spark, million_rows):
+    with recording_events(spark) as event_log:
+        assert million_rows.read_around(spark.range(900_000)).where("id < 900000").count() == 900_000
+    assert bytes_collected(spark, event_log) < 3_000_000
