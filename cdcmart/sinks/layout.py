@@ -10,6 +10,9 @@ from cdcmart.functions.columns import ColumnOrName
 # Rows that come from less input than this fill only a few files, and sorting within those is enough.
 _SMALL_INPUT_BYTES = 512 * 2**20
 
+# Within a sorted file, readers skip by pages. Parquet's own hold ten times as many rows, and so many more stores.
+_ROWS_PER_PAGE = 2000
+
 
 def day_column(time: str, data_type: str) -> str:
     """The stored column that holds the day of column `time`.
@@ -22,10 +25,11 @@ def day_column(time: str, data_type: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows equal in `columns` and in the day of `time` lie together, and each file is sorted by them.
+    """Each file is sorted by `columns` and the day of `time`, so that rows equal in them lie together.
 
-    Spark splits large groups over many tasks and packs small ones. `ordered` also puts neighbouring groups
-    into the same files, at the price of sampling the rows first. Each write notes its newest value of `mark`.
+    Spark splits large groups and packs small ones. `ordered` also puts neighbouring groups into the same
+    files, at the price of sampling and shuffling the rows first. Each write notes its newest value of `mark`.
+    Without a `compression`, the session's applies.
     """
 
     columns: tuple[ColumnOrName, ...] = ("store_id",)
@@ -33,6 +37,13 @@ class Layout:
     ordered: bool = False
     rows_per_file: int = 2_000_000
     mark: str | None = None
+    compression: str | None = None
+
+    @property
+    def write_options(self) -> dict[str, int | str]:
+        """The options of the Parquet writer."""
+        sizes = {"maxRecordsPerFile": self.rows_per_file, "parquet.page.row.count.limit": _ROWS_PER_PAGE}
+        return sizes | {"compression": self.compression} if self.compression else sizes
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """`rows` with their day columns, spread over tasks and sorted as they are to be written."""

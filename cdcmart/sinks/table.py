@@ -178,7 +178,7 @@ class Table:
         path, written = f"data/{uuid.uuid4().hex}", Observation()
         mark = F.col(self.layout.mark) if self.layout.mark in rows.columns else F.lit(None)
         writer = rows.observe(written, *named(rows=F.count("*"), newest=F.max(mark).cast("string"))).write
-        writer.option("maxRecordsPerFile", self.layout.rows_per_file).parquet(f"{self.folder.path}/{path}")
+        writer.options(**self.layout.write_options).parquet(f"{self.folder.path}/{path}")
         part = Part([path], **written.get)
         if not part.rows:
             self.folder.file_system.delete(self.folder.at(path), True)

@@ -49,6 +49,9 @@ LOG_SCHEMA = (
     + ", process_day date, table_name string, process_week date"
 )
 
+# For files that hold payloads, which Spark's default codec leaves much larger.
+LOG_COMPRESSION = "zstd"
+
 # The most files in one batch of a stream. The others wait for the next.
 FILES_PER_BATCH = 10_000
 
@@ -97,7 +100,9 @@ class StoredLog:
     @staticmethod
     def latest_table(spark: SparkSession, source_dir: str, rows_per_file: int = Layout.rows_per_file) -> Table:
         """The table of latest events beside the log in `source_dir`, which need not exist."""
-        layout = Layout(("table_name", "store_id"), "last_load_date", ordered=True, rows_per_file=rows_per_file)
+        layout = Layout(
+            ("table_name", "store_id"), "last_load_date", rows_per_file=rows_per_file, compression=LOG_COMPRESSION
+        )
         return Table.open(spark, f"{source_dir.rstrip('/')}/latest_events", layout)
 
     @classmethod

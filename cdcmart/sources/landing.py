@@ -15,6 +15,7 @@ from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import merge, replace_all
 from cdcmart.sources.feed import (
     FILES_PER_BATCH,
+    LOG_COMPRESSION,
     LOG_FOLDERS,
     STAGING_COLUMNS,
     StoredLog,
@@ -57,7 +58,7 @@ def load_deliveries(
         .writeStream.partitionBy(*LOG_FOLDERS)
         .option("checkpointLocation", f"{source_dir}/_loaded_files")
         .trigger(availableNow=True)
-        .start(staging.path, format="parquet")
+        .start(staging.path, format="parquet", compression=LOG_COMPRESSION)
     )
     load.awaitTermination()
     logged = as_events(stream_staging(spark, source_dir, files_per_batch=_ALL_FILES))

@@ -1,9 +1,12 @@
 import json
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
+from cdcmart.operators.selections import OfStores
 from cdcmart.plans.replay import first_load, through_loader
 from cdcmart.plans.runner import run
 from cdcmart.sources.feed import STAGING_COLUMNS, Sources
@@ -70,3 +73,23 @@ def test_runs_give_the_same_rows_from_a_loaded_log_as_from_a_plain_one(spark, mi
         return [rows_of(run(warehouse, sources, scope, [name]).writes[name].after.read()) for scope in scopes]
 
     assert states(*through_loader(plain, cutoff)) == states(plain.before(cutoff), plain)
+
+
+def test_a_first_load_shuffles_each_payload_once(spark, feed, sources_of):
+    events, size = 500, 4000
+    for number in range(events):
+        # Made-up payloads that do not compress.
+        feed.event(TICKET, str(number), random.Random(number).randbytes(size // 2).hex())
+    with recording_events(spark) as event_log, labelled(spark, "loading"):
+        (loaded,) = through_loader(sources_of(feed))
+    assert loaded.log.latest.row_count == events
+    assert 0 < costs_per_run(spark, event_log).first().bytes_shuffled < 1.5 * events * size
+
+
+def test_a_store_s_latest_events_are_found_without_reading_most_others(spark, feed, sources_of):
+    for number in range(20_000):
+        feed.event(TICKET, str(number), "{}", store_id=f"S{number % 100:04d}")
+    (loaded,) = through_loader(sources_of(feed))
+    with recording_events(spark) as event_log, labelled(spark, "reading"):
+        assert len(loaded.log.latest.read_part(OfStores(("S0001",))).collect()) == 200
+    assert costs_per_run(spark, event_log).first().rows_read < 5000
