@@ -74,7 +74,7 @@ class ScopedWriter:
 
     def _write_bronze(self, model: Model, table: Table) -> Write:
         if self.scope.kind == "full" and not table.exists:
-            return replace_all(table, model.compute(self.sources.current()))
+            return replace_all(table, self._current_rows(model))
         merge_changes = self._merge_records if model.name in BASE_TABLES else self._merge_stores
         reached = watermark(table)
         notes = {"exact_before": table.version.notes.get("exact_before", reached.isoformat())}
@@ -87,8 +87,15 @@ class ScopedWriter:
             notes["watermark"] = reached.isoformat()
         if self.stores is None:
             return merge_changes(model, table, since=None, notes=notes)
-        rows = self.stores.inside(model.compute(self.sources.current(self.stores)))
-        return replace_part(table, rows, self.stores, notes)
+        return replace_part(table, self.stores.inside(self._current_rows(model)), self.stores, notes)
+
+    def _current_rows(self, model: Model) -> DataFrame:
+        """At least the scope's stores of a bronze table. The loader has already picked each record's latest event."""
+        feeds = self.sources.current(self.stores)
+        if self.sources.log and model.name in BASE_TABLES:
+            base = BASE_TABLES[model.name]
+            return conform(base.rows(base.events(feeds["pos_staging"])), model.schema)
+        return model.compute(feeds)
 
     def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
         base, staging, log = BASE_TABLES[model.name], self.sources.pos_staging, self.sources.log

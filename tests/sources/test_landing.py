@@ -93,3 +93,15 @@ def test_a_store_s_latest_events_are_found_without_reading_most_others(spark, fe
     with recording_events(spark) as event_log, labelled(spark, "reading"):
         assert len(loaded.log.latest.read_part(OfStores(("S0001",))).collect()) == 200
     assert costs_per_run(spark, event_log).first().rows_read < 5000
+
+
+def test_bronze_is_built_from_a_loaded_log_without_a_shuffle(spark, feed, sources_of):
+    feed.event(TICKET, "changed", {"ticket_type": "sale"}, february(1))
+    feed.event(TICKET, "changed", {"ticket_type": "refund"}, february(3))
+    feed.event(TICKET, "voided", {"ticket_type": "sale"}, february(1))
+    feed.delete(TICKET, "voided", february(3))
+    *_, loaded = through_loader(sources_of(feed), february(2))
+    with recording_events(spark) as event_log, labelled(spark, "building"):
+        warehouse = first_load(loaded, ["base_pos_ticket"])
+    assert by_key(warehouse.read("base_pos_ticket"), "ticket_id", "ticket_type") == {"changed": "refund"}
+    assert costs_per_run(spark, event_log).first().bytes_shuffled == 0
