@@ -6,6 +6,7 @@ all the sources. That shows what the run does, without touching a live warehouse
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE, ORG_SCOP
 from cdcmart.functions.columns import named, sums
 from cdcmart.models.catalog import MODELS
 from cdcmart.operators.rows import union_all
+from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.refresh import catch_up
 from cdcmart.plans.replay import first_load, warehouse_as_of
 from cdcmart.plans.requests import requests_since, work_through
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
 from cdcmart.plans.strategies import RunOptions
+from cdcmart.sinks.scratch import materialize
+from cdcmart.sinks.table import Table
 from cdcmart.sources.feed import Sources
 
 
@@ -75,17 +79,29 @@ def catch_up_run(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF
     warehouse = warehouse_as_of(sources, cutoff)
     writes = run(warehouse, sources, INCREMENTAL_SCOPE).writes
     catch_up(warehouse, sources)
-    copies = union_all(_copies(name, write.after.read(), warehouse.read(name)) for name, write in writes.items())
-    before, after, staying = F.col("before"), F.col("after"), F.least("before", "after")
-    counts = sums(rows_before=before, rows_removed=before - staying, rows_added=after - staying, rows_after=after)
-    return copies.groupBy("table_name", "store_id").agg(*counts)
 
+    def tally(name: str) -> DataFrame:
+        counts = tally_corrections(warehouse.table(name), writes[name].after.number)
+        return materialize(counts.select(F.lit(name).alias("table_name"), "*"), "corrections")
 
-def _copies(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """For each distinct row of a table, its store and how often the table held it `before` and `after`."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    counts = sides.groupBy(old.columns).agg(*named(before=F.count_if(~F.col("is_new")), after=F.count_if("is_new")))
-    return counts.select(F.lit(name).alias("table_name"), "store_id", "before", "after")
+    # In one plan for all tables, Spark would plan them all again whenever a stage of one of them ends.
+    return union_all(concurrently(spark, *(partial(tally, name) for name in writes)))
+
+
+def tally_corrections(table: Table, since: int) -> DataFrame:
+    """Each store's `rows_before`, `rows_removed`, `rows_added` and `rows_after` since an earlier version.
+
+    Only rows that were written or got a tombstone can differ, so only those are compared in all columns.
+    """
+    removed, added = table.read_changes(since)
+    signed = removed.withColumn("_sign", F.lit(-1)).unionByName(added.withColumn("_sign", F.lit(1)))
+    gain, held = F.col("_gain"), F.col("_held")
+    changed = signed.groupBy(added.columns).agg(*sums(_gain="_sign")).where(gain != 0)
+    current = table.read().selectExpr("store_id", "0 AS _gain", "1 AS _held")
+    rows = current.unionByName(changed.selectExpr("store_id", "_gain", "0 AS _held"))
+    lost, won = F.greatest(-gain, F.lit(0)), F.greatest(gain, F.lit(0))
+    counts = sums(rows_before=held - gain, rows_removed=lost, rows_added=won, rows_after=held)
+    return rows.groupBy("store_id").agg(*counts)
 
 
 def weekly_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cdcmart.defaults import CUTOFF
+from cdcmart.functions.columns import sums
 from cdcmart.jobs import runs, sql
+from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
+from cdcmart.sinks.table import Table
+from cdcmart.sinks.writes import merge, replace_all
 from tests.support.compare import assert_matches_sql, multiset, rows_of
 from tests.support.feeds import LINE, TICKET, Feed, february, line_of
 from tests.support.replay import BruteForceWarehouse
@@ -58,3 +63,15 @@ def test_queued_runs_go_in_order_and_each_sees_only_its_own_past(spark, feed, tm
     report = runs.queued_runs(spark, feed.write(tmp_path))
     assert rows_of(report, "hour_close", "net_sales") == multiset([(february(28, 6), 2)])
     assert "request 4 is skipped: 'stores:S0001'" in caplog.text
+
+
+def test_corrections_are_counted_without_shuffling_untouched_rows(spark, tmp_path):
+    rows = spark.range(50_000).withColumns({"store_id": F.lit("a"), "note": F.md5(F.bin("id"))})
+    first = replace_all(Table.open(spark, str(tmp_path)), rows).after
+    blanked = merge(first, rows.where("id < 3").withColumn("note", F.lit(None).cast("string")), ["id"]).after
+    # Row 2 gets its note back, row 3 is written as it was, and row 4 is doubled.
+    last = merge(blanked, rows.where("id IN (2, 3, 4)").union(rows.where("id = 4")), ["id"]).after
+    counts = sums("rows_before", "rows_removed", "rows_added", "rows_after")
+    with recording_events(spark) as event_log, labelled(spark, "counting"):
+        assert runs.tally_corrections(last, first.number).agg(*counts).first() == (50_000, 2, 3, 50_001)
+    assert costs_per_run(spark, event_log).first().bytes_shuffled < 50_000
