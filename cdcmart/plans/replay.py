@@ -15,7 +15,7 @@ from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.scratch import work_folder
 from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import replace_all
-from cdcmart.sources.feed import Sources, StoredLog
+from cdcmart.sources.feed import LOG_COMPRESSION, Sources, StoredLog
 from cdcmart.sources.landing import load_deliveries
 
 
@@ -37,7 +37,7 @@ def through_loader(sources: Sources, *cutoffs: datetime, layout: Layout = Layout
     landing, source_dir = work_folder(spark, "landing"), work_folder(spark, "loaded")
     for number, cutoff in enumerate([*cutoffs, None]):
         is_due = F.col("load_date") < timestamp(cutoff) if cutoff else F.lit(True)
-        waiting.where(is_due).write.parquet(f"{landing}/{number}")
+        waiting.where(is_due).write.parquet(f"{landing}/{number}", compression=LOG_COMPRESSION)
         waiting = waiting.where(~is_due)
         staging = load_deliveries(spark, landing, source_dir, file_format="parquet", rows_per_file=layout.rows_per_file)
         visible = sources.before(cutoff) if cutoff else sources

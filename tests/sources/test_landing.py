@@ -105,3 +105,13 @@ def test_bronze_is_built_from_a_loaded_log_without_a_shuffle(spark, feed, source
         warehouse = first_load(loaded, ["base_pos_ticket"])
     assert by_key(warehouse.read("base_pos_ticket"), "ticket_id", "ticket_type") == {"changed": "refund"}
     assert costs_per_run(spark, event_log).first().bytes_shuffled == 0
+
+
+def test_every_copy_that_a_replayed_load_writes_is_compressed(spark, feed, sources_of):
+    events, size, copies = 500, 4000, 3
+    for number in range(events):
+        # Made-up payloads of hexadecimal digits, which hold half a byte each.
+        feed.event(TICKET, str(number), random.Random(number).randbytes(size // 2).hex())
+    with recording_events(spark) as event_log, labelled(spark, "loading"):
+        list(through_loader(sources_of(feed)))
+    assert 0 < costs_per_run(spark, event_log).first().bytes_written < 0.62 * copies * events * size
