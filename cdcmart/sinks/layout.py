@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import ColumnOrName
 
-# Rows that come from less input than this fill only a few files, and sorting within those is enough.
-_SMALL_INPUT_BYTES = 512 * 2**20
-
 # Within a sorted file, readers skip by pages. Parquet's own hold ten times as many rows, and so many more stores.
 _ROWS_PER_PAGE = 2000
 
@@ -27,7 +24,7 @@ def day_column(time: str, data_type: str) -> str:
 class Layout:
     """Each file is sorted by `columns` and the day of `time`, so that rows equal in them lie together.
 
-    Spark splits large groups and packs small ones. `ordered` also puts neighbouring groups into the same
+    Rows are written by the task that computes them. `ordered` also puts neighbouring groups into the same
     files, at the price of sampling and shuffling the rows first. Each write notes its newest value of `mark`.
     Without a `compression`, the session's applies.
     """
@@ -53,11 +50,4 @@ class Layout:
         if self.ordered:
             # The hash lets a range end within a group that is too large for one task.
             return dated.repartitionByRange(*group, F.xxhash64(*rows.columns)).sortWithinPartitions(*group)
-        spread = dated.hint("rebalance", *group) if _input_bytes(rows) > _SMALL_INPUT_BYTES else dated
-        return spread.sortWithinPartitions(*group)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` are computed from. Spark counts an input of unknown size as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(position).computeStats().sizeInBytes() for position in range(inputs.size()))
+        return dated.sortWithinPartitions(*group)

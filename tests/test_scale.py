@@ -138,3 +138,10 @@ def test_a_prefilter_is_far_smaller_than_its_keys(spark, million_rows):
     with recording_events(spark) as event_log:
         assert million_rows.read_around(spark.range(900_000)).where("id < 900000").count() == 900_000
     assert bytes_collected(spark, event_log) < 3_000_000
+
+
+def test_large_results_are_shuffled_for_storing_only_on_request(spark, plan_of):
+    rows = spark.range(10**9).withColumn("store_id", F.col("id") % 100)
+    plan = plan_of(Layout().arrange(rows))
+    assert "Sort" in plan and "Exchange" not in plan
+    assert "rangepartitioning" in plan_of(Layout(ordered=True).arrange(rows))
