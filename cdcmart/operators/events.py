@@ -21,9 +21,12 @@ DELIVERY_ORDER = ("load_date", "file_last_modified", "file_row_number", "filenam
 ORDER_COLUMNS = ("sync_date", *DELIVERY_ORDER)
 
 
-def event_order() -> Column:
-    """An event's place: by capture time, where unknown counts as latest, then by delivery. Only copies tie."""
-    return F.struct(F.isnull("sync_date").alias("undated"), *ORDER_COLUMNS)
+def event_order(*carried: str) -> Column:
+    """An event's place: by capture time, where unknown counts as latest, then by delivery. Only copies tie.
+
+    The `carried` columns follow those of the order, so the greatest such struct holds the latest event's.
+    """
+    return F.struct(F.isnull("sync_date").alias("undated"), *dict.fromkeys([*ORDER_COLUMNS, *carried]))
 
 
 def with_liveness(events: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def latest_events(events: DataFrame, record: Sequence[str], columns: Sequence[st
 
     Every task reduces its own rows before the shuffle, so a record with a huge history is no burden.
     """
-    return per_key(events, record, _latest(columns)).select(*record, "latest.*")
+    # Where the columns of the order are wanted too, `max_by` would sort and shuffle them twice.
+    latest = F.max(event_order(*columns)).alias("latest") if set(ORDER_COLUMNS) <= set(columns) else _latest(columns)
+    return per_key(events, record, latest).select(*record, *(f"latest.{column}" for column in columns))
 
 
 def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column) -> DataFrame:

@@ -84,6 +84,6 @@ def _keep_latest(table: Table, batch: DataFrame, notes: dict) -> None:
 
 
 def _latest(events: DataFrame) -> DataFrame:
-    details = F.struct(*(column for column in STAGING_COLUMNS if column not in RECORD))
-    ends = named(latest=F.max_by(details, event_order()), last_load_date=F.max("last_load_date"))
-    return per_key(events, RECORD, *ends).select(*RECORD, "latest.*", "last_load_date")
+    details = [column for column in STAGING_COLUMNS if column not in RECORD]
+    ends = named(latest=F.max(event_order(*details)), last_load_date=F.max("last_load_date"))
+    return per_key(events, RECORD, *ends).select(*RECORD, *(f"latest.{name}" for name in details), "last_load_date")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcmart.history.tickets import ticket_versions
+from cdcmart.jobs.staging import compact_log
 from cdcmart.models.catalog import MODELS
 from cdcmart.monitoring.run_costs import recording_events
 from cdcmart.operators.events import RECORD, latest_events
@@ -145,3 +146,9 @@ def test_large_results_are_shuffled_for_storing_only_on_request(spark, plan_of):
     plan = plan_of(Layout().arrange(rows))
     assert "Sort" in plan and "Exchange" not in plan
     assert "rangepartitioning" in plan_of(Layout(ordered=True).arrange(rows))
+
+
+def test_compaction_shuffles_the_order_of_an_event_once(feed, sources_of, plan_of):
+    plan = plan_of(compact_log(sources_of(feed).pos_staging))
+    (reduction,) = [line for line in plan.splitlines() if "partial_max" in line]
+    assert reduction.count("filename#") == 1
