@@ -99,9 +99,9 @@ MODELS = {
 }
 
 
-def modelled_events(pos_staging: DataFrame) -> DataFrame:
-    """The events of all five base tables, with `is_live`."""
-    source_tables = [base.source_table for base in BASE_TABLES.values()]
+def modelled_events(pos_staging: DataFrame, names: Iterable[str] = tuple(BASE_TABLES)) -> DataFrame:
+    """The events of all five base tables, or of the named ones, with `is_live`."""
+    source_tables = [BASE_TABLES[name].source_table for name in names]
     return with_liveness(pos_staging.where(F.col("table_name").isin(source_tables)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import is_true
-from cdcmart.operators.joins import maybe_matching, per_key
+from cdcmart.operators.joins import MIN_LOG_WORDS, maybe_matching, per_key
 
 RECORD = ("table_name", "store_id", "record_key")
 RECORD_IN_TABLE = ("store_id", "record_key")
@@ -44,13 +44,15 @@ def latest_events(events: DataFrame, record: Sequence[str], columns: Sequence[st
     return per_key(events, record, latest).select(*record, *(f"latest.{column}" for column in columns))
 
 
-def latest_of_touched(events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column) -> DataFrame:
+def latest_of_touched(
+    events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column, log_words: int = MIN_LOG_WORDS
+) -> DataFrame:
     """`columns` of the latest of all events of each record that has an event for which `touches` holds.
 
     An event captured before such a one cannot be the latest. Nearly all of those, and of other records' events,
-    are dropped at the scan, and the rest by the aggregate.
+    are dropped at the scan by a filter of 2^`log_words` words, and the rest by the aggregate.
     """
-    history = maybe_matching(events, events.where(touches).select(*record, "sync_date"), since="sync_date")
+    history = maybe_matching(events, events.where(touches).select(*record, "sync_date"), "sync_date", log_words)
     records = per_key(history, record, _latest(columns), F.bool_or(touches).alias("is_touched"))
     return records.where("is_touched").select(*record, "latest.*")
 

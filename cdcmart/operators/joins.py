@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import named
 
 # A Bloom filter has 2^17 to 2^22 words of 64 bits. With twelve keys in a word it lets a tenth of other rows pass.
-_MIN_LOG_WORDS, _MAX_LOG_WORDS = 17, 22
+MIN_LOG_WORDS, _MAX_LOG_WORDS = 17, 22
 _ROWS_PER_WORD = 128
 
 
@@ -29,11 +29,11 @@ def log_words_for(row_count: int) -> int:
 
     Each word is a broadcast row, so a filter with more words than keys costs as much as sending the keys.
     """
-    return min(max((row_count // _ROWS_PER_WORD).bit_length(), _MIN_LOG_WORDS), _MAX_LOG_WORDS)
+    return min(max((row_count // _ROWS_PER_WORD).bit_length(), MIN_LOG_WORDS), _MAX_LOG_WORDS)
 
 
 def maybe_matching(
-    rows: DataFrame, keys: DataFrame, since: str | None = None, log_words: int = _MIN_LOG_WORDS
+    rows: DataFrame, keys: DataFrame, since: str | None = None, log_words: int = MIN_LOG_WORDS
 ) -> DataFrame:
     """All rows that equal a row of `keys` in its columns, nulls included, and a few others. `rows` are not shuffled.
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ def run(
     scope = scope if isinstance(scope, Scope) else Scope.of(dated(scope, time_zone, datetime.now(UTC)))
     writer = ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    entries = {}
+    tables, entries = tuple(tables), {}
 
-    def timed_write(name: str) -> Write:
+    def timed_write(writer: ScopedWriter, name: str) -> Write:
         start = time.monotonic()
         write = _write_with_retries(writer, MODELS[name])
         entries[name] = _log_entry(scope, MODELS[name], write, time.monotonic() - start)
@@ -68,7 +69,8 @@ def run(
         return write
 
     try:
-        writes = in_dependency_order(warehouse.spark, tables, timed_write)
+        with writer.sharing_log(tables) as sharing:
+            writes = in_dependency_order(warehouse.spark, tables, partial(timed_write, sharing))
     except Exception:
         warehouse.log_run(run_id, entries.values(), finished=False)
         raise

@@ -11,14 +11,21 @@ A bronze write that may pass over a change notes `exact_before`: the load time b
 A run that applies deletes starts from there instead of from the watermark.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import look_up
 from cdcmart.functions.timestamps import timestamp
-from cdcmart.models.catalog import BASE_TABLES, Model
+from cdcmart.models.bronze import STATE
+from cdcmart.models.catalog import BASE_TABLES, Model, modelled_events
+from cdcmart.operators.events import RECORD, latest_of_touched
+from cdcmart.operators.joins import MIN_LOG_WORDS
 from cdcmart.operators.rows import compare_by_key, conform
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.plans.changes import follow_changes, notes_of_scoped_write, rebuild
@@ -33,6 +40,9 @@ from cdcmart.sources.feed import Sources
 # The watermark of a table without rows.
 FIRST_WATERMARK = datetime(2000, 1, 1)
 
+# The size of the prefilter that holds the changed records of all base tables.
+_SHARED_LOG_WORDS = MIN_LOG_WORDS + 2
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -55,13 +65,31 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class ScopedWriter:
-    """Writes any table for one scope. `stores` is set for store and organisation scopes."""
+    """Writes any table for one scope. `stores` is set for store and organisation scopes.
+
+    `found` holds latest events that are already stored, by base table and by the time from which it takes changes.
+    """
 
     warehouse: Warehouse
     sources: Sources
     scope: Scope
     stores: Selection | None
     options: RunOptions
+    found: Mapping[tuple[str, datetime | None], DataFrame] = field(default_factory=dict)
+
+    @contextmanager
+    def sharing_log(self, names: Collection[str]) -> Iterator[Self]:
+        """This writer, having searched a plain log once for all base tables among `names`, not once for each.
+
+        A table whose watermark another run moves meanwhile does its own search.
+        """
+        starts = {} if self.sources.log else self._starts([name for name in BASE_TABLES if name in names])
+        if len(starts) < 2:
+            yield self
+            return
+        with materialized(self._states_of(starts), "states") as states:
+            shares = {name: states.where(F.col("table_name") == BASE_TABLES[name].source_table) for name in starts}
+            yield replace(self, found={(name, since): shares[name] for name, since in starts.items()})
 
     def write(self, model: Model) -> Write:
         """Write one table.
@@ -72,6 +100,23 @@ class ScopedWriter:
         table = self.warehouse.table(model.name)
         return self._write_bronze(model, table) if model.layer == "bronze" else self._write_derived(model, table)
 
+    def _starts(self, names: Collection[str]) -> dict[str, datetime | None]:
+        """Those of the base tables that need only some of their records, and from when each takes changes."""
+        if not self.scope.follows_watermark:
+            return {}
+        tables = {name: self.warehouse.table(name) for name in names}
+        return {name: self._start(table, watermark(table)) for name, table in tables.items() if table.row_count}
+
+    def _start(self, table: Table, reached: datetime) -> datetime:
+        passed_over = table.version.notes.get("exact_before") if self.options.apply_deletes else None
+        return datetime.fromisoformat(passed_over) if passed_over else reached
+
+    def _states_of(self, starts: Mapping[str, datetime | None]) -> DataFrame:
+        events = modelled_events(self.sources.pos_staging, starts)
+        moments = {BASE_TABLES[name].source_table: timestamp(since) for name, since in starts.items()}
+        is_new = F.col("load_date") >= look_up("table_name", moments)
+        return latest_of_touched(events, RECORD, STATE, is_new, _SHARED_LOG_WORDS)
+
     def _write_bronze(self, model: Model, table: Table) -> Write:
         if self.scope.kind == "full" and not table.exists:
             return replace_all(table, self._current_rows(model))
@@ -79,7 +124,7 @@ class ScopedWriter:
         reached = watermark(table)
         notes = {"exact_before": table.version.notes.get("exact_before", reached.isoformat())}
         if self.scope.follows_watermark and self.options.apply_deletes:
-            return merge_changes(model, table, since=datetime.fromisoformat(notes["exact_before"]), notes={})
+            return merge_changes(model, table, since=self._start(table, reached), notes={})
         if self.scope.follows_watermark:
             return merge_changes(model, table, since=reached, notes=notes)
 
@@ -99,7 +144,9 @@ class ScopedWriter:
 
     def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
         base, staging, log = BASE_TABLES[model.name], self.sources.pos_staging, self.sources.log
-        if since and log:
+        if (model.name, since) in self.found:
+            states = self.found[model.name, since]
+        elif since and log:
             states = base.events(log.changed_since(since))
         elif since:
             states = base.states(staging, touches=F.col("load_date") >= timestamp(since))

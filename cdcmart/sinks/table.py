@@ -35,6 +35,9 @@ _FEW_TOMBSTONES = 100_000
 # The most such words that readers broadcast. More are joined by a shuffle.
 MAX_TOMBSTONE_WORDS = 2_000_000
 
+# Up to this share of a full file, shuffling all rows of a table costs less than building a prefilter.
+_UNFILTERED_SHARE = 1 / 8
+
 
 class WriteConflict(RuntimeError):
     """Another writer published first. Open the table again and redo the write."""
@@ -92,7 +95,7 @@ class Table:
 
     @property
     def is_small(self) -> bool:
-        """Whether all rows would fit in one file, so that looking for some costs more than reading all."""
+        """Whether all rows would fit in one file."""
         return self.row_count <= self.layout.rows_per_file
 
     def newest_mark(self) -> datetime | None:
@@ -115,7 +118,9 @@ class Table:
 
     def around(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The same for `rows` that were read from this table."""
-        return rows if self.is_small else maybe_matching(rows, keys, log_words=log_words_for(self.row_count))
+        if self.row_count <= _UNFILTERED_SHARE * self.layout.rows_per_file:
+            return rows
+        return maybe_matching(rows, keys, log_words=log_words_for(self.row_count))
 
     def read_part(self, part: Selection, within: OnDays | None = None) -> DataFrame:
         """The rows of `part`. If they are known to lie `within` some days, no others are searched."""

@@ -9,8 +9,10 @@ from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.models.sql import over_tables
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import InvalidScope, Scope
+from cdcmart.plans.strategies import RunOptions, ScopedWriter
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.layout import Layout
+from cdcmart.sinks.upkeep import restore
 from cdcmart.sources.feed import Sources
 from tests.support.compare import assert_matches_sql, by_key, contents, multiset, rows_of
 from tests.support.feeds import TICKET, february
@@ -87,3 +89,15 @@ def test_a_write_that_another_run_overtakes_starts_over(spark, feed, sources_of)
 
     run(replace(warehouse, audit=let_another_run_in), sources, "store:S0001", tables)
     assert rows_of(warehouse.read("base_pos_ticket"), "store_id") == multiset([("S0001",), ("S0002",)])
+
+
+def test_a_table_whose_watermark_falls_back_during_a_run_misses_no_change(spark, feed, sources_of):
+    for day in (1, 10, 20):
+        feed.sale(str(day), february(day), 1)
+    sources, warehouse, tables = sources_of(feed), Warehouse.fresh(spark), ["base_pos_ticket", "base_pos_ticketline"]
+    run(warehouse, sources.before(february(5)), "full", tables)
+    run(warehouse, sources, "full", tables)
+    with ScopedWriter(warehouse, sources, Scope.of("full"), None, RunOptions()).sharing_log(tables) as writer:
+        restore(warehouse.table("base_pos_ticket"), 1)
+        writer.write(MODELS["base_pos_ticket"])
+    assert rows_of(warehouse.read("base_pos_ticket"), "ticket_id") == multiset([("1",), ("10",), ("20",)])

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from cdcmart.history.tickets import ticket_versions
 from cdcmart.jobs.staging import compact_log
-from cdcmart.models.catalog import MODELS
-from cdcmart.monitoring.run_costs import recording_events
+from cdcmart.models.catalog import BASE_TABLES, MODELS
+from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
 from cdcmart.operators.events import RECORD, latest_events
 from cdcmart.operators.selections import OfStores
 from cdcmart.plans.derive import derive_one
 from cdcmart.plans.inputs import inputs_for_days
+from cdcmart.plans.replay import warehouse_as_of
+from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
 from cdcmart.quality.declared import cost_fanout
 from cdcmart.session import with_settings
@@ -19,7 +21,7 @@ from cdcmart.sinks.table import Table
 from cdcmart.sinks.writes import replace_all, replace_part
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key
-from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, line_of
+from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, february, line_of
 
 # No table is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
@@ -152,3 +154,33 @@ def test_compaction_shuffles_the_order_of_an_event_once(feed, sources_of, plan_o
     plan = plan_of(compact_log(sources_of(feed).pos_staging))
     (reduction,) = [line for line in plan.splitlines() if "partial_max" in line]
     assert reduction.count("filename#") == 1
+
+
+def cost_of(spark, work):
+    with recording_events(spark) as event_log, labelled(spark, "work"):
+        work()
+    return costs_per_run(spark, event_log).first()
+
+
+@pytest.fixture
+def long_log(feed, sources_of):
+    """In each base table, 2,000 old records of store S0001 and two newer ones of S0002."""
+    for base in BASE_TABLES.values():
+        for number in range(2000):
+            feed.event(base.source_table, str(number), {})
+        for day in (20, 28):
+            feed.event(base.source_table, str(day), {}, february(day), store_id="S0002")
+    return sources_of(feed)
+
+
+def test_a_scheduled_run_searches_the_log_once_for_all_base_tables(spark, feed, long_log):
+    warehouse = warehouse_as_of(long_log, february(25), BASE_TABLES)
+    cost = cost_of(spark, lambda: run(warehouse, long_log, "incr:2024-02-29", BASE_TABLES))
+    assert [warehouse.read(name).count() for name in BASE_TABLES] == [2002] * 5
+    stored_rows = 5 * 2001
+    assert cost.rows_read - stored_rows < 3 * len(feed.events)
+
+
+def test_a_table_that_fits_in_one_file_is_thinned_before_a_join(spark, tmp_path):
+    table = replace_all(Table.open(spark, str(tmp_path)), spark.range(500_000).withColumn("store_id", F.lit("1"))).after
+    assert 100 <= table.read_around(spark.range(100)).count() < 200
