@@ -4,6 +4,7 @@ A payload is parsed once, into a map of texts that keeps its fields in written o
 Missing fields, JSON nulls and payloads that are not one whole JSON object all read as null.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,6 +31,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _UP_TO_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 
+# Only these can stand before a quote that opens a string or lies inside one. After any other character a quote ends
+# a string, so the fractions of names that end otherwise are found without following the text from its start.
+_BEFORE_OPEN_QUOTE = r"[\s{\[,:\\]"
+_NAMED_FRACTION = rf'("(?=\s*+:\s*+[-0-9])(?<!{_BEFORE_OPEN_QUOTE}")\s*+:\s*+)({_FRACTION})'
+
 # Follows a text that is parsed. No payload can know it.
 _END_MARK = uuid.uuid4().hex[-12:]
 
@@ -47,9 +53,13 @@ class Field:
     source: str | None = None
     any_case: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.source or self.column
+
     def name_in(self, payload: Column) -> Column:
         """The field's name as the payload spells it."""
-        name = self.source or self.column
+        name = self.name
         if not self.any_case:
             return F.lit(name)
         first_spelling = F.get(F.filter(F.map_keys(payload), lambda key: F.lower(key) == name), 0)
@@ -86,12 +96,15 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) ->
     return rows.withColumn(name, both).withColumn(name, F.explode(F.array(F.when(is_whole, F.get(name, 0)))))
 
 
-def with_payload(events: DataFrame, text: ColumnOrName = "record_data") -> DataFrame:
+def with_payload(events: DataFrame, text: ColumnOrName = "record_data", fields: Sequence[Field] = ()) -> DataFrame:
     """Add `payload`, a map of the top-level fields as text.
 
     Spark would turn a fraction into text by way of a double, so the fractions are put in quotes first.
+    Naming the only `fields` that will be read makes that faster.
     """
-    return with_json(events, "payload", F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), "map<string,string>")
+    has_plain_names = fields and not any(re.match(_BEFORE_OPEN_QUOTE, field.name[-1:]) for field in fields)
+    fractions = _NAMED_FRACTION if has_plain_names else _UP_TO_FRACTION
+    return with_json(events, "payload", F.regexp_replace(text, fractions, '$1"$2"'), "map<string,string>")
 
 
 def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName = "record_data") -> DataFrame:
@@ -106,7 +119,7 @@ def with_texts(events: DataFrame, fields: Sequence[Field], text: ColumnOrName =
         unquoted = F.call_function("get_json_object", text, F.concat(F.lit("$."), field.name_in(payload)))
         return F.when(F.substring(value, 1, 1).isin("{", "["), unquoted).otherwise(value)
 
-    return with_payload(events, text).withColumns({field.column: text_of(field) for field in fields})
+    return with_payload(events, text, fields).withColumns({field.column: text_of(field) for field in fields})
 
 
 def with_fields(

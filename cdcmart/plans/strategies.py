@@ -24,7 +24,7 @@ from cdcmart.functions.columns import look_up
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.bronze import STATE
 from cdcmart.models.catalog import BASE_TABLES, Model, modelled_events
-from cdcmart.operators.events import RECORD, latest_of_touched
+from cdcmart.operators.events import RECORD, latest_events, latest_of_touched
 from cdcmart.operators.joins import MIN_LOG_WORDS
 from cdcmart.operators.rows import compare_by_key, conform
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
@@ -102,6 +102,8 @@ class ScopedWriter:
 
     def _starts(self, names: Collection[str]) -> dict[str, datetime | None]:
         """Those of the base tables that need only some of their records, and from when each takes changes."""
+        if self.stores:
+            return dict.fromkeys(names)
         if not self.scope.follows_watermark:
             return {}
         tables = {name: self.warehouse.table(name) for name in names}
@@ -113,6 +115,8 @@ class ScopedWriter:
 
     def _states_of(self, starts: Mapping[str, datetime | None]) -> DataFrame:
         events = modelled_events(self.sources.pos_staging, starts)
+        if self.stores:
+            return latest_events(self.stores.inside(events), RECORD, STATE)
         moments = {BASE_TABLES[name].source_table: timestamp(since) for name, since in starts.items()}
         is_new = F.col("load_date") >= look_up("table_name", moments)
         return latest_of_touched(events, RECORD, STATE, is_new, _SHARED_LOG_WORDS)
@@ -136,6 +140,8 @@ class ScopedWriter:
 
     def _current_rows(self, model: Model) -> DataFrame:
         """At least the scope's stores of a bronze table. The loader has already picked each record's latest event."""
+        if (model.name, None) in self.found:
+            return conform(BASE_TABLES[model.name].rows(self.found[model.name, None]), model.schema)
         feeds = self.sources.current(self.stores)
         if self.sources.log and model.name in BASE_TABLES:
             base = BASE_TABLES[model.name]

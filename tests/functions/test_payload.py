@@ -123,3 +123,12 @@ def test_an_unrelated_field_changes_no_column(spark, others):
         cases = VALUES[data_type]
         payloads = [f'{{"a": {other}, "x": {value}, "z": {other}}}' for other in others for value in cases]
         assert read(spark, Field("x", data_type), payloads) == list(cases.values()) * len(others)
+
+
+@pytest.mark.parametrize("name", ["x", 'x"', "é", "x ", "x,", "x:", "x[", "x{", "x\\"])
+def test_fractions_stay_exact_and_strings_whole_whatever_a_name_ends_in(spark, name):
+    texts = [": 1.5", " :1.5,", 'x":1.5', "x\\", '{"x":1.5}']
+    exact = f"{json.dumps(name, ensure_ascii=False)}\n:\t1.000049999999999999999"
+    payloads = [f'{{"list":[{text},{text}, {text}],"text":{text},{exact}}}' for text in map(json.dumps, texts)]
+    rows = with_fields(events(spark, payloads), [Field("text"), Field("amount", AMOUNT, name)])
+    assert [(row.text, row.amount) for row in rows.collect()] == [(text, Decimal("1.0000")) for text in texts]

@@ -184,3 +184,10 @@ def test_a_scheduled_run_searches_the_log_once_for_all_base_tables(spark, feed,
 def test_a_table_that_fits_in_one_file_is_thinned_before_a_join(spark, tmp_path):
     table = replace_all(Table.open(spark, str(tmp_path)), spark.range(500_000).withColumn("store_id", F.lit("1"))).after
     assert 100 <= table.read_around(spark.range(100)).count() < 200
+
+
+def test_a_repair_reads_the_log_once_for_all_base_tables(spark, feed, long_log):
+    warehouse = warehouse_as_of(long_log, february(0), BASE_TABLES)
+    cost = cost_of(spark, lambda: run(warehouse, long_log, "store:S0002", BASE_TABLES))
+    assert [warehouse.read(name).count() for name in BASE_TABLES] == [2] * 5
+    assert cost.rows_read < 2 * len(feed.events)
