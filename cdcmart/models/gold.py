@@ -53,22 +53,31 @@ def build_hourly_sales(
     Where headers share an id, a ticket has several tax rows and cost rows, and counts once for each pair of
     them. Those pairs are never formed: the ticket's figures are multiplied by their number instead. Store
     attributes and figures that follow from other sums are added after the aggregate, which keeps it narrow.
+
+    Distinct ids are counted apart from the sums. Together, Spark would shuffle all figures three times a ticket.
     """
     visits = customer_first_tx.select(*TICKET, "customer_visit_type")
     details = _taxes_and_costs(ticketline_tax_totals, invoice_fact)
     tax_rows, cost_rows = F.greatest("tax_rows", F.lit(1)), F.greatest("cost_rows", F.lit(1))
-    tickets = ticket_sales.join(visits, TICKET, "left").join(details, TICKET, "left").withColumns(
+    sales = ticket_sales.join(visits, TICKET, "left").withColumns(
         {
             "hour_close": hour_of("date_close"),
             "customer_visit_type": F.coalesce("customer_visit_type", F.lit("walk_in")),
+        }
+    )
+    tickets = sales.join(details, TICKET, "left").withColumns(
+        {
             "taxes": times("taxes", cost_rows),
             **{cost: times(cost, tax_rows) for cost in TICKET_COSTS},
             **{figure: times(figure, tax_rows * cost_rows) for figure in _SALES_FIGURES},
         }
     )
-    totals = tickets.groupBy(*GRAIN).agg(
+    counts = sales.groupBy(*GRAIN).agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.count_distinct("ticket_id").alias("ticket_count"),
+    )
+    totals = union_all([tickets, counts]).groupBy(*GRAIN).agg(
+        *sums_or_zero("customer_count", "ticket_count"),
         *sums(*_SALES_FIGURES, gross_receipts=plus("net_sales", or_zero("taxes"))),
         *sums_or_zero("taxes", *TICKET_COSTS),
         F.max("process_date").alias("last_sync"),

@@ -44,6 +44,14 @@ def latest_events(events: DataFrame, record: Sequence[str], columns: Sequence[st
     return per_key(events, record, latest).select(*record, *(f"latest.{column}" for column in columns))
 
 
+def latest_in_key_order(events: DataFrame, record: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The same for rows that are to be stored, not joined: each task passes its records on in the order of their keys.
+
+    Neighbouring records tend to be alike, so the shuffle, the files and later shuffles of them compress better.
+    """
+    return events.groupBy(*record).agg(_latest(columns)).select(*record, "latest.*")
+
+
 def latest_of_touched(
     events: DataFrame, record: Sequence[str], columns: Sequence[str], touches: Column, log_words: int = MIN_LOG_WORDS
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from cdcmart.functions.columns import look_up
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.models.bronze import STATE
 from cdcmart.models.catalog import BASE_TABLES, Model, modelled_events
-from cdcmart.operators.events import RECORD, latest_events, latest_of_touched
+from cdcmart.operators.events import RECORD, RECORD_IN_TABLE, latest_events, latest_in_key_order, latest_of_touched
 from cdcmart.operators.joins import MIN_LOG_WORDS
 from cdcmart.operators.rows import compare_by_key, conform
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
@@ -143,10 +143,12 @@ class ScopedWriter:
         if (model.name, None) in self.found:
             return conform(BASE_TABLES[model.name].rows(self.found[model.name, None]), model.schema)
         feeds = self.sources.current(self.stores)
-        if self.sources.log and model.name in BASE_TABLES:
-            base = BASE_TABLES[model.name]
-            return conform(base.rows(base.events(feeds["pos_staging"])), model.schema)
-        return model.compute(feeds)
+        if model.name not in BASE_TABLES:
+            return model.compute(feeds)
+        base = BASE_TABLES[model.name]
+        events = base.events(feeds["pos_staging"])
+        states = events if self.sources.log else latest_in_key_order(events, RECORD_IN_TABLE, STATE)
+        return conform(base.rows(states), model.schema)
 
     def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
         base, staging, log = BASE_TABLES[model.name], self.sources.pos_staging, self.sources.log

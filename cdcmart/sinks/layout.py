@@ -34,7 +34,7 @@ class Layout:
     ordered: bool = False
     rows_per_file: int = 2_000_000
     mark: str | None = None
-    compression: str | None = None
+    compression: str | None = "zstd"
 
     @property
     def write_options(self) -> dict[str, int | str]:

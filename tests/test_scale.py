@@ -1,5 +1,6 @@
 """What must hold for the jobs to work on large and skewed data, checked on their plans and task counts."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,15 @@ def test_a_repair_reads_the_log_once_for_all_base_tables(spark, feed, long_log):
     cost = cost_of(spark, lambda: run(warehouse, long_log, "store:S0002", BASE_TABLES))
     assert [warehouse.read(name).count() for name in BASE_TABLES] == [2] * 5
     assert cost.rows_read < 2 * len(feed.events)
+
+
+def test_the_report_does_not_repeat_its_figures_to_count_distinct_ids(loaded, plan_of):
+    model = MODELS["hourly_sales"]
+    steps = plan_of(model.compute({name: loaded.read(name) for name in model.inputs})).split("\n\n")
+    repeats = [step for step in steps if ") Expand" in step]
+    assert repeats and not any("gross_sales" in step for step in repeats)
+
+
+def test_tables_are_stored_with_a_dense_codec(million_rows, tmp_path):
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.glob("data/*/*.parquet")}
+    assert codecs == {"ZSTD"}
