@@ -24,6 +24,14 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return (hashed.groupBy(*group).agg(*aggregates) if aggregates else hashed.select(*group).distinct()).drop("_hash")
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """`keys`, which run from the store down to the record, in the order in which to join on them.
+
+    Spark sorts by the first bytes of the first key, and fetches both rows wherever these tie, as a store's all do.
+    """
+    return list(reversed(keys))
+
+
 def log_words_for(row_count: int) -> int:
     """The size of a filter that is sharp for up to a tenth of `row_count` rows.
 

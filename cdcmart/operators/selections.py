@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.timestamps import calendar_day
-from cdcmart.operators.joins import per_key
+from cdcmart.operators.joins import finest_first, per_key
 
 # The most store ids that are written into a filter. Beyond it, a join selects the same rows.
 MAX_LISTED_STORES = 1000
@@ -48,8 +48,9 @@ class WithKeys:
     keys: DataFrame
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        key = F.struct(*self.keys.columns)
-        return rows.join(self.keys.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+        wanted = self.keys.toDF(*(f"_key_{column}" for column in self.keys.columns))
+        same_key = [F.col(column).eqNullSafe(F.col(f"_key_{column}")) for column in finest_first(self.keys.columns)]
+        return rows.join(wanted, same_key, "left_semi")
 
 
 Selection = OfStores | OnDays | WithKeys

@@ -12,7 +12,7 @@ A run that applies deletes starts from there instead of from the watermark.
 """
 
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import Self
@@ -152,7 +152,8 @@ class ScopedWriter:
 
     def _merge_records(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:
         base, staging, log = BASE_TABLES[model.name], self.sources.pos_staging, self.sources.log
-        if (model.name, since) in self.found:
+        is_found = (model.name, since) in self.found
+        if is_found:
             states = self.found[model.name, since]
         elif since and log:
             states = base.events(log.changed_since(since))
@@ -167,7 +168,7 @@ class ScopedWriter:
 
         if not self.options.apply_deletes:
             return merge(table, conform(base.rows(states), model.schema), model.keys, notes)
-        with materialized(states, model.name) as states:
+        with nullcontext(states) if is_found else materialized(states, model.name) as states:
             return replace_part(table, conform(base.rows(states), model.schema), WithKeys(base.keys(states)), notes)
 
     def _merge_stores(self, model: Model, table: Table, since: datetime | None, notes: dict) -> Write:

@@ -1,5 +1,7 @@
 """What must hold for the jobs to work on large and skewed data, checked on their plans and task counts."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +11,13 @@ from cdcmart.jobs.staging import compact_log
 from cdcmart.models.catalog import BASE_TABLES, MODELS
 from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
 from cdcmart.operators.events import RECORD, latest_events
-from cdcmart.operators.selections import OfStores
+from cdcmart.operators.selections import OfStores, WithKeys
 from cdcmart.plans.derive import derive_one
 from cdcmart.plans.inputs import inputs_for_days
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
+from cdcmart.plans.strategies import RunOptions
 from cdcmart.quality.declared import cost_fanout
 from cdcmart.session import with_settings
 from cdcmart.sinks.layout import Layout
@@ -204,3 +207,22 @@ def test_the_report_does_not_repeat_its_figures_to_count_distinct_ids(loaded, pl
 def test_tables_are_stored_with_a_dense_codec(million_rows, tmp_path):
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.glob("data/*/*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+def first_join_keys(plan):
+    """The column that leads the sort of each sort-merge join, or the function that hides it."""
+    return set(re.findall(r"\) SortMergeJoin.*\nLeft keys \[\d+\]: \[(?:coalesce\()?(\w+)", plan))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_are_matched_to_keys_in_the_order_of_their_own_id(loaded, plan_of):
+    tickets = loaded.read("ticket_sales")
+    assert first_join_keys(plan_of(WithKeys(tickets.select("store_id", "ticket_id")).inside(tickets))) == {"ticket_id"}
+
+
+def test_a_strict_run_sets_its_changes_aside_once(spark, feed, long_log):
+    warehouse, strict = warehouse_as_of(long_log, february(25), BASE_TABLES), RunOptions(apply_deletes=True)
+    cost = cost_of(spark, lambda: run(warehouse, long_log, "incr:2024-02-29", BASE_TABLES, strict))
+    states, rows, tombstones = 10, 10, 5
+    assert cost.rows_written == states + rows + tombstones
+    assert cost.rows_read < 4 * len(feed.events)
