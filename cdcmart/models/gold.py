@@ -7,7 +7,7 @@ from cdcmart.functions.columns import any_of, or_zero, sums, sums_or_zero
 from cdcmart.functions.money import minus, plus, times
 from cdcmart.functions.timestamps import hour_of
 from cdcmart.models.silver import COST_FIGURES, STORE_ATTRIBUTES, TICKET
-from cdcmart.operators.joins import per_key
+from cdcmart.operators.joins import finest_first, per_key
 from cdcmart.operators.rows import union_all
 
 # One report row per store, hour and kind of sale.
@@ -59,13 +59,13 @@ def build_hourly_sales(
     visits = customer_first_tx.select(*TICKET, "customer_visit_type")
     details = _taxes_and_costs(ticketline_tax_totals, invoice_fact)
     tax_rows, cost_rows = F.greatest("tax_rows", F.lit(1)), F.greatest("cost_rows", F.lit(1))
-    sales = ticket_sales.join(visits, TICKET, "left").withColumns(
+    sales = ticket_sales.join(visits, finest_first(TICKET), "left").withColumns(
         {
             "hour_close": hour_of("date_close"),
             "customer_visit_type": F.coalesce("customer_visit_type", F.lit("walk_in")),
         }
     )
-    tickets = sales.join(details, TICKET, "left").withColumns(
+    tickets = sales.join(details, finest_first(TICKET), "left").withColumns(
         {
             "taxes": times("taxes", cost_rows),
             **{cost: times(cost, tax_rows) for cost in TICKET_COSTS},

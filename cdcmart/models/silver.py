@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import is_true, named, sums
 from cdcmart.functions.money import minus
-from cdcmart.operators.joins import per_key
+from cdcmart.operators.joins import finest_first, per_key
 from cdcmart.operators.rows import union_all
 
 TICKET = ["store_id", "ticket_id"]
@@ -47,7 +47,8 @@ def build_ticketline_sales(
     """Lines of registered stores, once per header that carries their ticket's id."""
     lines = flagged_lines(base_pos_ticketline)
     headers = base_pos_ticket.select("store_id", F.col("id").alias("ticket_id"), *HEADER_ATTRIBUTES)
-    return lines.join(headers, TICKET).join(tenant_stores.select("store_id", *STORE_ATTRIBUTES), "store_id")
+    stores = tenant_stores.select("store_id", *STORE_ATTRIBUTES)
+    return lines.join(headers, finest_first(TICKET)).join(stores, "store_id")
 
 
 def build_ticket_sales(ticketline_sales: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def with_net_sales(totals: DataFrame) -> DataFrame:
 def build_ticketline_taxes(base_pos_ticketline_tax_log: DataFrame, ticketline_sales: DataFrame) -> DataFrame:
     """Tax entries of current sale lines. An entry names its line by the line's `id`, not by its key."""
     closings = ticketline_sales.select("store_id", F.col("ticketline_uuid").alias("ticketline_id"), "date_close")
-    return base_pos_ticketline_tax_log.join(closings, ["store_id", "ticketline_id"])
+    return base_pos_ticketline_tax_log.join(closings, finest_first(["store_id", "ticketline_id"]))
 
 
 def build_ticketline_tax_totals(ticketline_taxes: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def build_customer_first_tx(base_pos_ticket: DataFrame, customer_first_tx_timest
         .when(F.col("date_close") == F.col("customer_first_ticket_timestamp"), "new")
         .otherwise("returning")
     )
-    visits = base_pos_ticket.join(customer_first_tx_timestamp, CUSTOMER, "left")
+    visits = base_pos_ticket.join(customer_first_tx_timestamp, finest_first(CUSTOMER), "left")
     return visits.withColumn("customer_visit_type", visit_type)
 
 
@@ -122,8 +123,8 @@ def sales_of_units(base_inventory: DataFrame, ticketline_sales: DataFrame) -> Da
     # Without nulls, both joins start from the same plan, which Spark then computes once.
     units = base_inventory.select(*INVOICE_LINE, *named(unit_id="inventory_id"))
     units = units.where(F.isnotnull("store_id") & F.isnotnull("unit_id"))
-    sold = units.join(ticketline_sales.select(*UNIT, *SALE_OF_UNIT), UNIT)
-    unsold = units.join(per_key(ticketline_sales, UNIT), UNIT, "left_anti")
+    sold = units.join(ticketline_sales.select(*UNIT, *SALE_OF_UNIT), finest_first(UNIT))
+    unsold = units.join(per_key(ticketline_sales, UNIT), finest_first(UNIT), "left_anti")
     return union_all([sold, unsold])
 
 
@@ -131,7 +132,7 @@ def build_invoice_line(
     base_invoice_line_cost: DataFrame, base_inventory: DataFrame, ticketline_sales: DataFrame
 ) -> DataFrame:
     """Each supplier cost, once per sale of each stock unit it paid for, and once per unit never sold."""
-    return base_invoice_line_cost.join(sales_of_units(base_inventory, ticketline_sales), INVOICE_LINE)
+    return base_invoice_line_cost.join(sales_of_units(base_inventory, ticketline_sales), finest_first(INVOICE_LINE))
 
 
 def build_invoice_fact(invoice_line: DataFrame) -> DataFrame:

@@ -226,3 +226,14 @@ def test_a_strict_run_sets_its_changes_aside_once(spark, feed, long_log):
     states, rows, tombstones = 10, 10, 5
     assert cost.rows_written == states + rows + tombstones
     assert cost.rows_read < 4 * len(feed.events)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", ["ticketline_sales", "ticketline_taxes", "customer_first_tx", "invoice_line", "hourly_sales"]
+)
+def test_no_join_of_two_large_tables_sorts_by_store_first(loaded, plan_of, name):
+    inputs = {other: loaded.read(other) for other in MODELS[name].inputs}
+    rows = MODELS[name].compute(inputs | {"tenant_stores": F.broadcast(loaded.read("tenant_stores"))})
+    leading = first_join_keys(plan_of(rows))
+    assert leading and "store_id" not in leading
