@@ -78,7 +78,7 @@ def test_changes_are_the_rows_that_left_and_entered(table, stores):
 def test_expired_files_are_those_that_no_kept_version_needs(table, stores):
     latest = merge(replace_all(table, stores(b=3)).after, stores(b=4), ["store_id"]).after
     expired = [Path(file) for file in expired_files(latest, keep=2)]
-    assert [file.name for file in expired] == [Path(file).name for file in table.read().inputFiles()]
+    assert [file.name for file in expired] == sorted(Path(file).name for file in table.read().inputFiles())
     assert all(file.exists() for file in expired)
     assert expired_files(latest, keep=3) == []
 
