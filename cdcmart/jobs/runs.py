@@ -92,15 +92,16 @@ def tally_corrections(table: Table, since: int) -> DataFrame:
     """Each store's `rows_before`, `rows_removed`, `rows_added` and `rows_after` since an earlier version.
 
     Only rows that were written or got a tombstone can differ, so only those are compared in all columns.
+    The earlier version is the one that is counted, as that takes none of the rows and tombstones written since.
     """
     removed, added = table.read_changes(since)
     signed = removed.withColumn("_sign", F.lit(-1)).unionByName(added.withColumn("_sign", F.lit(1)))
     gain, held = F.col("_gain"), F.col("_held")
     changed = signed.groupBy(added.columns).agg(*sums(_gain="_sign")).where(gain != 0)
-    current = table.read().selectExpr("store_id", "0 AS _gain", "1 AS _held")
-    rows = current.unionByName(changed.selectExpr("store_id", "_gain", "0 AS _held"))
+    earlier = table.at(since).read().selectExpr("store_id", "0 AS _gain", "1 AS _held")
+    rows = earlier.unionByName(changed.selectExpr("store_id", "_gain", "0 AS _held"))
     lost, won = F.greatest(-gain, F.lit(0)), F.greatest(gain, F.lit(0))
-    counts = sums(rows_before=held - gain, rows_removed=lost, rows_added=won, rows_after=held)
+    counts = sums(rows_before=held, rows_removed=lost, rows_added=won, rows_after=held + gain)
     return rows.groupBy("store_id").agg(*counts)
 
 

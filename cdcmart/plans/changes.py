@@ -10,7 +10,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cdcmart.functions.columns import any_of
 from cdcmart.models.catalog import Model
 from cdcmart.models.lineage import LINEAGES, Join, Lineage
 from cdcmart.operators.joins import per_key
@@ -99,4 +101,6 @@ class _Changes:
         ]
 
     def _rows_with(self, name: str, keys: DataFrame) -> DataFrame:
+        # Null keys match nothing. Without them, the prefilter and the join start from one plan, which runs once.
+        keys = keys.where(~any_of(map(F.isnull, keys.columns)))
         return self.stored[name].read_around(keys).join(per_key(keys, keys.columns), keys.columns, "left_semi")

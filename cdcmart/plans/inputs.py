@@ -33,7 +33,9 @@ def inputs_for_keys(name: str, stored: Mapping[str, Table], keys: WithKeys) -> d
     """Inputs that give exactly the rows of table `name` with the given values of its lineage's key."""
     lineage = LINEAGES[name]
     rows = keys.inside(_source_around(lineage, stored[lineage.source], keys.keys))
-    return {lineage.source: rows, **_partners(rows, lineage.joins, stored)}
+    # Where the keys hold all join columns, they find the partners without a second scan of the source.
+    keys_suffice = all(set(join.parent_columns) <= set(keys.keys.columns) for join in lineage.joins)
+    return {lineage.source: rows, **_partners(keys.keys if keys_suffice else rows, lineage.joins, stored)}
 
 
 def _source_around(lineage: Lineage, source: Table, keys: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
 from cdcmart.operators.joins import bit_at, log_words_for, maybe_matching
-from cdcmart.operators.rows import union_all
 from cdcmart.operators.selections import OnDays, Selection, WithKeys
 from cdcmart.sinks.folder import Folder
 from cdcmart.sinks.layout import Layout, day_column
@@ -129,17 +128,25 @@ class Table:
         return part.inside(self.read_around(part.keys, within) if isinstance(part, WithKeys) else self.read(within))
 
     def read_changes(self, since: int) -> tuple[DataFrame, DataFrame]:
-        """The rows removed and the rows added after an earlier version. A row written again is in both."""
+        """The rows removed and the rows added after an earlier version. A row written again is in both.
+
+        Each file is read once, however many versions lie between. A row that came and went is in both or in neither.
+        """
         tables = [self.at(number) for number in range(since, self.number + 1)]
         if any(table.version.replaced_all for table in tables[1:]):
             return tables[0].read(), self.read()
-        removed = [
-            before._join_tombstones(self.read_paths(before.version.content.paths), after.version.removed, "left_semi")
-            for before, after in pairwise(tables)
-            if after.version.removed.rows
-        ]
-        added = [path for table in tables[1:] for path in table.version.added.paths]
-        return union_all(removed or [self.read_paths([])]), self.read_paths(added)
+        new_paths = [path for table in tables[1:] for path in table.version.added.paths]
+        added, tombstones = self.read_paths(new_paths), sum((table.version.removed for table in tables[1:]), Part())
+        if not tombstones.rows:
+            return self.read_paths([]), added
+        losing = [before for before, after in pairwise(tables) if after.version.removed.rows]
+        paths = {path for table in losing for path in table.version.content.paths}
+        # The largest version decides whether the tombstones are few enough to broadcast.
+        largest = max(losing, key=lambda table: table.version.content.rows)
+        if not paths.isdisjoint(new_paths):
+            added = largest._join_tombstones(added, tombstones, "left_anti")
+        older = self.read_paths(sorted(paths.difference(new_paths)))
+        return largest._join_tombstones(older, tombstones, "left_semi"), added
 
     def read_paths(self, paths: Sequence[str], days: OnDays | None = None) -> DataFrame:
         """All rows in some of the table's folders and files, even those with a tombstone. Missing columns are null."""

@@ -7,9 +7,11 @@ from cdcmart.defaults import CUTOFF
 from cdcmart.functions.columns import sums
 from cdcmart.jobs import runs, sql
 from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
+from cdcmart.operators.selections import OfStores
 from cdcmart.sinks.table import Table
-from cdcmart.sinks.writes import merge, replace_all
-from tests.support.compare import assert_matches_sql, multiset, rows_of
+from cdcmart.sinks.upkeep import compact, tidy
+from cdcmart.sinks.writes import merge, replace_all, replace_part
+from tests.support.compare import assert_matches_sql, by_key, multiset, rows_of
 from tests.support.feeds import LINE, TICKET, Feed, february, line_of
 from tests.support.replay import BruteForceWarehouse
 
@@ -75,3 +77,21 @@ def test_corrections_are_counted_without_shuffling_untouched_rows(spark, tmp_pat
     with recording_events(spark) as event_log, labelled(spark, "counting"):
         assert runs.tally_corrections(last, first.number).agg(*counts).first() == (50_000, 2, 3, 50_001)
     assert costs_per_run(spark, event_log).first().bytes_shuffled < 50_000
+
+
+@pytest.mark.parametrize("upkeep", [Table.newest, tidy, compact])
+def test_corrections_count_null_and_repeated_rows_even_where_files_were_rewritten(spark, tmp_path, upkeep):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "store_id string, id int, note string")
+
+    blank, kept = ("a", None, None), ("a", 1, "kept")
+    table = replace_all(Table.open(spark, str(tmp_path)), rows(blank, blank, kept, kept, (None, 2, "old"))).after
+    first = merge(table, rows((None, 2, "newer")), ["id"]).after
+    second = upkeep(merge(first, rows(blank, ("came and went", 3, None)), ["id"]).after)
+    third = replace_part(second, rows(), OfStores(("came and went",))).after
+    last = merge(third, rows((None, 2, None), ("b", 4, None), ("b", 4, None)), ["id"]).after
+
+    counts = ("store_id", "rows_before", "rows_removed", "rows_added", "rows_after")
+    changed, unchanged = (by_key(runs.tally_corrections(last, since.number), *counts) for since in (first, last))
+    assert changed == {"a": (4, 1, 0, 3), None: (1, 1, 1, 1), "b": (0, 0, 2, 2)}
+    assert unchanged == {"a": (3, 0, 0, 3), None: (1, 0, 0, 1), "b": (2, 0, 0, 2)}

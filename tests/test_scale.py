@@ -1,19 +1,21 @@
 """What must hold for the jobs to work on large and skewed data, checked on their plans and task counts."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cdcmart.history.tickets import ticket_versions
+from cdcmart.jobs.runs import tally_corrections
 from cdcmart.jobs.staging import compact_log
 from cdcmart.models.catalog import BASE_TABLES, MODELS
 from cdcmart.monitoring.run_costs import costs_per_run, labelled, recording_events
 from cdcmart.operators.events import RECORD, latest_events
 from cdcmart.operators.selections import OfStores, WithKeys
 from cdcmart.plans.derive import derive_one
-from cdcmart.plans.inputs import inputs_for_days
+from cdcmart.plans.inputs import inputs_for_days, inputs_for_keys
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
@@ -22,7 +24,7 @@ from cdcmart.quality.declared import cost_fanout
 from cdcmart.session import with_settings
 from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.table import Table
-from cdcmart.sinks.writes import replace_all, replace_part
+from cdcmart.sinks.writes import merge, replace_all, replace_part
 from cdcmart.sources.feed import Sources
 from tests.support.compare import by_key
 from tests.support.feeds import COST, LINE, TAX, TICKET, UNIT, february, line_of
@@ -237,3 +239,35 @@ def test_no_join_of_two_large_tables_sorts_by_store_first(loaded, plan_of, name)
     rows = MODELS[name].compute(inputs | {"tenant_stores": F.broadcast(loaded.read("tenant_stores"))})
     leading = first_join_keys(plan_of(rows))
     assert leading and "store_id" not in leading
+
+
+def test_rows_removed_over_several_versions_are_found_in_one_scan(spark, tmp_path):
+    rows = spark.range(10_000).withColumn("store_id", F.lit("a"))
+    table = replace_all(Table.open(spark, str(tmp_path)), rows).after
+    for key in (1, 2, 1):
+        table = merge(table, rows.where(F.col("id") == key), ["id"]).after
+    removed, added = table.read_changes(1)
+    assert cost_of(spark, removed.collect).rows_read < 1.1 * table.row_count
+    assert by_key(removed, "id", "store_id") == by_key(added, "id", "store_id") == {1: "a", 2: "a"}
+
+
+def test_corrections_are_counted_with_one_scan_of_their_tombstones(spark, million_rows):
+    halved = replace_part(million_rows, million_rows.read().where("id = 0"), OfStores(("0",))).after
+    counts = tally_corrections(halved, million_rows.number)
+    assert cost_of(spark, counts.collect).rows_read - 2 * million_rows.row_count < 1.1 * halved.version.tombstones.rows
+    assert by_key(counts, "store_id", "rows_removed", "rows_after") == {"0": (499_999, 1), "1": (0, 500_000)}
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "source", "partner"),
+    [
+        ("ticketline_sales", "ticket_id", "base_pos_ticketline", "base_pos_ticket"),
+        ("ticketline_taxes", "ticketline_id", "base_pos_ticketline_tax_log", "ticketline_sales"),
+        ("invoice_line", "invoice_line_id", "base_invoice_line_cost", "base_inventory"),
+    ],
+)
+def test_partners_of_refreshed_keys_are_found_without_the_source(spark, loaded, plan_of, name, key, source, partner):
+    stored = replace(loaded, layout=Layout(rows_per_file=8)).inputs_of(name)
+    inputs = inputs_for_keys(name, stored, WithKeys(spark.createDataFrame([("S0001", "1")], ["store_id", key])))
+    assert f"/{source}/" in plan_of(inputs[source])
+    assert f"/{source}/" not in plan_of(inputs[partner])
