@@ -63,7 +63,8 @@ def _load(warehouse: Warehouse, chosen: Namespace) -> None:
 def _run(warehouse: Warehouse, chosen: Namespace) -> None:
     """bring the tables up to date for one scope"""
     audited = replace(warehouse, audit=require_valid_rows) if chosen.strict else warehouse
-    run(audited, Sources.open(warehouse.spark, chosen.sources), chosen.scope, chosen.tables, _options(chosen))
+    sources = Sources.open(warehouse.spark, chosen.sources)
+    run(audited, sources, chosen.scope, chosen.tables, _options(chosen), resume=chosen.resume)
 
 
 def _queue(warehouse: Warehouse, chosen: Namespace) -> None:
@@ -151,6 +152,7 @@ def _parser() -> ArgumentParser:
     runs.add_argument("scope", help="full, incr:DAY, daily:DAY, range:DAY:N, store:ID, org:ID, lookback")
     runs.add_argument("--time-zone", help="let a bare incr or daily stand for today in this zone, such as Europe/Oslo")
     runs.add_argument("--strict", action="store_true", help="publish no table that breaks its row rules")
+    runs.add_argument("--resume", action="store_true", help="if this run has just stopped, write only what it left")
     add(_queue, options).add_argument("since", type=datetime.fromisoformat, help="a UTC time, such as 2024-02-28T06:00")
     add(_catch_up, tables)
     add(_stream, tables).add_argument("--every", help="go on at this interval, such as '1 minute', instead of stopping")

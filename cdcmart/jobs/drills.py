Resume a stopped run in run_restart instead of redoing it

Symptom: The restart in run_restart cost more than the run that had stopped, though only two of sixteen tables were left.
Evidence: It searched the change log again and merged fourteen published tables a second time. The restart took 35.7 of the query's 77.9 million rows read, and 272 of its 502 stages.
Fix: The run log notes each write's versions and options. With resume=True, or --resume, a run keeps the stopped run's writes that still stand, and still logs and checks all tables. The drill counts each table version once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3405 -> 2471 s, shuffle 8.05 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 5.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 12848 -> 8983 s, shuffle 54.97 -> 41.87 GB, spill 0.00 -> 0.00 GB, read 50.65 -> 34.43 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3092 -> 2313 s, shuffle 6.99 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 5.53 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -44,22 +44,29 @@ def run_restart(
     """Stop a run in the middle of a write and start it again; count what readers find at each point."""
     sources = Sources.open(spark, source_dir)
     warehouse = warehouse_as_of(sources, cutoff)
-    before = _rows_found(warehouse, "rows_before")
+    before = _rows_found(warehouse)
     with suppress(DrillStop):
         run(stopping_at(warehouse, stop_at), sources, scope_key)
-    at_stop = _rows_found(warehouse, "rows_at_stop")
-    run(Warehouse(spark, warehouse.root), sources, scope_key)
-    after = _rows_found(warehouse, "rows_after")
-
+    at_stop = _rows_found(warehouse)
+    run(Warehouse(spark, warehouse.root), sources, scope_key, resume=True)
+    after = _rows_found(warehouse)
+
+    # A version that readers find at several points is counted once for all of them.
+    points = {"rows_before": before, "rows_at_stop": at_stop, "rows_after": after}
+    counted = (
+        rows.withColumns({counter: F.lit(int(version in found)) for counter, found in points.items()})
+        for version, rows in (before | at_stop | after).items()
+    )
     every_table = spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("table_name"))
-    rows = union_all([every_table, before, at_stop, after])
-    return rows.groupBy("table_name").agg(*sums_or_zero("rows_before", "rows_at_stop", "rows_after"))
+    return union_all([every_table, *counted]).groupBy("table_name").agg(*sums_or_zero(*points))
 
 
-def _rows_found(warehouse: Warehouse, counter: str) -> DataFrame:
-    """A row with `table_name` and a `counter` of 1 for every row that a reader finds now."""
-    rows = union_all(warehouse.read(name).select(F.lit(name).alias("table_name")) for name in MODELS)
-    return rows.withColumn(counter, F.lit(1))
+def _rows_found(warehouse: Warehouse) -> dict[tuple[str, int], DataFrame]:
+    """By table and version number, a row with `table_name` for every row that a reader finds now."""
+    return {
+        (name, warehouse.table(name).number): warehouse.read(name).select(F.lit(name).alias("table_name"))
+        for name in MODELS
+    }
 
 
 def run_together(warehouse: Warehouse, sources: Sources, *scope_keys: str) -> None:

@@ -7,7 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import named
-from cdcmart.models.catalog import MODELS, Model
+from cdcmart.models.catalog import MODELS, Model, with_upstream
 from cdcmart.operators.rows import repeated_keys, union_all
 from cdcmart.operators.selections import OfStores, Selection, stores_of
 from cdcmart.plans.ordering import in_dependency_order
@@ -24,6 +24,7 @@ from cdcmart.plans.strategies import RunOptions, ScopedWriter
 from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.table import WriteConflict
 from cdcmart.sinks.upkeep import tidy_if_due
+from cdcmart.sinks.versions import Part, Version
 from cdcmart.sinks.writes import Write
 from cdcmart.sources.feed import Sources
 
@@ -48,11 +49,15 @@ def run(
     tables: Iterable[str] = tuple(MODELS),
     options: RunOptions = RunOptions(),
     time_zone: str | None = None,
+    resume: bool = False,
 ) -> RunResult:
     """Bring `tables` up to date for a scope key, and log the run. An invalid key fails before any write.
 
     With a `time_zone`, a bare `incr` or `daily` stands for today there.
 
+    With `resume`, a run that stopped keeps the tables that it has published, and writes only the others. Changes
+    that have arrived for the kept tables since then wait for the next run.
+
     An organisation's stores are those that the stored dimension lists when the run starts. So if such a
     run stops after it has moved a store out of the organisation, that store needs a repair of its own.
     """
@@ -60,16 +65,17 @@ def run(
     writer = ScopedWriter(warehouse, sources, scope, _stores_in(scope, warehouse), options)
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     tables, entries = tuple(tables), {}
+    kept = _writes_before_stop(warehouse, scope, options) if resume else {}
 
     def timed_write(writer: ScopedWriter, name: str) -> Write:
         start = time.monotonic()
-        write = _write_with_retries(writer, MODELS[name])
-        entries[name] = _log_entry(scope, MODELS[name], write, time.monotonic() - start)
+        write = kept.get(name) or _write_with_retries(writer, MODELS[name])
+        entries[name] = _log_entry(scope, options, MODELS[name], write, time.monotonic() - start)
         log.info("%s: %s", name, entries[name])
         return write
 
     try:
-        with writer.sharing_log(tables) as sharing:
+        with writer.sharing_log(set(tables) - kept.keys()) as sharing:
             writes = in_dependency_order(warehouse.spark, tables, partial(timed_write, sharing))
     except Exception:
         warehouse.log_run(run_id, entries.values(), finished=False)
@@ -90,6 +96,24 @@ def _stores_in(scope: Scope, warehouse: Warehouse) -> Selection | None:
     return None
 
 
+def _writes_before_stop(warehouse: Warehouse, scope: Scope, options: RunOptions) -> dict[str, Write]:
+    """The writes of the last logged run, if it had this scope and these options and did not finish.
+
+    A write counts only while neither its table nor any table upstream of it has been written again.
+    """
+    writes = {}
+    for entry in warehouse.last_run():
+        if entry["run_finished"] or entry["scope_key"] != scope.key or entry.get("options") != asdict(options):
+            return {}
+        name, (first, last) = entry["table_name"], entry["versions"]
+        table = warehouse.table(name)
+        if table.number == last:
+            before = table.at(first) if first else replace(table, number=0, version=Version())
+            staged = table.version.added if last > first else Part()
+            writes[name] = Write(entry["strategy"], before, table, staged, entry["rows_staged"] - staged.rows)
+    return {name: write for name, write in writes.items() if set(with_upstream([name])) <= writes.keys()}
+
+
 def _write_with_retries(writer: ScopedWriter, model: Model) -> Write:
     for _ in range(MAX_RETRIES):
         try:
@@ -113,7 +137,7 @@ def _count_repeated_keys(writes: dict[str, Write]) -> dict[str, int]:
     return dict(repeats.groupBy("name").count().collect())
 
 
-def _log_entry(scope: Scope, model: Model, write: Write, seconds: float) -> dict:
+def _log_entry(scope: Scope, options: RunOptions, model: Model, write: Write, seconds: float) -> dict:
     return {
         "scope_key": scope.key,
         "layer": model.layer,
@@ -125,4 +149,6 @@ def _log_entry(scope: Scope, model: Model, write: Write, seconds: float) -> dict
         "rows_after": write.after.row_count,
         "repeated_keys": 0 if write.strategy == "merge" else None,
         "seconds": seconds,
+        "options": asdict(options),
+        "versions": [write.before.number, write.after.number],
     }

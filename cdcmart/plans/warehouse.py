@@ -81,6 +81,12 @@ class Warehouse:
         lines = (json.dumps({"run_id": run_id, "run_finished": finished, **entry}) for entry in entries)
         Folder(self.spark, self.root).create_document(f"run_log/{run_id}", "\n".join(lines))
 
+    def last_run(self) -> list[dict]:
+        """The entries of the logged run that started last; none if no run has been logged."""
+        folder = Folder(self.spark, self.root)
+        run_id = folder.last_entry("run_log")
+        return [json.loads(line) for line in folder.read_document(f"run_log/{run_id}").splitlines()] if run_id else []
+
     def run_log(self) -> DataFrame:
         """One row per run and table that it wrote. Run ids sort by time."""
         return self.spark.read.schema(RUN_LOG_SCHEMA).json(f"{self.root}/run_log", recursiveFileLookup=True)

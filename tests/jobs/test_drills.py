@@ -1,7 +1,11 @@
+from dataclasses import replace
+
 from cdcmart.jobs import drills, sql
 from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.models.sql import over_tables
-from tests.support.compare import assert_matches_sql
+from cdcmart.plans.runner import run
+from tests.support.compare import assert_matches_sql, by_key
+from tests.support.feeds import february
 
 
 def test_a_stopped_run_leaves_whole_tables_and_a_restart_finishes_it(spark, mixed_dir):
@@ -17,5 +21,22 @@ def test_a_stopped_run_leaves_whole_tables_and_a_restart_finishes_it(spark, mixe
         assert table.rows_at_stop == (table.rows_before if waited else table.rows_after)
 
 
+def test_a_restart_reads_no_event_and_counts_each_version_once(spark, feed, tmp_path, monkeypatch, capsys):
+    def run_without_events_on_restart(warehouse, sources, *arguments, **options):
+        is_restart = warehouse.audit is None
+        return run(warehouse, replace(sources, pos_staging=None) if is_restart else sources, *arguments, **options)
+
+    monkeypatch.setattr(drills, "run", run_without_events_on_restart)
+    feed.sale("earlier", february(20), 1, "C1")
+    feed.sale("later", february(29), 2)
+    counts = drills.run_restart(spark, feed.write(tmp_path))
+    counts.explain()
+    assert capsys.readouterr().out.count("[ticketline_sales AS table_name") == 2
+    found = by_key(counts, "table_name", "rows_before", "rows_at_stop", "rows_after")
+    assert found["ticketline_sales"] == (1, 2, 2)
+    assert found["hourly_sales"] == (1, 1, 2)
+    assert found["invoice_line"] == (0, 0, 0)
+
+
 def test_overlapping_runs_end_as_if_one_had_followed_the_other(spark, mixed_dir):
     assert_matches_sql(drills.overlapping_runs(spark, mixed_dir), sql.OVERLAPPING_RUNS_SQL, mixed_dir)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cdcmart.defaults import CUTOFF, INCREMENTAL_SCOPE
+from cdcmart.jobs.drills import DrillStop, stopping_at
 from cdcmart.jobs.sql import INCREMENTAL_STEPS, LOOKBACK_STEPS
 from cdcmart.models.catalog import MODELS, with_upstream
 from cdcmart.models.sql import over_tables
@@ -15,7 +16,9 @@ from cdcmart.sinks.layout import Layout
 from cdcmart.sinks.upkeep import restore
 from cdcmart.sources.feed import Sources
 from tests.support.compare import assert_matches_sql, by_key, contents, multiset, rows_of
-from tests.support.feeds import TICKET, february
+from tests.support.feeds import LINE, TICKET, february
+
+SALES_TABLES = with_upstream(["ticket_sales"])
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -101,3 +104,38 @@ def test_a_table_whose_watermark_falls_back_during_a_run_misses_no_change(spark,
         restore(warehouse.table("base_pos_ticket"), 1)
         writer.write(MODELS["base_pos_ticket"])
     assert rows_of(warehouse.read("base_pos_ticket"), "ticket_id") == multiset([("1",), ("10",), ("20",)])
+
+
+def test_a_resumed_run_writes_what_is_left_and_reports_on_all_tables(spark, feed, sources_of):
+    warehouse = Warehouse.fresh(spark)
+    feed.sale("1", february(28), 5)
+    feed.sale("twin", february(28), 7, record_data='{"id": "1"}')
+    feed.event(LINE, "without a payload", None, february(28))
+    sources = sources_of(feed)
+    for _ in range(2):
+        with pytest.raises(DrillStop):
+            run(stopping_at(warehouse, "ticket_sales"), sources, INCREMENTAL_SCOPE, SALES_TABLES, resume=True)
+    run(warehouse, sources, INCREMENTAL_SCOPE, SALES_TABLES, resume=True)
+
+    undisturbed = Warehouse.fresh(spark)
+    run(undisturbed, sources, INCREMENTAL_SCOPE, SALES_TABLES)
+    assert contents(warehouse, SALES_TABLES) == contents(undisturbed, SALES_TABLES)
+    assert {warehouse.table(name).number for name in SALES_TABLES} == {1}
+    logged, expected = (it.run_log().where("run_finished").drop("run_id", "seconds") for it in (warehouse, undisturbed))
+    assert rows_of(logged) == rows_of(expected)
+    assert by_key(logged, "table_name", "repeated_keys")["ticketline_sales"] == 1
+
+
+@pytest.mark.parametrize("difference", [None, "scope", "options", "input", "finished"])
+def test_a_run_resumes_only_from_its_own_writes_that_still_stand(spark, feed, sources_of, difference):
+    feed.sale("1", february(28), 5, "C1")
+    sources, warehouse, tables = sources_of(feed), Warehouse.fresh(spark), with_upstream(["customer_first_tx"])
+    with pytest.raises(DrillStop):
+        run(stopping_at(warehouse, "customer_first_tx"), sources, "full", tables)
+    if difference == "input":
+        restore(warehouse.table("base_pos_ticket"), 1)
+    if difference == "finished":
+        run(warehouse, sources, "full", tables, resume=True)
+    scope = "store:S0001" if difference == "scope" else "full"
+    run(warehouse, sources, scope, tables, RunOptions(apply_deletes=difference == "options"), resume=True)
+    assert warehouse.table("customer_first_tx_timestamp").number == (2 if difference else 1)
