@@ -22,6 +22,7 @@ from cdcmart.plans.requests import requests_since, work_through
 from cdcmart.plans.runner import run
 from cdcmart.plans.scope import Scope
 from cdcmart.plans.strategies import RunOptions
+from cdcmart.plans.warehouse import Warehouse
 from cdcmart.sinks.scratch import materialize
 from cdcmart.sinks.table import Table
 from cdcmart.sources.feed import Sources
@@ -43,10 +44,11 @@ def report_after_run(
     scope: str | Scope,
     cutoff: datetime = CUTOFF,
     options: RunOptions = RunOptions(),
+    earlier: Warehouse | None = None,
 ) -> DataFrame:
-    """The hourly report after one run on the warehouse as it stood at `cutoff`."""
+    """The hourly report after one run on the warehouse as it stood at `cutoff`, which `earlier` may already hold."""
     sources = Sources.open(spark, source_dir)
-    warehouse = warehouse_as_of(sources, cutoff)
+    warehouse = earlier or warehouse_as_of(sources, cutoff)
     run(warehouse, sources, scope, options=options)
     return warehouse.read("hourly_sales")
 

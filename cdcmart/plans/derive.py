@@ -16,11 +16,12 @@ from cdcmart.sources.feed import Sources
 _PER_LINE = {"ticketline_sales", "ticketline_taxes", "invoice_line"}
 
 
-def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[str, DataFrame]:
+def derive(sources: Sources, *names: str, reused: Iterable[str] = (), **known: DataFrame) -> dict[str, DataFrame]:
     """The named tables as a clean build would give them.
 
     A table with one reader stays part of that reader's plan, so Catalyst prunes its columns and reuses
     its partitioning. A table with several readers, or named in `reused`, is computed only once.
+    Tables whose clean rows are `known` are taken as given.
     """
     models = _models_for(names)
     readers = Counter([*names, *reused, *(name for model in models.values() for name in model.inputs)])
@@ -31,7 +32,7 @@ def derive(sources: Sources, *names: str, reused: Iterable[str] = ()) -> dict[st
     tables = sources.by_name()
 
     def define(name: str) -> None:
-        rows = models[name].compute(tables)
+        rows = known[name] if name in known else models[name].compute(tables)
         tables[name] = materialize(rows, name) if readers[name] > 1 else rows
 
     in_dependency_order(sources.spark, models, define)
@@ -53,9 +54,9 @@ def _models_for(names: Sequence[str]) -> dict[str, Model]:
     return models
 
 
-def derive_one(sources: Sources, name: str) -> DataFrame:
+def derive_one(sources: Sources, name: str, **known: DataFrame) -> DataFrame:
     """`derive` for a single table."""
-    return derive(sources, name)[name]
+    return derive(sources, name, **known)[name]
 
 
 def tables_from(spark: SparkSession, source_dir: str, *names: str, reused: Iterable[str] = ()) -> dict[str, DataFrame]:

@@ -1,23 +1,25 @@
 """How far merged tables have drifted from a clean rebuild, to decide what needs repair."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.defaults import BACKFILL_SCOPE, CUTOFF, INCREMENTAL_SCOPE
-from cdcmart.functions.columns import named, sums
+from cdcmart.functions.columns import is_true, named, sums
 from cdcmart.functions.timestamps import timestamp
 from cdcmart.jobs.runs import report_after_run
 from cdcmart.models.catalog import BASE_TABLES, MODELS, modelled_events
 from cdcmart.operators.events import RECORD, event_order
-from cdcmart.operators.joins import per_key
+from cdcmart.operators.joins import finest_first, log_words_for, maybe_matching, per_key
 from cdcmart.operators.rows import change_between, compare_by_key, union_all
 from cdcmart.plans.derive import derive_one
 from cdcmart.plans.ordering import concurrently
 from cdcmart.plans.replay import warehouse_as_of
 from cdcmart.plans.runner import run
+from cdcmart.sinks.scratch import materialize
+from cdcmart.sinks.table import Table
 from cdcmart.sources.feed import Sources, read_staging
 
 # What it would take to turn a stored row into the rebuilt one, and the column that counts such rows.
@@ -64,6 +66,26 @@ def find_drifted_stores(pos_staging: DataFrame, **tables: DataFrame) -> DataFram
     return stores.where(_has_drifted())
 
 
+def rebuild_base_tables(pos_staging: DataFrame, loaded: Mapping[str, Table], cutoff: datetime) -> dict[str, DataFrame]:
+    """The base tables as the whole change log leaves them, given a clean load of its events before `cutoff`.
+
+    A record without other events keeps its `loaded` row. The rest are built again from their whole history, as are
+    the few more that the prefilter lets pass, so only their payloads are shuffled and parsed.
+    """
+    events = modelled_events(pos_staging, loaded)
+    unseen = events.where(~is_true(F.col("load_date") < timestamp(cutoff)))
+    log_words = log_words_for(sum(table.row_count for table in loaded.values()))
+    histories = materialize(maybe_matching(events, unseen.select(*RECORD), log_words=log_words), "histories")
+
+    def rebuilt(name: str) -> DataFrame:
+        base, model, rows = BASE_TABLES[name], MODELS[name], loaded[name].read()
+        redone = per_key(base.keys(base.events(histories)), model.keys)
+        kept = rows.join(redone, [rows[key].eqNullSafe(redone[key]) for key in finest_first(model.keys)], "left_anti")
+        return kept.unionByName(model.compute({"pos_staging": histories}))
+
+    return {name: rebuilt(name) for name in loaded}
+
+
 def compare_reports(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The store days on which a stored hourly report lacks rows, has stale ones or differs from a rebuilt one."""
     rows = compare_by_key(stored, rebuilt, MODELS["hourly_sales"].keys)
@@ -100,10 +122,16 @@ def store_repair_queue(
 def hourly_drift(
     spark: SparkSession, source_dir: str, scope_key: str = INCREMENTAL_SCOPE, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Replay a run on the warehouse as it stood at `cutoff`, and compare its report with a clean one."""
+    """Replay a run on the warehouse as it stood at `cutoff`, and compare its report with a clean one.
+
+    The clean report shares the first load's base tables with the replay, but nothing that the run writes.
+    """
+    sources = Sources.open(spark, source_dir)
+    warehouse = warehouse_as_of(sources, cutoff)
+    loaded = {name: warehouse.table(name) for name in BASE_TABLES}
     stored, rebuilt = concurrently(
         spark,
-        lambda: report_after_run(spark, source_dir, scope_key, cutoff),
-        lambda: derive_one(Sources.open(spark, source_dir), "hourly_sales"),
+        lambda: report_after_run(spark, source_dir, scope_key, cutoff, earlier=warehouse),
+        lambda: derive_one(sources, "hourly_sales", **rebuild_base_tables(sources.pos_staging, loaded, cutoff)),
     )
     return compare_reports(stored, rebuilt)
