@@ -252,8 +252,9 @@ def test_rows_removed_over_several_versions_are_found_in_one_scan(spark, tmp_pat
 
 
 def test_corrections_are_counted_with_one_scan_of_their_tombstones(spark, million_rows):
-    halved = replace_part(million_rows, million_rows.read().where("id = 0"), OfStores(("0",))).after
-    counts = tally_corrections(halved, million_rows.number)
+    merged = merge(million_rows, million_rows.read().where("id = 1"), ["id"]).after
+    halved = replace_part(merged, million_rows.read().where("id = 0"), OfStores(("0",))).after
+    counts = tally_corrections(halved, merged.number)
     assert cost_of(spark, counts.collect).rows_read - 2 * million_rows.row_count < 1.1 * halved.version.tombstones.rows
     assert by_key(counts, "store_id", "rows_removed", "rows_after") == {"0": (499_999, 1), "1": (0, 500_000)}
 
